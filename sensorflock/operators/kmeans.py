@@ -71,12 +71,12 @@ def seed_sample(points: Points, k: int, seed: int) -> PointBlock:
 def choose_start(sample: PointBlock, k: int, seed: int) -> Centers:
     """The cheapest of a few k-means++ clusterings of the sample."""
     random = np.random.default_rng(seed)
-    attempts = refine_centers(sample, [_spread_out(sample, k, random) for _ in range(_SEED_ATTEMPTS)])
+    attempts = refine_centers(sample, [spread_out(sample, k, random) for _ in range(_SEED_ATTEMPTS)])
     models = [attempt.model for attempt in attempts]
     return models[np.argmin([totals.costs.sum() for totals in sample.cluster_totals(models)])]
 
 
-def _spread_out(sample: PointBlock, k: int, random: np.random.Generator) -> Centers:
+def spread_out(sample: PointBlock, k: int, random: np.random.Generator) -> Centers:
     """Up to ``k`` different points, each drawn in proportion to its squared distance from those before."""
     chosen = []
     nearest = np.full(len(sample.values), np.inf)

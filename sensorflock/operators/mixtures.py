@@ -5,9 +5,9 @@ from typing import NamedTuple
 
 import numpy as np
 
-from sensorflock.models import Mixture
+from sensorflock.models import Centers, Mixture
 from sensorflock.operators.blocks import PointBlock
-from sensorflock.operators.kmeans import MAX_ITERATIONS, choose_start, seed_sample
+from sensorflock.operators.kmeans import MAX_ITERATIONS, choose_start, seed_sample, spread_out
 from sensorflock.operators.points import ColumnPoints
 
 # Added to every variance, so that constant or collinear features leave a proper density.
@@ -18,6 +18,7 @@ RIDGE = 1e-6
 MIN_GAIN = 1e-4
 
 _SEED_ITERATIONS = 60
+_SCATTERED_GUESSES = 3
 
 
 class FittedMixture(NamedTuple):
@@ -55,8 +56,7 @@ def fit_mixtures(
 ) -> list[FittedMixture]:
     """For each number of components, a mixture with its components in lexicographic order of means."""
     sample = seed_sample(points, max(sizes), seed)
-    guesses = [_from_clusters(sample, k, seed) for k in sizes]
-    starts = [fit.model for fit in refine_mixtures(sample, guesses, _SEED_ITERATIONS)]
+    starts = [_choose_start(sample, k, seed) for k in sizes]
     return [fit._replace(model=fit.model.ordered()) for fit in refine_mixtures(points, starts, max_iterations)]
 
 
@@ -64,10 +64,34 @@ def fit_mixture(points: ColumnPoints, k: int, seed: int, max_iterations: int = M
     return fit_mixtures(points, [k], seed, max_iterations)[0].model
 
 
-def _from_clusters(sample: PointBlock, k: int, seed: int) -> Mixture:
-    """One Gaussian per k-means cluster of the sample. With too few distinct points, the last one repeats."""
-    start = choose_start(sample, k, seed)
-    clusters = start.assign(sample.values)
-    sources = np.minimum(np.arange(k), start.k - 1)
-    moments = np.array([sample.where(clusters == j).moments_about(start.centers[j]) for j in sources])
-    return Mixture.around(start.centers[sources]).updated(moments, RIDGE)
+def _choose_start(sample: PointBlock, k: int, seed: int) -> Mixture:
+    """The likeliest of a few mixtures fitted to the sample.
+
+    One far outlier on the wrong side of a first guess can trap a fit, so guesses differ in both place and
+    shape. A component that has shrunk onto repeated readings has a high likelihood and no meaning, so a
+    mixture with fewer flat directions is always preferred.
+    """
+    random = np.random.default_rng(seed)
+    clusters = choose_start(sample, k, seed)
+    places = [clusters, *(spread_out(sample, k, random) for _ in range(_SCATTERED_GUESSES))]
+    guesses = [_from_clusters(sample, clusters, k), *(_broad(sample, centers, k) for centers in places)]
+    fits = refine_mixtures(sample, guesses, _SEED_ITERATIONS)
+    return min(fits, key=lambda fit: (_flat_directions(fit.model), -fit.log_likelihood)).model
+
+
+def _from_clusters(sample: PointBlock, clusters: Centers, k: int) -> Mixture:
+    """The Gaussian of each cluster's points. With fewer than ``k`` clusters, the last one repeats."""
+    assigned = clusters.assign(sample.values)
+    sources = np.minimum(np.arange(k), clusters.k - 1)
+    moments = np.array([sample.where(assigned == j).moments_about(clusters.centers[j]) for j in sources])
+    return Mixture.around(clusters.centers[sources]).updated(moments, RIDGE)
+
+
+def _broad(sample: PointBlock, places: Centers, k: int) -> Mixture:
+    """Equally weighted Gaussians at the given places, each as wide as the whole sample."""
+    unit = Mixture.around(places.centers.take(range(k), axis=0, mode="clip"))
+    return Mixture(unit.weights, unit.centers, unit.covariances * (sample.values.var(axis=0) + RIDGE))
+
+
+def _flat_directions(mixture: Mixture) -> int:
+    return int((np.linalg.eigvalsh(mixture.covariances) < 2 * RIDGE).sum())

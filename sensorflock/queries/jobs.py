@@ -22,7 +22,7 @@ from sensorflock.queries.inputs import (
     road_readings,
     room_readings,
 )
-from sensorflock.sensors import ROAD_FEATURES, ROOM_FEATURES
+from sensorflock.sensors import DATASETS, ROAD_FEATURES, ROOM_FEATURES
 from sensorflock.sources.tables import read_table, stream_table
 from sensorflock.sources.topics import FolderTopic
 from sensorflock.storage.outputs import Output
@@ -77,8 +77,8 @@ def traffic_gmm(spark: SparkSession, data_dir: str) -> DataFrame:
 )
 def occupancy_csv_error_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """From raw CSV lines to one figure: how often k-means gets occupancy wrong on the held-out sets."""
-    output = Output.scratch(spark, "room_error_rate")
-    loaded = load_room_csv(read_table(spark, data_dir, "occupancy_csv"), output, required=ROOM_FEATURES)
+    lines = read_table(spark, data_dir, "occupancy_csv").where(F.col("dataset").isin(*DATASETS))
+    loaded = load_room_csv(lines, Output.scratch(spark, "room_error_rate"), required=ROOM_FEATURES)
     rooms = scale_rooms(loaded.accepted)
     with training_points(rooms.train, ROOM_Z) as points:
         model = Clustering("kmeans").fit(points)

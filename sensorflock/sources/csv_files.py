@@ -74,6 +74,12 @@ def read_room_csv(spark: SparkSession, paths: Mapping[str, str], *, infer_types:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
 
 
+def read_room_lines(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
+    """The numbered lines of each dataset's files, with their ``dataset``."""
+    tables = [read_numbered_lines(spark, path).withColumn("dataset", F.lit(name)) for name, path in paths.items()]
+    return reduce(DataFrame.unionByName, tables)
+
+
 def read_road_csv(spark: SparkSession, path: str, *, infer_types: bool = False) -> DataFrame:
     """Road readings from headed files.
 
