@@ -48,7 +48,10 @@ def cluster_rooms(spark: SparkSession, args: argparse.Namespace) -> Tables:
 
 def cluster_roads(spark: SparkSession, args: argparse.Namespace) -> Tables:
     """Find traffic states in road readings."""
-    readings = read_road_csv(spark, args.csv, infer_types=args.infer_types) if args.csv else spark.read.parquet(args.table)
+    if args.table:
+        readings = spark.read.parquet(args.table)
+    else:
+        readings = read_road_csv(spark, args.csv, infer_types=args.infer_types)
     return roads.cluster_roads(readings, _output(args), _clustering(args), args.scale)
 
 
@@ -98,7 +101,8 @@ def publish(spark: SparkSession, args: argparse.Namespace) -> Tables:
 
 def load_rooms(spark: SparkSession, args: argparse.Namespace) -> Tables:
     """Load headed room CSV files into a typed table."""
-    return _rejections(ingest.load_room_csv(read_room_lines(spark, _room_files(args)), _output(args), strict=args.strict))
+    lines = read_room_lines(spark, _room_files(args))
+    return _rejections(ingest.load_room_csv(lines, _output(args), strict=args.strict))
 
 
 def load_roads(spark: SparkSession, args: argparse.Namespace) -> Tables:
@@ -144,7 +148,8 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--replay", required=True, help="headerless text files to score")
     sub.set_defaults(decay=live.REPLAY_DECAY)
 
-    source = add(publish, _topic_options, _line_table_option, _replace_option).add_mutually_exclusive_group(required=True)
+    sub = add(publish, _topic_options, _line_table_option, _replace_option)
+    source = sub.add_mutually_exclusive_group(required=True)
     source.add_argument("--lines", help="text files whose lines are sent as they are")
     source.add_argument("--table", help="a Parquet table of room readings")
 

@@ -9,8 +9,7 @@ import math
 from collections.abc import Iterable, Mapping, Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 Terms = Sequence[str]
 
@@ -41,13 +40,9 @@ def literals(values: np.ndarray) -> np.ndarray:
     return np.vectorize(literal, otypes=[object])(values)
 
 
-def array_literal(values: np.ndarray) -> Column:
-    """A constant column of nested arrays of doubles, in the shape of ``values``."""
-
-    def nested(part: np.ndarray) -> str:
-        return f"array({', '.join(map(nested, part))})" if np.ndim(part) else literal(part)
-
-    return F.expr(nested(values))
+def array_of(values: np.ndarray) -> str:
+    """Nested SQL arrays of doubles, in the shape of ``values``."""
+    return f"array({', '.join(map(array_of, values))})" if np.ndim(values) else literal(values)
 
 
 def total(terms: Iterable[str]) -> str:
@@ -91,15 +86,18 @@ def sums(terms: Iterable[str]) -> str:
 
 
 def derive(rows: DataFrame, steps: Iterable[Step]) -> DataFrame:
-    """Add the columns of each step in turn."""
+    """Add the columns of each step in turn. Their names must be new."""
     for step in steps:
-        rows = rows.withColumns({name: F.expr(term) for name, term in step.items()})
+        rows = rows.selectExpr("*", *(f"{term} AS {quoted(name)}" for name, term in step.items()))
     return rows
 
 
 def derive_results(rows: DataFrame, steps: Sequence[Step]) -> DataFrame:
-    """Like ``derive``, without the working columns, whose names start with an underscore."""
-    return derive(rows, steps).drop(*[name for step in steps for name in step if name.startswith("_")])
+    """Add or replace the steps' columns, except for working ones, whose names start with an underscore."""
+    names = [name for step in steps for name in step]
+    if replaced := [name for name in rows.columns if name in names]:
+        rows = rows.drop(*replaced)
+    return derive(rows, steps).drop(*[name for name in names if name.startswith("_")])
 
 
 def parameter_names(prefix: str, shape: tuple[int, ...]) -> np.ndarray:

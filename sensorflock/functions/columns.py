@@ -3,10 +3,11 @@
 from collections.abc import Mapping, Sequence
 from datetime import datetime
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorflock.functions.algebra import coordinates, quoted
+from sensorflock.functions.algebra import array_of, coordinates, quoted
 
 EPOCH = datetime(1970, 1, 1)
 
@@ -17,11 +18,20 @@ def all_finite(*names: str) -> Column:
     return F.expr(" AND ".join(f"abs({value}) < double('Infinity')" for value in coordinates(names)))
 
 
+def finite_or_null(name: str) -> Column:
+    return F.when(all_finite(name), F.col(quoted(name)))
+
+
 def name_of(names: Sequence[str], cluster: str = "prediction") -> Column:
     """The name at a cluster id's position, or null for an id without one."""
     return F.get(F.lit(list(names)), F.col(cluster))
 
 
+def array_literal(values: np.ndarray) -> Column:
+    """A constant column of nested arrays of doubles, in the shape of ``values``."""
+    return F.expr(array_of(values))
+
+
 def count_literal(count: float) -> Column:
     """A row count as a ``bigint`` column, however small it is."""
     return F.lit(int(count)).cast("bigint")

@@ -35,16 +35,24 @@ def unquoted(field: Column) -> Column:
     return F.when(field.startswith('"'), F.replace(content, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def inferred_type(value: Column) -> Column:
-    """An aggregate: the narrowest type that fits all non-null values, or ``string`` without any."""
-    fitting = (
-        F.when(value.isNull(), None)
-        .when(typed(value, "int").isNotNull(), _INT | _BIGINT | _DOUBLE)
-        .when(typed(value, "bigint").isNotNull(), _BIGINT | _DOUBLE)
-        .when(typed(value, "double").isNotNull() | value.isin(*_NON_FINITE), _DOUBLE)
-        .when(typed(value, "timestamp_ntz").isNotNull(), _TIMESTAMP)
-        .otherwise(0)
+def fitting_types(value: Column) -> Column:
+    """The set of types that can hold a trimmed value, as bits; null for a null or empty value."""
+    # A range test on the 64-bit value is far cheaper than a 32-bit cast that fails.
+    is_int = F.abs(typed(value, "bigint") + 0.5) < 2**31
+    as_integer = is_int.cast("int") * _INT + _BIGINT + _DOUBLE
+    return F.when(
+        value != "",
+        F.coalesce(
+            as_integer,
+            F.when(typed(value, "double").isNotNull() | value.isin(*_NON_FINITE), _DOUBLE),
+            F.when(typed(value, "timestamp_ntz").isNotNull(), _TIMESTAMP),
+            F.lit(0),
+        ),
     )
+
+
+def narrowest_type(fitting: Column) -> Column:
+    """An aggregate over ``fitting_types``: the narrowest type that fits all values, or ``string`` without any."""
     shared = F.bit_and(fitting)
     narrowest = [F.when(shared.bitwiseAND(bit) != 0, name) for bit, name in _TYPE_NAMES.items()]
     return F.coalesce(*narrowest, F.lit("string"))

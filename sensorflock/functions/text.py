@@ -29,13 +29,36 @@ def is_blank(text: Column) -> Column:
     return text.isNull() | text.rlike(rf"\A{_PADDING}\z")
 
 
-def typed(field: Column, data_type: str) -> Column:
-    """The value of a field that may be padded. A double beyond the type's range is infinite."""
-    return F.when(field.rlike(rf"\A{_PADDING}{_FORMS[data_type]}{_PADDING}\z"), field.try_cast(data_type))
+def is_plain(line: Column) -> Column:
+    """True for a line of nothing but digits, punctuation, exponent marks and white space.
 
+    None of the spellings that a cast wrongly takes for a number can occur in such a line. One test of the
+    line then saves the test of each numeric field.
+    """
+    return line.rlike(r"\A[ -:eE\t\r\n]*+\z")
 
-def typed_in_optional_quotes(field: Column, data_type: str, *, padded_inside: bool = False) -> Column:
-    """The value of a field that may be padded and enclosed in one pair of double quotes."""
+
+def typed(field: Column, data_type: str, *, plain: Column | None = None) -> Column:
+    """The value of a field that may be padded. A double beyond the type's range is infinite.
+
+    ``plain`` is ``is_plain`` of the field's line, if the caller has it.
+    """
+    value = field.try_cast(data_type)
+    well_formed = field.rlike(rf"\A{_PADDING}{_FORMS[data_type]}{_PADDING}\z")
+    return F.when(plain | well_formed if _cast_decides(data_type, plain) else well_formed, value)
+
+
+def typed_in_optional_quotes(
+    field: Column, data_type: str, *, plain: Column | None = None, padded_inside: bool = False
+) -> Column:
+    """As ``typed``, for a field that may also be enclosed in one pair of double quotes."""
     inside = _PADDING if padded_inside else ""
     form = rf'\A{_PADDING}("?){inside}{_FORMS[data_type]}{inside}\1{_PADDING}\z'
-    return F.when(field.rlike(form), F.btrim(field, F.lit(WHITE_SPACE + '"')).try_cast(data_type))
+    value = F.when(field.rlike(form), F.replace(field, F.lit('"')).try_cast(data_type))
+    if _cast_decides(data_type, plain):
+        return F.when(plain & ~field.contains('"'), field.try_cast(data_type)).otherwise(value)
+    return value
+
+
+def _cast_decides(data_type: str, plain: Column | None) -> bool:
+    return plain is not None and data_type != "timestamp_ntz"

@@ -1,4 +1,8 @@
-"""Fitted models: small immutable values that know how to score a DataFrame or a stream."""
+"""Fitted models: small immutable values that know how to score a DataFrame or a stream.
+
+For per-group fits, the arrays of a model may carry a leading axis of groups. The methods that take and
+give NumPy arrays then work on the whole stack at once.
+"""
 
 from sensorflock.models.centers import Centers, ClusterTotals
 from sensorflock.models.forgetful import ForgetfulCenters

@@ -31,19 +31,19 @@ class ClusterTotals(NamedTuple):
 
     @property
     def sizes(self) -> np.ndarray:
-        return self.table[:, 0]
+        return self.table[..., 0]
 
     @property
     def costs(self) -> np.ndarray:
-        return self.table[:, 1]
+        return self.table[..., 1]
 
     @property
     def sums(self) -> np.ndarray:
-        return self.table[:, 2:]
+        return self.table[..., 2:]
 
     def means(self, if_empty: np.ndarray) -> np.ndarray:
         """Each cluster's mean, or its row of ``if_empty``."""
-        sizes = self.sizes[:, None]
+        sizes = self.sizes[..., None]
         return np.divide(self.sums, sizes, out=if_empty.copy(), where=sizes > 0)
 
 
@@ -52,12 +52,12 @@ class Centers:
 
     def __init__(self, centers: ArrayLike):
         self.centers = np.asarray(centers, dtype=float)
-        if self.centers.ndim != 2 or not self.centers.size:
+        if self.centers.ndim < 2 or not self.centers.size:
             raise ValueError("centres must be a matrix with one row per cluster")
 
     @property
     def k(self) -> int:
-        return len(self.centers)
+        return self.centers.shape[-2]
 
     @property
     def parameters(self) -> np.ndarray:
@@ -81,9 +81,14 @@ class Centers:
     def assign(self, points: np.ndarray) -> np.ndarray:
         """The cluster of each row of a matrix."""
         # Measuring from the first centre keeps the expanded squares accurate far from the origin.
-        spokes = self.centers - self.centers[0]
-        reach = (points - self.centers[0]) @ spokes.T
-        return ((spokes * spokes).sum(axis=1) / 2 - reach).argmin(axis=1)
+        first = self.centers[..., :1, :]
+        spokes = self.centers - first
+        return ((spokes * spokes).sum(axis=-1, keepdims=True) / 2 - spokes @ (points - first).mT).argmin(axis=-2)
+
+    def gaps(self) -> np.ndarray:
+        """Each centre's distance to the nearest other one, or 0 if it is the only one."""
+        between = np.linalg.norm(self.centers[..., None, :] - self.centers[..., None, :, :], axis=-1)
+        return np.sort(between)[..., :2].max(axis=-1)
 
     def moved(self, totals: ClusterTotals) -> Self:
         """Every centre at the mean of its rows. One without rows stays."""

@@ -26,7 +26,7 @@ class ForgetfulCenters(Centers):
         self.weights = np.ones(self.k) if weights is None else np.asarray(weights, dtype=float)
         self.decay = float(decay)
         self.split_seen = split_seen
-        if self.weights.shape != (self.k,):
+        if self.weights.shape != self.centers.shape[:-1]:
             raise ValueError(f"{self.k} centres need {self.k} weights, not {self.weights.size}")
         if not 0 <= decay <= 1:
             raise ValueError(f"decay must lie between 0 and 1, not {decay}")
@@ -35,8 +35,8 @@ class ForgetfulCenters(Centers):
         """Each centre at the weighted mean of its faded past and its rows of the batch."""
         faded = self.decay * self.weights
         weights = faded + batch.sizes
-        mass = faded[:, None] * self.centers + batch.sums
-        centers = np.divide(mass, weights[:, None], out=self.centers.copy(), where=batch.sizes[:, None] > 0)
+        mass = faded[..., None] * self.centers + batch.sums
+        centers = np.divide(mass, weights[..., None], out=self.centers.copy(), where=batch.sizes[..., None] > 0)
         return ForgetfulCenters(centers, self.decay, weights, self.split_seen)
 
     def revived(self) -> Self:

@@ -41,8 +41,8 @@ class Mixture:
         self.weights = np.asarray(weights, dtype=float)
         self.centers = np.asarray(centers, dtype=float)
         self.covariances = np.asarray(covariances, dtype=float)
-        k, width = self.centers.shape
-        if self.weights.shape != (k,) or self.covariances.shape != (k, width, width):
+        *stack, k, width = self.centers.shape
+        if self.weights.shape != (*stack, k) or self.covariances.shape != (*stack, k, width, width):
             raise ValueError(f"{k} means of width {width} need {k} weights and {k} square covariances")
 
     @classmethod
@@ -53,7 +53,7 @@ class Mixture:
 
     @property
     def k(self) -> int:
-        return len(self.weights)
+        return self.weights.shape[-1]
 
     def parameters(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """``(peaks, centers, whiteners)``, with ``log(weight · density) = peak - |W (x - center)|² / 2``.
@@ -61,8 +61,8 @@ class Mixture:
         Each whitener ``W`` is lower triangular: the inverse of the covariance's Cholesky factor.
         """
         factors = np.linalg.cholesky(self.covariances)
-        volumes = np.log(np.sqrt(2 * np.pi) * factors.diagonal(axis1=1, axis2=2)).sum(axis=1)
-        log_weights = np.log(self.weights, out=np.full(self.k, -np.inf), where=self.weights > 0)
+        volumes = np.log(np.sqrt(2 * np.pi) * factors.diagonal(axis1=-2, axis2=-1)).sum(axis=-1)
+        log_weights = np.log(self.weights, out=np.full_like(self.weights, -np.inf), where=self.weights > 0)
         return log_weights - volumes, self.centers, np.linalg.inv(factors)
 
     @staticmethod
@@ -113,12 +113,12 @@ class Mixture:
 
         A component without any share of the rows keeps its mean and covariance.
         """
-        shares = moments[:, 0, 0]
-        alive = (shares > 0)[:, None, None]
-        average = np.divide(moments, shares[:, None, None], out=np.zeros_like(moments), where=alive)
-        spread = average[:, 1:, 1:] - average[:, 1:, :1] * average[:, :1, 1:]
-        covariances = np.where(alive, spread + ridge * np.eye(spread.shape[1]), self.covariances)
-        return Mixture(shares / shares.sum(), self.centers + average[:, 0, 1:], covariances)
+        shares = moments[..., :1, :1]
+        average = np.divide(moments, shares, out=np.zeros_like(moments), where=shares > 0)
+        spread = average[..., 1:, 1:] - average[..., 1:, :1] * average[..., :1, 1:]
+        covariances = np.where(shares > 0, spread + ridge * np.eye(spread.shape[-1]), self.covariances)
+        weights = shares[..., 0, 0] / shares[..., 0, 0].sum(axis=-1, keepdims=True)
+        return Mixture(weights, self.centers + average[..., 0, 1:], covariances)
 
     def ordered(self) -> Self:
         """The same components numbered by the order of their means, which makes ids repeatable."""

@@ -37,7 +37,7 @@ class PrincipalPlane:
         """Add the coordinates ``x`` and ``y``, not centred, and the ``residual`` distance from the plane."""
         point, axes = algebra.coordinates(features), algebra.literals(self.axes)
         shadow = [algebra.dot(["x", "y"], loadings) for loadings in axes.T]
-        return algebra.derive(
+        return algebra.derive_results(
             rows,
             [
                 {"x": algebra.dot(point, axes[0]), "y": algebra.dot(point, axes[1])},

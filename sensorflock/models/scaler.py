@@ -7,7 +7,7 @@ import numpy as np
 from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame
 
-from sensorflock.functions.algebra import coordinates, derive, literal
+from sensorflock.functions.algebra import Step, Terms, coordinates, derive_results, literals
 
 
 def z_names(features: Iterable[str]) -> tuple[str, ...]:
@@ -15,6 +15,12 @@ def z_names(features: Iterable[str]) -> tuple[str, ...]:
     return tuple(f"z_{name}" for name in features)
 
 
+def z_score_step(features: Sequence[str], means: Terms, divisors: Terms) -> Step:
+    """SQL for each feature's z-score. Adding zero turns the -0.0 of an infinite divisor into 0.0."""
+    parts = zip(z_names(features), coordinates(features), means, divisors, strict=True)
+    return {name: f"({value} - {mean}) / {divisor} + 0D" for name, value, mean, divisor in parts}
+
+
 class Scaler:
     """Each feature's mean and sample standard deviation. A constant feature scales to 0."""
 
@@ -27,19 +33,17 @@ class Scaler:
         """The scaler that leaves values in sensor units."""
         return cls(np.zeros(width), np.ones(width))
 
-    def terms(self, features: Sequence[str]) -> list[str]:
-        """The z-scores of the named columns, as SQL."""
-        return [
-            f"({value} - {literal(mean)}) / {literal(std)}" if std > 0 else f"{value} - {value}"
-            for value, mean, std in zip(coordinates(features), self.mean, self.std, strict=True)
-        ]
+    @property
+    def divisors(self) -> np.ndarray:
+        """The deviations, with infinity for 0 so that dividing by them needs no guard."""
+        return np.where(self.std > 0, self.std, np.inf)
 
     def transform(self, rows: DataFrame, features: Sequence[str]) -> DataFrame:
         """Add a ``z_`` column for each feature."""
-        return derive(rows, [dict(zip(z_names(features), self.terms(features)))])
+        return derive_results(rows, [z_score_step(features, literals(self.mean), literals(self.divisors))])
 
     def scale(self, points: np.ndarray) -> np.ndarray:
-        return (points - self.mean) / np.where(self.std > 0, self.std, np.inf)
+        return (points - self.mean) / self.divisors
 
     def unscale(self, points: np.ndarray) -> np.ndarray:
         """Z-scores back in sensor units."""

@@ -3,7 +3,7 @@
 from sensorflock.models import Centers, ClusterTree
 from sensorflock.models.tree import ROOT
 from sensorflock.operators.blocks import PointBlock
-from sensorflock.operators.kmeans import MAX_ITERATIONS, TOLERANCE, choose_start, refine_centers, seed_sample
+from sensorflock.operators.kmeans import PRECISE, Stopping, choose_start, refine_centers, seed_sample
 from sensorflock.operators.points import Points
 
 # A node with fewer points of the shared seeding sample than this draws a sample of its own.
@@ -11,12 +11,7 @@ _MIN_SEED_POINTS = 32
 
 
 def fit_bisecting(
-    points: Points,
-    k: int,
-    seed: int,
-    max_iterations: int = MAX_ITERATIONS,
-    tolerance: float = TOLERANCE,
-    max_levels: int | None = None,
+    points: Points, k: int, seed: int, stopping: Stopping = PRECISE, max_levels: int | None = None
 ) -> ClusterTree:
     """A tree of up to ``k`` leaves, none of them empty, on up to ``max_levels`` levels below the root.
 
@@ -28,7 +23,7 @@ def fit_bisecting(
     (totals,) = points.cluster_totals([tree])
     tree = tree.moved(totals)
     while halves := _next_splits(points, sample, tree, dict(zip(tree.leaves, totals.sizes)), k, seed):
-        (refined,) = refine_centers(points, [tree.split(halves)], max_iterations, tolerance)
+        (refined,) = refine_centers(points, [tree.split(halves)], stopping)
         tree = refined.model.ordered()
         if tree.k == k or tree.levels == max_levels:
             break

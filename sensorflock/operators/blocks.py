@@ -9,7 +9,10 @@ from sensorflock.models import Centers, ClusterTotals, Mixture, MixtureTotals
 
 
 class PointBlock(NamedTuple):
-    """A matrix with one point per row, and the number of readings that each point stands for."""
+    """A matrix with one point per row, and the number of readings that each point stands for.
+
+    Totals also work on a stack of equally long blocks under a stack of models, one for each block.
+    """
 
     values: np.ndarray
     weights: np.ndarray
@@ -18,40 +21,48 @@ class PointBlock(NamedTuple):
     def of(cls, values: np.ndarray) -> Self:
         return cls(values, np.ones(len(values)))
 
-    def where(self, mask: np.ndarray) -> Self:
-        return PointBlock(self.values[mask], self.weights[mask])
+    def where(self, rows: np.ndarray | slice) -> Self:
+        return PointBlock(self.values[rows], self.weights[rows])
 
     def count_distinct(self) -> int:
-        return len(np.unique(self.values, axis=0))
+        return len({point.tobytes() for point in self.values + 0.0})
 
     def moments_about(self, origin: np.ndarray) -> np.ndarray:
         """The weighted sum of ``v vᵀ`` for ``v = (1, x - origin)``."""
-        lifted = np.ones((len(origin) + 1, len(self.values)))
-        np.subtract(self.values.T, origin[:, None], out=lifted[1:])
+        (lifted,) = self._lifted(origin[None])
         return (lifted * self.weights) @ lifted.T
 
     def cluster_totals(self, models: Sequence[Centers]) -> list[ClusterTotals]:
-        return [self._cluster_totals(model) for model in models]
+        return [self.totals_of(model.assign(self.values), model.centers) for model in models]
 
     def mixture_totals(self, mixtures: Sequence[Mixture]) -> list[MixtureTotals]:
-        return [self._mixture_totals(mixture) for mixture in mixtures]
-
-    def _cluster_totals(self, model: Centers) -> ClusterTotals:
-        clusters = model.assign(self.values)
-        membership = (clusters == np.arange(model.k)[:, None]) * self.weights
-        offsets = self.values - model.centers[clusters]
-        costs = membership @ np.einsum("ij,ij->i", offsets, offsets)
-        return ClusterTotals(np.column_stack([membership.sum(axis=1), costs, membership @ self.values]))
-
-    def _mixture_totals(self, mixture: Mixture) -> MixtureTotals:
-        peaks, centers, whiteners = mixture.parameters()
-        lifted = np.ones((mixture.k, centers.shape[1] + 1, len(self.values)))
-        np.subtract(self.values.T, centers[:, :, None], out=lifted[:, 1:])
-        whitened = whiteners @ lifted[:, 1:]
-        logs = peaks[:, None] - 0.5 * np.einsum("kin,kin->kn", whitened, whitened)
-        top = logs.max(axis=0)
+        return [self.posterior_totals(*mixture.parameters()) for mixture in mixtures]
+
+    def totals_of(self, clusters: np.ndarray, centers: np.ndarray) -> ClusterTotals:
+        """The totals of points that are already assigned."""
+        membership = (clusters[..., None, :] == np.arange(centers.shape[-2])[:, None]) * self.weights[..., None, :]
+        first = centers[..., :1, :]
+        offsets, spokes = self.values - first, centers - first
+        sizes, sums = membership.sum(axis=-1, keepdims=True), membership @ offsets
+        squares = membership @ np.einsum("...i,...i", offsets, offsets)[..., None]
+        costs = squares + (spokes * (sizes * spokes - 2 * sums)).sum(axis=-1, keepdims=True)
+        return ClusterTotals(np.concatenate([sizes, np.maximum(costs, 0.0), sums + sizes * first], axis=-1))
+
+    def posterior_totals(self, peaks: np.ndarray, centers: np.ndarray, whiteners: np.ndarray) -> MixtureTotals:
+        """The totals under a mixture that is given by its ``parameters``."""
+        lifted = self._lifted(centers)
+        whitened = whiteners @ lifted[..., 1:, :]
+        logs = peaks[..., None] - 0.5 * np.einsum("...in,...in->...n", whitened, whitened)
+        top = logs.max(axis=-2, keepdims=True)
         relative = np.exp(logs - top)
-        density = relative.sum(axis=0)
-        shares = relative * (self.weights / density)
-        moments = (lifted * shares[:, None]) @ lifted.transpose(0, 2, 1)
-        return MixtureTotals(moments, self.weights @ (top + np.log(density)))
+        density, weights = relative.sum(axis=-2, keepdims=True), self.weights[..., None, :]
+        shares = relative * (weights / density)
+        moments = (lifted * shares[..., None, :]) @ lifted.mT
+        return MixtureTotals(moments, (weights * (top + np.log(density))).sum(axis=(-2, -1)))
+
+    def _lifted(self, centers: np.ndarray) -> np.ndarray:
+        """For each centre, a matrix with the column ``(1, x - centre)`` for each point."""
+        lifted = np.empty((*centers.shape[:-1], centers.shape[-1] + 1, self.values.shape[-2]))
+        lifted[..., 0, :] = 1.0
+        np.subtract(self.values.mT[..., None, :, :], centers[..., None], out=lifted[..., 1:, :])
+        return lifted

@@ -10,14 +10,13 @@ from pyspark.sql import DataFrame
 
 from sensorflock.frames import run_together
 from sensorflock.operators.bisecting import fit_bisecting
-from sensorflock.operators.kmeans import MAX_ITERATIONS, fit_kmeans
-from sensorflock.operators.mixtures import fit_mixture
+from sensorflock.operators.kmeans import MAX_ITERATIONS, Stopping, fit_kmeans
+from sensorflock.operators.mixtures import fit_mixtures
 from sensorflock.operators.mllib import fit_with_mllib
 from sensorflock.operators.points import ColumnPoints
 
-_FITS = {"kmeans": fit_kmeans, "bisecting": fit_bisecting, "gmm": fit_mixture}
 DEFAULT_SEEDS = {"kmeans": 1, "bisecting": 1, "gmm": 2}
-ALGORITHMS = tuple(_FITS)
+ALGORITHMS = tuple(DEFAULT_SEEDS)
 SOLVERS = ("aggregate", "mllib")
 
 
@@ -56,11 +55,14 @@ class Clustering:
 
     def fit(self, points: ColumnPoints) -> ClusterModel:
         seed = DEFAULT_SEEDS[self.algorithm] if self.seed is None else self.seed
-        if self.solver == "aggregate":
-            return _FITS[self.algorithm](points, self.k, seed, self.max_iterations)
-        if points.merged:
-            raise ValueError("the mllib solver needs one point per reading")
-        return fit_with_mllib(points.rows, points.features, self.algorithm, self.k, seed, self.max_iterations)
+        if self.solver == "mllib":
+            if points.merged:
+                raise ValueError("the mllib solver needs one point per reading")
+            return fit_with_mllib(points.rows, points.features, self.algorithm, self.k, seed, self.max_iterations)
+        if self.algorithm == "gmm":
+            return fit_mixtures(points, [self.k], seed, self.max_iterations)[0].model
+        fit_centers = fit_kmeans if self.algorithm == "kmeans" else fit_bisecting
+        return fit_centers(points, self.k, seed, Stopping(self.max_iterations))
 
 
 def fit_every_algorithm(points: ColumnPoints, k: int = 2) -> dict[str, ClusterModel]:

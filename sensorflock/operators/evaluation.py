@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorflock.frames import small_table
+from sensorflock.functions.columns import with_computed_once
 from sensorflock.sensors import ROOM_LABEL
 
 POOLED = "pooled"
@@ -17,7 +18,8 @@ def count_mismatches(label: str = ROOM_LABEL) -> Column:
 
 
 def mismatching_rows(scored: DataFrame, label: str = ROOM_LABEL) -> DataFrame:
-    return scored.where(F.col(label) != F.col("prediction"))
+    """The rows whose label is not null and differs from their prediction."""
+    return with_computed_once(scored, {"_wrong": F.col(label) != F.col("prediction")}).where("_wrong").drop("_wrong")
 
 
 def mismatch_rates(scored: DataFrame, by: Sequence[str], label: str = ROOM_LABEL) -> DataFrame:

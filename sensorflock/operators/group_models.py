@@ -7,12 +7,13 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorflock.functions.algebra import array_literal
+from sensorflock.functions.columns import array_literal
 from sensorflock.models import Centers, ClusterTotals, Mixture, Scaler
 from sensorflock.operators.blocks import PointBlock
-from sensorflock.operators.kmeans import MAX_ITERATIONS, TOLERANCE, largest_move
+from sensorflock.operators.group_batches import States
+from sensorflock.operators.kmeans import MAX_ITERATIONS, PRECISE, Stopping
 from sensorflock.operators.mixtures import RIDGE
-from sensorflock.operators.per_group import MAX_TASK_ROWS, State, fit_groups
+from sensorflock.operators.per_group import MAX_TASK_ROWS, fit_groups
 from sensorflock.operators.scaling import feature_moments
 
 
@@ -23,8 +24,7 @@ def kmeans_per_group(
     label: str,
     start: Centers,
     *,
-    max_iterations: int = MAX_ITERATIONS,
-    tolerance: float = TOLERANCE,
+    stopping: Stopping = PRECISE,
     max_task_rows: int = MAX_TASK_ROWS,
 ) -> DataFrame:
     """Refine the same starting z-scores for every non-null key of some usable rows.
@@ -41,7 +41,7 @@ def kmeans_per_group(
             "settled": F.lit(False),
         }
     )
-    routine = _KMeansRoutine(start.k * (len(features) + 3), max_iterations, tolerance)
+    routine = _KMeansRoutine(start.k * (len(features) + 3), stopping)
     fitted = fit_groups(rows, starts, key, [*features, label], routine, max_task_rows)
     tally = F.col("tallies")[F.col("cluster_id")]
     return fitted.select("*", F.posexplode("centers").alias("cluster_id", "center")).select(
@@ -70,12 +70,7 @@ def mixture_per_group(
     """
     rows = rows.where(F.col(key).isNotNull())
     starts = _group_scalers(rows, key, features).withColumns(
-        {
-            "weights": array_literal(start.weights),
-            "centers": array_literal(start.centers),
-            "covariances": array_literal(start.covariances),
-            "iterations": F.lit(0),
-        }
+        {"iterations": F.lit(0)} | {name: array_literal(values) for name, values in _mixture_state(start).items()}
     )
     routine = _MixtureRoutine(start.k * (len(features) + 1) ** 2, iterations, ridge)
     fitted = fit_groups(rows, starts, key, features, routine, max_task_rows)
@@ -90,32 +85,33 @@ def mixture_per_group(
 
 @dataclass(frozen=True)
 class _KMeansRoutine:
-    """Lloyd's iteration on blocks of features followed by a label. A last pass tallies the final centres."""
+    """Lloyd's iteration on features followed by a label. A last pass tallies the final centres."""
 
     totals_size: int
-    max_iterations: int
-    tolerance: float
-
-    def totals(self, state: State, block: PointBlock) -> np.ndarray:
-        model, labels = Centers(state["centers"]), block.values[:, -1]
-        scaled = PointBlock(Scaler(state["mean"], state["std"]).scale(block.values[:, :-1]), block.weights)
-        (totals,) = scaled.cluster_totals([model])
-        mismatches = np.zeros(model.k)
-        if state["settled"]:
-            clusters = model.assign(scaled.values)
-            wrong = ~np.isnan(labels) & (labels != clusters)
-            mismatches = np.bincount(clusters, block.weights * wrong, model.k)
-        return np.column_stack([mismatches, totals.table]).ravel()
-
-    def advance(self, state: State, totals: np.ndarray) -> State:
-        model = Centers(state["centers"])
-        table = totals.reshape(model.k, -1)
-        mismatches, clusters = table[:, 0], ClusterTotals(table[:, 1:])
-        if state["settled"]:
-            return {"tallies": np.column_stack([clusters.sizes, mismatches]), "done": True}
-        moved, iterations = model.moved(clusters), state["iterations"] + 1
-        settled = iterations >= self.max_iterations or largest_move(model, moved) <= self.tolerance
-        return {"centers": moved.centers, "iterations": iterations, "settled": settled}
+    stopping: Stopping
+
+    def totals(self, states: States, tiles: PointBlock) -> np.ndarray:
+        scaled, labels = _scaled(states, tiles), tiles.values[..., -1]
+        clusters = Centers(states["centers"]).assign(scaled.values)
+        table = scaled.totals_of(clusters, states["centers"]).table
+        mismatches = np.zeros(table.shape[:2])
+        if states["settled"].any():
+            wrong = tiles.weights * (~np.isnan(labels) & (labels != clusters))
+            mismatches = np.column_stack([(wrong * (clusters == j)).sum(axis=1) for j in range(table.shape[1])])
+        return np.dstack([mismatches, table]).reshape(len(table), -1)
+
+    def advance(self, states: States, totals: np.ndarray) -> States:
+        model, iterations, settled = Centers(states["centers"]), states["iterations"] + 1, states["settled"]
+        table = totals.reshape(len(totals), model.k, -1)
+        mismatches, clusters = table[..., 0], ClusterTotals(table[..., 1:])
+        moved = model.moved(clusters)
+        return {
+            "centers": np.where(settled[:, None, None], model.centers, moved.centers),
+            "tallies": np.dstack([clusters.sizes, mismatches]),
+            "iterations": iterations,
+            "settled": self.stopping.ends(iterations, model, moved),
+            "done": settled,
+        }
 
 
 @dataclass(frozen=True)
@@ -126,24 +122,27 @@ class _MixtureRoutine:
     iterations: int
     ridge: float
 
-    def totals(self, state: State, block: PointBlock) -> np.ndarray:
-        scaled = PointBlock(Scaler(state["mean"], state["std"]).scale(block.values), block.weights)
-        return scaled.mixture_totals([self._mixture(state)])[0].moments.ravel()
+    def totals(self, states: States, tiles: PointBlock) -> np.ndarray:
+        totals = _scaled(states, tiles).posterior_totals(states["peaks"], states["centers"], states["whiteners"])
+        return totals.moments.reshape(-1, self.totals_size)
+
+    def advance(self, states: States, totals: np.ndarray) -> States:
+        n_groups, k, width = states["centers"].shape
+        mixture = Mixture(states["weights"], states["centers"], states["covariances"])
+        updated = mixture.updated(totals.reshape(n_groups, k, width + 1, width + 1), self.ridge)
+        iterations = states["iterations"] + 1
+        return _mixture_state(updated) | {"iterations": iterations, "done": iterations >= self.iterations}
+
+
+def _mixture_state(mixture: Mixture) -> States:
+    parameters = dict(zip(["peaks", "centers", "whiteners"], mixture.parameters()))
+    return parameters | {"weights": mixture.weights, "covariances": mixture.covariances}
 
-    def advance(self, state: State, totals: np.ndarray) -> State:
-        k, width = state["centers"].shape
-        mixture = self._mixture(state).updated(totals.reshape(k, width + 1, width + 1), self.ridge)
-        return {
-            "weights": mixture.weights,
-            "centers": mixture.centers,
-            "covariances": mixture.covariances,
-            "iterations": state["iterations"] + 1,
-            "done": state["iterations"] + 1 >= self.iterations,
-        }
 
-    @staticmethod
-    def _mixture(state: State) -> Mixture:
-        return Mixture(state["weights"], state["centers"], state["covariances"])
+def _scaled(states: States, tiles: PointBlock) -> PointBlock:
+    """The tiles' features, which are their first columns, as z-scores of their own groups."""
+    scaler = Scaler(states["mean"][:, None], states["std"][:, None])
+    return PointBlock(scaler.scale(tiles.values[..., : scaler.mean.shape[-1]]), tiles.weights)
 
 
 def _group_scalers(rows: DataFrame, key: str, features: Sequence[str]) -> DataFrame:

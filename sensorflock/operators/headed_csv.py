@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorflock.functions import csv
-from sensorflock.functions.columns import all_finite, with_computed_once
+from sensorflock.functions.columns import finite_or_null, with_computed_once
 from sensorflock.functions.text import trimmed, typed
 from sensorflock.operators.joins import join_lookup
 from sensorflock.storage.quarantine import REASON
@@ -43,7 +43,7 @@ def load_by_header(lines: DataFrame, columns: Sequence[CsvColumn], required: Seq
         *[_position(column.header).alias(f"_at_{column.name}") for column in columns],
     )
     every_file = lines.select("file_id").distinct().join(layouts, "file_id", "left")
-    split = join_lookup(data_lines(lines), every_file, "file_id").transform(_with_fields)
+    split = _with_fields(join_lookup(data_lines(lines), every_file, "file_id"))
     picked = split.withColumns({f"_raw_{c.name}": F.get("_fields", F.col(f"_at_{c.name}")) for c in columns})
     contents = picked.withColumns({f"_raw_{c.name}": csv.unquoted(F.col(f"_raw_{c.name}")) for c in columns})
     misshapen = (
@@ -53,10 +53,10 @@ def load_by_header(lines: DataFrame, columns: Sequence[CsvColumn], required: Seq
     )
     values = {c.name: _value(F.col(f"_raw_{c.name}"), c.data_type) for c in columns}
     missing = [F.when(F.col(name).isNull(), f"bad_{name}") for name in required]
-    return with_computed_once(contents, values | {REASON: misshapen}).select(
-        *lines.columns,
-        *[F.when(all_finite(c.name), F.col(c.name)).alias(c.name) if c.data_type == "double" else c.name for c in columns],
-        F.coalesce(F.col(REASON), *missing).alias(REASON),
+    return (
+        with_computed_once(contents, values | {REASON: misshapen})
+        .withColumns({c.name: finite_or_null(c.name) for c in columns if c.data_type == "double"})
+        .select(*lines.columns, *values, F.coalesce(F.col(REASON), *missing).alias(REASON))
     )
 
 
@@ -66,15 +66,14 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     Only soundly quoted lines as wide as their header count. Values are summarised per line width first
     and matched with the header afterwards, so the lines themselves are never joined or shuffled.
     """
-    value = F.col("value")
     summaries = (
         _with_fields(data_lines(lines))
         .select("file_id", F.size("_fields").alias("width"), "_fields")
         .select("file_id", "width", F.posexplode_outer("_fields").alias("position", "field"))
         .withColumn("value", trimmed(csv.unquoted(F.col("field"))))
-        .withColumn("value", F.when(value != "", value))
+        .transform(with_computed_once, {"types": csv.fitting_types(F.col("value"))})
         .groupBy("file_id", "width", "position")
-        .agg(F.count(value).alias("n_values"), csv.inferred_type(value).alias("inferred_type"))
+        .agg(F.count("types").alias("n_values"), csv.narrowest_type(F.col("types")).alias("inferred_type"))
     )
     header_fields = _headers(lines).select(
         "file_id", F.size("names").alias("width"), F.posexplode("names").alias("position", "column_name")

@@ -1,6 +1,7 @@
 """K-means: from given centres or from a seed, for one model or for several that share their passes."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
@@ -10,7 +11,6 @@ from sensorflock.operators.blocks import PointBlock
 from sensorflock.operators.points import Points
 
 MAX_ITERATIONS = 20
-TOLERANCE = 1e-4
 
 # A fit starts from the best of a few clusterings of a sample of this size. The sample only chooses the
 # start, which saves most passes over the table; the centres themselves are then fitted to every row.
@@ -18,44 +18,58 @@ SEED_SAMPLE_SIZE = 4096
 _SEED_ATTEMPTS = 4
 
 
+@dataclass(frozen=True)
+class Stopping:
+    """A fit ends after ``max_iterations``, or after one in which every centre hardly moves.
+
+    That is by no more than ``tolerance``, or than ``gap_share`` of its distance to the next centre.
+    """
+
+    max_iterations: int = MAX_ITERATIONS
+    tolerance: float = 1e-4
+    gap_share: float = 0.0
+
+    def ends(self, iteration: int | np.ndarray, before: Centers, after: Centers) -> np.ndarray:
+        """Whether the fit ends here, for one model or for each of a stack."""
+        allowed = np.maximum(self.tolerance, self.gap_share * after.gaps()) if self.gap_share else self.tolerance
+        moves = np.linalg.norm(after.centers - before.centers, axis=-1)
+        return (iteration >= self.max_iterations) | (moves <= allowed).all(axis=-1)
+
+
+PRECISE = Stopping()
+
+# Where a centre has many close neighbours, it can creep on for dozens of passes with no effect on the cost.
+# Moving by a hundredth of the gap to the next centre makes about one row in two hundred change sides.
+COARSE = Stopping(gap_share=0.01)
+
+
 class Refined[Model: Centers](NamedTuple):
     model: Model
     iterations: int
 
 
 def refine_centers[Model: Centers](
-    points: Points | PointBlock,
-    starts: Sequence[Model],
-    max_iterations: int = MAX_ITERATIONS,
-    tolerance: float = TOLERANCE,
+    points: Points | PointBlock, starts: Sequence[Model], stopping: Stopping = PRECISE
 ) -> list[Refined[Model]]:
     """Run Lloyd's iteration from each start, keeping its cluster ids.
 
-    A model stops after an iteration that moves none of its centres by more than ``tolerance``. Each
-    iteration is one pass over the points for all models that are still moving.
+    Each iteration is one pass over the points for all models that are still moving.
     """
     results = [Refined(start, 0) for start in starts]
-    moving = list(range(len(starts)))
-    for iteration in range(1, max_iterations + 1):
-        if not moving:
-            break
-        before = {no: results[no].model for no in moving}
-        for no, totals in zip(moving, points.cluster_totals(list(before.values()))):
-            results[no] = Refined(before[no].moved(totals), iteration)
-        moving = [no for no in moving if largest_move(before[no], results[no].model) > tolerance]
+    moving, iteration = dict(enumerate(starts)), 0
+    while moving:
+        iteration += 1
+        for (no, model), totals in zip(moving.items(), points.cluster_totals(list(moving.values()))):
+            results[no] = Refined(model.moved(totals), iteration)
+        moved = {no: results[no].model for no in moving}
+        moving = {no: model for no, model in moved.items() if not stopping.ends(iteration, moving[no], model)}
     return results
 
 
-def largest_move(before: Centers, after: Centers) -> float:
-    return float(np.sqrt(((after.centers - before.centers) ** 2).sum(axis=1).max()))
-
-
-def fit_kmeans(
-    points: Points, k: int, seed: int, max_iterations: int = MAX_ITERATIONS, tolerance: float = TOLERANCE
-) -> Centers:
+def fit_kmeans(points: Points, k: int, seed: int, stopping: Stopping = PRECISE) -> Centers:
     """``k`` centres in lexicographic order, or one per distinct point if there are fewer."""
     start = choose_start(seed_sample(points, k, seed), k, seed)
-    (refined,) = refine_centers(points, [start], max_iterations, tolerance)
+    (refined,) = refine_centers(points, [start], stopping)
     return refined.model.ordered()
 
 

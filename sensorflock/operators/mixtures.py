@@ -60,10 +60,6 @@ def fit_mixtures(
     return [fit._replace(model=fit.model.ordered()) for fit in refine_mixtures(points, starts, max_iterations)]
 
 
-def fit_mixture(points: ColumnPoints, k: int, seed: int, max_iterations: int = MAX_ITERATIONS) -> Mixture:
-    return fit_mixtures(points, [k], seed, max_iterations)[0].model
-
-
 def _choose_start(sample: PointBlock, k: int, seed: int) -> Mixture:
     """The likeliest of a few mixtures fitted to the sample.
 

@@ -1,46 +1,52 @@
 """Running an iterative fit separately for every room or road segment.
 
-Most groups are small. They are shuffled once, and each is fitted from start to finish inside one task.
-A group too large for that never meets in one task: it is spread over shards, and every pass adds up the
-shards' totals. Both paths run the same routine, and no group's state leaves the cluster.
+Most groups are small. They are shuffled once and fitted from start to finish inside a task. In a larger
+group, equal rows are merged first. If it is still too large, it never meets in one task: it is spread over
+shards, and every pass adds up the shards' totals. All paths run the same routine on all rows, and no
+group's state leaves the cluster.
 """
 
-from collections.abc import Callable, Iterator, Sequence
-from typing import Any, Protocol
+import math
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 from sensorflock.frames import cached
 from sensorflock.functions.algebra import coordinates, quoted, sums
 from sensorflock.operators.blocks import PointBlock
+from sensorflock.operators.group_batches import GroupRoutine, Tiles, pick, run_to_end, to_batch, to_states
 from sensorflock.operators.joins import BROADCAST_ROWS, join_lookup
 from sensorflock.storage.scratch import materialize
 
 # The most rows of one group that a task holds in memory: about 50 MB of doubles.
 MAX_TASK_ROWS = 1_000_000
 
-# Shards aim at a fraction of that limit, which leaves room for uneven hashing and keeps more cores busy.
-_SHARDS_PER_LIMIT = 4
+# A bucket of small groups, and a shard of a large one, aim at this share of that limit. It leaves room for
+# uneven hashing and keeps more cores busy.
+_PART_OF_LIMIT = 1 / 16
 
-_SHARD, _SHARDS, _COPIES, _TOTALS = "_shard", "_shards", "_copies", "_totals"
+# A state is under a kilobyte. Up to this many, one per shard, are broadcast; more are shuffled.
+_BROADCAST_STATES = 50_000
 
-# One group's row of the state table, with arrays as NumPy arrays.
-State = dict[str, Any]
+_SIZE, _COPIES, _BUCKET, _SHARD, _POINTS, _TOTALS = "_size", "_copies", "_bucket", "_shard", "_points", "_totals"
 
 
-class GroupRoutine(Protocol):
-    """One group's fit, as alternating steps. It ends when ``advance`` sets the state's ``done``."""
+@dataclass(frozen=True)
+class _Groups:
+    """The weighted points of some groups, and each group's state with its number of points as ``_SIZE``."""
 
-    totals_size: int
-
-    def totals(self, state: State, block: PointBlock) -> np.ndarray:
-        """``totals_size`` numbers that add up over any split of the group's rows."""
-
-    def advance(self, state: State, totals: np.ndarray) -> State:
-        """The state's changes, given the totals of all of the group's rows."""
+    points: DataFrame
+    states: DataFrame
+    key: str
+    columns: Sequence[str]
+    n_points: int = 0
 
 
 def fit_groups(
@@ -53,90 +59,114 @@ def fit_groups(
 ) -> DataFrame:
     """The final state of every group.
 
-    ``starts`` has one row for each group of ``rows``: its non-null key, its ``n_rows`` and the columns of
-    the routine's state. The routine sees the numeric ``columns`` of the rows, with null as NaN.
+    ``starts`` has one row for each group of ``rows``: its key, its ``n_rows`` and the columns of the
+    routine's state, none of them null. The routine sees the rows' numeric ``columns``, with null as NaN.
     """
     values = [f"{value} AS {quoted(name)}" for name, value in zip(columns, coordinates(columns))]
-    rows = rows.selectExpr(quoted(key), *values)
-    starts = materialize(starts.withColumn("done", F.lit(False)))
-    is_large = F.col("n_rows") > max_task_rows
-    large, small = starts.where(is_large), starts.where(~is_large)
-    n_large = large.count()
-    if not n_large:
-        return _fit_in_tasks(rows, starts, key, columns, routine)
-
-    if n_large <= BROADCAST_ROWS:
-        small_rows = rows.join(F.broadcast(large.select(key)), key, "left_anti")
-    else:
-        small_rows = join_lookup(rows, small.select(key), key)
-    large = large.withColumn(_SHARDS, F.ceil(F.col("n_rows") * _SHARDS_PER_LIMIT / max_task_rows))
-    fitted_large = _fit_across_tasks(rows, large, key, columns, routine).drop(_SHARDS)
-    return _fit_in_tasks(small_rows, small, key, columns, routine).unionByName(fitted_large)
-
-
-def _fit_in_tasks(
-    rows: DataFrame, starts: DataFrame, key: str, columns: Sequence[str], routine: GroupRoutine
-) -> DataFrame:
-    def fit(group: pa.Table, start: pa.Table) -> pa.Table:
-        block = PointBlock.of(_matrix(group, columns))
-        (state,) = _states(start)
-        while not state["done"]:
-            state |= routine.advance(state, routine.totals(state, block))
-        return _table([state], start.schema)
-
-    return _cogrouped(rows, starts, [key], fit, starts.schema)
-
-
-def _fit_across_tasks(
-    rows: DataFrame, states: DataFrame, key: str, columns: Sequence[str], routine: GroupRoutine
-) -> DataFrame:
-    def shard_totals(shard: pa.Table, current: pa.Table) -> pa.Table:
-        block = PointBlock(_matrix(shard, columns), shard[_COPIES].to_numpy().astype(float))
-        totals = [routine.totals(state, block) for state in _states(current)]
-        return pa.table({key: current[key], _TOTALS: pa.array(totals, pa.list_(pa.float64()))})
+    points = rows.selectExpr(f"{quoted(key)} AS {quoted(key)}", *values, f"1D AS {_COPIES}")
+    states = starts.withColumns({_SIZE: F.col("n_rows"), "done": F.lit(False)})
+    part_size = math.ceil(max_task_rows * _PART_OF_LIMIT)
+
+    small, large = _divide(_Groups(points, states, key, columns), max_task_rows)
+    fitted = [_fit_in_tasks(small, routine, part_size)]
+    if large.n_points:
+        small, large = _divide(_with_copies_merged(large), max_task_rows)
+        if small.n_points:
+            fitted.append(_fit_in_tasks(small, routine, part_size))
+        if large.n_points:
+            fitted.extend(_fit_across_tasks(large, routine, part_size))
+    return reduce(DataFrame.unionByName, fitted).drop(_SIZE, "done")
+
+
+def _divide(groups: _Groups, limit: int) -> tuple[_Groups, _Groups]:
+    """The groups of at most ``limit`` points, and the others."""
+    key, states, is_large = groups.key, materialize(groups.states), F.col(_SIZE) > limit
+    sides = states.groupBy(is_large).agg(F.count("*"), F.sum(_SIZE)).collect()
+    counts = {True: (0, 0), False: (0, 0)} | {side: (n_groups, n_points) for side, n_groups, n_points in sides}
+
+    def side(large: bool) -> _Groups:
+        own, others = states.where(is_large == large), states.where(is_large != large)
+        (n_own, n_points), (n_others, _) = counts[large], counts[not large]
+        if not n_others:
+            points = groups.points
+        elif min(n_own, n_others) > BROADCAST_ROWS:
+            points = join_lookup(groups.points, own.select(key), key)
+        else:
+            keys, how = (own, "left_semi") if n_own < n_others else (others, "left_anti")
+            points = groups.points.join(F.broadcast(keys.select(key)), key, how)
+        return replace(groups, points=points, states=own, n_points=n_points)
+
+    return side(False), side(True)
+
+
+def _with_copies_merged(groups: _Groups) -> _Groups:
+    points = materialize(groups.points.groupBy(groups.key, *groups.columns).agg(F.sum(_COPIES).alias(_COPIES)))
+    sizes = points.groupBy(groups.key).agg(F.count("*").alias(_SIZE))
+    return replace(groups, points=points, states=groups.states.drop(_SIZE).join(sizes, groups.key))
+
+
+def _fit_in_tasks(groups: _Groups, routine: GroupRoutine, bucket_size: int) -> DataFrame:
+    key, columns = groups.key, groups.columns
+
+    def fit(points: pa.Table, starts: pa.Table) -> pa.Table:
+        owners = pc.index_in(points[key], starts[key].combine_chunks()).to_numpy()
+        states = run_to_end(routine, to_states(starts), Tiles.cut(owners, _by_column(points, columns)))
+        return pa.table(to_batch(states, starts.drop_columns(_BUCKET).schema))
+
+    bucket = F.pmod(F.xxhash64(key), F.lit(groups.n_points // bucket_size + 1))
+    points, states = (side.withColumn(_BUCKET, bucket).groupBy(_BUCKET) for side in (groups.points, groups.states))
+    return points.cogroup(states).applyInArrow(fit, groups.states.schema)
+
+
+def _fit_across_tasks(groups: _Groups, routine: GroupRoutine, shard_size: int) -> Iterator[DataFrame]:
+    """Run pass after pass, yielding the states of the groups that each one finishes."""
+    key, states, schema, width = groups.key, groups.states, groups.states.schema, len(groups.columns)
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            current = batch.select(schema.names)
+            by_shard, totals = to_states(current), []
+            for no, packed in enumerate(batch[_POINTS]):
+                tile = np.frombuffer(packed.as_buffer()).reshape(1, width + 1, -1).mT
+                totals.extend(routine.totals(pick(by_shard, [no]), PointBlock(tile[..., :-1], tile[..., -1])))
+            yield current.append_column(_TOTALS, pa.array(totals, pa.list_(pa.float64())))
 
     def advance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            moved = [s if s["done"] else s | routine.advance(s, s[_TOTALS]) for s in _states(batch)]
-            yield from _table(moved, batch.drop_columns(_TOTALS).schema).to_batches()
-
-    # A shard is a hash of the row's values, so a retried task sends every row where it went before.
-    # Copies would all share a shard, and are merged first.
-    shards = (
-        join_lookup(rows, states.select(key, _SHARDS), key)
-        .groupBy(key, F.pmod(F.xxhash64(*columns), F.col(_SHARDS)).alias(_SHARD), *columns)
-        .agg(F.count("*").alias(_COPIES))
-        .repartition(key, _SHARD)
-        .sortWithinPartitions(key, _SHARD)
-    )
-    totals_schema = f"{quoted(key)} {states.schema[key].dataType.simpleString()}, {_TOTALS} array<double>"
-    summed = F.expr(sums(f"{_TOTALS}[{i}]" for i in range(routine.totals_size))).alias(_TOTALS)
-    with cached(shards):
-        while not (running := states.where(~F.col("done"))).isEmpty():
-            per_shard = running.withColumn(_SHARD, F.explode(F.sequence(F.lit(0), F.col(_SHARDS) - 1)))
-            partial = _cogrouped(shards, per_shard, [key, _SHARD], shard_totals, totals_schema)
-            measured = states.join(partial.groupBy(key).agg(summed), key, "left")
-            states = materialize(measured.mapInArrow(advance, states.schema))
-    return states
-
-
-def _cogrouped(rows: DataFrame, states: DataFrame, keys: Sequence[str], function: Callable, schema) -> DataFrame:
-    # The states derive from the rows. Renaming their columns to themselves gives them their own identity.
-    states = states.toDF(*states.columns)
-    return rows.groupBy(*keys).cogroup(states.groupBy(*keys)).applyInArrow(function, schema)
+            current = to_states(batch)
+            yield to_batch(current | routine.advance(current, current[_TOTALS]), batch.select(schema.names).schema)
 
+    with_totals = StructType(list(schema.fields)).add(_TOTALS, ArrayType(DoubleType()))
+    n_shards = F.ceil(F.col(_SIZE) / shard_size)
+    summed = F.expr(sums(f"{_TOTALS}[{i}]" for i in range(routine.totals_size))).alias(_TOTALS)
+    carried = F.first(F.struct(*schema.names)).alias("state")
+    with cached(_packed_shards(groups, shard_size)) as shards:
+        while n_running := states.agg(F.sum(n_shards)).first()[0]:
+            per_shard = states.withColumn(_SHARD, F.explode(F.sequence(F.lit(0), n_shards - 1)))
+            per_shard = per_shard.hint("broadcast" if n_running <= _BROADCAST_STATES else "shuffle_hash")
+            measured = shards.join(per_shard, [key, _SHARD]).mapInArrow(measure, with_totals)
+            totalled = measured.groupBy(key).agg(carried, summed).select("state.*", _TOTALS)
+            advanced = materialize(totalled.mapInArrow(advance, schema))
+            yield advanced.where("done")
+            states = advanced.where("NOT done")
+
+
+def _packed_shards(groups: _Groups, shard_size: int) -> DataFrame:
+    """One row per shard, with its points in one buffer that is cheap to read again.
+
+    A shard is a hash of the point's values, so a retried task sends every point where it went before.
+    """
+    key, columns = groups.key, groups.columns
 
-def _matrix(table: pa.Table, columns: Sequence[str]) -> np.ndarray:
-    return np.array([table[name].to_numpy() for name in columns]).T
-
+    def pack(shard: pa.Table) -> pa.Table:
+        packed = pa.array([_by_column(shard, columns).tobytes()])
+        return shard.select([key, _SHARD]).slice(0, 1).append_column(_POINTS, packed)
 
-def _states(table: pa.Table | pa.RecordBatch) -> list[State]:
-    return [
-        {name: np.array(value) if isinstance(value, list) else value for name, value in row.items()}
-        for row in table.to_pylist()
-    ]
+    sized = join_lookup(groups.points, groups.states.select(key, _SIZE), key)
+    sharded = sized.withColumn(_SHARD, F.pmod(F.xxhash64(*columns), F.ceil(F.col(_SIZE) / shard_size))).drop(_SIZE)
+    schema = StructType([sharded.schema[key], sharded.schema[_SHARD]]).add(_POINTS, "binary")
+    return sharded.groupBy(key, _SHARD).applyInArrow(pack, schema)
 
 
-def _table(states: Sequence[State], schema: pa.Schema) -> pa.Table:
-    records = [{name: np.asarray(state[name]).tolist() for name in schema.names} for state in states]
-    return pa.Table.from_pylist(records, schema)
+def _by_column(points: pa.Table, columns: Sequence[str]) -> np.ndarray:
+    return np.array([points[name].to_numpy() for name in [*columns, _COPIES]])

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from sensorflock.errors import NoTrainingData
 from sensorflock.frames import cached
-from sensorflock.functions.algebra import coordinates
+from sensorflock.functions.algebra import coordinates, quoted
 from sensorflock.models import Centers, ClusterTotals, Mixture, MixtureTotals, Scaler, z_names
 from sensorflock.operators import totals
 from sensorflock.operators.blocks import PointBlock
@@ -116,7 +116,8 @@ def training_points(
     With ``merge_copies``, equal points become one weighted point. Fits are the same, but for readings of
     limited resolution, such as whole seconds and km/h, a pass no longer grows with the table.
     """
-    points = rows.select(*features)
+    # The rows hold no nulls. Saying so in the schema spares every pass its null checks.
+    points = rows.selectExpr(*(f"coalesce({name}, 0) AS {name}" for name in map(quoted, features)))
     if merge_copies:
         points = points.groupBy(*features).agg(F.count("*").alias(_COPIES))
     with cached(points):
@@ -125,8 +126,12 @@ def training_points(
         ((n_points, n_rows, minimum),) = points.selectExpr(*counts).collect()
         if not n_points:
             raise NoTrainingData("no usable rows to fit a model to")
-        sized = points.coalesce(math.ceil(n_points / POINTS_PER_TASK))
-        yield ColumnPoints(sized, tuple(features), n_rows, np.array(minimum), merge_copies)
+        yield ColumnPoints(sized_for_passes(points, n_points), tuple(features), n_rows, np.array(minimum), merge_copies)
+
+
+def sized_for_passes(cached_rows: DataFrame, n_points: int) -> DataFrame:
+    """Cached rows in no more partitions than their number is worth."""
+    return cached_rows.coalesce(math.ceil(n_points / POINTS_PER_TASK))
 
 
 def _matrix(few_rows: DataFrame) -> np.ndarray:

@@ -9,8 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorflock.functions.columns import all_finite, with_computed_once
-from sensorflock.functions.text import is_blank, trimmed, typed, typed_in_optional_quotes
+from sensorflock.functions.columns import all_finite, finite_or_null, with_computed_once
+from sensorflock.functions.text import is_blank, is_plain, trimmed, typed, typed_in_optional_quotes
 from sensorflock.sensors import ROOM_FEATURES, ROOM_LABEL
 from sensorflock.storage.quarantine import REASON
 
@@ -22,7 +22,7 @@ LINE_COLUMNS = {
     ROOM_LABEL: "int",
 }
 
-_FIELDS = "_fields"
+_FIELDS, _PLAIN = "_fields", "_plain"
 
 
 def parse_feature_lines(
@@ -33,14 +33,14 @@ def parse_feature_lines(
     ``reason`` is the first that applies of ``empty``, ``field_count`` and ``bad_feature``. ``field_no``
     is the position, from 1, of the first field that is no finite number.
     """
-    return _parse(rows, text, features, keyed=False).drop(_FIELDS)
+    return _parse(rows, text, features, keyed=False).drop(_FIELDS, _PLAIN)
 
 
 def parse_keyed_lines(
     rows: DataFrame, text: str = "line_text", features: Sequence[str] = ROOM_FEATURES
 ) -> DataFrame:
     """As ``parse_feature_lines``, with a quoted or bare numeric ``record_key``; without one, ``bad_key``."""
-    return _parse(rows, text, features, keyed=True).drop(_FIELDS)
+    return _parse(rows, text, features, keyed=True).drop(_FIELDS, _PLAIN)
 
 
 def parse_labelled_lines(
@@ -56,7 +56,7 @@ def parse_labelled_lines(
                 ROOM_LABEL: F.when(label == "0", 0).when(label == "1", 1),
             }
         )
-        .drop(_FIELDS)
+        .drop(_FIELDS, _PLAIN)
     )
 
 
@@ -66,18 +66,18 @@ def parse_room_records(rows: DataFrame, required: Sequence[str], text: str = "li
     ``reason`` is ``empty``, ``field_count``, or ``bad_<column>`` for the first null ``required`` column.
     """
     values = {
-        name: typed_in_optional_quotes(_field(no), data_type)
+        name: typed_in_optional_quotes(_field(no), data_type, plain=F.col(_PLAIN))
         for no, (name, data_type) in enumerate(LINE_COLUMNS.items(), start=1)
     }
-    parsed = _split_and_read(rows, text, len(LINE_COLUMNS), values).drop(_FIELDS)
-    finite = parsed.withColumns({name: F.when(all_finite(name), F.col(name)) for name in ROOM_FEATURES})
+    parsed = _split_and_read(rows, text, len(LINE_COLUMNS), values).drop(_FIELDS, _PLAIN)
+    finite = parsed.withColumns({name: finite_or_null(name) for name in ROOM_FEATURES})
     missing = [F.when(F.col(name).isNull(), f"bad_{name}") for name in required]
     return finite.withColumn(REASON, F.coalesce(F.col(REASON), *missing))
 
 
 def room_line() -> Column:
     """A typed reading as an unquoted line. Null and non-finite values give empty fields."""
-    spelled = {name: F.when(all_finite(name), F.col(name)) for name in ROOM_FEATURES}
+    spelled = {name: finite_or_null(name) for name in ROOM_FEATURES}
     # date_format would pass the time through the session's zone, and move times in a daylight-saving gap.
     spelled["measured_at"] = F.substring_index(F.col("measured_at").cast("string"), ".", 1)
     fields = [spelled.get(name, F.col(name)).cast("string") for name in LINE_COLUMNS]
@@ -90,10 +90,11 @@ def _field(no: int) -> Column:
 
 def _parse(rows: DataFrame, text: str, features: Sequence[str], keyed: bool) -> DataFrame:
     positions = {name: no for no, name in enumerate(features, start=3)}
-    values = {name: typed(_field(no), "double") for name, no in positions.items()}
+    values = {name: typed(_field(no), "double", plain=F.col(_PLAIN)) for name, no in positions.items()}
     if keyed:
         positions = {"record_key": 1} | positions
-        values = {"record_key": typed_in_optional_quotes(_field(1), "double", padded_inside=True)} | values
+        key = typed_in_optional_quotes(_field(1), "double", plain=F.col(_PLAIN), padded_inside=True)
+        values = {"record_key": key} | values
     first_bad = F.coalesce(*[F.when(all_finite(name), None).otherwise(no) for name, no in positions.items()])
     field_no = F.col("field_no")
     return (
@@ -107,4 +108,5 @@ def _split_and_read(rows: DataFrame, text: str, n_fields: int, values: dict[str,
     """Add ``values`` of the split line, and a ``reason`` if it has the wrong number of fields."""
     line = F.col(text).cast("string")
     misshapen = F.when(F.size(_FIELDS) == n_fields, None).when(is_blank(line), "empty").otherwise("field_count")
-    return with_computed_once(rows.withColumn(_FIELDS, F.split(line, ",")), values | {REASON: misshapen})
+    split = rows.withColumns({_FIELDS: F.split(line, ","), _PLAIN: is_plain(line)})
+    return with_computed_once(split, values | {REASON: misshapen})

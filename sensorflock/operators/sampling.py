@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from sensorflock.operators.joins import join_lookup
 
 
-def first_of_each(rows: DataFrame, by: str, names: Sequence[str], order: str, n: int) -> DataFrame:
-    """The first ``n`` rows by ``order`` of each named group."""
-    return reduce(DataFrame.unionByName, [rows.where(F.col(by) == name).orderBy(order).limit(n) for name in names])
+def some_of_each(rows: DataFrame, by: str, names: Sequence[str], n: int) -> DataFrame:
+    """Any ``n`` rows of each named group. They are unordered, so that every task can stop reading early."""
+    return reduce(DataFrame.unionByName, [rows.where(F.col(by) == name).limit(n) for name in names])
 
 
 def random_rows(rows: DataFrame, n: int, seed: int) -> DataFrame:

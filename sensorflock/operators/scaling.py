@@ -2,12 +2,14 @@
 
 from collections.abc import Mapping, Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from sensorflock.errors import NoTrainingData
-from sensorflock.functions.algebra import coordinates, quoted
-from sensorflock.models import Scaler, z_names
+from sensorflock.functions.algebra import array_of, coordinates, derive_results, quoted
+from sensorflock.models import Scaler
+from sensorflock.models.scaler import z_score_step
 from sensorflock.operators.joins import join_lookup
 
 
@@ -51,7 +53,7 @@ def fit_scaler(rows: DataFrame, features: Sequence[str]) -> tuple[Scaler, int]:
 def fit_scalers(rows: DataFrame, features: Sequence[str], by: str, names: Sequence[str]) -> dict[str, Scaler]:
     """In one pass, the scaler of each named group that has rows."""
     moments = feature_moments(rows.where(F.col(by).isin(*names)), features, [by])
-    return {row[by]: _scaler(row, features) for row in moments.collect()}
+    return {row[by]: _scaler(row, features) for row in sorted(moments.collect())}
 
 
 def standardize_named(
@@ -60,20 +62,20 @@ def standardize_named(
     """The rows of the groups that have a scaler, with their ``z_`` columns. Needs no join."""
     if not scalers:
         return Scaler.identity(len(features)).transform(rows.where(F.lit(False)), features)
-    members = [F.col(by) == name for name in scalers]
-    choices = zip(*[scaler.terms(features) for scaler in scalers.values()])
-    scores = [F.coalesce(*map(F.when, members, map(F.expr, terms))) for terms in choices]
-    return rows.where(F.col(by).isin(*scalers)).withColumns(dict(zip(z_names(features), scores)))
+    group = F.coalesce(*[F.when(F.col(by) == name, no) for no, name in enumerate(scalers)])
+    means = [f"{array_of(values)}[_group]" for values in np.transpose([s.mean for s in scalers.values()])]
+    divisors = [f"{array_of(values)}[_group]" for values in np.transpose([s.divisors for s in scalers.values()])]
+    grouped = rows.where(F.col(by).isin(*scalers)).withColumn("_group", group)
+    return derive_results(grouped, [z_score_step(features, means, divisors)]).drop("_group")
 
 
 def standardize_within(rows: DataFrame, features: Sequence[str], by: str) -> DataFrame:
     """Add ``z_`` columns by the statistics of each row's own group, for any number and skew of groups."""
-    scores = []
-    for name, value in zip(features, coordinates(features)):
-        mean, std, score = (quoted(f"{prefix}_{name}") for prefix in ("mean", "std", "z"))
-        scores.append(f"IF({std} > 0, ({value} - {mean}) / {std}, 0D) AS {score}")
-    with_moments = join_lookup(rows, feature_moments(rows, features, [by]).drop("n_rows"), by)
-    return with_moments.selectExpr(*map(quoted, rows.columns), *scores)
+    moments = feature_moments(rows, features, [by]).drop("n_rows")
+    means = [quoted(f"mean_{name}") for name in features]
+    divisors = [f"IF({std} > 0, {std}, double('Infinity'))" for std in (quoted(f"std_{name}") for name in features)]
+    scaled = derive_results(join_lookup(rows, moments, by), [z_score_step(features, means, divisors)])
+    return scaled.drop(*moments.drop(by).columns)
 
 
 def _scaler(moments: Row, features: Sequence[str]) -> Scaler:

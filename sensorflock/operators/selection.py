@@ -13,14 +13,11 @@ from pyspark.sql import functions as F
 
 from sensorflock.frames import run_together
 from sensorflock.models import Centers, ClusterTotals
-from sensorflock.operators.kmeans import choose_start, refine_centers, seed_sample
+from sensorflock.operators.kmeans import COARSE, choose_start, refine_centers, seed_sample
 from sensorflock.operators.mixtures import FittedMixture
 from sensorflock.operators.points import ColumnPoints
 from sensorflock.operators.scoring import score_with_each, with_prediction
 
-# Candidates are compared by cost, which centres within a hundredth of a deviation no longer change.
-CANDIDATE_TOLERANCE = 1e-2
-
 
 class Candidate(NamedTuple):
     """Centres and their exact totals over all rows."""
@@ -33,18 +30,18 @@ class Candidate(NamedTuple):
         return float(self.totals.costs.sum())
 
 
-def sweep_cluster_counts(z_scores: ColumnPoints, counts: Sequence[int], seed: int) -> list[Candidate]:
+def sweep_cluster_counts(points: ColumnPoints, counts: Sequence[int], seed: int) -> list[Candidate]:
     """A k-means fit for each number of clusters that does not exceed the number of distinct points."""
-    sample = seed_sample(z_scores, max(counts), seed)
+    sample = seed_sample(points, max(counts), seed)
     distinct = sample.count_distinct()
-    return _candidates(z_scores, [choose_start(sample, k, seed) for k in counts if k <= distinct])
+    return _candidates(points, [choose_start(sample, k, seed) for k in counts if k <= distinct])
 
 
-def sweep_seeds(z_scores: ColumnPoints, k: int, seeds: Sequence[int]) -> list[Candidate]:
+def sweep_seeds(points: ColumnPoints, k: int, seeds: Sequence[int]) -> list[Candidate]:
     """An independent k-means fit for each seed."""
-    draws = [partial(seed_sample, z_scores, k, seed) for seed in seeds]
-    samples = run_together(z_scores.rows.sparkSession, *draws)
-    return _candidates(z_scores, [choose_start(sample, k, seed) for sample, seed in zip(samples, seeds)])
+    draws = [partial(seed_sample, points, k, seed) for seed in seeds]
+    samples = run_together(points.rows.sparkSession, *draws)
+    return _candidates(points, [choose_start(sample, k, seed) for sample, seed in zip(samples, seeds)])
 
 
 def agreement_with(points: ColumnPoints, baseline: Centers, models: Sequence[Centers]) -> list[float]:
@@ -89,5 +86,5 @@ def bayesian_information(fit: FittedMixture, n_rows: int) -> float:
 def _candidates(points: ColumnPoints, starts: Sequence[Centers]) -> list[Candidate]:
     if not starts:
         return []
-    models = [fit.model.ordered() for fit in refine_centers(points, starts, tolerance=CANDIDATE_TOLERANCE)]
+    models = [fit.model.ordered() for fit in refine_centers(points, starts, COARSE)]
     return list(map(Candidate, models, points.cluster_totals(models)))

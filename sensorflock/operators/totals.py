@@ -51,10 +51,12 @@ def mixture_totals(
     ]
     scored = algebra.derive(paired, Mixture.steps(point, peaks, centers, triangles))
 
-    collected = sorted(scored.groupBy(MODEL_NO).agg(*map(F.expr, totals)).collect())
+    # Without a grouping key the sums live in variables rather than in a hash table, which is much faster.
+    keys = [MODEL_NO] if len(mixtures) > 1 else []
+    collected = [row[len(keys) :] for row in sorted(scored.groupBy(*keys).agg(*map(F.expr, totals)).collect())]
     return [
         MixtureTotals(np.array([_symmetric(sums, len(point)) for sums in moments[: mixture.k]]), log_likelihood)
-        for mixture, (_, log_likelihood, *moments) in zip(mixtures, collected, strict=True)
+        for mixture, (log_likelihood, *moments) in zip(mixtures, collected, strict=True)
     ]
 
 

@@ -24,9 +24,10 @@ from sensorflock.operators.points import Points, central_moments
 
 VECTORS_PER_TASK = 10_000
 
-# A cached row is a whole Arrow batch of vectors as one buffer of doubles, which crosses into Python
-# without per-element work.
+# A cached row is a block of vectors in one buffer, which crosses into Python without per-element work. It
+# keeps the input's precision, and is small enough for the processor's cache.
 _BLOCKS = "size long, block binary"
+_BLOCK_VECTORS = 1024
 
 
 @dataclass(frozen=True, eq=False)
@@ -46,7 +47,7 @@ class VectorPoints(Points):
         return [ClusterTotals(table) for table in np.split(stacked, ends[:-1])]
 
     def mean_and_covariance(self) -> tuple[np.ndarray, np.ndarray]:
-        origin = np.frombuffer(self.blocks.select(F.substring("block", 1, 8 * self.width)).first()[0])
+        origin = _vectors_in(*self.blocks.first(), self.width)[0]
         moments = self._summed(lambda block: block.moments_about(origin))
         return central_moments(moments.reshape(self.width + 1, -1), origin)
 
@@ -100,13 +101,18 @@ class VectorPoints(Points):
 
 @contextmanager
 def training_vectors(rows: DataFrame, vector: str, width: int) -> Iterator[VectorPoints]:
-    """Cache a column of finite arrays of the given width while a model is fitted."""
+    """Cache a column of finite float or double arrays of the given width while a model is fitted."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from _packed(as_matrix(batch.column(0), width))
-
-    with cached(rows.select(vector).mapInArrow(pack, _BLOCKS)) as blocks:
+            yield from _packed(batch.column(0).flatten().to_numpy().reshape(-1, width))
+
+    blocks = rows.select(vector).mapInArrow(pack, _BLOCKS)
+    # A small input has few row groups, and would leave most cores idle in every pass.
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if 1 < rows.rdd.getNumPartitions() <= cores:
+        blocks = blocks.repartition(cores)
+    with cached(blocks):
         n_rows = blocks.agg(F.sum("size")).first()[0]
         if not n_rows:
             raise NoTrainingData("no usable vectors to fit a model to")
@@ -129,11 +135,17 @@ def vector_position(vector: str, plane: PrincipalPlane) -> Column:
 
 
 def _packed(vectors: np.ndarray) -> Iterator[pa.RecordBatch]:
-    if len(vectors):
-        yield pa.record_batch({"size": [len(vectors)], "block": [vectors.tobytes()]})
+    for start in range(0, len(vectors), _BLOCK_VECTORS):
+        block = vectors[start : start + _BLOCK_VECTORS]
+        yield pa.record_batch({"size": [len(block)], "block": [block.tobytes()]})
 
 
 def _unpacked(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[np.ndarray]:
     for batch in batches:
-        for block in batch.column("block"):
-            yield np.frombuffer(block.as_buffer()).reshape(-1, width)
+        for size, block in zip(batch["size"].to_pylist(), batch["block"]):
+            yield _vectors_in(size, block.as_buffer(), width)
+
+
+def _vectors_in(size: int, block: bytes | pa.Buffer, width: int) -> np.ndarray:
+    precision = f"f{len(block) // (size * width)}"
+    return np.frombuffer(block, precision).reshape(size, width).astype(np.float64)

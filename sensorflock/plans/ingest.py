@@ -20,7 +20,9 @@ def load_room_csv(
     Fields are taken by position, so a header that is one name short shifts nothing.
     """
     marked = parse_room_records(data_lines(lines), required)
-    stored = write_screened(marked, output, "room_readings", evidence=["line_text"], partition_by=["dataset"], strict=strict)
+    stored = write_screened(
+        marked, output, "room_readings", evidence=["line_text"], partition_by=["dataset"], strict=strict
+    )
     # A folder name cannot tell an empty dataset name from a null one, and a dataset is never null.
     return Screened(*[half.withColumn("dataset", F.coalesce("dataset", F.lit(""))) for half in stored])
 

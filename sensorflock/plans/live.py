@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from sensorflock.models import Centers, ForgetfulCenters
-from sensorflock.operators.kmeans import fit_kmeans
+from sensorflock.operators.kmeans import Stopping, fit_kmeans
 from sensorflock.operators.points import training_points
 from sensorflock.operators.totals import cluster_totals
 from sensorflock.plans.ingest import load_feature_lines
@@ -19,7 +19,7 @@ from sensorflock.streaming.scoring import FeedScorer, Watcher
 TOPIC_DECAY = 0.1
 REPLAY_DECAY = 0.3
 
-BOOTSTRAP_ITERATIONS = 100
+BOOTSTRAP_STOPPING = Stopping(max_iterations=100)
 BOOTSTRAP_SEED = 1
 
 
@@ -34,7 +34,7 @@ def warm_start(history_lines: DataFrame, folder: str, decay: float, start: Cente
         totals = cluster_totals(history, ROOM_FEATURES, [start])
     else:
         with training_points(history, ROOM_FEATURES) as points:
-            start = fit_kmeans(points, start, BOOTSTRAP_SEED, BOOTSTRAP_ITERATIONS)
+            start = fit_kmeans(points, start, BOOTSTRAP_SEED, BOOTSTRAP_STOPPING)
             totals = points.cluster_totals([start])
     first = ModelVersion.first(ForgetfulCenters(start.centers, decay))
     return [first, first.after(None, totals)]

@@ -19,7 +19,7 @@ from sensorflock.operators.points import training_points
 from sensorflock.operators.profiles import cluster_sizes
 from sensorflock.operators.projection import plane_of_points
 from sensorflock.operators.ranking import lowest_per_group
-from sensorflock.operators.sampling import first_of_each
+from sensorflock.operators.sampling import some_of_each
 from sensorflock.operators.scaling import fit_scalers, standardize_named
 from sensorflock.sensors import DATASETS, ROOM_CLASSES, ROOM_COLORS, ROOM_FEATURES, ROOM_LABEL, TEST_SETS, TRAIN
 from sensorflock.storage.outputs import Output
@@ -37,18 +37,23 @@ _PLOTTED = {"kmeans": TEST_SETS, "bisecting": TEST_SETS[:1], "gmm": ()}
 
 
 class ScaledRooms(NamedTuple):
-    """Usable readings of the three datasets with their ``z_`` columns, and the scaler applied to each."""
+    """Usable readings and the scaler of each dataset. The views below add the ``z_`` columns."""
 
-    rows: DataFrame
+    usable: DataFrame
     scalers: dict[str, Scaler]
 
+    @property
+    def rows(self) -> DataFrame:
+        return standardize_named(self.usable, ROOM_FEATURES, "dataset", self.scalers)
+
     @property
     def train(self) -> DataFrame:
-        return self.rows.where(F.col("dataset") == TRAIN)
+        return self.scalers[TRAIN].transform(self.usable.where(F.col("dataset") == TRAIN), ROOM_FEATURES)
 
     @property
     def held_out(self) -> DataFrame:
-        return self.rows.where(F.col("dataset").isin(*TEST_SETS))
+        scalers = {name: scaler for name, scaler in self.scalers.items() if name in TEST_SETS}
+        return standardize_named(self.usable, ROOM_FEATURES, "dataset", scalers)
 
 
 def scale_rooms(readings: DataFrame, scaling: str = "own") -> ScaledRooms:
@@ -64,7 +69,7 @@ def scale_rooms(readings: DataFrame, scaling: str = "own") -> ScaledRooms:
         raise NoTrainingData(f"dataset {TRAIN} has no usable readings")
     if scaling != "own":
         scalers = dict.fromkeys(DATASETS, scalers[TRAIN])
-    return ScaledRooms(standardize_named(usable, ROOM_FEATURES, "dataset", scalers), scalers)
+    return ScaledRooms(usable, scalers)
 
 
 def plot_points(projected: DataFrame, datasets: Sequence[str], n: int = PLOT_POINTS) -> DataFrame:
@@ -106,7 +111,7 @@ def _fit_and_report(rooms: ScaledRooms, output: Output, clustering: Clustering)
         "centers": centers_by_feature(scored.sparkSession, model, ROOM_FEATURES, rooms.scalers[TRAIN]),
         "cluster_sizes": cluster_sizes(scored.where(F.col("dataset") == TRAIN), model.k),
         "mismatch_rates": pooled_mismatch_rates(scored, TEST_SETS),
-        "preview": first_of_each(scored, "dataset", TEST_SETS, "reading_id", PREVIEW_ROWS),
+        "preview": some_of_each(scored, "dataset", TEST_SETS, PREVIEW_ROWS),
     }
     if plotted:
         reports["plot_points"] = plot_points(scored, plotted)

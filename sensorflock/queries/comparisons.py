@@ -11,7 +11,7 @@ from sensorflock.errors import NoTrainingData
 from sensorflock.frames import run_together, small_table
 from sensorflock.models import Centers
 from sensorflock.operators import selection
-from sensorflock.operators.clustering import ALGORITHMS, DEFAULT_SEEDS, Clustering, fit_every_algorithm
+from sensorflock.operators.clustering import ALGORITHMS, DEFAULT_SEEDS, SOLVERS, Clustering, fit_every_algorithm
 from sensorflock.operators.evaluation import count_mismatches, mismatch_rates
 from sensorflock.operators.kmeans import refine_centers
 from sensorflock.operators.mixtures import fit_mixtures
@@ -32,6 +32,7 @@ STABILITY_SEEDS = range(1, 6)
 STABILITY_CLUSTERS = 4
 
 _RATES = "dataset string, n_rows bigint, mismatches bigint, mismatch_rate double"
+_SOLVER_COSTS = "solver string, model_cost double, rand_index double, train_rows bigint"
 _CLUSTER_SWEEP = f"k int, cluster_id int, {ROAD_Z_FIELDS}, n_rows bigint, model_cost double, total_rows bigint"
 _COMPONENT_SWEEP = "k int, n_rows bigint, n_parameters int, log_likelihood double, bic double, chosen boolean"
 _SEED_SWEEP = (
@@ -52,6 +53,17 @@ def occupancy_algorithm_comparison(spark: SparkSession, data_dir: str) -> DataFr
     return _pooled_errors(score_with_each(rooms.rows, models, ROOM_Z, "algorithm"), "algorithm")
 
 
+@empty_without_training(_SOLVER_COSTS)
+def kmeans_solver_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training cost of room k-means by each solver, and how far its clusters agree with ``pyspark.ml``'s."""
+    with training_points(scale_rooms(room_readings(spark, data_dir), "train").train, ROOM_Z) as points:
+        fits = run_together(spark, *[partial(Clustering(solver=solver).fit, points) for solver in SOLVERS])
+        models = [Centers(fit.centers) for fit in fits]
+        costs = [totals.costs.sum() for totals in points.cluster_totals(models)]
+        agreements = selection.agreement_with(points, models[SOLVERS.index("mllib")], models)
+    return small_table(spark, [(*row, points.n_rows) for row in zip(SOLVERS, costs, agreements)], _SOLVER_COSTS)
+
+
 @empty_without_training(f"scaling string, {_RATES}")
 def scaling_choice_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The occupancy error without scaling, with the training set's scaler, and with each set's own."""

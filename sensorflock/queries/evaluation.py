@@ -3,9 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorflock.operators.evaluation import count_mismatches, mismatching_rows, name_clusters_by_label, pooled_mismatch_rates
+from sensorflock.functions.columns import with_computed_once
+from sensorflock.operators.evaluation import (
+    count_mismatches,
+    mismatching_rows,
+    name_clusters_by_label,
+    pooled_mismatch_rates,
+)
 from sensorflock.operators.profiles import feature_quantiles, profile_clusters, silhouettes
 from sensorflock.operators.ranking import flag_lowest, lowest_per_group, rank_descending
+from sensorflock.operators.scaling import fit_scalers, standardize_named, standardize_within
 from sensorflock.plans.rooms import ROOM_Z
 from sensorflock.queries.house_models import (
     FINE_ROAD_STATES,
@@ -16,7 +23,6 @@ from sensorflock.queries.house_models import (
     UNNAMED_ROOM_STATES,
 )
 from sensorflock.queries.inputs import usable_roads, usable_rooms
-from sensorflock.operators.scaling import fit_scalers, standardize_named, standardize_within
 from sensorflock.sensors import (
     CONGESTED,
     DATASETS,
@@ -70,10 +76,10 @@ def cluster_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distance_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred room readings farthest from each cluster's centre, as likely sensor faults."""
-    readings = _scored_rooms(spark, data_dir).select(
-        F.col("prediction").alias("cluster_id"), "dataset", "reading_id", "room_id", (-F.sqrt("squared_distance")).alias("closeness")
-    )
-    ranked = lowest_per_group(readings, "cluster_id", "closeness", ["dataset", "reading_id"], OUTLIERS_PER_CLUSTER, "outlier_rank")
+    scores = {"cluster_id": F.col("prediction"), "closeness": -F.sqrt("squared_distance")}
+    identity = ["dataset", "reading_id"]
+    readings = with_computed_once(_scored_rooms(spark, data_dir), scores).select(*scores, *identity, "room_id")
+    ranked = lowest_per_group(readings, "cluster_id", "closeness", identity, OUTLIERS_PER_CLUSTER, "outlier_rank")
     return ranked.select(
         "cluster_id", "outlier_rank", "dataset", "reading_id", "room_id", F.abs("closeness").alias("distance")
     )
@@ -92,7 +98,8 @@ def cluster_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
 def gmm_unlikely_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every road reading's log density under a given mixture, with the least likely percent flagged."""
     scored = ROAD_MIXTURE.transform(usable_roads(spark, data_dir), ROAD_FEATURES)
-    return flag_lowest(scored.select("report_id", "segment_id", *ROAD_FEATURES, "log_density"), "log_density", UNLIKELY_SHARE)
+    densities = scored.select("report_id", "segment_id", *ROAD_FEATURES, "log_density")
+    return flag_lowest(densities, "log_density", UNLIKELY_SHARE)
 
 
 def segment_congestion_ranking(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,17 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorflock.errors import NoTrainingData
+from sensorflock.frames import small_table
+from sensorflock.functions.columns import array_literal, count_literal
+from sensorflock.models import ClusterTotals
 from sensorflock.operators.bisecting import fit_bisecting
-from sensorflock.operators.clustering import DEFAULT_SEEDS, Clustering
+from sensorflock.operators.clustering import DEFAULT_SEEDS, Clustering, fit_every_algorithm
 from sensorflock.operators.group_models import kmeans_per_group, mixture_per_group
-from sensorflock.operators.kmeans import refine_centers
+from sensorflock.operators.kmeans import COARSE, refine_centers
 from sensorflock.operators.mixtures import fit_mixtures, refine_mixtures
 from sensorflock.operators.model_tables import centers_by_feature, clusters_table, mixtures_table, tree_table
 from sensorflock.operators.points import training_points
 from sensorflock.operators.scaling import fit_scaler
+from sensorflock.operators.scoring import score_with_each
 from sensorflock.operators.totals import cluster_totals
-from sensorflock.functions.columns import count_literal
-from sensorflock.models import ClusterTotals
 from sensorflock.plans.live import TOPIC_DECAY, warm_start
 from sensorflock.plans.roads import ROAD_Z, road_points
 from sensorflock.plans.rooms import ROOM_Z, scale_rooms
@@ -39,6 +41,7 @@ SAMPLE_SHARE = 0.1
 MIN_SAMPLE_ROWS = 1000
 _SAMPLE_SEED = 1
 
+_SUMMARY = f"algorithm string, k int, cluster_id int, n_rows bigint, {ROOM_FIELDS}"
 _MIXTURE = (
     "component int, feature_i string, feature_j string, weight double, mean_i double, covariance double, "
     "log_likelihood double"
@@ -57,13 +60,29 @@ def kmeans_fit(spark: SparkSession, data_dir: str) -> DataFrame:
         (totals,) = points.cluster_totals([model])
     return centers_by_feature(spark, model, ROOM_FEATURES, rooms.scalers[TRAIN]).withColumns(
         {
-            "n_rows": F.lit(totals.sizes.tolist())[F.col("cluster_id")].cast("bigint"),
-            "cluster_cost": F.lit(totals.costs.tolist())[F.col("cluster_id")],
+            "n_rows": array_literal(totals.sizes)[F.col("cluster_id")].cast("bigint"),
+            "cluster_cost": array_literal(totals.costs)[F.col("cluster_id")],
             "train_rows": count_literal(points.n_rows),
         }
     )
 
 
+@empty_without_training(_SUMMARY)
+def model_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each algorithm on the room training set: the number of clusters, their sizes and raw centres."""
+    rooms = scale_rooms(room_readings(spark, data_dir), "train")
+    with training_points(rooms.train, ROOM_Z) as points:
+        models = fit_every_algorithm(points)
+        counts = score_with_each(points.rows, models, ROOM_Z, "algorithm").groupBy("algorithm", "prediction").count()
+        sizes = {(algorithm, cluster): size for algorithm, cluster, size in counts.collect()}
+    rows = [
+        (algorithm, model.k, j, sizes.get((algorithm, j), 0), *center)
+        for algorithm, model in models.items()
+        for j, center in enumerate(rooms.scalers[TRAIN].unscale(model.centers))
+    ]
+    return small_table(spark, rows, _SUMMARY)
+
+
 def kmeans_from_start(spark: SparkSession, data_dir: str) -> DataFrame:
     """The centres of light, busy and jammed traffic, refined from a fixed start that keeps their ids."""
     try:
@@ -111,7 +130,7 @@ def kmeans_per_room(spark: SparkSession, data_dir: str) -> DataFrame:
 def bisecting_tree_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """A three-level hierarchy of traffic states, node by node."""
     with road_points(road_readings(spark, data_dir)) as (points, _):
-        tree = fit_bisecting(points, 2**TREE_LEVELS, DEFAULT_SEEDS["bisecting"], max_levels=TREE_LEVELS)
+        tree = fit_bisecting(points, 2**TREE_LEVELS, DEFAULT_SEEDS["bisecting"], COARSE, TREE_LEVELS)
         (totals,) = points.cluster_totals([tree])
     return tree_table(spark, tree, totals, ROAD_Z).withColumn("total_rows", count_literal(points.n_rows))
 

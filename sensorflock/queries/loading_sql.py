@@ -56,7 +56,9 @@ TRAFFIC_CSV_LOAD = f"""
 
 CSV_TYPE_INFERENCE = f"""
     WITH {_HEADERS_AND_RECORDS},
-    named AS (SELECT file_id, generate_subscripts(names, 1)::INT AS field_no, unnest(names) AS column_name FROM headers),
+    named AS (
+        SELECT file_id, generate_subscripts(names, 1)::INT AS field_no, unnest(names) AS column_name FROM headers
+    ),
     cells AS (SELECT file_id, generate_subscripts(f, 1)::INT AS field_no, {trim("unnest(f)")} AS v FROM records)
     SELECT file_id, field_no, column_name, count(v) AS n_values,
         CASE WHEN count(v) = 0 THEN 'string'

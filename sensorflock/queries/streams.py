@@ -57,8 +57,9 @@ def stream_scaler_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_kmeans_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of a model that learns from the topic and forgets old batches."""
-    versions = _learned_versions(spark, data_dir, ForgetfulCenters(LIVE_ROOM_STATES.centers, TOPIC_DECAY))
-    return versions.where("model_version > 0").select("batch_start", "cluster_id", "n_records", "weight", *ROOM_FEATURES)
+    start = ForgetfulCenters(LIVE_ROOM_STATES.centers, TOPIC_DECAY)
+    versions = _learned_versions(spark, data_dir, start).where("model_version > 0")
+    return versions.select("batch_start", "cluster_id", "n_records", "weight", *ROOM_FEATURES)
 
 
 def stream_dying_cluster_split(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from sensorflock.functions.vectors import is_finite_vector
 from sensorflock.models.tree import path_to
 from sensorflock.operators.bisecting import fit_bisecting
 from sensorflock.operators.clustering import DEFAULT_SEEDS
-from sensorflock.operators.kmeans import fit_kmeans
+from sensorflock.operators.kmeans import COARSE, fit_kmeans
 from sensorflock.operators.projection import plane_of_points
 from sensorflock.operators.wide import training_vectors, vector_cluster, vector_position
 from sensorflock.queries.inputs import empty_without_training
@@ -25,7 +25,7 @@ def wide_vector_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vector's cluster among ten."""
     vectors = _usable_vectors(spark, data_dir)
     with training_vectors(vectors, VECTOR, WIDTH) as points:
-        model = fit_kmeans(points, CLUSTERS, DEFAULT_SEEDS["kmeans"])
+        model = fit_kmeans(points, CLUSTERS, DEFAULT_SEEDS["kmeans"], COARSE)
     return vectors.select("vec_id", vector_cluster(VECTOR, model).alias("prediction"))
 
 
@@ -34,7 +34,7 @@ def wide_vector_bisecting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vector's path from coarse to fine groups, in a hierarchy of six leaves."""
     vectors = _usable_vectors(spark, data_dir)
     with training_vectors(vectors, VECTOR, WIDTH) as points:
-        tree = fit_bisecting(points, LEAVES, DEFAULT_SEEDS["bisecting"])
+        tree = fit_bisecting(points, LEAVES, DEFAULT_SEEDS["bisecting"], COARSE)
     scored = vectors.withColumn("prediction", vector_cluster(VECTOR, tree))
     return scored.select("vec_id", name_of([path_to(leaf) for leaf in tree.leaves]).alias("leaf_path"))
 

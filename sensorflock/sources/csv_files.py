@@ -58,7 +58,7 @@ def read_csv(
     )
     values = {name: F.when(F.col(MALFORMED).isNull(), F.col(quoted(name))) for name in names}
     if not types:
-        (inferred,) = text.agg(*[csv.inferred_type(value) for value in values.values()]).collect()
+        (inferred,) = text.agg(*[csv.narrowest_type(csv.fitting_types(value)) for value in values.values()]).collect()
         types = {name: "timestamp_ntz" if kind == "timestamp" else kind for name, kind in zip(names, inferred)}
     return text.select(*[values[name].try_cast(types[name]).alias(name) for name in names], MALFORMED)
 

@@ -7,20 +7,24 @@ from sensorflock.operators.joins import join_lookup
 from sensorflock.sources.tables import BATCH_BYTES, stream_files
 from sensorflock.storage.scratch import materialize
 
+# Only a line feed ends a line, so a carriage return stays part of the text.
+_LINE_FEED = "\n"
+
 
 def read_text(spark: SparkSession, path: str) -> DataFrame:
     """``file_path`` and ``line_text`` of every line under a path."""
-    return _located(spark.read.text(path)).drop("block_start")
+    return _located(spark.read.text(path, lineSep=_LINE_FEED)).drop("block_start")
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """``file_id``, ``line_no``, ``file_path`` and ``line_text`` of every line under a path."""
-    return number_lines(_located(spark.read.text(path)))
+    return number_lines(_located(spark.read.text(path, lineSep=_LINE_FEED)))
 
 
 def stream_text(spark: SparkSession, path: str, batch_bytes: int | None = BATCH_BYTES) -> DataFrame:
     """Lines as a stream whose micro-batches hold whole files, ready for ``number_lines``."""
-    return _located(stream_files(spark, spark.readStream.format("text"), path, batch_bytes))
+    reader = spark.readStream.format("text").option("lineSep", _LINE_FEED)
+    return _located(stream_files(spark, reader, path, batch_bytes))
 
 
 def number_lines(located: DataFrame) -> DataFrame:

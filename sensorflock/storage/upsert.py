@@ -1,6 +1,5 @@
 """A Parquet table with one row per key, kept current by merging loads into it."""
 
-import re
 from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from sensorflock.frames import Schema, as_struct, collect_at_most
 from sensorflock.storage import filesystem
-from sensorflock.storage.versioned import VERSION, VersionedTable
+from sensorflock.storage.versioned import VersionedTable
 
 MAX_SHARDS = 4096
 _SHARD = "shard"
@@ -51,36 +50,40 @@ class UpsertTable:
         self._columns = as_struct(schema).names
         stored_schema = StructType(list(as_struct(schema).fields)).add(_SHARD, "integer")
         self._versions = VersionedTable(spark, path, stored_schema, [_SHARD])
+        self._latest = -1
+        self._folders: dict[int, str] = {}
+        for version in self._versions.versions():
+            self._take_in(version)
 
     def has(self, version: int) -> bool:
-        """Whether the merge with this number is complete."""
-        return self._versions.has(version)
+        """Whether the merge with this number is complete. Merges are numbered from 0."""
+        self._catch_up()
+        return version <= self._latest
 
     def read(self, shards: Collection[int] | None = None) -> DataFrame:
         """The current rows, of all shards or only of the given ones."""
-        folders = [path for shard, path in self._current_folders().items() if shards is None or shard in shards]
+        self._catch_up()
+        folders = [path for shard, path in self._folders.items() if shards is None or shard in shards]
         return self._versions.read_folders(folders).select(*self._columns)
 
-    def merge(self, load: DataFrame, version: int | None = None) -> None:
-        """Merge a load as the given version, such as a micro-batch's id, or else as the next one."""
-        if version is None:
-            version = max(self._versions.versions(), default=-1) + 1
+    def merge(self, load: DataFrame) -> None:
+        """Merge a load as the next version."""
         candidates = self.read(self._touched_shards(load)).unionByName(load.select(*self._columns))
         merged = keep_greatest(candidates, self._key, self._precedence)
         shard = F.lit(0) if self._shard is None else self._shard
-        self._versions.commit(version, merged.withColumn(_SHARD, shard))
+        self._versions.commit(self._latest + 1, merged.withColumn(_SHARD, shard))
 
     def _touched_shards(self, load: DataFrame) -> set[int] | None:
-        if self._shard is None:
+        if self._shard is None or not self.has(0):
             return None
         return {row[0] for row in collect_at_most(load.select(self._shard).distinct(), MAX_SHARDS, "shards")}
 
-    def _current_folders(self) -> dict[int, str]:
-        """Each shard's folder in the newest complete version that wrote it."""
-        table = self._versions
-        complete = set(table.versions())
-        written = sorted(
-            tuple(map(int, re.search(rf"=(\d+)/{_SHARD}=(\d+)$", path).groups()))
-            for path in filesystem.glob(table.spark, f"{table.path}/{VERSION}=*/{_SHARD}=*")
-        )
-        return {shard: f"{table.folder(no)}/{_SHARD}={shard}" for no, shard in written if no in complete}
+    def _catch_up(self) -> None:
+        while self._versions.has(self._latest + 1):
+            self._take_in(self._latest + 1)
+
+    def _take_in(self, version: int) -> None:
+        """Let the shards that a version wrote replace their earlier folders."""
+        written = filesystem.glob(self._versions.spark, f"{self._versions.folder(version)}/{_SHARD}=*")
+        self._folders |= {int(path.rpartition("=")[2]): path for path in written}
+        self._latest = version

@@ -15,6 +15,7 @@ from sensorflock.frames import cached, collect_at_most, double_fields, small_tab
 from sensorflock.functions import algebra
 from sensorflock.functions.columns import local_time
 from sensorflock.models import ClusterTotals
+from sensorflock.operators.points import sized_for_passes
 from sensorflock.operators.totals import cluster_totals
 from sensorflock.sensors import ROOM_FEATURES
 from sensorflock.storage.quarantine import REASON
@@ -27,7 +28,9 @@ from sensorflock.streaming.runner import UNTIL_DRAINED, Schedule, run_stream
 # are held in memory and broadcast.
 MAX_BATCHES_PER_TRIGGER = 100_000
 
-_PREDICTIONS = f"{MESSAGE_ORIGIN}, record_key double, prediction int, squared_distance double, batch_start timestamp_ntz"
+_PREDICTIONS = (
+    f"{MESSAGE_ORIGIN}, record_key double, prediction int, squared_distance double, batch_start timestamp_ntz"
+)
 
 
 class TopicLearner:
@@ -64,9 +67,10 @@ class TopicLearner:
             return
         versions = self.history.committed(micro_batch)[-2:]
         with cached(self._records(messages, open_start=versions[-1].batch_start)) as records:
-            starts = collect_at_most(records.select("batch_start").distinct(), MAX_BATCHES_PER_TRIGGER, "batches")
-            for (start,) in sorted(starts):
-                _learn_batch(versions, start, records.where(F.col("valid") & (F.col("batch_start") == local_time(start))))
+            sizes = collect_at_most(records.groupBy("batch_start").count(), MAX_BATCHES_PER_TRIGGER, "batches")
+            for start, size in sorted(sizes):
+                batch = records.where(F.col("valid") & (F.col("batch_start") == local_time(start)))
+                _learn_batch(versions, start, sized_for_passes(batch, size))
             if self._keep_predictions:
                 self._predictions.commit(micro_batch, _scored_before_learning(records.where("valid"), versions))
         self.history.commit(micro_batch + 1, versions)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sensorflock.functions.columns import interval_start, with_computed_once
 from sensorflock.models import Centers
 from sensorflock.operators.evaluation import count_mismatches
 from sensorflock.operators.room_lines import parse_labelled_lines
@@ -12,9 +13,8 @@ from sensorflock.storage.quarantine import accepted
 from sensorflock.storage.upsert import UpsertTable
 from sensorflock.storage.versioned import VERSION, VersionedTable
 from sensorflock.streaming.feeds import parse_messages
-from sensorflock.streaming.runner import UNTIL_DRAINED, Schedule, run_stream
+from sensorflock.streaming.runner import UNTIL_DRAINED, Schedule, run_stream, state_on_disk
 from sensorflock.streaming.scoring import PREVIEW_ROWS
-from sensorflock.functions.columns import interval_start, with_computed_once
 
 _ARRIVAL_ORDER = ("arrived_at", "partition_id", "msg_offset")
 _HOUR_SECONDS = 3600
@@ -35,7 +35,7 @@ def monitor_mismatches(
     """Keep a model's error rate for each hour of measurement, counting a resent payload once.
 
     A reading counts however late it comes, so there is no watermark: the state holds a 32-byte digest of
-    every payload seen. It is spread evenly by that digest, and belongs in the RocksDB state store.
+    every payload seen. It is spread evenly by that digest and kept on disk.
     """
     records = accepted(parse_labelled_lines(messages, "payload"))
     timed = with_computed_once(records, {"hour_start": interval_start("measured_at", _HOUR_SECONDS)})
@@ -51,7 +51,8 @@ def monitor_mismatches(
         )
         .withColumn("mismatch_rate", F.col("mismatches") / F.col("n_records"))
     )
-    return _keep_totals(hours, "hour_start", folder, schedule)
+    with state_on_disk(messages.sparkSession):
+        return _keep_totals(hours, "hour_start", folder, schedule)
 
 
 def monitor_first_predictions(
@@ -75,5 +76,7 @@ def monitor_first_predictions(
 def _keep_totals(totals: DataFrame, key: str, folder: str, schedule: Schedule) -> DataFrame:
     """Mirror a streaming aggregate in a table. Counts only grow, so the greatest count is the newest."""
     table = UpsertTable(totals.sparkSession, f"{folder}/table", totals.schema, key=key, precedence=["n_records"])
-    run_stream(totals.writeStream.outputMode("update").foreachBatch(lambda rows, _: table.merge(rows)), folder, schedule)
+    # A repeated micro-batch is merged again rather than skipped: Spark saves its state only if it is computed.
+    writer = totals.writeStream.outputMode("update").foreachBatch(lambda rows, _: table.merge(rows))
+    run_stream(writer, folder, schedule)
     return table.read()

@@ -2,9 +2,11 @@
 
 import math
 import time
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 # The default length of a batch and of a timed run.
@@ -12,6 +14,8 @@ BATCH_SECONDS = 5
 RUN_SECONDS = 240
 
 _POLL_SECONDS = 0.1
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 @dataclass(frozen=True)
@@ -57,6 +61,19 @@ def append_to_table(stream: DataFrame, folder: str, schedule: Schedule = UNTIL_D
     return stream.sparkSession.read.schema(stream.schema).parquet(path)
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Start streams with their state in RocksDB rather than on the heap, unless the session has chosen a store."""
+    if spark.conf.get(_STATE_STORE, None):
+        yield
+        return
+    spark.conf.set(_STATE_STORE, _ROCKS_DB)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_STATE_STORE)
+
+
 def _is_idle(query: StreamingQuery) -> bool:
     has_triggered = query.lastProgress is not None
     status = query.status

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorflock.frames import as_struct, double_fields
+from sensorflock.functions.columns import array_literal
 from sensorflock.models import Centers
 from sensorflock.sensors import ROOM_FEATURES
 from sensorflock.storage.quarantine import QUARANTINED, REASON, Screened, flagged
@@ -76,14 +77,12 @@ class FeedScorer:
     def _report(self, stored: DataFrame) -> DataFrame:
         invalid = F.col(QUARANTINED)
         sizes = F.array(*[F.count_if(~invalid & (F.col("prediction") == j)) for j in range(self.model.k)])
-        centers = {
-            name: F.lit(values.tolist())[F.col("cluster_id")] for name, values in zip(ROOM_FEATURES, self.model.centers.T)
-        }
+        center = array_literal(self.model.centers)[F.col("cluster_id")]
         return (
             stored.groupBy("batch_start")
             .agg(sizes.alias("sizes"), F.count_if(invalid).alias("n_invalid"))
             .select("batch_start", "n_invalid", F.posexplode("sizes").alias("cluster_id", "n_records"))
-            .withColumns(centers)
+            .withColumns({name: center[i] for i, name in enumerate(ROOM_FEATURES)})
         )
 
 

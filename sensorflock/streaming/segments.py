@@ -10,12 +10,13 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorflock.functions.algebra import array_literal
+from sensorflock.functions.columns import array_literal
 from sensorflock.models import ClusterTotals, ForgetfulCenters, Mixture
 from sensorflock.models.mixture import MLLIB_DENSITY_FLOOR
 from sensorflock.operators.blocks import PointBlock
 from sensorflock.operators.features import usable_rows
-from sensorflock.operators.per_group import MAX_TASK_ROWS, State, fit_groups
+from sensorflock.operators.group_batches import States
+from sensorflock.operators.per_group import MAX_TASK_ROWS, fit_groups
 from sensorflock.sensors import ROAD_FEATURES
 from sensorflock.storage.upsert import UpsertTable, keep_greatest
 from sensorflock.streaming.runner import UNTIL_DRAINED, Schedule, run_stream
@@ -26,7 +27,7 @@ _RECENCY = ("measured_at", "received_at", "report_id", *ROAD_FEATURES)
 # A segment's newest day stays open: its totals are kept beside the model that they were measured under.
 _MODELS = (
     f"{_SEGMENT} bigint, micro_batch bigint, n_records array<double>, weights array<double>, "
-    "centers array<array<double>>, open_day int, open_totals array<array<double>>, "
+    "centers array<array<double>>, open_day double, open_totals array<array<double>>, "
     "prior_weights array<double>, prior_centers array<array<double>>"
 )
 
@@ -40,7 +41,8 @@ def track_segment_states(
         return mixture.transform(rows, ROAD_FEATURES, MLLIB_DENSITY_FLOOR)
 
     def update(batch: DataFrame, micro_batch: int) -> None:
-        states.merge(scored(keep_greatest(batch, _SEGMENT, _RECENCY)), micro_batch)
+        if not states.has(micro_batch):
+            states.merge(scored(keep_greatest(batch, _SEGMENT, _RECENCY)))
 
     timed = usable_rows(readings, ROAD_FEATURES).where("measured_at IS NOT NULL").select(_SEGMENT, *_RECENCY)
     states = UpsertTable(timed.sparkSession, f"{folder}/table", scored(timed).schema, key=_SEGMENT, precedence=_RECENCY)
@@ -68,16 +70,14 @@ class SegmentLearner:
         if self._table.has(micro_batch):
             return
         rows = usable_rows(readings, ROAD_FEATURES).withColumn("day", F.unix_date(F.col("received_at").cast("date")))
-        arrivals = rows.groupBy(_SEGMENT).agg(
-            F.count("*").alias("n_rows"), F.sort_array(F.collect_set("day")).alias("pending_days")
-        )
-        fresh = {"n_records": np.zeros(self._start.k), "weights": self._start.weights, "centers": self._start.centers}
-        starts = arrivals.join(self._table.read(), _SEGMENT, "left").withColumns(
-            {name: F.coalesce(name, array_literal(values)) for name, values in fresh.items()}
-        )
+        days = F.sort_array(F.collect_set("day")).cast("array<double>")
+        daily = rows.groupBy(_SEGMENT, "day").count().groupBy(_SEGMENT)
+        arrivals = daily.agg(F.sum("count").alias("n_rows"), days.alias("days"), F.lit(0).alias("step"))
+        stored_or_new = [F.coalesce(name, array_literal(new)).alias(name) for name, new in self._new_model().items()]
+        starts = arrivals.join(self._table.read(), _SEGMENT, "left").select(*arrivals.columns, *stored_or_new)
         routine = _DailyRoutine(self._start.k * (len(ROAD_FEATURES) + 2), self._start.decay)
         learned = fit_groups(rows, starts, _SEGMENT, [*ROAD_FEATURES, "day"], routine, self._max_task_rows)
-        self._table.merge(learned.withColumn("micro_batch", F.lit(micro_batch)), micro_batch)
+        self._table.merge(learned.withColumn("micro_batch", F.lit(micro_batch)))
 
     def models(self) -> DataFrame:
         """One row per segment and cluster: the rows it has learned from, its weight and its centre."""
@@ -91,43 +91,51 @@ class SegmentLearner:
             *[F.col("center")[i].alias(name) for i, name in enumerate(ROAD_FEATURES)],
         )
 
+    def _new_model(self) -> States:
+        return {
+            "n_records": np.zeros(self._start.k),
+            "weights": self._start.weights,
+            "centers": self._start.centers,
+            "open_day": np.float64("-inf"),
+            "open_totals": ClusterTotals.of_nothing(self._start.centers).table,
+            "prior_weights": self._start.weights,
+            "prior_centers": self._start.centers,
+        }
+
 
 @dataclass(frozen=True)
 class _DailyRoutine:
-    """Learns from one pending day per pass, on blocks of features followed by the day."""
+    """Learns from the next of each segment's ``days`` per pass, on features followed by the day."""
 
     totals_size: int
     decay: float
 
-    def totals(self, state: State, block: PointBlock) -> np.ndarray:
-        of_day = block.where(block.values[:, -1] == state["pending_days"][0])
-        points = PointBlock(of_day.values[:, :-1], of_day.weights)
-        return points.cluster_totals([self._model_before_day(state)])[0].table.ravel()
-
-    def advance(self, state: State, totals: np.ndarray) -> State:
-        prior = self._model_before_day(state)
-        day, table = state["pending_days"][0], totals.reshape(prior.k, -1)
-        n_records = state["n_records"] + ClusterTotals(table).sizes
-        if self._continues_open_day(state):
-            day, table = state["open_day"], table + state["open_totals"]
-        learned = prior.learned(ClusterTotals(table))
+    def totals(self, states: States, tiles: PointBlock) -> np.ndarray:
+        day, prior = self._next_batch(states)
+        of_day = PointBlock(tiles.values[..., :-1], tiles.weights * (tiles.values[..., -1] == day[:, None]))
+        return of_day.cluster_totals([prior])[0].table.reshape(-1, self.totals_size)
+
+    def advance(self, states: States, totals: np.ndarray) -> States:
+        day, prior = self._next_batch(states)
+        arrived = ClusterTotals(totals.reshape(states["open_totals"].shape))
+        whole_day = arrived.table + states["open_totals"] * (day <= states["open_day"])[:, None, None]
+        learned, step = prior.learned(ClusterTotals(whole_day)), states["step"] + 1
         return {
-            "n_records": n_records,
+            "n_records": states["n_records"] + arrived.sizes,
             "weights": learned.weights,
             "centers": learned.centers,
-            "open_day": day,
-            "open_totals": table,
+            "open_day": np.maximum(day, states["open_day"]),
+            "open_totals": whole_day,
             "prior_weights": prior.weights,
             "prior_centers": prior.centers,
-            "pending_days": state["pending_days"][1:],
-            "done": len(state["pending_days"]) == 1,
+            "step": step,
+            "done": step == np.isfinite(states["days"]).sum(axis=1),
         }
 
-    def _model_before_day(self, state: State) -> ForgetfulCenters:
-        if self._continues_open_day(state):
-            return ForgetfulCenters(state["prior_centers"], self.decay, state["prior_weights"])
-        return ForgetfulCenters(state["centers"], self.decay, state["weights"])
-
-    @staticmethod
-    def _continues_open_day(state: State) -> bool:
-        return state["open_day"] is not None and state["pending_days"][0] <= state["open_day"]
+    def _next_batch(self, states: States) -> tuple[np.ndarray, ForgetfulCenters]:
+        """Each segment's next day, and its model before the batch that this day counts in."""
+        day = states["days"][np.arange(len(states["step"])), states["step"]]
+        is_new = day > states["open_day"]
+        centers = np.where(is_new[:, None, None], states["centers"], states["prior_centers"])
+        weights = np.where(is_new[:, None], states["weights"], states["prior_weights"])
+        return day, ForgetfulCenters(centers, self.decay, weights)

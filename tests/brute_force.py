@@ -1,6 +1,9 @@
 """The algorithms in their plainest NumPy form, to hold the Spark jobs against."""
 
 import numpy as np
+import pandas as pd
+
+from tests.tables import ROAD, ROOM
 
 
 def distances(points, centers) -> np.ndarray:
@@ -40,6 +43,10 @@ def best_centers(points, k=2) -> np.ndarray:
     return np.array(sorted(min(runs, key=lambda centers: cost(points, centers)).tolist()))
 
 
+def best_cost(points, k=2) -> float:
+    return cost(points, best_centers(points, k))
+
+
 def log_scores(points, weights, means, covariances) -> np.ndarray:
     columns = []
     for weight, mean, covariance in zip(weights, means, np.asarray(covariances, dtype=float)):
@@ -104,6 +111,34 @@ def learn_batch(centers, weights, points, decay, split=True) -> tuple[np.ndarray
     return centers, weights, bool(dying)
 
 
+def learn_messages(messages, centers, decay, weights=None):
+    """Every version of the model, and every valid message scored before its batch."""
+    weights, split_seen, versions, scored = np.ones(len(centers)) if weights is None else weights, False, [], []
+    for start, batch in messages.groupby("batch_start"):
+        batch = batch[batch.valid]
+        squared = distances(batch[ROOM], centers)
+        scored.append(batch.assign(prediction=squared.argmin(axis=1), squared_distance=squared.min(axis=1)))
+        centers, weights, was_split = learn_batch(centers, weights, batch[ROOM], decay)
+        split_seen |= was_split
+        for j, center in enumerate(centers):
+            size = (scored[-1].prediction == j).sum()
+            versions.append((start, j, size, weights[j], *center, weights.sum(), split_seen))
+    columns = ["batch_start", "cluster_id", "n_records", "weight", *ROOM, "total_weight", "split_seen"]
+    return pd.DataFrame(versions, columns=columns), pd.concat(scored)
+
+
+def learn_segments(readings) -> pd.DataFrame:
+    """Each segment's final model after its arrival days in turn."""
+    models = []
+    for segment, rows in readings.groupby("segment_id"):
+        centers, weights, counts = [(70, 68, 4), (200, 25, 19)], [1, 1], 0
+        for _, day in rows.groupby(rows.received_at.dt.date):
+            counts += np.bincount(nearest(day[ROAD], centers), minlength=2)
+            centers, weights, _ = learn_batch(centers, weights, day[ROAD], 0.3, split=False)
+        models += [(segment, j, counts[j], weights[j], *centers[j]) for j in (0, 1)]
+    return pd.DataFrame(models, columns=["segment_id", "cluster_id", "n_records", "weight", *ROAD])
+
+
 def adjusted_rand_index(first, second) -> float:
     def pairs(labels):
         counts = np.unique(labels, axis=0, return_counts=True)[1].astype(float)

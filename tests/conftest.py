@@ -57,3 +57,15 @@ def run(spark, tables, empty_tables):
         return result.toArrow().to_pandas()
 
     return run_query
+
+
+@pytest.fixture
+def setting(spark, request):
+    """Change a session setting until the end of the test."""
+
+    def change(name, value):
+        before = spark.conf.get(name)
+        request.addfinalizer(lambda: spark.conf.set(name, before))
+        spark.conf.set(name, value)
+
+    return change

@@ -30,6 +30,12 @@ def test_algorithms_reach_the_error_of_their_best_fits(run, tables):
         assert row.mismatch_rate == pytest.approx(rates(test, in_test).mismatches.sum() / len(test), abs=0.01)
 
 
+def test_both_solvers_reach_the_best_cost(run, tables):
+    result = run(comparisons.kmeans_solver_comparison).set_index("solver")
+    assert_allclose(result.model_cost[["aggregate", "mllib"]], brute.best_cost(tables.train[ROOM_Z]), rtol=1e-3)
+    assert result.rand_index.min() > 0.98
+
+
 def test_each_scaling_gives_its_exact_error(run, tables):
     train, test = tables.train, tables.held_out
     views = {
@@ -74,7 +80,7 @@ def test_cluster_count_sweep_gives_converged_fits_with_exact_costs(run, tables):
         assert fit.n_rows.tolist() == np.bincount(brute.nearest(points, centers), minlength=k).tolist()
         assert_allclose(fit.model_cost, cost := brute.cost(points, centers))
         assert brute.cost(points, brute.lloyd(points, centers, 1)[0]) > 0.99 * cost
-        assert cost < 1.2 * brute.cost(points, brute.best_centers(points, k))
+        assert cost < 1.2 * brute.best_cost(points, k)
 
 
 def test_component_sweep_chooses_the_lowest_criterion(run, tables):
@@ -94,7 +100,7 @@ def test_seeds_are_compared_with_the_cheapest_fit(run, tables):
     seeds = result.groupby("seed").first()
     assert result.groupby("seed").size().to_dict() == dict.fromkeys(range(1, 6), 4)
     assert seeds.index[seeds.is_best].tolist() == [seeds.model_cost.idxmin()]
-    assert seeds.model_cost.min() < 1.05 * brute.cost(points, brute.best_centers(points, 4))
+    assert seeds.model_cost.min() < 1.05 * brute.best_cost(points, 4)
     best = brute.nearest(points, result[result.is_best][ROAD_Z])
     for _, fit in result.groupby("seed"):
         assert_allclose(fit.model_cost, brute.cost(points, fit[ROAD_Z]))

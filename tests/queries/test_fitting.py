@@ -16,10 +16,11 @@ def assert_exact_totals(clusters, centers, points):
 
 def mixture_in(table, features):
     components = [rows for _, rows in table.groupby("component")]
+    matrices = [rows.pivot(index="feature_i", columns="feature_j").covariance for rows in components]
     return (
         np.array([rows.weight.iloc[0] for rows in components]),
         np.array([rows.groupby("feature_i").mean_i.first()[features] for rows in components]),
-        np.array([rows.pivot(index="feature_i", columns="feature_j").covariance.loc[features, features] for rows in components]),
+        np.array([matrix.loc[features, features] for matrix in matrices]),
     )
 
 
@@ -34,6 +35,18 @@ def test_room_centres_are_the_best_split_in_both_units(run, tables):
     assert set(result.train_rows) == {len(train)}
 
 
+def test_summary_gives_every_algorithm_its_sizes_and_centres(run, tables):
+    result, train = run(fitting.model_summary).sort_values("cluster_id"), tables.train
+    centers, mixture = brute.best_centers(train[ROOM_Z]), brute.best_mixture(train[ROOM_Z])
+    flat = centers, brute.nearest(train[ROOM_Z], centers)
+    soft = mixture[1], brute.log_scores(train[ROOM_Z], *mixture).argmax(axis=1)
+    for algorithm, (expected, clusters) in {"kmeans": flat, "bisecting": flat, "gmm": soft}.items():
+        summary = result[result.algorithm == algorithm]
+        assert (summary.k.tolist(), summary.n_rows.sum()) == ([2, 2], len(train))
+        assert_allclose(summary.n_rows, np.bincount(clusters), atol=0.01 * len(train))
+        assert_allclose((summary[ROOM] - train[ROOM].mean()) / train[ROOM].std(), expected, atol=0.03)
+
+
 def test_refit_from_a_fixed_start_is_exact(run, tables):
     result = run(fitting.kmeans_from_start, rows_if_empty=3).sort_values("cluster_id")
     centers, iterations = brute.lloyd(tables.roads[ROAD_Z], [(-0.5, 0.5, -0.5), (0, -0.5, 0.5), (2, -2, 2)])
@@ -45,7 +58,7 @@ def test_refit_from_a_fixed_start_is_exact(run, tables):
 def test_sampled_fit_is_measured_on_all_rows(run, tables):
     result, points = run(fitting.kmeans_sampled_fit).sort_values("cluster_id"), tables.roads[ROAD_Z]
     assert_exact_totals(result, result[ROAD_Z], points)
-    assert result.cluster_cost.sum() < 1.02 * brute.cost(points, brute.best_centers(points))
+    assert result.cluster_cost.sum() < 1.02 * brute.best_cost(points)
     assert result.sample_rows[0] == pytest.approx(max(1000, len(points) / 10), rel=0.1)
     assert result.total_rows[0] == len(points)
 
@@ -53,7 +66,7 @@ def test_sampled_fit_is_measured_on_all_rows(run, tables):
 def test_bootstrap_clusters_raw_history(run, tables):
     result = run(fitting.kmeans_bootstrap).sort_values("cluster_id")
     assert_allclose(result[ROOM], brute.lloyd(tables.history, result[ROOM], 1)[0], atol=0.01)
-    assert brute.cost(tables.history, result[ROOM]) < 1.001 * brute.cost(tables.history, brute.best_centers(tables.history))
+    assert brute.cost(tables.history, result[ROOM]) < 1.001 * brute.best_cost(tables.history)
     assert result[["weight", "history_rows"]].values.tolist() == [[1, len(tables.history)]] * 2
 
 

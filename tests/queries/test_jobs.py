@@ -15,13 +15,14 @@ def with_inputs(result, inputs, key, features):
 
 
 def rooms_with_inputs(result, tables):
-    return with_inputs(result, pd.concat([tables.train, tables.held_out]), ["dataset", "reading_id", "occupancy"], ROOM_Z)
+    rooms = pd.concat([tables.train, tables.held_out])
+    return with_inputs(result, rooms, ["dataset", "reading_id", "occupancy"], ROOM_Z)
 
 
 def assert_best_two_way_split(fitted, scored, features):
     means = brute.cluster_means(fitted[features], fitted.prediction)
     assert tuple(means[0]) < tuple(means[1])
-    assert brute.cost(fitted[features], means) <= 1.001 * brute.cost(fitted[features], brute.best_centers(fitted[features]))
+    assert brute.cost(fitted[features], means) <= 1.001 * brute.best_cost(fitted[features])
     assert (brute.nearest(scored[features], means) == scored.prediction).mean() > 0.999
 
 
@@ -77,7 +78,8 @@ def test_error_rate_from_csv_lines(run, tables):
     wrong = (test.label < 2**31) & (test.label != brute.nearest(test[ROOM], brute.best_centers(train[ROOM])))
 
     (result,) = run(jobs.occupancy_csv_error_rate).itertuples()
-    assert (result.train_rows, result.test_rows, result.rejected_lines) == (len(train), len(test), len(lines) - len(rows))
+    assert (result.train_rows, result.test_rows) == (len(train), len(test))
+    assert result.rejected_lines == len(lines) - len(rows)
     assert result.mismatch_rate == result.mismatches / len(test) == pytest.approx(wrong.mean(), abs=0.01)
 
 

@@ -1,4 +1,3 @@
-import numpy as np
 import pandas as pd
 from numpy.testing import assert_allclose
 
@@ -9,42 +8,26 @@ from tests.tables import ROOM, assert_same_rows
 START = [(20, 27, 50, 500, 0.004), (22, 30, 350, 800, 0.005)]
 
 
-def replay(messages, centers, decay, weights=None):
-    """Every version of the model, and every valid message scored before its batch."""
-    weights, split_seen, versions, scored = np.ones(len(centers)) if weights is None else weights, False, [], []
-    for start, batch in messages.groupby("batch_start"):
-        batch = batch[batch.valid]
-        distances = brute.distances(batch[ROOM], centers)
-        scored.append(batch.assign(prediction=distances.argmin(axis=1), squared_distance=distances.min(axis=1)))
-        centers, weights, was_split = brute.learn_batch(centers, weights, batch[ROOM], decay)
-        split_seen |= was_split
-        for j, center in enumerate(centers):
-            size = (scored[-1].prediction == j).sum()
-            versions.append((start, j, size, weights[j], *center, weights.sum(), split_seen))
-    columns = ["batch_start", "cluster_id", "n_records", "weight", *ROOM, "total_weight", "split_seen"]
-    return pd.DataFrame(versions, columns=columns), pd.concat(scored)
-
-
 def test_every_version_is_exact(run, tables):
-    versions, _ = replay(tables.messages, START, 0.1)
+    versions, _ = brute.learn_messages(tables.messages, START, 0.1)
     assert_same_rows(run(streams.stream_kmeans_update), versions.drop(columns=["total_weight", "split_seen"]))
 
 
 def test_messages_are_scored_before_they_are_learned_across_a_stop(run, tables):
-    _, scored = replay(tables.messages, START, 0.3)
+    _, scored = brute.learn_messages(tables.messages, START, 0.3)
     columns = ["partition_id", "msg_offset", "record_key", "prediction", "squared_distance"]
     assert_same_rows(run(streams.stream_learn_and_score), scored[columns])
 
 
 def test_decays_are_compared_on_unseen_batches(run, tables):
-    scored = {decay: replay(tables.messages, START, decay)[1] for decay in (0.1, 0.3, 1.0)}
+    scored = {decay: brute.learn_messages(tables.messages, START, decay)[1] for decay in (0.1, 0.3, 1.0)}
     expected = [(decay, len(rows), rows.squared_distance.mean()) for decay, rows in scored.items()]
     result = run(streams.stream_decay_comparison, rows_if_empty=3)
     assert_same_rows(result, pd.DataFrame(expected, columns=["decay", "n_records", "mean_squared_distance"]))
 
 
 def test_a_starving_cluster_is_replaced(run, tables):
-    expected, _ = replay(tables.messages, [*START, (35, 80, 5000, 9000, 0.03)], 0.1)
+    expected, _ = brute.learn_messages(tables.messages, [*START, (35, 80, 5000, 9000, 0.03)], 0.1)
     result = run(streams.stream_dying_cluster_split).sort_values(["batch_start", "cluster_id"])
     assert result.split_seen.tolist() == expected.split_seen.tolist()
     assert result.split_seen.any()
@@ -57,6 +40,10 @@ def test_a_starving_cluster_is_replaced(run, tables):
 
 def test_learning_goes_on_from_history(run, tables):
     centers, weights, _ = brute.learn_batch(brute.best_centers(tables.history), [1, 1], tables.history, 0.1)
-    versions, _ = replay(tables.messages, centers, 0.1, weights)
+    versions, _ = brute.learn_messages(tables.messages, centers, 0.1, weights)
     expected = versions.tail(2)[["cluster_id", "weight", *ROOM, "total_weight"]]
     assert_same_rows(run(streams.stream_warm_start_learning), expected, tolerance=1e-3)
+
+
+def test_every_segment_learns_day_by_day(run, tables):
+    assert_same_rows(run(streams.stream_kmeans_per_segment), brute.learn_segments(tables.roads))

@@ -30,7 +30,8 @@ def test_projection_uses_the_training_scaler(run, tables):
     axes, _ = brute.principal_axes(tables.train[ROOM_Z])
     points = ((tables.held_out[ROOM] - tables.train[ROOM].mean()) / tables.train[ROOM].std()).to_numpy()
     residual = np.linalg.norm(points - points @ axes.T @ axes, axis=1)
-    expected = tables.held_out[["dataset", "reading_id"]].assign(x=points @ axes[0], y=points @ axes[1], residual=residual)
+    x, y = axes @ points.T
+    expected = tables.held_out[["dataset", "reading_id"]].assign(x=x, y=y, residual=residual)
     assert_same_rows(run(plots.pca_project), expected)
 
 
