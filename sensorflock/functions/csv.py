@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sensorflock.functions.text import typed
+from sensorflock.functions.text import has_form, typed
 
 # A quoted or a bare field. Possessive quantifiers keep matching linear, and off the stack, on long lines.
 _FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",]*+'
@@ -44,7 +44,7 @@ def fitting_types(value: Column) -> Column:
         value != "",
         F.coalesce(
             as_integer,
-            F.when(typed(value, "double").isNotNull() | value.isin(*_NON_FINITE), _DOUBLE),
+            F.when(has_form(value, "double") | value.isin(*_NON_FINITE), _DOUBLE),
             F.when(typed(value, "timestamp_ntz").isNotNull(), _TIMESTAMP),
             F.lit(0),
         ),

@@ -38,14 +38,18 @@ def is_plain(line: Column) -> Column:
     return line.rlike(r"\A[ -:eE\t\r\n]*+\z")
 
 
+def has_form(field: Column, data_type: str) -> Column:
+    """Whether a field, which may be padded, is spelled like a value of the type."""
+    return field.rlike(rf"\A{_PADDING}{_FORMS[data_type]}{_PADDING}\z")
+
+
 def typed(field: Column, data_type: str, *, plain: Column | None = None) -> Column:
     """The value of a field that may be padded. A double beyond the type's range is infinite.
 
     ``plain`` is ``is_plain`` of the field's line, if the caller has it.
     """
-    value = field.try_cast(data_type)
-    well_formed = field.rlike(rf"\A{_PADDING}{_FORMS[data_type]}{_PADDING}\z")
-    return F.when(plain | well_formed if _cast_decides(data_type, plain) else well_formed, value)
+    well_formed = has_form(field, data_type)
+    return F.when(plain | well_formed if _cast_decides(data_type, plain) else well_formed, field.try_cast(data_type))
 
 
 def typed_in_optional_quotes(

@@ -84,9 +84,10 @@ class ClusterTree(Centers):
         return ClusterTree(self.nodes | added)
 
     def moved(self, totals: ClusterTotals) -> Self:
-        """The deepest leaves at the means of their rows. Earlier splits are final."""
+        """The root and the deepest leaves at the means of their rows. Earlier splits are final."""
         means = dict(zip(self.leaves, totals.means(if_empty=self.centers)))
-        return ClusterTree(self.nodes | {leaf: means[leaf] for leaf in self.deepest_leaves})
+        means[ROOT] = totals.sums.sum(axis=0) / totals.sizes.sum()
+        return ClusterTree(self.nodes | {node: means[node] for node in [ROOT, *self.deepest_leaves]})
 
     def ordered(self) -> Self:
         """The same hierarchy with the lexicographically lower centre first at every split."""

@@ -1,5 +1,7 @@
 """Bisecting k-means: a hierarchy grown level by level, with all splits of a level sharing their passes."""
 
+from functools import cache
+
 from sensorflock.models import Centers, ClusterTree
 from sensorflock.models.tree import ROOT
 from sensorflock.operators.blocks import PointBlock
@@ -20,31 +22,33 @@ def fit_bisecting(
     """
     sample = seed_sample(points, 2, seed)
     tree = ClusterTree({ROOT: sample.values[0]})
-    (totals,) = points.cluster_totals([tree])
-    tree = tree.moved(totals)
-    while halves := _next_splits(points, sample, tree, dict(zip(tree.leaves, totals.sizes)), k, seed):
+    while tree.k < k and tree.levels != max_levels and (halves := _next_splits(points, sample, tree, k, seed)):
         (refined,) = refine_centers(points, [tree.split(halves)], stopping)
         tree = refined.model.ordered()
-        if tree.k == k or tree.levels == max_levels:
-            break
-        (totals,) = points.cluster_totals([tree])
     return tree
 
 
-def _next_splits(
-    points: Points, sample: PointBlock, tree: ClusterTree, sizes: dict[int, float], k: int, seed: int
-) -> dict[int, Centers]:
+def _next_splits(points: Points, sample: PointBlock, tree: ClusterTree, k: int, seed: int) -> dict[int, Centers]:
     """Two starting centres for each leaf that the next level splits."""
+
+    @cache
+    def sizes() -> dict[int, float]:
+        """Costs a pass, which most levels do not need."""
+        return dict(zip(tree.leaves, points.cluster_totals([tree])[0].sizes))
+
+    leaves, room = tree.deepest_leaves, k - tree.k
+    if len(leaves) > room:
+        leaves.sort(key=sizes().get, reverse=True)
     sample_clusters = tree.assign(sample.values)
     halves = {}
-    for leaf in sorted(tree.deepest_leaves, key=sizes.get, reverse=True):
-        if tree.k + len(halves) >= k:
-            break
+    for leaf in leaves:
         cluster = tree.leaves.index(leaf)
         own = sample.where(sample_clusters == cluster)
         if own.count_distinct() < _MIN_SEED_POINTS:
-            own = seed_sample(points.members(tree, cluster, int(sizes[leaf])), 2, seed)
+            own = seed_sample(points.members(tree, cluster, int(sizes()[leaf])), 2, seed)
         start = choose_start(own, 2, seed)
         if start.k == 2:
             halves[leaf] = start
+        if len(halves) == room:
+            break
     return halves

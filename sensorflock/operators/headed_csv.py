@@ -6,6 +6,7 @@ missing or unsoundly quoted has no columns.
 """
 
 from collections.abc import Sequence
+from string import ascii_lowercase, ascii_uppercase
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -37,7 +38,10 @@ def load_by_header(lines: DataFrame, columns: Sequence[CsvColumn], required: Seq
     A column that the file lacks, an empty field and a value not of its form give null. ``reason`` is
     ``no_header``, ``bad_quoting``, ``field_count``, or ``bad_<column>`` for a null ``required`` column.
     """
-    layouts = _headers(lines).select(
+    # Wanted names are ASCII. Folding only those letters spares each executor the loading of Unicode case tables.
+    folded = F.transform("names", lambda name: F.translate(name, ascii_uppercase, ascii_lowercase))
+    headers = _headers(lines).withColumn("names", folded)
+    layouts = headers.select(
         "file_id",
         F.size("names").alias("_width"),
         *[_position(column.header).alias(f"_at_{column.name}") for column in columns],
@@ -102,8 +106,8 @@ def _headers(lines: DataFrame) -> DataFrame:
 
 
 def _position(header: str) -> Column:
-    """The index of the first header name that equals ``header`` but for case, or -1."""
-    return (F.array_position(F.transform("names", F.lower), header.lower()) - 1).cast("int")
+    """The index of the first lower-case name that matches ``header``, or -1."""
+    return (F.array_position("names", header.lower()) - 1).cast("int")
 
 
 def _value(content: Column, data_type: str) -> Column:

@@ -14,10 +14,12 @@ from sensorflock.operators.points import ColumnPoints
 RIDGE = 1e-6
 
 # A seeded fit stops when an iteration gains less mean log-likelihood than this. Being a mean, it asks for
-# the same accuracy from a table of any size.
+# the same accuracy from a table of any size. At 1e-3, traffic fits can stop on a plateau short of the best.
 MIN_GAIN = 1e-4
 
+# Iterations on the sample cost next to nothing, so it is fitted much more tightly.
 _SEED_ITERATIONS = 60
+_SEED_GAIN = 1e-5
 _SCATTERED_GUESSES = 3
 
 
@@ -71,7 +73,7 @@ def _choose_start(sample: PointBlock, k: int, seed: int) -> Mixture:
     clusters = choose_start(sample, k, seed)
     places = [clusters, *(spread_out(sample, k, random) for _ in range(_SCATTERED_GUESSES))]
     guesses = [_from_clusters(sample, clusters, k), *(_broad(sample, centers, k) for centers in places)]
-    fits = refine_mixtures(sample, guesses, _SEED_ITERATIONS)
+    fits = refine_mixtures(sample, guesses, _SEED_ITERATIONS, _SEED_GAIN)
     return min(fits, key=lambda fit: (_flat_directions(fit.model), -fit.log_likelihood)).model
 
 

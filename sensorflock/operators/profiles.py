@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorflock.frames import double_fields, small_table
+from sensorflock.frames import double_fields, sized_for_sketches, small_table
 from sensorflock.functions import algebra
 from sensorflock.models import Centers
 from sensorflock.operators.evaluation import with_every_cluster
@@ -48,7 +48,8 @@ def feature_quantiles(scored: DataFrame, features: Sequence[str]) -> DataFrame:
         for name, value in zip(features, algebra.coordinates(features))
         for measure, template in measures.items()
     ]
-    wide = scored.groupBy(F.col("prediction").alias("cluster_id")).agg(F.count("*").alias("n_rows"), *columns)
+    clusters = sized_for_sketches(scored).groupBy(F.col("prediction").alias("cluster_id"))
+    wide = clusters.agg(F.count("*").alias("n_rows"), *columns)
     percentiles = [F.col("percentiles")[i].alias(name) for i, name in enumerate(["p05", "p50", "p95"])]
     return by_feature(wide, features, list(measures)).select(
         "cluster_id", "feature", "n_rows", "min_value", "max_value", *percentiles

@@ -1,25 +1,30 @@
 """Top rows, ranks and tails, none of which sorts a whole table or cluster in one task."""
 
 from collections.abc import Sequence
+from functools import reduce
 from itertools import accumulate
+from operator import or_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sensorflock.frames import collect_at_most, small_table
+from sensorflock.frames import collect_at_most, sized_for_sketches, small_table
 from sensorflock.operators.joins import BROADCAST_ROWS, join_lookup
 from sensorflock.storage.scratch import materialize
 
+# The most clusters or datasets that are ranked or sampled side by side.
+MAX_GROUPS = 256
+
 _BUCKETS_PER_RANK = 8
 
 # The threshold's rank is off by at most the row count divided by this.
-_TAIL_ACCURACY = 10_000
+_TAIL_ACCURACY = 4000
 
 
 def lowest_per_group(
     rows: DataFrame, group: str, value: str, identity: Sequence[str], n: int, rank: str = "rank"
 ) -> DataFrame:
-    """Each group's ``n`` readings of lowest ``value``, ties by ``identity``, with their ``rank`` from 1.
+    """Each of a few groups' ``n`` readings of lowest ``value``, ties by ``identity``, with their ``rank`` from 1.
 
     Rows of equal ``identity`` are copies of one reading and count once. To spare the table a shuffle and a
     sort, a first pass hashes readings into buckets and takes each bucket's lowest value. The ``n`` lowest
@@ -33,9 +38,12 @@ def lowest_per_group(
         .groupBy(group)
         .agg(F.max(F.when(F.col("_place") == n, F.col("_lowest"))).alias("_bound"))
     )
-    candidates = join_lookup(rows, bounds, group).where(F.col("_bound").isNull() | (F.col(value) <= F.col("_bound")))
+    in_reach = [
+        (F.col(group) == name) & (F.lit(True) if bound is None else F.col(value) <= bound)
+        for name, bound in collect_at_most(bounds, MAX_GROUPS, "groups")
+    ]
     return (
-        candidates.drop("_bound")
+        rows.where(reduce(or_, in_reach, F.lit(False)))
         .dropDuplicates([group, *identity])
         .withColumn(rank, F.row_number().over(Window.partitionBy(group).orderBy(value, *identity)))
         .where(F.col(rank) <= n)
@@ -67,5 +75,5 @@ def rank_descending(rows: DataFrame, value: str, rank: str) -> DataFrame:
 
 def flag_lowest(rows: DataFrame, value: str, share: float, flag: str = "flagged") -> DataFrame:
     """Flag the rows at or below one threshold, sketched to cut off about the lowest ``share`` of values."""
-    ((threshold,),) = rows.agg(F.percentile_approx(value, share, _TAIL_ACCURACY)).collect()
+    ((threshold,),) = sized_for_sketches(rows).agg(F.percentile_approx(value, share, _TAIL_ACCURACY)).collect()
     return rows.withColumn(flag, F.col(value) <= F.lit(threshold))

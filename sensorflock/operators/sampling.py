@@ -3,10 +3,12 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sensorflock.operators.joins import join_lookup
+from sensorflock.frames import collect_at_most
+from sensorflock.functions.columns import count_literal
+from sensorflock.operators.ranking import MAX_GROUPS
 
 
 def some_of_each(rows: DataFrame, by: str, names: Sequence[str], n: int) -> DataFrame:
@@ -14,22 +16,27 @@ def some_of_each(rows: DataFrame, by: str, names: Sequence[str], n: int) -> Data
     return reduce(DataFrame.unionByName, [rows.where(F.col(by) == name).limit(n) for name in names])
 
 
-def random_rows(rows: DataFrame, n: int, seed: int) -> DataFrame:
-    """``n`` rows drawn uniformly without replacement, or all if there are fewer."""
-    return rows.withColumn("_lot", F.rand(seed)).orderBy("_lot").limit(n).drop("_lot")
+def random_rows(rows: DataFrame, n: int, n_rows: int, seed: int) -> DataFrame:
+    """``n`` of the table's ``n_rows`` rows, drawn uniformly without replacement, or all if there are fewer."""
+    return _low_lots(rows, n, F.lit(n_rows), seed).orderBy("_lot").limit(n).drop("_lot")
 
 
 def balanced_sample(scored: DataFrame, n: int, seed: int) -> DataFrame:
-    """``n`` rows of each cluster, or all if it has fewer, with ``draw_no`` and ``cluster_rows``.
-
-    Every row draws a lot and the ``n`` lowest win. Only lots under a bar are sorted. The bar admits
-    ``4 n + 200`` rows on average, and fewer than ``n`` with a probability below 1e-60.
-    """
-    sizes = scored.groupBy("prediction").agg(F.count("*").alias("cluster_rows"))
+    """``n`` uniformly drawn rows of each cluster, or all if it has fewer, with ``draw_no`` and ``cluster_rows``."""
+    sizes = dict(collect_at_most(scored.groupBy("prediction").count(), MAX_GROUPS, "clusters"))
+    by_cluster = F.array(*[count_literal(sizes.get(j, 0)) for j in range(max(sizes, default=0) + 1)])
+    sized = scored.withColumn("cluster_rows", by_cluster[F.col("prediction")])
     return (
-        join_lookup(scored.withColumn("_lot", F.rand(seed)), sizes, "prediction")
-        .where(F.col("_lot") * F.col("cluster_rows") < 4 * n + 200)
+        _low_lots(sized, n, F.col("cluster_rows"), seed)
         .withColumn("draw_no", F.row_number().over(Window.partitionBy("prediction").orderBy("_lot")))
         .where(F.col("draw_no") <= n)
         .drop("_lot")
     )
+
+
+def _low_lots(rows: DataFrame, n: int, out_of: Column, seed: int) -> DataFrame:
+    """Let every row draw a ``_lot``, and keep those low enough to be among the ``n`` lowest, which win.
+
+    The bar admits ``4 n + 200`` rows on average, and fewer than ``n`` with a probability below 1e-60.
+    """
+    return rows.withColumn("_lot", F.rand(seed)).where(F.col("_lot") * out_of < 4 * n + 200)

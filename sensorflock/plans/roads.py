@@ -96,5 +96,5 @@ def _fit_and_report(readings: DataFrame, output: Output, clustering: Clustering,
     }
     if clustering.algorithm != "gmm":
         plottable = scored.select(*ROAD_FEATURES, "prediction", "class_name")
-        reports["plot_points"] = random_rows(plottable, PLOT_POINTS, _PLOT_SEED)
+        reports["plot_points"] = random_rows(plottable, PLOT_POINTS, points.n_rows, _PLOT_SEED)
     return {"scored": scored} | output.write_all(reports)

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorflock.frames import as_struct, double_fields
+from sensorflock.frames import as_struct, double_fields, run_together
 from sensorflock.functions.columns import array_literal
 from sensorflock.models import Centers
 from sensorflock.sensors import ROOM_FEATURES
@@ -27,8 +27,8 @@ Watcher = Callable[[str, DataFrame], None]
 class FeedScorer:
     """Scores each micro-batch into three tables under one folder.
 
-    ``records`` holds predictions and, apart from them, invalid lines, both under their batch's time.
-    ``reports`` holds each batch's counts per cluster with the centres, and ``previews`` its first rows.
+    ``records`` holds predictions and, apart from them, invalid lines. ``reports`` holds counts per cluster
+    with the centres. Both have a folder for each batch's time. ``previews`` holds the first few predictions.
     """
 
     def __init__(self, feed: Feed, model: Centers, folder: str, watcher: Watcher | None = None):
@@ -38,7 +38,7 @@ class FeedScorer:
         scored = f"batch_start timestamp_ntz, {feed.origin}, record_key double, prediction int"
         records = f"{scored}, {REASON} string, field_no int, {feed.text}, {QUARANTINED} boolean"
         self._records = VersionedTable(spark, f"{folder}/records", records, [QUARANTINED, "batch_start"])
-        self._reports = VersionedTable(spark, f"{folder}/reports", _REPORTS)
+        self._reports = VersionedTable(spark, f"{folder}/reports", _REPORTS, ["batch_start"])
         self._previews = VersionedTable(spark, f"{folder}/previews", scored)
 
     def run(self, schedule: Schedule = UNTIL_DRAINED) -> None:
@@ -49,8 +49,12 @@ class FeedScorer:
         scored = self.model.transform(self.feed.parse(lines), ROOM_FEATURES)
         self._records.commit(micro_batch, flagged(scored, self._text))
         stored = self._records.read(micro_batch)
-        self._reports.commit(micro_batch, self._report(stored))
-        self._previews.commit(micro_batch, Screened.of(stored).accepted.orderBy(self._origin).limit(PREVIEW_ROWS))
+        preview = Screened.of(stored).accepted.orderBy(self._origin).limit(PREVIEW_ROWS)
+        run_together(
+            stored.sparkSession,
+            lambda: self._reports.commit(micro_batch, self._report(stored)),
+            lambda: self._previews.commit(micro_batch, preview),
+        )
         if self._watcher:
             self._watcher("report", self._reports.read(micro_batch))
             self._watcher("preview", self._previews.read(micro_batch))
