@@ -43,7 +43,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def cluster_rooms(spark: SparkSession, args: argparse.Namespace) -> Tables:
     """Learn room states from a training set, and report their error on two test sets."""
-    return rooms.cluster_rooms(_room_readings(spark, args), _output(args), _clustering(args), args.scaling)
+    return rooms.cluster_rooms(_room_readings(spark, args), Output(args.output), _clustering(args), args.scaling)
 
 
 def cluster_roads(spark: SparkSession, args: argparse.Namespace) -> Tables:
@@ -52,18 +52,18 @@ def cluster_roads(spark: SparkSession, args: argparse.Namespace) -> Tables:
         readings = spark.read.parquet(args.table)
     else:
         readings = read_road_csv(spark, args.csv, infer_types=args.infer_types)
-    return roads.cluster_roads(readings, _output(args), _clustering(args), args.scale)
+    return roads.cluster_roads(readings, Output(args.output), _clustering(args), args.scale)
 
 
 def train_models(spark: SparkSession, args: argparse.Namespace) -> Tables:
     """Store the scaler and all three models of a room training set."""
-    return {"models": saved_models.train_room_models(_room_readings(spark, args), _output(args), args.k)}
+    return {"models": saved_models.train_room_models(_room_readings(spark, args), Output(args.output), args.k)}
 
 
 def score_saved(spark: SparkSession, args: argparse.Namespace) -> Tables:
     """Score room readings with stored models."""
     scored = saved_models.score_with_saved(_room_readings(spark, args), args.models)
-    return {"scored": _output(args).write("scored", scored)}
+    return {"scored": Output(args.output).write("scored", scored)}
 
 
 def score_topic(spark: SparkSession, args: argparse.Namespace) -> Tables:
@@ -96,25 +96,27 @@ def publish(spark: SparkSession, args: argparse.Namespace) -> Tables:
         payloads = publishing.line_payloads(_lines(spark, args.lines, args))
     else:
         payloads = publishing.reading_payloads(spark.read.parquet(args.table))
-    return publishing.publish(payloads, open_topic(args.topic, args.topic_name), _output(args))
+    return publishing.publish(payloads, open_topic(args.topic, args.topic_name), Output(args.output))
 
 
 def load_rooms(spark: SparkSession, args: argparse.Namespace) -> Tables:
     """Load headed room CSV files into a typed table."""
     lines = read_room_lines(spark, _room_files(args))
-    return _rejections(ingest.load_room_csv(lines, _output(args), strict=args.strict))
+    return _rejections(ingest.load_room_csv(lines, Output(args.output), strict=args.strict))
 
 
 def load_roads(spark: SparkSession, args: argparse.Namespace) -> Tables:
     """Load headed road CSV files, each with its own columns, into a typed table."""
-    return _rejections(ingest.load_road_csv(read_numbered_lines(spark, args.csv), _output(args), strict=args.strict))
+    lines = read_numbered_lines(spark, args.csv)
+    return _rejections(ingest.load_road_csv(lines, Output(args.output), strict=args.strict))
 
 
 def infer_types(spark: SparkSession, args: argparse.Namespace) -> Tables:
     """Infer the column types of each of many CSV files."""
     lines = read_numbered_lines(spark, args.csv)
     paths = lines.where("line_no = 1").select("file_id", "file_path")
-    return {"types": _output(args).write("types", paths.join(infer_column_types(lines), "file_id").drop("file_id"))}
+    types = paths.join(infer_column_types(lines), "file_id").drop("file_id")
+    return {"types": Output(args.output).write("types", types)}
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -129,17 +131,17 @@ def _parser() -> argparse.ArgumentParser:
             add_options(sub)
         return sub
 
-    sub = add(cluster_rooms, _room_input_options, _clustering_options, _replace_option)
+    sub = add(cluster_rooms, _room_input_options, _clustering_options)
     sub.add_argument("--scaling", choices=rooms.SCALINGS, default="own", help="whose statistics scale each dataset")
 
-    sub = add(cluster_roads, _clustering_options, _infer_option, _replace_option)
+    sub = add(cluster_roads, _clustering_options, _infer_option)
     sub.add_argument("--scale", action=argparse.BooleanOptionalAction, help="default: on, except for k-means")
     source = sub.add_mutually_exclusive_group(required=True)
     source.add_argument("--table", help="a Parquet table of road readings")
     source.add_argument("--csv", help="headed CSV files of road readings")
 
-    add(train_models, _room_input_options, _k_option, _replace_option)
-    sub = add(score_saved, _room_input_options, _replace_option)
+    add(train_models, _room_input_options, _k_option)
+    sub = add(score_saved, _room_input_options)
     sub.add_argument("--models", required=True, help="the output folder of train-models")
 
     for command in (score_topic, learn_topic):
@@ -148,21 +150,17 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--replay", required=True, help="headerless text files to score")
     sub.set_defaults(decay=live.REPLAY_DECAY)
 
-    sub = add(publish, _topic_options, _line_table_option, _replace_option)
+    sub = add(publish, _topic_options, _line_table_option)
     source = sub.add_mutually_exclusive_group(required=True)
     source.add_argument("--lines", help="text files whose lines are sent as they are")
     source.add_argument("--table", help="a Parquet table of room readings")
 
-    add(load_rooms, _room_file_options, _strict_option, _replace_option)
-    add(load_roads, _strict_option, _replace_option).add_argument("--csv", required=True, help="headed CSV files")
-    add(infer_types, _replace_option).add_argument("--csv", required=True, help="headed CSV files")
+    add(load_rooms, _room_file_options, _strict_option)
+    add(load_roads, _strict_option).add_argument("--csv", required=True, help="headed CSV files")
+    add(infer_types).add_argument("--csv", required=True, help="headed CSV files")
     return parser
 
 
-def _replace_option(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--replace", action="store_true", help="overwrite the tables of an earlier run")
-
-
 def _strict_option(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--strict", action="store_true", help="fail on a bad line instead of setting it aside")
 
@@ -216,10 +214,6 @@ def _schedule_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--follow", action="store_true", help="keep waiting when the topic falls idle")
 
 
-def _output(args: argparse.Namespace) -> Output:
-    return Output(args.output, args.replace)
-
-
 def _clustering(args: argparse.Namespace) -> Clustering:
     return Clustering(args.algorithm, args.k, args.seed, args.max_iterations, args.solver)
 

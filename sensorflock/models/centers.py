@@ -94,6 +94,10 @@ class Centers:
         """Every centre at the mean of its rows. One without rows stays."""
         return Centers(totals.means(if_empty=self.centers))
 
+    def padded(self, k: int) -> Self:
+        """The same clusters under ``k`` centres. The added ones repeat the last, and lose every tie to it."""
+        return self if k == self.k else Centers(self.centers.take(range(k), axis=0, mode="clip"))
+
     def ordered(self) -> Self:
         """The same clusters numbered by the order of their centres, which makes ids repeatable."""
         return Centers(self.centers[lexicographic_order(self.centers)])

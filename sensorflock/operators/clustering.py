@@ -61,8 +61,9 @@ class Clustering:
             return fit_with_mllib(points.rows, points.features, self.algorithm, self.k, seed, self.max_iterations)
         if self.algorithm == "gmm":
             return fit_mixtures(points, [self.k], seed, self.max_iterations)[0].model
-        fit_centers = fit_kmeans if self.algorithm == "kmeans" else fit_bisecting
-        return fit_centers(points, self.k, seed, Stopping(self.max_iterations))
+        if self.algorithm == "bisecting":
+            return fit_bisecting(points, self.k, seed, Stopping(self.max_iterations))
+        return fit_kmeans(points, self.k, seed, Stopping(self.max_iterations)).padded(self.k)
 
 
 def fit_every_algorithm(points: ColumnPoints, k: int = 2) -> dict[str, ClusterModel]:

@@ -87,7 +87,7 @@ def _from_clusters(sample: PointBlock, clusters: Centers, k: int) -> Mixture:
 
 def _broad(sample: PointBlock, places: Centers, k: int) -> Mixture:
     """Equally weighted Gaussians at the given places, each as wide as the whole sample."""
-    unit = Mixture.around(places.centers.take(range(k), axis=0, mode="clip"))
+    unit = Mixture.around(places.padded(k).centers)
     return Mixture(unit.weights, unit.centers, unit.covariances * (sample.values.var(axis=0) + RIDGE))
 
 

@@ -17,6 +17,7 @@ from sensorflock.functions.algebra import coordinates, quoted
 from sensorflock.models import Centers, ClusterTotals, Mixture, MixtureTotals, Scaler, z_names
 from sensorflock.operators import totals
 from sensorflock.operators.blocks import PointBlock
+from sensorflock.operators.features import usable_rows
 
 # With fewer points than this, starting a task costs more than its share of a pass.
 POINTS_PER_TASK = 50_000
@@ -111,13 +112,14 @@ class ColumnPoints(Points):
 def training_points(
     rows: DataFrame, features: Sequence[str], *, merge_copies: bool = False
 ) -> Iterator[ColumnPoints]:
-    """Cache the features of usable rows while a model is fitted.
+    """Cache the features of the usable rows while a model is fitted.
 
     With ``merge_copies``, equal points become one weighted point. Fits are the same, but for readings of
     limited resolution, such as whole seconds and km/h, a pass no longer grows with the table.
     """
-    # The rows hold no nulls. Saying so in the schema spares every pass its null checks.
-    points = rows.selectExpr(*(f"coalesce({name}, 0) AS {name}" for name in map(quoted, features)))
+    # Usable rows hold no nulls. Saying so in the schema spares every pass its null checks.
+    not_null = [f"coalesce({name}, 0) AS {name}" for name in map(quoted, features)]
+    points = usable_rows(rows, features).selectExpr(*not_null)
     if merge_copies:
         points = points.groupBy(*features).agg(F.count("*").alias(_COPIES))
     with cached(points):

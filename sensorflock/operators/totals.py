@@ -24,9 +24,7 @@ def cluster_totals(
     """The size, cost and coordinate sums of every cluster of one tree, or of several sets of centres."""
     point = algebra.coordinates(features)
     widest = max(models, key=lambda model: model.k)
-    # Smaller models repeat their last centre. Ties go to the lower id, so the repeats stay empty.
-    slots = np.arange(len(widest.parameters))
-    parameters = np.stack([model.parameters.take(slots, axis=0, mode="clip") for model in models])
+    parameters = np.stack([model.padded(widest.k).parameters for model in models])
     paired, (names,) = algebra.for_each_model(rows, parameters)
     totals = algebra.sums([weight, *(f"{weight} * {term}" for term in ["squared_distance", *point])])
     scored = algebra.derive(paired, widest.steps(point, names))

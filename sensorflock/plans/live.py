@@ -1,5 +1,7 @@
 """Live room readings: warm-start a streaming model from history, then score a feed or keep learning."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame
 
 from sensorflock.models import Centers, ForgetfulCenters
@@ -27,14 +29,16 @@ def warm_start(history_lines: DataFrame, folder: str, decay: float, start: Cente
     """A model's first two versions: its starting centres with weight 1, and after all history as one batch.
 
     ``start`` is the centres, or the number of them to fit to the unscaled history by k-means. The parsed
-    history, with its invalid lines set aside, is kept under ``folder``.
+    history, with its invalid lines set aside, is kept under ``folder`` with the time of the attempt.
     """
-    history = load_feature_lines(history_lines, Output(folder, replace=True)).accepted
+    attempt = Output(f"{folder}/warm_start/{datetime.now(UTC):%Y%m%dT%H%M%S.%f}")
+    history = load_feature_lines(history_lines, attempt).accepted
     if isinstance(start, Centers):
         totals = cluster_totals(history, ROOM_FEATURES, [start])
     else:
         with training_points(history, ROOM_FEATURES) as points:
-            start = fit_kmeans(points, start, BOOTSTRAP_SEED, BOOTSTRAP_STOPPING)
+            # Where history has too few distinct points, the repeated centres starve and are revived by a split.
+            start = fit_kmeans(points, start, BOOTSTRAP_SEED, BOOTSTRAP_STOPPING).padded(start)
             totals = points.cluster_totals([start])
     first = ModelVersion.first(ForgetfulCenters(start.centers, decay))
     return [first, first.after(None, totals)]

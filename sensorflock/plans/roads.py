@@ -18,6 +18,7 @@ from sensorflock.operators.sampling import random_rows
 from sensorflock.sensors import CONGESTED, ROAD_CLASSES, ROAD_FEATURES
 from sensorflock.storage.outputs import Output
 from sensorflock.storage.upsert import UpsertTable
+from sensorflock.storage.versioned import VersionedTable
 
 ROAD_Z = z_names(ROAD_FEATURES)
 
@@ -40,7 +41,7 @@ def road_points(
     readings: DataFrame, *, scale: bool = True, merge_copies: bool = True
 ) -> Iterator[tuple[ColumnPoints, Scaler]]:
     """The usable readings as cached training points, and their scaler. The table is read once for both."""
-    with training_points(usable_rows(readings, ROAD_FEATURES), ROAD_FEATURES, merge_copies=merge_copies) as points:
+    with training_points(readings, ROAD_FEATURES, merge_copies=merge_copies) as points:
         scaler = points.scaler() if scale else Scaler.identity(len(ROAD_FEATURES))
         yield points.scaled(scaler), scaler
 
@@ -63,11 +64,17 @@ def cluster_roads(
     return tables | {"unusable": set_aside}
 
 
-def export_by_cluster(readings: DataFrame, model: Centers, folder: str) -> DataFrame:
-    """Store the usable readings, scored, in one folder per cluster under ``members``, replacing an earlier export."""
+def export_by_cluster(readings: DataFrame, model: Centers, path: str) -> DataFrame:
+    """Store the usable readings, scored, in one folder per cluster, and return them as stored.
+
+    A second run replaces the export as a whole by committing its next version. The earlier one stays
+    current until then, so a run that fails leaves readers with a complete export.
+    """
     scored = model.transform(usable_rows(readings, ROAD_FEATURES), ROAD_FEATURES).drop("squared_distance")
     named = scored.withColumn("class_name", name_of(ROAD_CLASSES))
-    return Output(folder, replace=True).write("members", named, partition_by=["prediction"])
+    export = VersionedTable(readings.sparkSession, path, named.schema, partition_by=["prediction"])
+    export.commit(export.latest() + 1, named)
+    return export.read(export.latest())
 
 
 def scored_reports(spark: SparkSession, path: str) -> UpsertTable:

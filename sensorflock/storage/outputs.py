@@ -13,10 +13,9 @@ from sensorflock.storage.scratch import scratch_path
 
 @dataclass(frozen=True)
 class Output:
-    """Where a job writes. A table that exists already is an error unless ``replace`` is set."""
+    """Where a job writes. A table that exists already is an error: nothing is ever overwritten."""
 
     folder: str
-    replace: bool = False
 
     @classmethod
     def scratch(cls, spark: SparkSession, name: str) -> Self:
@@ -28,11 +27,7 @@ class Output:
 
     def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Store one table and return it as stored."""
-        (
-            rows.write.mode("overwrite" if self.replace else "errorifexists")
-            .option("partitionOverwriteMode", "static")
-            .parquet(self.path(name), partitionBy=list(partition_by) or None)
-        )
+        rows.write.parquet(self.path(name), mode="errorifexists", partitionBy=list(partition_by) or None)
         return rows.sparkSession.read.schema(rows.schema).parquet(self.path(name))
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:

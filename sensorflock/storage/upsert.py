@@ -1,6 +1,6 @@
 """A Parquet table with one row per key, kept current by merging loads into it."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,8 +52,8 @@ class UpsertTable:
         self._versions = VersionedTable(spark, path, stored_schema, [_SHARD])
         self._latest = -1
         self._folders: dict[int, str] = {}
-        for version in self._versions.versions():
-            self._take_in(version)
+        stored = list(self._versions.folders().items())
+        self._take_in(stored[-1:] if shard is None else stored)
 
     def has(self, version: int) -> bool:
         """Whether the merge with this number is complete. Merges are numbered from 0."""
@@ -79,11 +79,12 @@ class UpsertTable:
         return {row[0] for row in collect_at_most(load.select(self._shard).distinct(), MAX_SHARDS, "shards")}
 
     def _catch_up(self) -> None:
-        while self._versions.has(self._latest + 1):
-            self._take_in(self._latest + 1)
-
-    def _take_in(self, version: int) -> None:
-        """Let the shards that a version wrote replace their earlier folders."""
-        written = filesystem.glob(self._versions.spark, f"{self._versions.folder(version)}/{_SHARD}=*")
-        self._folders |= {int(path.rpartition("=")[2]): path for path in written}
-        self._latest = version
+        while following := self._versions.folders(self._latest + 1):
+            self._take_in(following.items())
+
+    def _take_in(self, versions: Iterable[tuple[int, str]]) -> None:
+        """Let the shards that each version wrote take the place of their earlier folders."""
+        for version, folder in versions:
+            written = filesystem.glob(self._versions.spark, f"{folder}/{_SHARD}=*")
+            self._folders |= {int(path.rpartition("=")[2]): path for path in written}
+            self._latest = version

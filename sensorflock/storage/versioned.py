@@ -1,6 +1,7 @@
 """A Parquet table that grows by numbered, all-or-nothing writes."""
 
 import re
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,13 +12,14 @@ from sensorflock.storage import filesystem
 
 VERSION = "version"
 
+_MARK_WHEN_COMPLETE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 class VersionedTable:
-    """Each version is a folder ``version=N`` that counts once Spark has marked it complete.
+    """Each write goes to a new folder ``version=N/attempt=...``, which counts once Spark marks it complete.
 
-    A write that dies leaves no mark, so readers never see it and the next attempt takes its place. A
-    complete version is never written again, which makes a repeated micro-batch harmless. There must be
-    only one writer at a time.
+    A write that dies leaves no mark, so readers never see it. A complete version is never written again,
+    which makes a repeated micro-batch harmless. Nothing is deleted. There must be one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: Schema, partition_by: Sequence[str] = ()):
@@ -26,38 +28,35 @@ class VersionedTable:
         self.schema = as_struct(schema)
         self.partition_by = list(partition_by)
 
-    def folder(self, version: int) -> str:
-        return f"{self.path}/{VERSION}={version}"
+    def folders(self, version: int | None = None) -> dict[int, str]:
+        """The folder of every complete version, oldest first, or only of the given one."""
+        pattern = f"{self.path}/{VERSION}={'*' if version is None else version}/attempt=*/_SUCCESS"
+        folders = [mark.removesuffix("/_SUCCESS") for mark in filesystem.glob(self.spark, pattern)]
+        return dict(sorted((int(re.search(r"=(\d+)/attempt=\w+$", folder)[1]), folder) for folder in folders))
 
     def has(self, version: int) -> bool:
-        return filesystem.exists(self.spark, f"{self.folder(version)}/_SUCCESS")
+        return bool(self.folders(version))
 
-    def versions(self) -> list[int]:
-        """The complete versions, oldest first."""
-        marks = filesystem.glob(self.spark, f"{self.path}/{VERSION}=*/_SUCCESS")
-        return sorted(int(re.search(r"=(\d+)/_SUCCESS$", mark)[1]) for mark in marks)
+    def latest(self) -> int:
+        """The newest complete version, or -1."""
+        return max(self.folders(), default=-1)
 
     def commit(self, version: int, rows: DataFrame) -> None:
         """Write a version, unless it is complete already."""
-        if self.has(version):
-            return
-        (
-            rows.select(*self.schema.names)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "static")
-            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .parquet(self.folder(version), partitionBy=self.partition_by or None)
-        )
+        if not self.has(version):
+            folder = f"{self.path}/{VERSION}={version}/attempt=a{uuid.uuid4().hex}"
+            writer = rows.select(*self.schema.names).write.option(_MARK_WHEN_COMPLETE, "true")
+            writer.parquet(folder, partitionBy=self.partition_by or None)
 
     def read(self, version: int) -> DataFrame:
         """The rows of one version."""
-        if not self.has(version):
+        if not (found := self.folders(version)):
             raise LookupError(f"{self.path} has no version {version}")
-        return self.read_folders([self.folder(version)]).drop(VERSION)
+        return self.read_folders([found[version]]).drop(VERSION)
 
     def read_all(self) -> DataFrame:
         """The rows of all complete versions, each with its ``version``."""
-        return self.read_folders([self.folder(version) for version in self.versions()])
+        return self.read_folders(list(self.folders().values()))
 
     def read_folders(self, folders: Sequence[str]) -> DataFrame:
         """The rows in some of the table's folders, each with its ``version``."""

@@ -66,7 +66,7 @@ class ModelHistory:
         return _versions(self._commits.read(commit))
 
     def latest(self) -> ModelVersion:
-        return self.committed(max(self._commits.versions(), default=0))[-1]
+        return self.committed(self._commits.latest())[-1]
 
     def version(self, number: int) -> ModelVersion:
         found = _versions(self._rows(number))

@@ -85,7 +85,7 @@ def write_awkward_tables(source: Tables, folder: Path) -> Tables:
 
 
 def _added_rows() -> dict[str, list[dict]]:
-    room_files = {9001: "train", 9002: "test1", 9003: "", 9004: "007", 9005: "a/b=c %"}
+    room_files = {9001: "train", 9002: "test1", 9003: "", 9004: "007", 9005: "a/b=c %é "}
     return {
         "occupancy_readings": _room_readings(),
         "traffic_readings": _road_readings(),

@@ -96,13 +96,13 @@ def test_published_files_are_scored_and_learned_from(command, files, sample_tabl
     assert delivery.n_landed[0] == sample_tables.arrow("replay_lines").num_rows
     options = f"--history {files}/history_lines --topic {tmp_path}/topic --every 0.2"
     expected = sorted(valid_replay_lines(sample_tables).record_key)
-    assert sorted(command(f"score-topic {options}", "scored")("records/*/quarantined=false").record_key) == expected
+    assert sorted(command(f"score-topic {options}", "scored")("records/*/*/quarantined=false").record_key) == expected
     assert sorted(command(f"learn-topic {options}", "learned")("predictions").record_key) == expected
 
 
 def test_replayed_text_files_keep_their_line_numbers(command, files, sample_tables, capsys):
     stored = command(f"score-replay --history {files}/history_lines --replay {files}/replay_lines")
-    scored, expected = stored("records/*/quarantined=false"), valid_replay_lines(sample_tables)
+    scored, expected = stored("records/*/*/quarantined=false"), valid_replay_lines(sample_tables)
     assert sorted(zip(scored.line_no, scored.record_key)) == sorted(zip(expected.line_no, expected.record_key))
     assert {"report", "preview", "centers"} <= set(capsys.readouterr().out.splitlines())
 

@@ -51,18 +51,17 @@ def test_strict_mode_fails_only_on_a_bad_row(spark, tables, tmp_path, load, name
         load(rows, Output(f"{tmp_path}/b"), strict=True)
 
 
-def test_an_output_is_not_overwritten_unasked(spark, tmp_path):
+def test_an_output_is_never_overwritten(spark, tmp_path):
     Output(str(tmp_path)).write("table", spark.range(3))
     with pytest.raises(AnalysisException):
         Output(str(tmp_path)).write("table", spark.range(1))
 
 
-def test_a_second_export_replaces_every_cluster(spark, tables, tmp_path, setting):
-    setting("spark.sql.sources.partitionOverwriteMode", "dynamic")
+def test_a_second_export_replaces_every_cluster(spark, tables, tmp_path):
     readings = read_table(spark, str(tables.folder), "traffic_readings")
     assert export_by_cluster(readings, ROAD_STATES, str(tmp_path)).count() == len(tables.roads)
     assert export_by_cluster(readings.where("report_id = -1"), ROAD_STATES, str(tmp_path)).count() == 1
-    assert [folder.name for folder in tmp_path.glob("members/prediction=*")] == ["prediction=0"]
+    assert [folder.name for folder in tmp_path.glob("version=1/*/prediction=*")] == ["prediction=0"]
 
 
 def test_only_complete_versions_are_read_and_none_is_written_twice(spark, tmp_path):
@@ -70,8 +69,8 @@ def test_only_complete_versions_are_read_and_none_is_written_twice(spark, tmp_pa
     table.commit(0, spark.range(2))
     table.commit(0, spark.range(5))
     unmarked = spark.range(9).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-    unmarked.parquet(table.folder(1))
-    assert (table.versions(), table.read_all().count()) == ([0], 2)
+    unmarked.parquet(f"{tmp_path}/version=1/attempt=died")
+    assert (table.latest(), table.read_all().count()) == (0, 2)
     with pytest.raises(LookupError):
         table.read(1)
     table.commit(1, spark.range(1))
@@ -94,7 +93,7 @@ def test_a_failed_merge_changes_nothing_and_a_merge_rewrites_only_its_shards(spa
     assert dict(table.read().collect()) == {1: 5, 11: 5, 12: None}
     table.merge(small_table(spark, [(11, 4), (12, 1)], schema))
     assert dict(table.read().collect()) == {1: 5, 11: 5, 12: 1}
-    assert [folder.name for folder in tmp_path.glob("version=1/shard=*")] == ["shard=1"]
+    assert [folder.name for folder in tmp_path.glob("version=1/*/shard=*")] == ["shard=1"]
 
 
 def test_scratch_space_is_in_the_shared_folder(spark):
