@@ -2,6 +2,7 @@
 
 import argparse
 from collections.abc import Callable, Mapping, Sequence
+from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +11,7 @@ from sensorflock.operators.clustering import ALGORITHMS, SOLVERS, Clustering
 from sensorflock.operators.headed_csv import infer_column_types
 from sensorflock.operators.kmeans import MAX_ITERATIONS
 from sensorflock.plans import ingest, live, publishing, roads, rooms, saved_models
+from sensorflock.queries.inputs import Query
 from sensorflock.sensors import DATASETS, READINGS_TOPIC
 from sensorflock.sources.csv_files import read_road_csv, read_room_csv, read_room_lines
 from sensorflock.sources.tables import SCHEMAS, stream_parquet
@@ -23,8 +25,18 @@ from sensorflock.streaming.runner import BATCH_SECONDS, RUN_SECONDS, UNTIL_DRAIN
 Tables = Mapping[str, DataFrame]
 Command = Callable[[SparkSession, argparse.Namespace], Tables]
 
-# The results that are small enough to print. All others are only stored.
-_PRINTED = ("centers", "cluster_sizes", "mismatch_rates", "preview", "receipts", "delivery", "rejections", "types")
+# The tables whose first rows are printed. All others are only stored.
+_PRINTED = (
+    "centers",
+    "cluster_sizes",
+    "mismatch_rates",
+    "preview",
+    "receipts",
+    "delivery",
+    "rejections",
+    "types",
+    "result",
+)
 _PRINTED_ROWS = 50
 
 
@@ -119,6 +131,11 @@ def infer_types(spark: SparkSession, args: argparse.Namespace) -> Tables:
     return {"types": Output(args.output).write("types", types)}
 
 
+def query(spark: SparkSession, args: argparse.Namespace) -> Tables:
+    """Run one of the ready-made queries on a folder of Parquet tables."""
+    return {"result": Output(args.output).write("result", args.query(spark, args.data))}
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="sensorflock", description="Cluster sensor readings on Spark.")
     commands = parser.add_subparsers(dest="name", required=True)
@@ -158,9 +175,21 @@ def _parser() -> argparse.ArgumentParser:
     add(load_rooms, _room_file_options, _strict_option)
     add(load_roads, _strict_option).add_argument("--csv", required=True, help="headed CSV files")
     add(infer_types).add_argument("--csv", required=True, help="headed CSV files")
+
+    sub = add(query)
+    sub.add_argument("query", type=_named_query, help="module and function, as in evaluation.cluster_silhouette")
+    sub.add_argument("--data", required=True, help="the folder of the tables")
     return parser
 
 
+def _named_query(name: str) -> Query:
+    module, _, function = name.partition(".")
+    try:
+        return getattr(import_module(f"sensorflock.queries.{module}"), function)
+    except (ModuleNotFoundError, AttributeError):
+        raise argparse.ArgumentTypeError(f"there is no query {name}") from None
+
+
 def _strict_option(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--strict", action="store_true", help="fail on a bad line instead of setting it aside")
 

@@ -13,8 +13,8 @@ from sensorflock.operators.evaluation import with_every_cluster
 from sensorflock.operators.scaling import by_feature
 from sensorflock.operators.totals import cluster_totals
 
-# A percentile's rank is off by at most the row count divided by this.
-_PERCENTILE_ACCURACY = 1000
+# The size of a KLL quantile sketch. A percentile's rank is then off by under 0.15% of the rows, 99 times in 100.
+_SKETCH_SIZE = 2000
 
 
 def cluster_sizes(scored: DataFrame, k: int) -> DataFrame:
@@ -41,7 +41,7 @@ def feature_quantiles(scored: DataFrame, features: Sequence[str]) -> DataFrame:
     measures = {
         "min_value": "min({})",
         "max_value": "max({})",
-        "percentiles": f"percentile_approx({{}}, array(0.05, 0.5, 0.95), {_PERCENTILE_ACCURACY})",
+        "sketch": f"kll_sketch_agg_double({{}}, {_SKETCH_SIZE})",
     }
     columns = [
         F.expr(template.format(value)).alias(f"{measure}_{name}")
@@ -50,7 +50,7 @@ def feature_quantiles(scored: DataFrame, features: Sequence[str]) -> DataFrame:
     ]
     clusters = sized_for_sketches(scored).groupBy(F.col("prediction").alias("cluster_id"))
     wide = clusters.agg(F.count("*").alias("n_rows"), *columns)
-    percentiles = [F.col("percentiles")[i].alias(name) for i, name in enumerate(["p05", "p50", "p95"])]
+    percentiles = [F.kll_sketch_get_quantile_double("sketch", F.lit(p / 100)).alias(f"p{p:02}") for p in (5, 50, 95)]
     return by_feature(wide, features, list(measures)).select(
         "cluster_id", "feature", "n_rows", "min_value", "max_value", *percentiles
     )

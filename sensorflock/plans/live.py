@@ -1,5 +1,6 @@
 """Live room readings: warm-start a streaming model from history, then score a feed or keep learning."""
 
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
@@ -25,11 +26,18 @@ BOOTSTRAP_STOPPING = Stopping(max_iterations=100)
 BOOTSTRAP_SEED = 1
 
 
-def warm_start(history_lines: DataFrame, folder: str, decay: float, start: Centers | int = 2) -> list[ModelVersion]:
-    """A model's first two versions: its starting centres with weight 1, and after all history as one batch.
+def warm_start(
+    history_lines: DataFrame,
+    folder: str,
+    decay: float,
+    start: Centers | int = 2,
+    weights: Sequence[float] | None = None,
+) -> list[ModelVersion]:
+    """A model's first two versions: its starting centres, and the model after all history as one batch.
 
-    ``start`` is the centres, or the number of them to fit to the unscaled history by k-means. The parsed
-    history, with its invalid lines set aside, is kept under ``folder`` with the time of the attempt.
+    ``start`` is the centres, or the number of them to fit to the unscaled history by k-means. Each has
+    weight 1 unless exactly one weight per centre is given. The parsed history, with its invalid lines set
+    aside, is kept under ``folder`` with the time of the attempt.
     """
     attempt = Output(f"{folder}/warm_start/{datetime.now(UTC):%Y%m%dT%H%M%S.%f}")
     history = load_feature_lines(history_lines, attempt).accepted
@@ -40,7 +48,7 @@ def warm_start(history_lines: DataFrame, folder: str, decay: float, start: Cente
             # Where history has too few distinct points, the repeated centres starve and are revived by a split.
             start = fit_kmeans(points, start, BOOTSTRAP_SEED, BOOTSTRAP_STOPPING).padded(start)
             totals = points.cluster_totals([start])
-    first = ModelVersion.first(ForgetfulCenters(start.centers, decay))
+    first = ModelVersion.first(ForgetfulCenters(start.centers, decay, weights))
     return [first, first.after(None, totals)]
 
 

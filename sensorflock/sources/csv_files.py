@@ -52,15 +52,9 @@ def read_csv(
     over all values. A header that is one name short is taken to omit a leading ``id``; read as it stands,
     it would shift every column. With ``check_headers``, a file that names other columns fails the read.
     """
-    names = list(types) if types else _header_names(spark, path)
-    text = spark.read.options(**_DIALECT, columnPruning=False, enforceSchema=not check_headers).csv(
-        path, ", ".join(f"{quoted(name)} string" for name in [*names, MALFORMED]), columnNameOfCorruptRecord=MALFORMED
-    )
-    values = {name: F.when(F.col(MALFORMED).isNull(), F.col(quoted(name))) for name in names}
-    if not types:
-        (inferred,) = text.agg(*[csv.narrowest_type(csv.fitting_types(value)) for value in values.values()]).collect()
-        types = {name: "timestamp_ntz" if kind == "timestamp" else kind for name, kind in zip(names, inferred)}
-    return text.select(*[values[name].try_cast(types[name]).alias(name) for name in names], MALFORMED)
+    types = types or _inferred_types(spark, path)
+    text = _read_strings(spark, path, list(types), check_headers)
+    return text.withColumns({name: F.col(quoted(name)).try_cast(kind) for name, kind in types.items()})
 
 
 def read_room_csv(spark: SparkSession, paths: Mapping[str, str], *, infer_types: bool = False) -> DataFrame:
@@ -95,11 +89,27 @@ def read_road_csv(spark: SparkSession, path: str, *, infer_types: bool = False)
     )
 
 
-def _header_names(spark: SparkSession, path: str) -> list[str]:
+def _read_strings(spark: SparkSession, path: str, names: list[str], check_headers: bool = False) -> DataFrame:
+    # With column pruning on, the reader would not notice a line with too many fields.
+    reader = spark.read.options(**_DIALECT, columnPruning=False, enforceSchema=not check_headers)
+    schema = ", ".join(f"{quoted(name)} string" for name in [*names, MALFORMED])
+    text = reader.csv(path, schema, columnNameOfCorruptRecord=MALFORMED)
+    return text.withColumns({name: F.when(F.col(MALFORMED).isNull(), F.col(quoted(name))) for name in names})
+
+
+def _inferred_types(spark: SparkSession, path: str) -> dict[str, str]:
+    """Spark's own inference, unless the header is one name short, which it cannot cope with."""
     names = spark.read.options(**_DIALECT).csv(path).columns
     widths = spark.read.text(path).select(F.size(csv.split_fields(F.col("value")))).take(_LINES_TO_PEEK + 1)
     seen = Counter(width for (width,) in widths[1:])
-    return ["id", *names] if seen[len(names) + 1] > seen[len(names)] else names
+    if seen[len(names) + 1] > seen[len(names)]:
+        columns = {name: F.col(quoted(name)) for name in ["id", *names]}
+        text = _read_strings(spark, path, list(columns))
+        fitting = text.select(*[csv.fitting_types(column).alias(name) for name, column in columns.items()])
+        inferred = zip(columns, fitting.distinct().agg(*map(csv.narrowest_type, columns.values())).first())
+    else:
+        inferred = spark.read.options(**_DIALECT).csv(path, inferSchema=True).dtypes
+    return {name: "timestamp_ntz" if kind == "timestamp" else kind for name, kind in inferred}
 
 
 def _conformed(table: DataFrame, columns: tuple[CsvColumn, ...]) -> DataFrame:

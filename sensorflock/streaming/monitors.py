@@ -8,7 +8,7 @@ from sensorflock.models import Centers
 from sensorflock.operators.evaluation import count_mismatches
 from sensorflock.operators.room_lines import parse_labelled_lines
 from sensorflock.operators.scaling import by_feature, feature_moments
-from sensorflock.sensors import OCCUPIED, ROOM_FEATURES
+from sensorflock.sensors import OCCUPIED, ROOM_FEATURES, ROOM_LABEL
 from sensorflock.storage.quarantine import accepted
 from sensorflock.storage.upsert import UpsertTable
 from sensorflock.storage.versioned import VERSION, VersionedTable
@@ -18,6 +18,8 @@ from sensorflock.streaming.scoring import PREVIEW_ROWS
 
 _ARRIVAL_ORDER = ("arrived_at", "partition_id", "msg_offset")
 _HOUR_SECONDS = 3600
+_HOURS = "hour_start timestamp_ntz, n_records bigint, predicted_occupied bigint, mismatches bigint"
+_NEWEST = ("n_records",)
 
 
 def monitor_feature_moments(messages: DataFrame, folder: str, schedule: Schedule = UNTIL_DRAINED) -> DataFrame:
@@ -26,7 +28,11 @@ def monitor_feature_moments(messages: DataFrame, folder: str, schedule: Schedule
     statistics = by_feature(moments, ROOM_FEATURES, ["mean", "std"]).select(
         "feature", F.col("n_rows").alias("n_records"), "mean", "std"
     )
-    return _keep_totals(statistics, "feature", folder, schedule)
+    # Counts only grow, so the greatest is the newest, and a repeated micro-batch changes nothing.
+    table = UpsertTable(messages.sparkSession, f"{folder}/table", statistics.schema, key="feature", precedence=_NEWEST)
+    writer = statistics.writeStream.outputMode("update").foreachBatch(lambda rows, _: table.merge(rows))
+    run_stream(writer, folder, schedule)
+    return table.read()
 
 
 def monitor_mismatches(
@@ -37,22 +43,30 @@ def monitor_mismatches(
     A reading counts however late it comes, so there is no watermark: the state holds a 32-byte digest of
     every payload seen. It is spread evenly by that digest and kept on disk.
     """
-    records = accepted(parse_labelled_lines(messages, "payload"))
-    timed = with_computed_once(records, {"hour_start": interval_start("measured_at", _HOUR_SECONDS)})
-    hours = (
-        model.transform(timed.where("hour_start IS NOT NULL"), ROOM_FEATURES)
-        .select(F.unhex(F.sha2("payload", 256)).alias("digest"), "hour_start", "prediction", "occupancy")
-        .dropDuplicates(["digest"])
-        .groupBy("hour_start")
-        .agg(
+    spark = messages.sparkSession
+    hours = UpsertTable(spark, f"{folder}/table", _HOURS, key="hour_start", precedence=_NEWEST)
+
+    def add(new_readings: DataFrame, micro_batch: int) -> None:
+        if hours.has(micro_batch):
+            # Spark saves a micro-batch's state only if its rows are computed.
+            new_readings.write.format("noop").mode("append").save()
+            return
+        added = new_readings.groupBy("hour_start").agg(
             F.count("*").alias("n_records"),
             F.count_if(F.col("prediction") == OCCUPIED).alias("predicted_occupied"),
             count_mismatches(),
         )
-        .withColumn("mismatch_rate", F.col("mismatches") / F.col("n_records"))
+        totals = [F.sum(name).alias(name) for name in added.columns[1:]]
+        hours.merge(hours.read().unionByName(added).groupBy("hour_start").agg(*totals))
+
+    records = accepted(parse_labelled_lines(messages, "payload"))
+    timed = with_computed_once(records, {"hour_start": interval_start("measured_at", _HOUR_SECONDS)})
+    readings = model.transform(timed.where("hour_start IS NOT NULL"), ROOM_FEATURES).select(
+        "hour_start", F.unhex(F.sha2("payload", 256)).alias("digest"), "prediction", ROOM_LABEL
     )
-    with state_on_disk(messages.sparkSession):
-        return _keep_totals(hours, "hour_start", folder, schedule)
+    with state_on_disk(spark):
+        run_stream(_first_sightings(readings).writeStream.outputMode("update").foreachBatch(add), folder, schedule)
+    return hours.read().withColumn("mismatch_rate", F.col("mismatches") / F.col("n_records"))
 
 
 def monitor_first_predictions(
@@ -73,10 +87,11 @@ def monitor_first_predictions(
     return first(candidates.read_all().drop(VERSION))
 
 
-def _keep_totals(totals: DataFrame, key: str, folder: str, schedule: Schedule) -> DataFrame:
-    """Mirror a streaming aggregate in a table. Counts only grow, so the greatest count is the newest."""
-    table = UpsertTable(totals.sparkSession, f"{folder}/table", totals.schema, key=key, precedence=["n_records"])
-    # A repeated micro-batch is merged again rather than skipped: Spark saves its state only if it is computed.
-    writer = totals.writeStream.outputMode("update").foreachBatch(lambda rows, _: table.merge(rows))
-    run_stream(writer, folder, schedule)
-    return table.read()
+def _first_sightings(stream: DataFrame) -> DataFrame:
+    """In update mode, each distinct row once, in the micro-batch that first holds it.
+
+    ``dropDuplicates`` would shuffle all copies of a row to one task; an aggregate merges them beforehand.
+    All rows of a micro-batch share one ``current_timestamp``, so a row is new if it was seen at one time only.
+    """
+    seen = stream.withColumn("_seen", F.current_timestamp()).groupBy(*stream.columns)
+    return seen.agg((F.min("_seen") == F.max("_seen")).alias("_is_new")).where("_is_new").drop("_is_new")

@@ -15,7 +15,11 @@ RUN_SECONDS = 240
 
 _POLL_SECONDS = 0.1
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_ROCKS_DB = {
+    _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Keeping a row count for the metrics would cost a lookup on every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -64,14 +68,14 @@ def append_to_table(stream: DataFrame, folder: str, schedule: Schedule = UNTIL_D
 @contextmanager
 def state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Start streams with their state in RocksDB rather than on the heap, unless the session has chosen a store."""
-    if spark.conf.get(_STATE_STORE, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKS_DB)
+    added = [name for name in _ROCKS_DB if spark.conf.get(name, None) is None]
+    for name in added:
+        spark.conf.set(name, _ROCKS_DB[name])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE)
+        for name in added:
+            spark.conf.unset(name)
 
 
 def _is_idle(query: StreamingQuery) -> bool:

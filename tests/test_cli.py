@@ -114,8 +114,18 @@ def test_csv_files_are_loaded_and_profiled(command, files, capsys):
     assert types.file_path.nunique() == len(list((files / "traffic_csv").iterdir()))
 
 
+def test_a_query_is_run_by_name(command, sample_tables):
+    profiles = command(f"query evaluation.cluster_profiles --data {sample_tables.folder}")("result")
+    assert profiles.n_rows.sum() == len(sample_tables.roads)
+
+
 def test_missing_input_is_a_usage_error(command, files, capsys):
-    for line, message in [("cluster-rooms", "no room readings"), (f"cluster-rooms --test1 {files}/test1", "train")]:
+    mistakes = {
+        "cluster-rooms": "no room readings",
+        f"cluster-rooms --test1 {files}/test1": "train has no usable readings",
+        f"query evaluation.nothing --data {files}": "no query",
+    }
+    for line, message in mistakes.items():
         with pytest.raises(SystemExit):
             command(line)
         assert message in capsys.readouterr().err.splitlines()[-1]

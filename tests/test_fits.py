@@ -7,7 +7,7 @@ from sensorflock.frames import small_table
 from sensorflock.models import Centers
 from sensorflock.operators.bisecting import fit_bisecting
 from sensorflock.operators.clustering import ALGORITHMS, Clustering
-from sensorflock.operators.kmeans import fit_kmeans, refine_centers
+from sensorflock.operators.kmeans import Stopping, fit_kmeans, refine_centers
 from sensorflock.operators.points import training_points
 from sensorflock.operators.selection import adjusted_rand_index, sweep_cluster_counts
 from sensorflock.operators.wide import training_vectors
@@ -86,6 +86,16 @@ def test_a_rare_branch_of_wide_vectors_is_still_split(spark):
         assert fit_bisecting(points, 3, seed=1).centers[:, 0].tolist() == [0, 100.5, 104]
 
 
+def test_a_fit_survives_the_loss_of_its_cached_points(spark, blobs):
+    start = Centers([(-2, 1), (5, -3)])
+    with training_points(table(spark, blobs).repartition(4), XY) as points:
+        (first,) = refine_centers(points, [start], Stopping(max_iterations=1))
+        for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+            cached.unpersist(True)
+        (final,) = refine_centers(points, [first.model])
+    assert_allclose(final.model.centers, brute.lloyd(blobs, start.centers)[0], atol=1e-12)
+
+
 def test_variance_survives_a_large_offset(spark):
     values = np.random.default_rng(0).normal(1e9, 1, (500, 2))
     with training_points(table(spark, values), XY) as points:
