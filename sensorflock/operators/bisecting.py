@@ -2,7 +2,7 @@
 
 from functools import cache
 
-from sensorflock.models import Centers, ClusterTree
+from sensorflock.models import Centers, ClusterTotals, ClusterTree
 from sensorflock.models.tree import ROOT
 from sensorflock.operators.blocks import PointBlock
 from sensorflock.operators.kmeans import PRECISE, Stopping, choose_start, refine_centers, seed_sample
@@ -32,20 +32,20 @@ def _next_splits(points: Points, sample: PointBlock, tree: ClusterTree, k: int,
     """Two starting centres for each leaf that the next level splits."""
 
     @cache
-    def sizes() -> dict[int, float]:
+    def measured() -> ClusterTotals:
         """Costs a pass, which most levels do not need."""
-        return dict(zip(tree.leaves, points.cluster_totals([tree])[0].sizes))
+        return points.cluster_totals([tree])[0]
 
     leaves, room = tree.deepest_leaves, k - tree.k
     if len(leaves) > room:
-        leaves.sort(key=sizes().get, reverse=True)
+        leaves.sort(key=lambda leaf: -measured().sizes[tree.leaves.index(leaf)])
     sample_clusters = tree.assign(sample.values)
     halves = {}
     for leaf in leaves:
         cluster = tree.leaves.index(leaf)
         own = sample.where(sample_clusters == cluster)
         if own.count_distinct() < _MIN_SEED_POINTS:
-            own = seed_sample(points.members(tree, cluster, int(sizes()[leaf])), 2, seed)
+            own = seed_sample(points.members(tree, cluster, measured()), 2, seed)
         start = choose_start(own, 2, seed)
         if start.k == 2:
             halves[leaf] = start

@@ -88,7 +88,9 @@ def _from_clusters(sample: PointBlock, clusters: Centers, k: int) -> Mixture:
 def _broad(sample: PointBlock, places: Centers, k: int) -> Mixture:
     """Equally weighted Gaussians at the given places, each as wide as the whole sample."""
     unit = Mixture.around(places.padded(k).centers)
-    return Mixture(unit.weights, unit.centers, unit.covariances * (sample.values.var(axis=0) + RIDGE))
+    mean = np.average(sample.values, axis=0, weights=sample.weights)
+    variances = np.average((sample.values - mean) ** 2, axis=0, weights=sample.weights)
+    return Mixture(unit.weights, unit.centers, unit.covariances * (variances + RIDGE))
 
 
 def _flat_directions(mixture: Mixture) -> int:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from sensorflock.errors import NoTrainingData
 from sensorflock.frames import cached
-from sensorflock.functions.algebra import coordinates, quoted
+from sensorflock.functions.algebra import coordinates, literal, literals, quoted, squared_distance
 from sensorflock.models import Centers, ClusterTotals, Mixture, MixtureTotals, Scaler, z_names
 from sensorflock.operators import totals
 from sensorflock.operators.blocks import PointBlock
@@ -47,8 +47,8 @@ class Points(ABC):
         """Any ``count`` different points, or all of them if there are fewer."""
 
     @abstractmethod
-    def members(self, model: Centers, cluster: int, n_rows: int) -> Self:
-        """The points of one cluster, whose size the caller knows."""
+    def members(self, model: Centers, cluster: int, measured: ClusterTotals) -> Self:
+        """The points of one cluster of a model whose totals the caller has."""
 
 
 def central_moments(moments: np.ndarray, origin: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -59,12 +59,15 @@ def central_moments(moments: np.ndarray, origin: np.ndarray) -> tuple[np.ndarray
 
 @dataclass(frozen=True, eq=False)
 class ColumnPoints(Points):
-    """Points with a few features, one column each. Every pass stays inside the JVM."""
+    """Points with a few features, one column each. Every pass stays inside the JVM.
+
+    ``outline`` is a rough mean and deviation, taken while caching. It guides sampling and anchors exact moments.
+    """
 
     rows: DataFrame
     features: Sequence[str]
     n_rows: int
-    minimum: np.ndarray
+    outline: Scaler
     merged: bool
 
     @property
@@ -79,8 +82,8 @@ class ColumnPoints(Points):
         return totals.mixture_totals(self.rows, self.features, mixtures, self.weight)
 
     def mean_and_covariance(self) -> tuple[np.ndarray, np.ndarray]:
-        moments = totals.moments_about(self.rows, self.features, self.minimum, self.weight)
-        return central_moments(moments, self.minimum)
+        moments = totals.moments_about(self.rows, self.features, self.outline.mean, self.weight)
+        return central_moments(moments, self.outline.mean)
 
     def scaler(self) -> Scaler:
         mean, covariance = self.mean_and_covariance()
@@ -89,23 +92,33 @@ class ColumnPoints(Points):
     def scaled(self, scaler: Scaler) -> Self:
         """The same cached points, seen as z-scores."""
         rows = scaler.transform(self.rows, self.features)
-        return replace(self, rows=rows, features=z_names(self.features), minimum=scaler.scale(self.minimum))
+        outline = Scaler(scaler.scale(self.outline.mean), self.outline.std / scaler.divisors)
+        return replace(self, rows=rows, features=z_names(self.features), outline=outline)
 
     def sample(self, size: int, seed: int) -> PointBlock:
-        rate = size / self.n_rows
+        """Half is drawn evenly and half by squared distance from the mean, so that rare, far points are seen.
+
+        This is the lightweight coreset of Bachem, Lucic and Krause (2018).
+        """
+        point, variance = coordinates(self.features), (self.outline.std**2).sum()
+        distance = squared_distance(point, literals(self.outline.mean))
+        importance = f"(0.5D + {distance} / {literal(2 * variance)})" if variance else "1D"
+        chance = f"least(1D, {self.weight} * {importance} * {literal(size / self.n_rows)})"
         # Merged points come out of a shuffle in no fixed order, so their lot is drawn from their values.
         lot = F.xxhash64(F.lit(seed), *self.features) / 2.0**64 + 0.5 if self.merged else F.rand(seed)
-        drawn = self.rows.where(lot < F.expr(self.weight) * rate).limit(2 * size)
-        table = _matrix(drawn.selectExpr(*coordinates(self.features), f"double({self.weight})"))
-        return PointBlock(table[:, :-1], np.maximum(table[:, -1], 1 / rate))
+        drawn = self.rows.where(lot < F.expr(chance)).selectExpr(*point, f"{self.weight} / {chance} AS _weight")
+        table = _matrix(drawn.limit(2 * size))
+        return PointBlock(table[:, :-1], table[:, -1])
 
     def some_distinct(self, count: int) -> np.ndarray:
         return _matrix(self.rows.selectExpr(*coordinates(self.features)).distinct().limit(count))
 
-    def members(self, model: Centers, cluster: int, n_rows: int) -> Self:
+    def members(self, model: Centers, cluster: int, measured: ClusterTotals) -> Self:
         scored = model.transform(self.rows, self.features)
         rows = scored.where(F.col("prediction") == cluster).select(*self.rows.columns)
-        return replace(self, rows=rows, n_rows=n_rows)
+        n_rows, center = int(measured.sizes[cluster]), model.centers[cluster]
+        deviation = np.sqrt(measured.costs[cluster] / (n_rows * len(center)))
+        return replace(self, rows=rows, n_rows=n_rows, outline=Scaler(center, np.full_like(center, deviation)))
 
 
 @contextmanager
@@ -123,12 +136,8 @@ def training_points(
     if merge_copies:
         points = points.groupBy(*features).agg(F.count("*").alias(_COPIES))
     with cached(points):
-        minima = ", ".join(f"min({value})" for value in coordinates(features))
-        counts = ("count(*)", f"sum({_COPIES})" if merge_copies else "count(*)", f"array({minima})")
-        ((n_points, n_rows, minimum),) = points.selectExpr(*counts).collect()
-        if not n_points:
-            raise NoTrainingData("no usable rows to fit a model to")
-        yield ColumnPoints(sized_for_passes(points, n_points), tuple(features), n_rows, np.array(minimum), merge_copies)
+        n_points, n_rows, outline = _take_stock(points, features, _COPIES if merge_copies else totals.UNWEIGHTED)
+        yield ColumnPoints(sized_for_passes(points, n_points), tuple(features), n_rows, outline, merge_copies)
 
 
 def sized_for_passes(cached_rows: DataFrame, n_points: int) -> DataFrame:
@@ -136,6 +145,20 @@ def sized_for_passes(cached_rows: DataFrame, n_points: int) -> DataFrame:
     return cached_rows.coalesce(math.ceil(n_points / POINTS_PER_TASK))
 
 
+def _take_stock(points: DataFrame, features: Sequence[str], weight: str) -> tuple[int, int, Scaler]:
+    """The number of points, the number of readings that they stand for, and their outline."""
+    point = coordinates(features)
+    measures = [f"array(min({x}), max({x}), sum({weight} * {x}), sum({weight} * {x} * {x}))" for x in point]
+    ((n_points, n_rows, *by_feature),) = points.selectExpr("count(*)", f"bigint(sum({weight}))", *measures).collect()
+    if not n_points:
+        raise NoTrainingData("no usable rows to fit a model to")
+    low, high, sums, squares = np.transpose(by_feature)
+    # Plain sums lose precision far from zero. The range reins them in, and is exact for a constant feature.
+    mean = np.clip(sums / n_rows, low, high)
+    variance = np.clip(squares / n_rows - mean**2, (high - low) ** 2 / (2 * n_rows), (high - low) ** 2 / 4)
+    return n_points, n_rows, Scaler(mean, np.sqrt(variance))
+
+
 def _matrix(few_rows: DataFrame) -> np.ndarray:
     """A bounded frame of doubles as a matrix, in an order that does not depend on partitioning."""
     table = np.column_stack([column.to_numpy() for column in few_rows.toArrow().columns])

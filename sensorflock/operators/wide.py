@@ -64,14 +64,14 @@ class VectorPoints(Points):
         candidates = self._picked(lambda vectors: np.unique(vectors, axis=0)[:count])
         return self._collected(candidates.distinct().limit(count))
 
-    def members(self, model: Centers, cluster: int, n_rows: int) -> Self:
+    def members(self, model: Centers, cluster: int, measured: ClusterTotals) -> Self:
         width = self.width
 
         def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for vectors in _unpacked(batches, width):
                 yield from _packed(vectors[model.assign(vectors) == cluster])
 
-        return replace(self, blocks=self.blocks.mapInArrow(keep, _BLOCKS), n_rows=n_rows)
+        return replace(self, blocks=self.blocks.mapInArrow(keep, _BLOCKS), n_rows=int(measured.sizes[cluster]))
 
     def _summed(self, measure: Callable[[PointBlock], np.ndarray]) -> np.ndarray:
         """The flattened sum of a fixed-size measure over all blocks."""

@@ -1,6 +1,7 @@
 """Every query that has SQL returns what its SQL does, on awkward tables and on empty ones."""
 
 from importlib import import_module
+from inspect import isfunction
 
 import pytest
 
@@ -11,7 +12,7 @@ def _queries_with_sql():
     for topic in ("jobs", "loading", "scaling", "scoring", "evaluation", "streams"):
         queries, statements = (import_module(f"sensorflock.queries.{topic}{suffix}") for suffix in ("", "_sql"))
         for name, query in vars(queries).items():
-            if callable(query) and hasattr(statements, name.upper()):
+            if isfunction(query) and query.__module__ == queries.__name__ and hasattr(statements, name.upper()):
                 yield pytest.param(query, getattr(statements, name.upper()), id=name)
 
 

@@ -67,6 +67,14 @@ def test_one_different_row_among_many_gets_its_own_cluster(spark, algorithm):
         assert_allclose(Clustering(algorithm).fit(points).centers, [(1, 0.1), (9, 0.1)])
 
 
+@pytest.mark.parametrize(("spike", "smaller_cluster"), [(1e5, 1), (300.0, 100_000)])
+def test_one_spike_is_split_off_only_if_that_is_cheapest(spark, spike, smaller_cluster):
+    two_states = "IF(id % 3 = 0, 20, 0) + randn(1)"
+    rows = spark.range(300_000).selectExpr(f"IF(id = 3, {spike}, {two_states}) AS x", "randn(2) AS y")
+    with training_points(rows, XY) as points:
+        assert points.cluster_totals([fit_kmeans(points, 2, seed=1)])[0].sizes.min() == smaller_cluster
+
+
 def test_there_are_no_more_clusters_than_distinct_points(spark):
     with training_points(table(spark, [(0, 0)] * 9 + [(10, 0), (10, 1)] * 2), XY) as points:
         assert fit_kmeans(points, 5, seed=1).k == 3
