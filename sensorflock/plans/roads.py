@@ -97,11 +97,11 @@ def _fit_and_report(readings: DataFrame, output: Output, clustering: Clustering,
 
     previewed = scored.where(F.col("prediction") == CONGESTED) if clustering.algorithm == "kmeans" else scored
     reports = {
-        "centers": centers_by_feature(scored.sparkSession, model, ROAD_FEATURES, scaler),
-        "cluster_sizes": cluster_sizes(scored, model.k),
-        "preview": previewed.limit(_PREVIEW_ROWS[clustering.algorithm]),
+        "centers": lambda: centers_by_feature(scored.sparkSession, model, ROAD_FEATURES, scaler),
+        "cluster_sizes": lambda: cluster_sizes(scored, model.k),
+        "preview": lambda: previewed.limit(_PREVIEW_ROWS[clustering.algorithm]),
     }
     if clustering.algorithm != "gmm":
         plottable = scored.select(*ROAD_FEATURES, "prediction", "class_name")
-        reports["plot_points"] = random_rows(plottable, PLOT_POINTS, points.n_rows, _PLOT_SEED)
-    return {"scored": scored} | output.write_all(reports)
+        reports["plot_points"] = lambda: random_rows(plottable, PLOT_POINTS, points.n_rows, _PLOT_SEED)
+    return {"scored": scored} | output.write_all(scored.sparkSession, reports)

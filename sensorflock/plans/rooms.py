@@ -98,21 +98,21 @@ def cluster_rooms(
 
 
 def _fit_and_report(rooms: ScaledRooms, output: Output, clustering: Clustering) -> dict[str, DataFrame]:
-    plotted = _PLOTTED[clustering.algorithm]
+    spark, plotted = rooms.usable.sparkSession, _PLOTTED[clustering.algorithm]
     with training_points(rooms.train, ROOM_Z) as points:
-        model = clustering.fit(points)
-        scored = model.transform(rooms.rows, ROOM_Z)
-        if plotted:
-            scored = plane_of_points(points).transform(scored, ROOM_Z)
+        model, plane = run_together(
+            spark, lambda: clustering.fit(points), lambda: plane_of_points(points) if plotted else None
+        )
+    scored = model.transform(plane.transform(rooms.rows, ROOM_Z) if plotted else rooms.rows, ROOM_Z)
     details = ["x", "y"] if plotted else probability_names(model.k)
     scored = output.write("scored", scored.select("dataset", "reading_id", ROOM_LABEL, "prediction", *details))
 
     reports = {
-        "centers": centers_by_feature(scored.sparkSession, model, ROOM_FEATURES, rooms.scalers[TRAIN]),
-        "cluster_sizes": cluster_sizes(scored.where(F.col("dataset") == TRAIN), model.k),
-        "mismatch_rates": pooled_mismatch_rates(scored, TEST_SETS),
-        "preview": some_of_each(scored, "dataset", TEST_SETS, PREVIEW_ROWS),
+        "centers": lambda: centers_by_feature(spark, model, ROOM_FEATURES, rooms.scalers[TRAIN]),
+        "cluster_sizes": lambda: cluster_sizes(scored.where(F.col("dataset") == TRAIN), model.k),
+        "mismatch_rates": lambda: pooled_mismatch_rates(scored, TEST_SETS),
+        "preview": lambda: some_of_each(scored, "dataset", TEST_SETS, PREVIEW_ROWS),
     }
     if plotted:
-        reports["plot_points"] = plot_points(scored, plotted)
-    return {"scored": scored} | output.write_all(reports)
+        reports["plot_points"] = lambda: plot_points(scored, plotted)
+    return {"scored": scored} | output.write_all(spark, reports)

@@ -1,6 +1,6 @@
 """The output folder of a batch job: one Parquet table per result."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import Self
@@ -30,8 +30,10 @@ class Output:
         rows.write.parquet(self.path(name), mode="errorifexists", partitionBy=list(partition_by) or None)
         return rows.sparkSession.read.schema(rows.schema).parquet(self.path(name))
 
-    def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-        """Store independent tables side by side and return them as stored."""
-        spark = next(iter(tables.values())).sparkSession
-        stored = run_together(spark, *[partial(self.write, name, rows) for name, rows in tables.items()])
-        return dict(zip(tables, stored))
+    def write_all(self, spark: SparkSession, tables: Mapping[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
+        """Build and store independent tables side by side, and return them as stored."""
+
+        def build_and_write(name: str) -> DataFrame:
+            return self.write(name, tables[name]())
+
+        return dict(zip(tables, run_together(spark, *[partial(build_and_write, name) for name in tables])))
