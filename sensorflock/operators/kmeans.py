@@ -16,6 +16,7 @@ MAX_ITERATIONS = 20
 # start, which saves most passes over the table; the centres themselves are then fitted to every row.
 SEED_SAMPLE_SIZE = 4096
 _SEED_ATTEMPTS = 4
+_SEED_ITERATIONS = 60
 
 
 @dataclass(frozen=True)
@@ -85,8 +86,8 @@ def seed_sample(points: Points, k: int, seed: int) -> PointBlock:
 def choose_start(sample: PointBlock, k: int, seed: int) -> Centers:
     """The cheapest of a few k-means++ clusterings of the sample."""
     random = np.random.default_rng(seed)
-    attempts = refine_centers(sample, [spread_out(sample, k, random) for _ in range(_SEED_ATTEMPTS)])
-    models = [attempt.model for attempt in attempts]
+    guesses = [spread_out(sample, k, random) for _ in range(_SEED_ATTEMPTS)]
+    models = [attempt.model for attempt in refine_centers(sample, guesses, Stopping(_SEED_ITERATIONS))]
     return models[np.argmin([totals.costs.sum() for totals in sample.cluster_totals(models)])]
 
 

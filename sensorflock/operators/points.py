@@ -34,10 +34,6 @@ class Points(ABC):
     def cluster_totals(self, models: Sequence[Centers]) -> list[ClusterTotals]:
         """Every model's totals over all points, in one pass."""
 
-    @abstractmethod
-    def mean_and_covariance(self) -> tuple[np.ndarray, np.ndarray]:
-        """The mean and sample covariance of all points."""
-
     @abstractmethod
     def sample(self, size: int, seed: int) -> PointBlock:
         """About ``size`` random points and never more than twice that, weighted to stand for all."""

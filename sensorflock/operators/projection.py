@@ -6,12 +6,12 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from sensorflock.models import PrincipalPlane
-from sensorflock.operators.points import Points, central_moments
+from sensorflock.operators.points import ColumnPoints, central_moments
 from sensorflock.operators.totals import moments_about
 
 
-def plane_of_points(points: Points) -> PrincipalPlane:
-    """The principal plane of cached points of any width."""
+def plane_of_points(points: ColumnPoints) -> PrincipalPlane:
+    """The principal plane of cached points."""
     return PrincipalPlane.of(points.mean_and_covariance()[1])
 
 

@@ -42,15 +42,10 @@ class VectorPoints(Points):
         def of_block(block: PointBlock) -> np.ndarray:
             return np.vstack([totals.table for totals in block.cluster_totals(models)])
 
-        stacked = self._summed(of_block).reshape(-1, self.width + 2)
+        stacked = _summed(self.blocks, self.width, of_block).reshape(-1, self.width + 2)
         ends = np.cumsum([model.k for model in models])
         return [ClusterTotals(table) for table in np.split(stacked, ends[:-1])]
 
-    def mean_and_covariance(self) -> tuple[np.ndarray, np.ndarray]:
-        origin = _vectors_in(*self.blocks.first(), self.width)[0]
-        moments = self._summed(lambda block: block.moments_about(origin))
-        return central_moments(moments.reshape(self.width + 1, -1), origin)
-
     def sample(self, size: int, seed: int) -> PointBlock:
         rate = size / self.n_rows
 
@@ -73,17 +68,6 @@ class VectorPoints(Points):
 
         return replace(self, blocks=self.blocks.mapInArrow(keep, _BLOCKS), n_rows=int(measured.sizes[cluster]))
 
-    def _summed(self, measure: Callable[[PointBlock], np.ndarray]) -> np.ndarray:
-        """The flattened sum of a fixed-size measure over all blocks."""
-        width = self.width
-
-        def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            values = np.ravel(sum((measure(PointBlock.of(v)) for v in _unpacked(batches, width)), 0.0))
-            yield pa.record_batch({"slot": np.arange(len(values)), "value": values})
-
-        slots = self.blocks.mapInArrow(per_task, "slot long, value double").groupBy("slot").sum("value")
-        return np.array([value for _, value in sorted(slots.collect())])
-
     def _picked(self, pick: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
         """One row for each vector that ``pick`` takes from a block."""
         width = self.width
@@ -102,12 +86,7 @@ class VectorPoints(Points):
 @contextmanager
 def training_vectors(rows: DataFrame, vector: str, width: int) -> Iterator[VectorPoints]:
     """Cache a column of finite float or double arrays of the given width while a model is fitted."""
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from _packed(batch.column(0).flatten().to_numpy().reshape(-1, width))
-
-    blocks = rows.select(vector).mapInArrow(pack, _BLOCKS)
+    blocks = _blocks(rows, vector, width)
     # A small input has few row groups, and would leave most cores idle in every pass.
     cores = rows.sparkSession.sparkContext.defaultParallelism
     if 1 < rows.rdd.getNumPartitions() <= cores:
@@ -119,6 +98,16 @@ def training_vectors(rows: DataFrame, vector: str, width: int) -> Iterator[Vecto
         yield VectorPoints(blocks.coalesce(math.ceil(n_rows / VECTORS_PER_TASK)), width, n_rows)
 
 
+def plane_of_vectors(rows: DataFrame, vector: str, width: int) -> PrincipalPlane:
+    """The principal plane of a column of finite arrays, in one pass and without caching."""
+    first_two = rows.select(vector).take(2)
+    if len(first_two) < 2:
+        raise NoTrainingData("principal axes need at least two vectors")
+    origin = np.array(first_two[0][0])
+    moments = _summed(_blocks(rows, vector, width), width, lambda block: block.moments_about(origin))
+    return PrincipalPlane.of(central_moments(moments.reshape(width + 1, -1), origin)[1])
+
+
 def vector_cluster(vector: str, model: Centers) -> Column:
     """The cluster of each array in a column, under centres or a tree."""
     width = model.centers.shape[1]
@@ -134,6 +123,25 @@ def vector_position(vector: str, plane: PrincipalPlane) -> Column:
     return map_vectors(vector, plane.axes.shape[1], project, "x double, y double")
 
 
+def _blocks(rows: DataFrame, vector: str, width: int) -> DataFrame:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from _packed(batch.column(0).flatten().to_numpy().reshape(-1, width))
+
+    return rows.select(vector).mapInArrow(pack, _BLOCKS)
+
+
+def _summed(blocks: DataFrame, width: int, measure: Callable[[PointBlock], np.ndarray]) -> np.ndarray:
+    """The flattened sum of a fixed-size measure over all blocks."""
+
+    def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        values = np.ravel(sum((measure(PointBlock.of(vectors)) for vectors in _unpacked(batches, width)), 0.0))
+        yield pa.record_batch({"slot": np.arange(len(values)), "value": values})
+
+    slots = blocks.mapInArrow(per_task, "slot long, value double").groupBy("slot").sum("value")
+    return np.array([value for _, value in sorted(slots.collect())])
+
+
 def _packed(vectors: np.ndarray) -> Iterator[pa.RecordBatch]:
     for start in range(0, len(vectors), _BLOCK_VECTORS):
         block = vectors[start : start + _BLOCK_VECTORS]

@@ -15,7 +15,7 @@ from sensorflock.operators.model_tables import centers_by_feature
 from sensorflock.operators.points import ColumnPoints, training_points
 from sensorflock.operators.profiles import cluster_sizes
 from sensorflock.operators.sampling import random_rows
-from sensorflock.sensors import CONGESTED, ROAD_CLASSES, ROAD_FEATURES
+from sensorflock.sensors import CONGESTED, ROAD_CLASSES, ROAD_COLORS, ROAD_FEATURES
 from sensorflock.storage.outputs import Output
 from sensorflock.storage.upsert import UpsertTable
 from sensorflock.storage.versioned import VersionedTable
@@ -102,6 +102,6 @@ def _fit_and_report(readings: DataFrame, output: Output, clustering: Clustering,
         "preview": lambda: previewed.limit(_PREVIEW_ROWS[clustering.algorithm]),
     }
     if clustering.algorithm != "gmm":
-        plottable = scored.select(*ROAD_FEATURES, "prediction", "class_name")
+        plottable = scored.select(*ROAD_FEATURES, "prediction", "class_name", name_of(ROAD_COLORS).alias("color"))
         reports["plot_points"] = lambda: random_rows(plottable, PLOT_POINTS, points.n_rows, _PLOT_SEED)
     return {"scored": scored} | output.write_all(scored.sparkSession, reports)

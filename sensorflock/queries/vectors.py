@@ -2,15 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sensorflock.errors import NoTrainingData
 from sensorflock.functions.columns import name_of
 from sensorflock.functions.vectors import is_finite_vector
 from sensorflock.models.tree import path_to
 from sensorflock.operators.bisecting import fit_bisecting
 from sensorflock.operators.clustering import DEFAULT_SEEDS
 from sensorflock.operators.kmeans import COARSE, fit_kmeans
-from sensorflock.operators.projection import plane_of_points
-from sensorflock.operators.wide import training_vectors, vector_cluster, vector_position
+from sensorflock.operators.wide import plane_of_vectors, training_vectors, vector_cluster, vector_position
 from sensorflock.queries.inputs import empty_without_training
 from sensorflock.sources.tables import read_table
 
@@ -43,10 +41,7 @@ def wide_vector_bisecting(spark: SparkSession, data_dir: str) -> DataFrame:
 def wide_vector_pca(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vector's two plot coordinates."""
     vectors = _usable_vectors(spark, data_dir)
-    with training_vectors(vectors, VECTOR, WIDTH) as points:
-        if points.n_rows < 2:
-            raise NoTrainingData("principal axes need at least two vectors")
-        plane = plane_of_points(points)
+    plane = plane_of_vectors(vectors, VECTOR, WIDTH)
     return vectors.withColumn("position", vector_position(VECTOR, plane)).select("vec_id", "position.*")
 
 

@@ -16,6 +16,7 @@ DATASETS = (TRAIN, *TEST_SETS)
 ROOM_CLASSES = ("Not Occupied", "Occupied")
 ROOM_COLORS = ("red", "green")
 ROAD_CLASSES = ("No Traffic", "Traffic")
+ROAD_COLORS = ("green", "red")
 OCCUPIED = 1
 CONGESTED = 1
 
