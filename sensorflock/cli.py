@@ -1,16 +1,21 @@
 """The command line: one sub-command per job, each given its input and output locations."""
 
 import argparse
+import json
 from collections.abc import Callable, Mapping, Sequence
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorflock.errors import NoTrainingData
+from sensorflock.frames import run_together
+from sensorflock.models import Centers
 from sensorflock.operators.clustering import ALGORITHMS, SOLVERS, Clustering
 from sensorflock.operators.headed_csv import infer_column_types
 from sensorflock.operators.kmeans import MAX_ITERATIONS
+from sensorflock.operators.profiles import cluster_sizes
 from sensorflock.plans import ingest, live, publishing, roads, rooms, saved_models
+from sensorflock.queries.house_models import ROAD_STATES
 from sensorflock.queries.inputs import Query
 from sensorflock.sensors import DATASETS, READINGS_TOPIC
 from sensorflock.sources.csv_files import read_road_csv, read_room_csv, read_room_lines
@@ -18,8 +23,9 @@ from sensorflock.sources.tables import SCHEMAS, stream_parquet
 from sensorflock.sources.text_files import read_numbered_lines, read_text, stream_text
 from sensorflock.sources.topics import open_topic
 from sensorflock.storage.outputs import Output
-from sensorflock.storage.quarantine import REASON, Screened
+from sensorflock.storage.quarantine import REASON
 from sensorflock.streaming.feeds import line_feed, message_feed, text_feed
+from sensorflock.streaming.landing import land_dead_letters, land_readings
 from sensorflock.streaming.runner import BATCH_SECONDS, RUN_SECONDS, UNTIL_DRAINED, Schedule
 
 Tables = Mapping[str, DataFrame]
@@ -102,6 +108,30 @@ def learn_topic(spark: SparkSession, args: argparse.Namespace) -> Tables:
     return live.learn_topic(_lines(spark, args.history, args), messages, args.output, **options)
 
 
+def land_topic(spark: SparkSession, args: argparse.Namespace) -> Tables:
+    """Land a topic's valid messages in a typed table and all others in a dead-letter table."""
+    messages, schedule = open_topic(args.topic, args.topic_name).subscribe(spark), _schedule(args)
+    _, dead_letters = run_together(
+        spark,
+        lambda: land_readings(messages, f"{args.output}/readings", schedule),
+        lambda: land_dead_letters(messages, f"{args.output}/dead_letters", schedule),
+    )
+    return _rejections(dead_letters)
+
+
+def upsert_roads(spark: SparkSession, args: argparse.Namespace) -> Tables:
+    """Score a load of road readings and merge it into the table of each report's latest revision."""
+    table = roads.scored_reports(spark, f"{args.output}/reports")
+    roads.upsert_scored(spark.read.parquet(args.table), args.centers, table)
+    return {"cluster_sizes": cluster_sizes(table.read(), args.centers.k)}
+
+
+def export_roads(spark: SparkSession, args: argparse.Namespace) -> Tables:
+    """Export scored road readings with one folder per cluster, replacing the last export."""
+    members = roads.export_by_cluster(spark.read.parquet(args.table), args.centers, f"{args.output}/members")
+    return {"cluster_sizes": cluster_sizes(members, args.centers.k)}
+
+
 def publish(spark: SparkSession, args: argparse.Namespace) -> Tables:
     """Publish logged lines, or a table of room readings, to a topic."""
     if args.lines:
@@ -114,13 +144,13 @@ def publish(spark: SparkSession, args: argparse.Namespace) -> Tables:
 def load_rooms(spark: SparkSession, args: argparse.Namespace) -> Tables:
     """Load headed room CSV files into a typed table."""
     lines = read_room_lines(spark, _room_files(args))
-    return _rejections(ingest.load_room_csv(lines, Output(args.output), strict=args.strict))
+    return _rejections(ingest.load_room_csv(lines, Output(args.output), strict=args.strict).rejected)
 
 
 def load_roads(spark: SparkSession, args: argparse.Namespace) -> Tables:
     """Load headed road CSV files, each with its own columns, into a typed table."""
     lines = read_numbered_lines(spark, args.csv)
-    return _rejections(ingest.load_road_csv(lines, Output(args.output), strict=args.strict))
+    return _rejections(ingest.load_road_csv(lines, Output(args.output), strict=args.strict).rejected)
 
 
 def infer_types(spark: SparkSession, args: argparse.Namespace) -> Tables:
@@ -167,6 +197,12 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--replay", required=True, help="headerless text files to score")
     sub.set_defaults(decay=live.REPLAY_DECAY)
 
+    add(land_topic, _topic_options, _schedule_options)
+    for command in (upsert_roads, export_roads):
+        sub = add(command)
+        sub.add_argument("--table", required=True, help="a Parquet table of road readings")
+        sub.add_argument("--centers", type=_centers, default=ROAD_STATES, help="JSON, as in [[70,68,4],[200,25,19]]")
+
     sub = add(publish, _topic_options, _line_table_option)
     source = sub.add_mutually_exclusive_group(required=True)
     source.add_argument("--lines", help="text files whose lines are sent as they are")
@@ -182,6 +218,10 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _centers(text: str) -> Centers:
+    return Centers(json.loads(text))
+
+
 def _named_query(name: str) -> Query:
     module, _, function = name.partition(".")
     try:
@@ -268,8 +308,8 @@ def _lines(spark: SparkSession, path: str, args: argparse.Namespace) -> DataFram
     return spark.read.parquet(path) if args.line_tables else read_text(spark, path)
 
 
-def _rejections(loaded: Screened) -> Tables:
-    return {"rejections": loaded.rejected.groupBy(REASON).count()}
+def _rejections(rejected: DataFrame) -> Tables:
+    return {"rejections": rejected.groupBy(REASON).count()}
 
 
 def _show(name: str, table: DataFrame) -> None:

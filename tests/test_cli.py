@@ -100,6 +100,19 @@ def test_published_files_are_scored_and_learned_from(command, files, sample_tabl
     assert sorted(command(f"learn-topic {options}", "learned")("predictions").record_key) == expected
 
 
+def test_every_message_lands_in_one_of_two_tables(command, tables):
+    stored = command(f"land-topic --topic {tables.folder}/topic_messages.parquet --every 0")
+    valid = tables.messages.valid
+    assert (len(stored("readings/table")), len(stored("dead_letters/table"))) == (valid.sum(), (~valid).sum())
+
+
+def test_road_tables_are_kept_under_given_centres(command, tables):
+    options = f"--table {tables.folder}/traffic_readings.parquet --centers [[60,75,3],[80,55,5],[200,25,19]]"
+    reports = command(f"upsert-roads {options}")("reports")
+    assert sorted(reports.report_id) == sorted(tables.arrow("traffic_readings")["report_id"].unique().to_pylist())
+    assert set(command(f"export-roads {options}")("members").prediction) == {0, 1, 2}
+
+
 def test_replayed_text_files_keep_their_line_numbers(command, files, sample_tables, capsys):
     stored = command(f"score-replay --history {files}/history_lines --replay {files}/replay_lines")
     scored, expected = stored("records/*/*/quarantined=false"), valid_replay_lines(sample_tables)
