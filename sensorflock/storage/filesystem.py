@@ -22,3 +22,9 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The full paths that match a Hadoop glob pattern."""
     filesystem, hadoop_path = _resolve(spark, pattern)
     return [status.getPath().toString() for status in filesystem.globStatus(hadoop_path) or []]
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and authority, so that it means the same on every machine."""
+    filesystem, hadoop_path = _resolve(spark, path)
+    return filesystem.makeQualified(hadoop_path).toString()
