@@ -85,11 +85,6 @@ class Centers:
         spokes = self.centers - first
         return ((spokes * spokes).sum(axis=-1, keepdims=True) / 2 - spokes @ (points - first).mT).argmin(axis=-2)
 
-    def gaps(self) -> np.ndarray:
-        """Each centre's distance to the nearest other one, or 0 if it is the only one."""
-        between = np.linalg.norm(self.centers[..., None, :] - self.centers[..., None, :, :], axis=-1)
-        return np.sort(between)[..., :2].max(axis=-1)
-
     def moved(self, totals: ClusterTotals) -> Self:
         """Every centre at the mean of its rows. One without rows stays."""
         return Centers(totals.means(if_empty=self.centers))

@@ -1,15 +1,17 @@
-"""Bisecting k-means: a hierarchy grown level by level, with all splits of a level sharing their passes."""
+"""Bisecting k-means: a hierarchy grown level by level, with all splits of a level sharing their iterations."""
 
-from functools import cache
+from functools import partial
 
-from sensorflock.models import Centers, ClusterTotals, ClusterTree
+import numpy as np
+
+from sensorflock.frames import run_together
+from sensorflock.models import Centers, ClusterTree
 from sensorflock.models.tree import ROOT
-from sensorflock.operators.blocks import PointBlock
-from sensorflock.operators.kmeans import PRECISE, Stopping, choose_start, refine_centers, seed_sample
+from sensorflock.operators.kmeans import PRECISE, Stopping, choose_starts, refine_centers
 from sensorflock.operators.points import Points
+from sensorflock.operators.seeding import summarize
 
-# A node with fewer points of the shared seeding sample than this draws a sample of its own.
-_MIN_SEED_POINTS = 32
+_SEEDED_AT_ONCE = 8
 
 
 def fit_bisecting(
@@ -17,38 +19,35 @@ def fit_bisecting(
 ) -> ClusterTree:
     """A tree of up to ``k`` leaves, none of them empty, on up to ``max_levels`` levels below the root.
 
-    Every node of a level is split in two by k-means. Where that would give more than ``k`` leaves, the
-    largest nodes go first. A node whose rows are all equal stays whole.
+    Every node of a level is split in two by k-means, seeded from all its own rows. Where that would give more
+    than ``k`` leaves, the largest nodes go first. A node whose rows are all equal stays whole.
     """
-    sample = seed_sample(points, 2, seed)
-    tree = ClusterTree({ROOT: sample.values[0]})
-    while tree.k < k and tree.levels != max_levels and (halves := _next_splits(points, sample, tree, k, seed)):
+    summary = summarize(points, 2, seed)
+    tree = ClusterTree({ROOT: np.average(summary.values, axis=0, weights=summary.weights / summary.weights.sum())})
+    while tree.k < k and tree.levels != max_levels:
+        if tree.k == 1:
+            halves = {ROOT: start for start in choose_starts(points, [(summary, 2, seed)], stopping) if start.k == 2}
+        else:
+            halves = _next_splits(points, tree, k - tree.k, seed, stopping)
+        if not halves:
+            break
         (refined,) = refine_centers(points, [tree.split(halves)], stopping)
         tree = refined.model.ordered()
     return tree
 
 
-def _next_splits(points: Points, sample: PointBlock, tree: ClusterTree, k: int, seed: int) -> dict[int, Centers]:
-    """Two starting centres for each leaf that the next level splits."""
+def _next_splits(points: Points, tree: ClusterTree, room: int, seed: int, stopping: Stopping) -> dict[int, Centers]:
+    """Two starting centres for each of up to ``room`` leaves of the deepest level."""
+    (measured,) = points.cluster_totals([tree])
 
-    @cache
-    def measured() -> ClusterTotals:
-        """Costs a pass, which most levels do not need."""
-        return points.cluster_totals([tree])[0]
+    def start_of(leaf: int) -> Centers:
+        own = points.members(tree, tree.leaves.index(leaf), measured)
+        return choose_starts(own, [(summarize(own, 2, seed), 2, seed)], stopping)[0]
 
-    leaves, room = tree.deepest_leaves, k - tree.k
-    if len(leaves) > room:
-        leaves.sort(key=lambda leaf: -measured().sizes[tree.leaves.index(leaf)])
-    sample_clusters = tree.assign(sample.values)
+    waiting = sorted(tree.deepest_leaves, key=lambda leaf: -measured.sizes[tree.leaves.index(leaf)])
     halves = {}
-    for leaf in leaves:
-        cluster = tree.leaves.index(leaf)
-        own = sample.where(sample_clusters == cluster)
-        if own.count_distinct() < _MIN_SEED_POINTS:
-            own = seed_sample(points.members(tree, cluster, measured()), 2, seed)
-        start = choose_start(own, 2, seed)
-        if start.k == 2:
-            halves[leaf] = start
-        if len(halves) == room:
-            break
+    while leaves := waiting[: min(room - len(halves), _SEEDED_AT_ONCE)]:
+        starts = run_together(points.spark, *[partial(start_of, leaf) for leaf in leaves])
+        halves |= {leaf: start for leaf, start in zip(leaves, starts) if start.k == 2}
+        del waiting[: len(leaves)]
     return halves

@@ -1,4 +1,4 @@
-"""The per-pass totals of a bounded block of points in memory: one task's rows, or a seeding sample."""
+"""The per-pass totals of a bounded block of points in memory: one task's rows, or a table's summary."""
 
 from collections.abc import Sequence
 from typing import NamedTuple, Self
@@ -24,14 +24,19 @@ class PointBlock(NamedTuple):
     def where(self, rows: np.ndarray | slice) -> Self:
         return PointBlock(self.values[rows], self.weights[rows])
 
-    def count_distinct(self) -> int:
-        return len({point.tobytes() for point in self.values + 0.0})
-
     def moments_about(self, origin: np.ndarray) -> np.ndarray:
         """The weighted sum of ``v vᵀ`` for ``v = (1, x - origin)``."""
         (lifted,) = self._lifted(origin[None])
         return (lifted * self.weights) @ lifted.T
 
+    def moments_by_cluster(self, model: Centers, second: bool = True) -> np.ndarray:
+        """Each cluster's ``moments_about`` its own centre. Without ``second``, only their first row."""
+        clusters = model.assign(self.values)
+        lifted = np.vstack([np.ones(len(clusters)), (self.values - model.centers[clusters]).T])
+        weighted = lifted[: None if second else 1] * self.weights
+        sums = [[np.bincount(clusters, left * right, model.k) for right in lifted] for left in weighted]
+        return np.moveaxis(sums, -1, 0)
+
     def cluster_totals(self, models: Sequence[Centers]) -> list[ClusterTotals]:
         return [self.totals_of(model.assign(self.values), model.centers) for model in models]
 

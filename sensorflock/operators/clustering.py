@@ -55,7 +55,8 @@ class Clustering:
 
     def fit(self, points: ColumnPoints) -> ClusterModel:
         seed = DEFAULT_SEEDS[self.algorithm] if self.seed is None else self.seed
-        if self.solver == "mllib":
+        # The stock estimators fail on a single reading, whose fit is the same by any solver.
+        if self.solver == "mllib" and points.n_rows > 1:
             if points.merged:
                 raise ValueError("the mllib solver needs one point per reading")
             return fit_with_mllib(points.rows, points.features, self.algorithm, self.k, seed, self.max_iterations)
@@ -69,4 +70,4 @@ class Clustering:
 def fit_every_algorithm(points: ColumnPoints, k: int = 2) -> dict[str, ClusterModel]:
     """All three models of the same cached points, fitted side by side."""
     fits = [partial(Clustering(algorithm, k).fit, points) for algorithm in ALGORITHMS]
-    return dict(zip(ALGORITHMS, run_together(points.rows.sparkSession, *fits)))
+    return dict(zip(ALGORITHMS, run_together(points.spark, *fits)))

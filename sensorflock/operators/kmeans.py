@@ -9,40 +9,31 @@ import numpy as np
 from sensorflock.models import Centers
 from sensorflock.operators.blocks import PointBlock
 from sensorflock.operators.points import Points
+from sensorflock.operators.seeding import dealt_evenly, spread_out, summarize
 
 MAX_ITERATIONS = 20
 
-# A fit starts from the best of a few clusterings of a sample of this size. The sample only chooses the
-# start, which saves most passes over the table; the centres themselves are then fitted to every row.
-SEED_SAMPLE_SIZE = 4096
-_SEED_ATTEMPTS = 4
-_SEED_ITERATIONS = 60
+# A start is the best of several clusterings of the table's summary. Spread-out guesses find separate groups, and
+# evenly dealt ones do better where the rows form one cloud.
+_SPREAD_GUESSES = 6
+_DEALT_GUESSES = 3
 
 
 @dataclass(frozen=True)
 class Stopping:
-    """A fit ends after ``max_iterations``, or after one in which every centre hardly moves.
-
-    That is by no more than ``tolerance``, or than ``gap_share`` of its distance to the next centre.
-    """
+    """A fit ends after ``max_iterations``, or after one in which no centre moves by more than ``tolerance``."""
 
     max_iterations: int = MAX_ITERATIONS
     tolerance: float = 1e-4
-    gap_share: float = 0.0
 
     def ends(self, iteration: int | np.ndarray, before: Centers, after: Centers) -> np.ndarray:
         """Whether the fit ends here, for one model or for each of a stack."""
-        allowed = np.maximum(self.tolerance, self.gap_share * after.gaps()) if self.gap_share else self.tolerance
         moves = np.linalg.norm(after.centers - before.centers, axis=-1)
-        return (iteration >= self.max_iterations) | (moves <= allowed).all(axis=-1)
+        return (iteration >= self.max_iterations) | (moves <= self.tolerance).all(axis=-1)
 
 
 PRECISE = Stopping()
 
-# Where a centre has many close neighbours, it can creep on for dozens of passes with no effect on the cost.
-# Moving by a hundredth of the gap to the next centre makes about one row in two hundred change sides.
-COARSE = Stopping(gap_share=0.01)
-
 
 class Refined[Model: Centers](NamedTuple):
     model: Model
@@ -69,35 +60,30 @@ def refine_centers[Model: Centers](
 
 def fit_kmeans(points: Points, k: int, seed: int, stopping: Stopping = PRECISE) -> Centers:
     """``k`` centres in lexicographic order, or one per distinct point if there are fewer."""
-    start = choose_start(seed_sample(points, k, seed), k, seed)
-    (refined,) = refine_centers(points, [start], stopping)
+    starts = choose_starts(points, [(summarize(points, k, seed), k, seed)], stopping)
+    (refined,) = refine_centers(points, starts, stopping)
     return refined.model.ordered()
 
 
-def seed_sample(points: Points, k: int, seed: int) -> PointBlock:
-    """A bounded sample that has ``k`` distinct points whenever the data has, however rare they are."""
-    sample = points.sample(SEED_SAMPLE_SIZE, seed)
-    if sample.count_distinct() >= k:
-        return sample
-    rare = PointBlock.of(points.some_distinct(k))
-    return PointBlock(*map(np.concatenate, zip(sample, rare)))
+def choose_starts(
+    points: Points | PointBlock, wanted: Sequence[tuple[PointBlock, int, int]], stopping: Stopping = PRECISE
+) -> list[Centers]:
+    """For each summary, k and seed, the clustering of the summary that costs least on all points.
+
+    All proposals are measured in one pass, which is saved if the attempts agree.
+    """
+    proposals = [_proposals(*want, stopping) for want in wanted]
+    rivals = [model for models in proposals if len(models) > 1 for model in models]
+    measured = points.cluster_totals(rivals) if rivals else []
+    costs = {model: totals.costs.sum() for model, totals in zip(rivals, measured)}
+    return [min(models, key=lambda model: costs.get(model, 0)) for models in proposals]
 
 
-def choose_start(sample: PointBlock, k: int, seed: int) -> Centers:
-    """The cheapest of a few k-means++ clusterings of the sample."""
+def _proposals(summary: PointBlock, k: int, seed: int, stopping: Stopping) -> list[Centers]:
     random = np.random.default_rng(seed)
-    guesses = [spread_out(sample, k, random) for _ in range(_SEED_ATTEMPTS)]
-    models = [attempt.model for attempt in refine_centers(sample, guesses, Stopping(_SEED_ITERATIONS))]
-    return models[np.argmin([totals.costs.sum() for totals in sample.cluster_totals(models)])]
-
-
-def spread_out(sample: PointBlock, k: int, random: np.random.Generator) -> Centers:
-    """Up to ``k`` different points, each drawn in proportion to its squared distance from those before."""
-    chosen = []
-    nearest = np.full(len(sample.values), np.inf)
-    odds = sample.weights
-    while len(chosen) < k and odds.any():
-        chosen.append(sample.values[random.choice(len(odds), p=odds / odds.sum())])
-        nearest = np.minimum(nearest, ((sample.values - chosen[-1]) ** 2).sum(axis=1))
-        odds = sample.weights * nearest
-    return Centers(chosen)
+    guesses = [spread_out(summary, k, random) for _ in range(_SPREAD_GUESSES)]
+    guesses += [dealt_evenly(summary, k, random) for _ in range(_DEALT_GUESSES)]
+    models = [attempt.model.ordered() for attempt in refine_centers(summary, guesses, stopping)]
+    different = {tuple(model.assign(summary.values)): model for model in models}
+    most_filled = max(len(set(clusters)) for clusters in different)
+    return [model for clusters, model in different.items() if len(set(clusters)) == most_filled]

@@ -7,8 +7,9 @@ import numpy as np
 
 from sensorflock.models import Centers, Mixture
 from sensorflock.operators.blocks import PointBlock
-from sensorflock.operators.kmeans import MAX_ITERATIONS, choose_start, seed_sample, spread_out
+from sensorflock.operators.kmeans import MAX_ITERATIONS, Stopping, choose_starts
 from sensorflock.operators.points import ColumnPoints
+from sensorflock.operators.seeding import spread_out, summarize_with_spread
 
 # Added to every variance, so that constant or collinear features leave a proper density.
 RIDGE = 1e-6
@@ -17,8 +18,7 @@ RIDGE = 1e-6
 # the same accuracy from a table of any size. At 1e-3, traffic fits can stop on a plateau short of the best.
 MIN_GAIN = 1e-4
 
-# Iterations on the sample cost next to nothing, so it is fitted much more tightly.
-_SEED_ITERATIONS = 60
+# Iterations on the table's summary cost next to nothing, so it is fitted more tightly.
 _SEED_GAIN = 1e-5
 _SCATTERED_GUESSES = 3
 
@@ -57,39 +57,47 @@ def fit_mixtures(
     points: ColumnPoints, sizes: Sequence[int], seed: int, max_iterations: int = MAX_ITERATIONS
 ) -> list[FittedMixture]:
     """For each number of components, a mixture with its components in lexicographic order of means."""
-    sample = seed_sample(points, max(sizes), seed)
-    starts = [_choose_start(sample, k, seed) for k in sizes]
-    return [fit._replace(model=fit.model.ordered()) for fit in refine_mixtures(points, starts, max_iterations)]
+    summary = summarize_with_spread(points, max(sizes), seed)
+    proposals = [mixture for k in sizes for mixture in _proposals(summary, k, seed, max_iterations)]
+    measured = dict(zip(proposals, points.mixture_totals(proposals)))
 
+    # A component that has shrunk onto repeated readings has a high likelihood and no meaning, so a mixture
+    # with fewer flat directions is always preferred.
+    def rank(mixture: Mixture) -> tuple[int, float]:
+        return _flat_directions(mixture), -measured[mixture].log_likelihood
 
-def _choose_start(sample: PointBlock, k: int, seed: int) -> Mixture:
-    """The likeliest of a few mixtures fitted to the sample.
+    starts = [min((mixture for mixture in proposals if mixture.k == k), key=rank) for k in sizes]
+    # The pass that compared the proposals on all rows also serves as the first iteration.
+    improved = [start.updated(measured[start].moments, RIDGE) for start in starts]
+    return [fit._replace(model=fit.model.ordered()) for fit in refine_mixtures(points, improved, max_iterations - 1)]
 
-    One far outlier on the wrong side of a first guess can trap a fit, so guesses differ in both place and
-    shape. A component that has shrunk onto repeated readings has a high likelihood and no meaning, so a
-    mixture with fewer flat directions is always preferred.
+
+def _proposals(summary: PointBlock, k: int, seed: int, max_iterations: int) -> list[Mixture]:
+    """The different mixtures that a few guesses lead to on the summary.
+
+    One far outlier on the wrong side of a first guess can trap a fit, so guesses differ in both place and shape.
     """
     random = np.random.default_rng(seed)
-    clusters = choose_start(sample, k, seed)
-    places = [clusters, *(spread_out(sample, k, random) for _ in range(_SCATTERED_GUESSES))]
-    guesses = [_from_clusters(sample, clusters, k), *(_broad(sample, centers, k) for centers in places)]
-    fits = refine_mixtures(sample, guesses, _SEED_ITERATIONS, _SEED_GAIN)
-    return min(fits, key=lambda fit: (_flat_directions(fit.model), -fit.log_likelihood)).model
+    (clusters,) = choose_starts(summary, [(summary, k, seed)], Stopping(max_iterations))
+    places = [clusters, *(spread_out(summary, k, random) for _ in range(_SCATTERED_GUESSES))]
+    guesses = [_from_clusters(summary, clusters, k), *(_broad(summary, centers, k) for centers in places)]
+    fits = sorted(refine_mixtures(summary, guesses, max_iterations, _SEED_GAIN), key=lambda fit: fit.log_likelihood)
+    return list({round(fit.log_likelihood, 2): fit.model for fit in fits}.values())
 
 
-def _from_clusters(sample: PointBlock, clusters: Centers, k: int) -> Mixture:
+def _from_clusters(summary: PointBlock, clusters: Centers, k: int) -> Mixture:
     """The Gaussian of each cluster's points. With fewer than ``k`` clusters, the last one repeats."""
-    assigned = clusters.assign(sample.values)
+    assigned = clusters.assign(summary.values)
     sources = np.minimum(np.arange(k), clusters.k - 1)
-    moments = np.array([sample.where(assigned == j).moments_about(clusters.centers[j]) for j in sources])
+    moments = np.array([summary.where(assigned == j).moments_about(clusters.centers[j]) for j in sources])
     return Mixture.around(clusters.centers[sources]).updated(moments, RIDGE)
 
 
-def _broad(sample: PointBlock, places: Centers, k: int) -> Mixture:
-    """Equally weighted Gaussians at the given places, each as wide as the whole sample."""
+def _broad(summary: PointBlock, places: Centers, k: int) -> Mixture:
+    """Equally weighted Gaussians at the given places, each as wide as the whole table."""
     unit = Mixture.around(places.padded(k).centers)
-    mean = np.average(sample.values, axis=0, weights=sample.weights)
-    variances = np.average((sample.values - mean) ** 2, axis=0, weights=sample.weights)
+    mean = np.average(summary.values, axis=0, weights=summary.weights)
+    variances = np.average((summary.values - mean) ** 2, axis=0, weights=summary.weights)
     return Mixture(unit.weights, unit.centers, unit.covariances * (variances + RIDGE))
 
 

@@ -2,18 +2,19 @@
 
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from typing import Self
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorflock.errors import NoTrainingData
 from sensorflock.frames import cached
-from sensorflock.functions.algebra import coordinates, literal, literals, quoted, squared_distance
+from sensorflock.functions.algebra import coordinates, quoted
 from sensorflock.models import Centers, ClusterTotals, Mixture, MixtureTotals, Scaler, z_names
 from sensorflock.operators import totals
 from sensorflock.operators.blocks import PointBlock
@@ -24,28 +25,42 @@ POINTS_PER_TASK = 50_000
 
 _COPIES = "_copies"
 
+BlockTask = Callable[[Iterator[PointBlock]], Iterator[pa.RecordBatch]]
+
 
 class Points(ABC):
     """Distributed points that can be summed by cluster. They stand for ``n_rows`` readings, at least one."""
 
     n_rows: int
+    merged: bool
 
+    @property
     @abstractmethod
-    def cluster_totals(self, models: Sequence[Centers]) -> list[ClusterTotals]:
-        """Every model's totals over all points, in one pass."""
+    def spark(self) -> SparkSession:
+        """The session that holds the points."""
 
     @abstractmethod
-    def sample(self, size: int, seed: int) -> PointBlock:
-        """About ``size`` random points and never more than twice that, weighted to stand for all."""
+    def cluster_totals(self, models: Sequence[Centers]) -> list[ClusterTotals]:
+        """Every model's totals over all points, in one pass."""
 
     @abstractmethod
-    def some_distinct(self, count: int) -> np.ndarray:
-        """Any ``count`` different points, or all of them if there are fewer."""
+    def map_blocks(self, task: BlockTask, schema: str) -> DataFrame:
+        """The rows that each task makes of its own points, which it gets in bounded blocks."""
 
     @abstractmethod
     def members(self, model: Centers, cluster: int, measured: ClusterTotals) -> Self:
         """The points of one cluster of a model whose totals the caller has."""
 
+    def summed(self, measure: Callable[[PointBlock], np.ndarray]) -> np.ndarray:
+        """The flattened sum of a fixed-size measure over all blocks."""
+
+        def per_task(blocks: Iterator[PointBlock]) -> Iterator[pa.RecordBatch]:
+            values = np.ravel(sum(map(measure, blocks), 0.0))
+            yield pa.record_batch({"slot": np.arange(len(values)), "value": values})
+
+        slots = self.map_blocks(per_task, "slot long, value double").groupBy("slot").sum("value")
+        return np.array([value for _, value in sorted(slots.collect())])
+
 
 def central_moments(moments: np.ndarray, origin: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Mean and sample covariance from moments about a point within the data's range."""
@@ -55,17 +70,21 @@ def central_moments(moments: np.ndarray, origin: np.ndarray) -> tuple[np.ndarray
 
 @dataclass(frozen=True, eq=False)
 class ColumnPoints(Points):
-    """Points with a few features, one column each. Every pass stays inside the JVM.
+    """Points with a few features, one column each. Every iteration stays inside the JVM.
 
-    ``outline`` is a rough mean and deviation, taken while caching. It guides sampling and anchors exact moments.
+    ``anchor`` is a rough mean, taken while caching. Moments about it stay exact far from the origin.
     """
 
     rows: DataFrame
     features: Sequence[str]
     n_rows: int
-    outline: Scaler
+    anchor: np.ndarray
     merged: bool
 
+    @property
+    def spark(self) -> SparkSession:
+        return self.rows.sparkSession
+
     @property
     def weight(self) -> str:
         """SQL for the number of readings that a row stands for."""
@@ -78,8 +97,8 @@ class ColumnPoints(Points):
         return totals.mixture_totals(self.rows, self.features, mixtures, self.weight)
 
     def mean_and_covariance(self) -> tuple[np.ndarray, np.ndarray]:
-        moments = totals.moments_about(self.rows, self.features, self.outline.mean, self.weight)
-        return central_moments(moments, self.outline.mean)
+        moments = totals.moments_about(self.rows, self.features, self.anchor, self.weight)
+        return central_moments(moments, self.anchor)
 
     def scaler(self) -> Scaler:
         mean, covariance = self.mean_and_covariance()
@@ -88,33 +107,20 @@ class ColumnPoints(Points):
     def scaled(self, scaler: Scaler) -> Self:
         """The same cached points, seen as z-scores."""
         rows = scaler.transform(self.rows, self.features)
-        outline = Scaler(scaler.scale(self.outline.mean), self.outline.std / scaler.divisors)
-        return replace(self, rows=rows, features=z_names(self.features), outline=outline)
-
-    def sample(self, size: int, seed: int) -> PointBlock:
-        """Half is drawn evenly and half by squared distance from the mean, so that rare, far points are seen.
-
-        This is the lightweight coreset of Bachem, Lucic and Krause (2018).
-        """
-        point, variance = coordinates(self.features), (self.outline.std**2).sum()
-        distance = squared_distance(point, literals(self.outline.mean))
-        importance = f"(0.5D + {distance} / {literal(2 * variance)})" if variance else "1D"
-        chance = f"least(1D, {self.weight} * {importance} * {literal(size / self.n_rows)})"
-        # Merged points come out of a shuffle in no fixed order, so their lot is drawn from their values.
-        lot = F.xxhash64(F.lit(seed), *self.features) / 2.0**64 + 0.5 if self.merged else F.rand(seed)
-        drawn = self.rows.where(lot < F.expr(chance)).selectExpr(*point, f"{self.weight} / {chance} AS _weight")
-        table = _matrix(drawn.limit(2 * size))
-        return PointBlock(table[:, :-1], table[:, -1])
-
-    def some_distinct(self, count: int) -> np.ndarray:
-        return _matrix(self.rows.selectExpr(*coordinates(self.features)).distinct().limit(count))
+        return replace(self, rows=rows, features=z_names(self.features), anchor=scaler.scale(self.anchor))
+
+    def map_blocks(self, task: BlockTask, schema: str) -> DataFrame:
+        def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            tables = (np.array([column.to_numpy() for column in batch.columns]).T for batch in batches)
+            return task(PointBlock(table[:, :-1], table[:, -1]) for table in tables)
+
+        columns = [f"{value} AS _{no}" for no, value in enumerate(coordinates(self.features))]
+        return self.rows.selectExpr(*columns, f"double({self.weight}) AS _weight").mapInArrow(per_task, schema)
 
     def members(self, model: Centers, cluster: int, measured: ClusterTotals) -> Self:
         scored = model.transform(self.rows, self.features)
         rows = scored.where(F.col("prediction") == cluster).select(*self.rows.columns)
-        n_rows, center = int(measured.sizes[cluster]), model.centers[cluster]
-        deviation = np.sqrt(measured.costs[cluster] / (n_rows * len(center)))
-        return replace(self, rows=rows, n_rows=n_rows, outline=Scaler(center, np.full_like(center, deviation)))
+        return replace(self, rows=rows, n_rows=int(measured.sizes[cluster]), anchor=model.centers[cluster])
 
 
 @contextmanager
@@ -132,30 +138,17 @@ def training_points(
     if merge_copies:
         points = points.groupBy(*features).agg(F.count("*").alias(_COPIES))
     with cached(points):
-        n_points, n_rows, outline = _take_stock(points, features, _COPIES if merge_copies else totals.UNWEIGHTED)
-        yield ColumnPoints(sized_for_passes(points, n_points), tuple(features), n_rows, outline, merge_copies)
+        n_points, n_rows, anchor = _take_stock(points, features, _COPIES if merge_copies else totals.UNWEIGHTED)
+        tasks = math.ceil(n_points / POINTS_PER_TASK)
+        yield ColumnPoints(points.coalesce(tasks), tuple(features), n_rows, anchor, merge_copies)
 
 
-def sized_for_passes(cached_rows: DataFrame, n_points: int) -> DataFrame:
-    """Cached rows in no more partitions than their number is worth."""
-    return cached_rows.coalesce(math.ceil(n_points / POINTS_PER_TASK))
-
-
-def _take_stock(points: DataFrame, features: Sequence[str], weight: str) -> tuple[int, int, Scaler]:
-    """The number of points, the number of readings that they stand for, and their outline."""
-    point = coordinates(features)
-    measures = [f"array(min({x}), max({x}), sum({weight} * {x}), sum({weight} * {x} * {x}))" for x in point]
+def _take_stock(points: DataFrame, features: Sequence[str], weight: str) -> tuple[int, int, np.ndarray]:
+    """The number of points, the number of readings that they stand for, and their rough mean."""
+    measures = [f"array(min({x}), max({x}), sum({weight} * {x}))" for x in coordinates(features)]
     ((n_points, n_rows, *by_feature),) = points.selectExpr("count(*)", f"bigint(sum({weight}))", *measures).collect()
     if not n_points:
         raise NoTrainingData("no usable rows to fit a model to")
-    low, high, sums, squares = np.transpose(by_feature)
+    low, high, sums = np.transpose(by_feature)
     # Plain sums lose precision far from zero. The range reins them in, and is exact for a constant feature.
-    mean = np.clip(sums / n_rows, low, high)
-    variance = np.clip(squares / n_rows - mean**2, (high - low) ** 2 / (2 * n_rows), (high - low) ** 2 / 4)
-    return n_points, n_rows, Scaler(mean, np.sqrt(variance))
-
-
-def _matrix(few_rows: DataFrame) -> np.ndarray:
-    """A bounded frame of doubles as a matrix, in an order that does not depend on partitioning."""
-    table = np.column_stack([column.to_numpy() for column in few_rows.toArrow().columns])
-    return table[np.lexsort(table.T)]
+    return n_points, n_rows, np.clip(sums / n_rows, low, high)

@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from sensorflock.frames import run_together
 from sensorflock.models import Centers, ClusterTotals
-from sensorflock.operators.kmeans import COARSE, choose_start, refine_centers, seed_sample
+from sensorflock.operators.kmeans import choose_starts, refine_centers
 from sensorflock.operators.mixtures import FittedMixture
 from sensorflock.operators.points import ColumnPoints
 from sensorflock.operators.scoring import score_with_each, with_prediction
+from sensorflock.operators.seeding import summarize
 
 
 class Candidate(NamedTuple):
@@ -32,16 +33,15 @@ class Candidate(NamedTuple):
 
 def sweep_cluster_counts(points: ColumnPoints, counts: Sequence[int], seed: int) -> list[Candidate]:
     """A k-means fit for each number of clusters that does not exceed the number of distinct points."""
-    sample = seed_sample(points, max(counts), seed)
-    distinct = sample.count_distinct()
-    return _candidates(points, [choose_start(sample, k, seed) for k in counts if k <= distinct])
+    summary = summarize(points, max(counts), seed)
+    return _candidates(points, choose_starts(points, [(summary, k, seed) for k in counts if k <= len(summary.values)]))
 
 
 def sweep_seeds(points: ColumnPoints, k: int, seeds: Sequence[int]) -> list[Candidate]:
-    """An independent k-means fit for each seed."""
-    draws = [partial(seed_sample, points, k, seed) for seed in seeds]
-    samples = run_together(points.rows.sparkSession, *draws)
-    return _candidates(points, [choose_start(sample, k, seed) for sample, seed in zip(samples, seeds)])
+    """An independent fit of ``k`` centres for each seed. With too few distinct points, the last centre repeats."""
+    summaries = run_together(points.spark, *[partial(summarize, points, k, seed) for seed in seeds])
+    starts = choose_starts(points, [(summary, k, seed) for summary, seed in zip(summaries, seeds)])
+    return _candidates(points, starts, at_least=k)
 
 
 def agreement_with(points: ColumnPoints, baseline: Centers, models: Sequence[Centers]) -> list[float]:
@@ -83,8 +83,8 @@ def bayesian_information(fit: FittedMixture, n_rows: int) -> float:
     return free_parameters(fit) * math.log(n_rows) - 2 * n_rows * fit.log_likelihood
 
 
-def _candidates(points: ColumnPoints, starts: Sequence[Centers]) -> list[Candidate]:
+def _candidates(points: ColumnPoints, starts: Sequence[Centers], at_least: int = 1) -> list[Candidate]:
     if not starts:
         return []
-    models = [fit.model.ordered() for fit in refine_centers(points, starts, COARSE)]
+    models = [fit.model.ordered().padded(max(fit.model.k, at_least)) for fit in refine_centers(points, starts)]
     return list(map(Candidate, models, points.cluster_totals(models)))

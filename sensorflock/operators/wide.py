@@ -5,22 +5,22 @@ through Arrow instead: each task multiplies its own blocks, and Spark adds up th
 """
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorflock.errors import NoTrainingData
 from sensorflock.frames import cached
-from sensorflock.functions.vectors import as_matrix, map_vectors
+from sensorflock.functions.vectors import map_vectors
 from sensorflock.models import Centers, ClusterTotals, PrincipalPlane
 from sensorflock.operators.blocks import PointBlock
-from sensorflock.operators.points import Points, central_moments
+from sensorflock.operators.points import BlockTask, Points, central_moments
 
 VECTORS_PER_TASK = 10_000
 
@@ -37,27 +37,23 @@ class VectorPoints(Points):
     blocks: DataFrame
     width: int
     n_rows: int
+    merged = False
+
+    @property
+    def spark(self) -> SparkSession:
+        return self.blocks.sparkSession
 
     def cluster_totals(self, models: Sequence[Centers]) -> list[ClusterTotals]:
         def of_block(block: PointBlock) -> np.ndarray:
             return np.vstack([totals.table for totals in block.cluster_totals(models)])
 
-        stacked = _summed(self.blocks, self.width, of_block).reshape(-1, self.width + 2)
+        stacked = self.summed(of_block).reshape(-1, self.width + 2)
         ends = np.cumsum([model.k for model in models])
         return [ClusterTotals(table) for table in np.split(stacked, ends[:-1])]
 
-    def sample(self, size: int, seed: int) -> PointBlock:
-        rate = size / self.n_rows
-
-        def draw(vectors: np.ndarray) -> np.ndarray:
-            lots = np.random.default_rng([seed, *vectors[0].view(np.uint32)]).random(len(vectors))
-            return vectors[lots < rate]
-
-        return PointBlock.of(self._collected(self._picked(draw).limit(2 * size)))
-
-    def some_distinct(self, count: int) -> np.ndarray:
-        candidates = self._picked(lambda vectors: np.unique(vectors, axis=0)[:count])
-        return self._collected(candidates.distinct().limit(count))
+    def map_blocks(self, task: BlockTask, schema: str) -> DataFrame:
+        width = self.width
+        return self.blocks.mapInArrow(lambda batches: task(map(PointBlock.of, _unpacked(batches, width))), schema)
 
     def members(self, model: Centers, cluster: int, measured: ClusterTotals) -> Self:
         width = self.width
@@ -68,20 +64,6 @@ class VectorPoints(Points):
 
         return replace(self, blocks=self.blocks.mapInArrow(keep, _BLOCKS), n_rows=int(measured.sizes[cluster]))
 
-    def _picked(self, pick: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
-        """One row for each vector that ``pick`` takes from a block."""
-        width = self.width
-
-        def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for vectors in _unpacked(batches, width):
-                yield pa.record_batch({"vector": pa.array(list(pick(vectors)), pa.list_(pa.float64()))})
-
-        return self.blocks.mapInArrow(per_task, "vector array<double>")
-
-    def _collected(self, few_vectors: DataFrame) -> np.ndarray:
-        vectors = as_matrix(few_vectors.toArrow().column(0).combine_chunks(), self.width)
-        return vectors[np.lexsort(vectors.T)]
-
 
 @contextmanager
 def training_vectors(rows: DataFrame, vector: str, width: int) -> Iterator[VectorPoints]:
@@ -104,7 +86,8 @@ def plane_of_vectors(rows: DataFrame, vector: str, width: int) -> PrincipalPlane
     if len(first_two) < 2:
         raise NoTrainingData("principal axes need at least two vectors")
     origin = np.array(first_two[0][0])
-    moments = _summed(_blocks(rows, vector, width), width, lambda block: block.moments_about(origin))
+    points = VectorPoints(_blocks(rows, vector, width), width, n_rows=len(first_two))
+    moments = points.summed(lambda block: block.moments_about(origin))
     return PrincipalPlane.of(central_moments(moments.reshape(width + 1, -1), origin)[1])
 
 
@@ -131,17 +114,6 @@ def _blocks(rows: DataFrame, vector: str, width: int) -> DataFrame:
     return rows.select(vector).mapInArrow(pack, _BLOCKS)
 
 
-def _summed(blocks: DataFrame, width: int, measure: Callable[[PointBlock], np.ndarray]) -> np.ndarray:
-    """The flattened sum of a fixed-size measure over all blocks."""
-
-    def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        values = np.ravel(sum((measure(PointBlock.of(vectors)) for vectors in _unpacked(batches, width)), 0.0))
-        yield pa.record_batch({"slot": np.arange(len(values)), "value": values})
-
-    slots = blocks.mapInArrow(per_task, "slot long, value double").groupBy("slot").sum("value")
-    return np.array([value for _, value in sorted(slots.collect())])
-
-
 def _packed(vectors: np.ndarray) -> Iterator[pa.RecordBatch]:
     for start in range(0, len(vectors), _BLOCK_VECTORS):
         block = vectors[start : start + _BLOCK_VECTORS]

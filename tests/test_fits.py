@@ -1,4 +1,6 @@
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from numpy.testing import assert_allclose
 
@@ -9,7 +11,7 @@ from sensorflock.operators.bisecting import fit_bisecting
 from sensorflock.operators.clustering import ALGORITHMS, Clustering
 from sensorflock.operators.kmeans import Stopping, fit_kmeans, refine_centers
 from sensorflock.operators.points import training_points
-from sensorflock.operators.selection import adjusted_rand_index, sweep_cluster_counts
+from sensorflock.operators.selection import adjusted_rand_index, sweep_cluster_counts, sweep_seeds
 from sensorflock.operators.wide import training_vectors
 from tests import brute_force as brute
 
@@ -22,7 +24,7 @@ def table(spark, points):
 
 @pytest.fixture(scope="module")
 def blobs():
-    """Two groups around the origin, with more rows than a seeding sample."""
+    """Two groups around the origin."""
     random = np.random.default_rng(0)
     points = np.vstack([random.normal((0, 0), 1, (7000, 2)), random.normal((7, -4), 1, (3000, 2))])
     return random.permutation(points - points.mean(axis=0))
@@ -80,12 +82,27 @@ def test_there_are_no_more_clusters_than_distinct_points(spark):
         assert fit_kmeans(points, 5, seed=1).k == 3
         assert fit_bisecting(points, 8, seed=1).leaves == [2, 6, 7]
         assert [fit.model.k for fit in sweep_cluster_counts(points, range(2, 9), seed=1)] == [2, 3]
+        assert [fit.totals.sizes.tolist() for fit in sweep_seeds(points, 4, [1, 2])] == [[9, 2, 2, 0]] * 2
 
 
 def test_a_single_point_still_gives_a_proper_mixture(spark):
     with training_points(table(spark, [(3, 4)]), XY) as points:
         assert points.scaler().std.tolist() == [0, 0]
         assert Clustering("gmm").fit(points).weights.tolist() == [0.5, 0.5]
+        assert Clustering(solver="mllib").fit(points).centers.tolist() == [[3, 4], [3, 4]]
+
+
+def test_a_few_far_vectors_among_many_get_their_own_centres(spark, tmp_path):
+    random = np.random.default_rng(0)
+    vectors = random.normal(random.normal(0, 0.1, (10, 64))[random.integers(10, size=100_000)], 0.005)
+    far = np.arange(5) * 19_999
+    vectors[far, np.arange(5)] += 300
+    column = pa.ListArray.from_arrays(np.arange(len(vectors) + 1) * 64, vectors.ravel())
+    pq.write_table(pa.table({"v": column}), tmp_path / "vectors.parquet", row_group_size=25_000)
+    with training_vectors(spark.read.parquet(str(tmp_path)), "v", 64) as points:
+        centers = fit_kmeans(points, 10, seed=1).centers
+    assert brute.cost(vectors[far], centers) < 1e-9
+    assert brute.cost(vectors, centers) < 0.1 * brute.cost(vectors, [vectors.mean(axis=0)])
 
 
 def test_a_rare_branch_of_wide_vectors_is_still_split(spark):
