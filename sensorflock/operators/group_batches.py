@@ -15,6 +15,10 @@ from sensorflock.operators.blocks import PointBlock
 # The columns of a state table, each as an array whose first axis is the group or the tile.
 States = dict[str, np.ndarray]
 
+# A routine that takes its rows in stages, such as days, has a state column of this name, and the stage as its rows'
+# last column. A pass then reads only the rows of each group's current stage.
+STAGE = "stage"
+
 # Padding adds at most one tile to a group, so this limits it to an eighth of the rows.
 _TILES_PER_MEAN_GROUP = 8
 
@@ -54,6 +58,18 @@ class Tiles(NamedTuple):
         stack = np.moveaxis(padded.reshape(len(columns), -1, length), 0, -1)
         return cls(np.repeat(np.arange(len(sizes)), counts), PointBlock(stack[..., :-1], stack[..., -1]))
 
+    @classmethod
+    def cut_by_stage(cls, groups: np.ndarray, columns: np.ndarray) -> Self:
+        """As ``cut``, but no tile holds rows of two stages."""
+        stages, numbers = np.unique(columns[-2], return_inverse=True)
+        cells, members = np.unique(groups.astype(np.int64) * len(stages) + numbers, return_inverse=True)
+        tiles = cls.cut(members, columns)
+        return cls(cells[tiles.owners] // len(stages), tiles.stack)
+
+    def of_current_stage(self, states: States) -> Self:
+        current = self.stack.values[:, 0, -1] == states[STAGE][self.owners]
+        return Tiles(self.owners[current], self.stack.where(current))
+
     def totals(self, routine: GroupRoutine, states: States) -> np.ndarray:
         """One row of totals per group. Stacks of finished groups alone are skipped."""
         totals = np.zeros((len(states["done"]), routine.totals_size))
@@ -66,10 +82,12 @@ class Tiles(NamedTuple):
         return totals
 
 
-def run_to_end(routine: GroupRoutine, states: States, tiles: Tiles) -> States:
-    """Fit groups whose rows are all in ``tiles``."""
+def run_to_end(routine: GroupRoutine, states: States, groups: np.ndarray, columns: np.ndarray) -> States:
+    """Fit groups whose rows are all given, as for ``Tiles.cut``."""
+    staged = STAGE in states
+    tiles = Tiles.cut_by_stage(groups, columns) if staged else Tiles.cut(groups, columns)
     while len(running := np.flatnonzero(~states["done"])):
-        totals = tiles.totals(routine, states)[running]
+        totals = (tiles.of_current_stage(states) if staged else tiles).totals(routine, states)[running]
         for name, values in routine.advance(pick(states, running), totals).items():
             states[name][running] = values
     return states

@@ -21,7 +21,7 @@ from pyspark.sql.types import ArrayType, DoubleType, StructType
 from sensorflock.frames import cached
 from sensorflock.functions.algebra import coordinates, quoted, sums
 from sensorflock.operators.blocks import PointBlock
-from sensorflock.operators.group_batches import GroupRoutine, Tiles, pick, run_to_end, to_batch, to_states
+from sensorflock.operators.group_batches import STAGE, GroupRoutine, pick, run_to_end, to_batch, to_states
 from sensorflock.operators.joins import BROADCAST_ROWS, join_lookup
 from sensorflock.storage.scratch import materialize
 
@@ -48,6 +48,10 @@ class _Groups:
     columns: Sequence[str]
     n_points: int = 0
 
+    @property
+    def shard_keys(self) -> list[str]:
+        return [self.key, _SHARD, *([STAGE] if STAGE in self.states.columns else [])]
+
 
 def fit_groups(
     rows: DataFrame,
@@ -110,7 +114,7 @@ def _fit_in_tasks(groups: _Groups, routine: GroupRoutine, bucket_size: int) -> D
 
     def fit(points: pa.Table, starts: pa.Table) -> pa.Table:
         owners = pc.index_in(points[key], starts[key].combine_chunks()).to_numpy()
-        states = run_to_end(routine, to_states(starts), Tiles.cut(owners, _by_column(points, columns)))
+        states = run_to_end(routine, to_states(starts), owners, _by_column(points, columns))
         return pa.table(to_batch(states, starts.drop_columns(_BUCKET).schema))
 
     bucket = F.pmod(F.xxhash64(key), F.lit(groups.n_points // bucket_size + 1))
@@ -144,7 +148,7 @@ def _fit_across_tasks(groups: _Groups, routine: GroupRoutine, shard_size: int) -
         while n_running := states.agg(F.sum(n_shards)).first()[0]:
             per_shard = states.withColumn(_SHARD, F.explode(F.sequence(F.lit(0), n_shards - 1)))
             per_shard = per_shard.hint("broadcast" if n_running <= _BROADCAST_STATES else "shuffle_hash")
-            measured = shards.join(per_shard, [key, _SHARD]).mapInArrow(measure, with_totals)
+            measured = shards.join(per_shard, groups.shard_keys).mapInArrow(measure, with_totals)
             totalled = measured.groupBy(key).agg(carried, summed).select("state.*", _TOTALS)
             advanced = materialize(totalled.mapInArrow(advance, schema))
             yield advanced.where("done")
@@ -156,16 +160,16 @@ def _packed_shards(groups: _Groups, shard_size: int) -> DataFrame:
 
     A shard is a hash of the point's values, so a retried task sends every point where it went before.
     """
-    key, columns = groups.key, groups.columns
+    key, columns, shard_keys = groups.key, groups.columns, groups.shard_keys
 
     def pack(shard: pa.Table) -> pa.Table:
         packed = pa.array([_by_column(shard, columns).tobytes()])
-        return shard.select([key, _SHARD]).slice(0, 1).append_column(_POINTS, packed)
+        return shard.select(shard_keys).slice(0, 1).append_column(_POINTS, packed)
 
     sized = join_lookup(groups.points, groups.states.select(key, _SIZE), key)
     sharded = sized.withColumn(_SHARD, F.pmod(F.xxhash64(*columns), F.ceil(F.col(_SIZE) / shard_size))).drop(_SIZE)
-    schema = StructType([sharded.schema[key], sharded.schema[_SHARD]]).add(_POINTS, "binary")
-    return sharded.groupBy(key, _SHARD).applyInArrow(pack, schema)
+    schema = StructType([sharded.schema[name] for name in shard_keys]).add(_POINTS, "binary")
+    return sharded.groupBy(*shard_keys).applyInArrow(pack, schema)
 
 
 def _by_column(points: pa.Table, columns: Sequence[str]) -> np.ndarray:

@@ -4,7 +4,9 @@ from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from sensorflock.frames import collect_at_most, small_table
 from sensorflock.models import Centers, ForgetfulCenters
 from sensorflock.operators.kmeans import Stopping, fit_kmeans
 from sensorflock.operators.points import training_points
@@ -25,6 +27,9 @@ REPLAY_DECAY = 0.3
 BOOTSTRAP_STOPPING = Stopping(max_iterations=100)
 BOOTSTRAP_SEED = 1
 
+# The numbers of a log's deliveries are held in memory. This is years of fetches; a longer log is refused.
+MAX_DELIVERIES = 10_000_000
+
 
 def warm_start(
     history_lines: DataFrame,
@@ -108,5 +113,26 @@ def learn_topic(
     }
 
 
+def learn_deliveries(deliveries: DataFrame, start: ForgetfulCenters, folder: str) -> dict[str, DataFrame]:
+    """Learn from a consumer's log of messages, one ``delivery_no`` after another, as the consumer got them.
+
+    Each delivery is learned and stored before the next is read. A second run with the same ``folder`` skips
+    those already taken in, so the log may grow by later deliveries only. The tables are the latest ``centers``,
+    and the ``revisions``: each version that a delivery learned or learned again, as of that delivery.
+    """
+    spark = deliveries.sparkSession
+    learner = TopicLearner(spark, folder)
+    learner.start(ModelVersion.first(start))
+    learner.catch_up()
+    found = collect_at_most(deliveries.select("delivery_no").distinct(), MAX_DELIVERIES, "deliveries")
+    numbers = list(enumerate(sorted(number for (number,) in found)))
+    for micro_batch, number in numbers[learner.history.latest().progress.landed + 1 :]:
+        learner.learn(deliveries.where(F.col("delivery_no") == number), micro_batch)
+    numbered = small_table(spark, numbers, "landed bigint, delivery_no bigint")
+    revisions = learner.history.revisions(ROOM_FEATURES).join(numbered, "landed")
+    columns = ["delivery_no", "batch_start", "cluster_id", "n_records", "weight", *ROOM_FEATURES]
+    return {"revisions": revisions.select(*columns), "centers": _centers(learner.history, learner.history.latest())}
+
+
 def _centers(history: ModelHistory, version: ModelVersion) -> DataFrame:
     return history.table(ROOM_FEATURES, version.number).select("cluster_id", "weight", *ROOM_FEATURES, "total_weight")

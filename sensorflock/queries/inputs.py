@@ -11,7 +11,7 @@ from sensorflock.operators.features import usable_rows
 from sensorflock.plans.roads import ROAD_Z
 from sensorflock.plans.rooms import ROOM_Z
 from sensorflock.sensors import ROAD_FEATURES, ROOM_FEATURES
-from sensorflock.sources.tables import BATCH_BYTES, read_table, table_path
+from sensorflock.sources.tables import read_table, table_path
 from sensorflock.sources.topics import FolderTopic
 
 Query = Callable[[SparkSession, str], DataFrame]
@@ -58,11 +58,6 @@ def usable_roads(spark: SparkSession, data_dir: str) -> DataFrame:
     return usable_rows(road_readings(spark, data_dir), ROAD_FEATURES)
 
 
-def message_stream(spark: SparkSession, data_dir: str, *, in_time_order: bool = False) -> DataFrame:
-    """The readings topic of the archived message log, as a stream.
-
-    The archive's files are in no particular order. A consumer that needs time order gets all of them in
-    one micro-batch, within which it takes the intervals in turn.
-    """
-    batch_bytes = None if in_time_order else BATCH_BYTES
-    return FolderTopic(table_path(data_dir, "topic_messages"), batch_bytes=batch_bytes).subscribe(spark)
+def message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readings topic of the archived message log, as a stream. Its files come in no particular order."""
+    return FolderTopic(table_path(data_dir, "topic_messages")).subscribe(spark)

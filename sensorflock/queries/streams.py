@@ -4,13 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorflock.models import ForgetfulCenters
-from sensorflock.operators.backfill import split_by_time
-from sensorflock.plans.live import REPLAY_DECAY, TOPIC_DECAY, learn_topic, score_feed
+from sensorflock.plans.live import REPLAY_DECAY, TOPIC_DECAY, learn_deliveries, learn_topic, score_feed
 from sensorflock.queries.house_models import LIVE_ROOM_STATES, ROAD_MIXTURE, ROAD_STATES, UNREACHABLE_ROOM_STATE
 from sensorflock.queries.inputs import ROOM_FIELDS, empty_without_training, history_lines, message_stream
 from sensorflock.sensors import READINGS_TOPIC, ROOM_FEATURES
 from sensorflock.sources.tables import read_table, stream_table
-from sensorflock.sources.topics import FolderTopic
 from sensorflock.storage.scratch import scratch_path
 from sensorflock.streaming import monitors
 from sensorflock.streaming.feeds import message_feed
@@ -22,6 +20,7 @@ from sensorflock.streaming.segments import SegmentLearner, track_segment_states
 
 COMPARED_DECAYS = (TOPIC_DECAY, REPLAY_DECAY, 1.0)
 SEGMENT_DECAY = 0.3
+INTERVALS_BEFORE_STOP = 1
 
 
 def stream_kmeans_predict(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,26 +84,30 @@ def stream_decay_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_learn_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid message scored before its batch is learned from, across a stop in mid-stream.
 
-    The archive is mirrored to a topic in two halves, and a new learner resumes from storage for the second.
+    The first learner stops early, and a new one resumes from what it stored.
     """
     folder = scratch_path(spark, "learn_and_score")
-    mirror = FolderTopic(f"{folder}/topic", batch_bytes=None)
-    archive = read_table(spark, data_dir, "topic_messages").where(F.col("topic") == READINGS_TOPIC)
-    for half in split_by_time(archive, "arrived_at", 2):
-        mirror.append(half)
+    for max_intervals in (INTERVALS_BEFORE_STOP, None):
         learner = TopicLearner(spark, folder, keep_predictions=True)
         learner.start(ModelVersion.first(ForgetfulCenters(LIVE_ROOM_STATES.centers, REPLAY_DECAY)))
-        learner.run(mirror.subscribe(spark))
+        learner.run(message_stream(spark, data_dir), max_intervals=max_intervals)
     return learner.predictions().drop("batch_start")
 
 
 @empty_without_training(f"cluster_id int, weight double, {ROOM_FIELDS}, total_weight double")
 def stream_warm_start_learning(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final state of a model that starts from history and keeps learning from the topic."""
-    messages, folder = message_stream(spark, data_dir, in_time_order=True), scratch_path(spark, "warm_start")
+    messages, folder = message_stream(spark, data_dir), scratch_path(spark, "warm_start")
     return learn_topic(history_lines(spark, data_dir), messages, folder, schedule=UNTIL_DRAINED)["centers"]
 
 
+def stream_late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model versions that each delivery of a lagging topic learns, or corrects for its late messages."""
+    deliveries = read_table(spark, data_dir, "topic_deliveries").where(F.col("topic") == READINGS_TOPIC)
+    start = ForgetfulCenters(LIVE_ROOM_STATES.centers, TOPIC_DECAY)
+    return learn_deliveries(deliveries, start, scratch_path(spark, "late_messages"))["revisions"]
+
+
 def stream_segment_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each road segment's current probability of congestion."""
     readings, folder = stream_table(spark, data_dir, "traffic_readings"), scratch_path(spark, "segment_states")
@@ -116,12 +119,12 @@ def stream_kmeans_per_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """A forgetful two-state model for every road segment, learned day by day."""
     start = ForgetfulCenters(ROAD_STATES.centers, SEGMENT_DECAY)
     learner = SegmentLearner(spark, scratch_path(spark, "segment_models"), start)
-    learner.run(stream_table(spark, data_dir, "traffic_readings", batch_bytes=None))
+    learner.run(stream_table(spark, data_dir, "traffic_readings"))
     return learner.models()
 
 
 def _learned_versions(spark: SparkSession, data_dir: str, *starts: ForgetfulCenters) -> DataFrame:
     learner = TopicLearner(spark, scratch_path(spark, "learning"))
     learner.start(ModelVersion.first(*starts))
-    learner.run(message_stream(spark, data_dir, in_time_order=True))
+    learner.run(message_stream(spark, data_dir))
     return learner.history.table(ROOM_FEATURES)

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import DataStreamReader
 from sensorflock.storage import filesystem
 
 _LINES = "file_id bigint, line_no bigint, line_text string"
+_PLACE = "topic string, partition_id bigint, msg_offset bigint, arrived_at timestamp_ntz"
 
 SCHEMAS = {
     "occupancy_readings": (
@@ -21,10 +22,8 @@ SCHEMAS = {
     "traffic_csv": _LINES,
     "history_lines": _LINES,
     "replay_lines": _LINES,
-    "topic_messages": (
-        "topic string, partition_id bigint, msg_offset bigint, arrived_at timestamp_ntz, "
-        "msg_key binary, payload binary"
-    ),
+    "topic_messages": f"{_PLACE}, msg_key binary, payload binary",
+    "topic_deliveries": f"{_PLACE}, delivery_no bigint, msg_key binary, payload binary",
     "embeddings": "vec_id bigint, embedding array<float>",
 }
 
@@ -40,17 +39,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int | None = BATCH_BYTES) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     return stream_parquet(spark, table_path(data_dir, name), SCHEMAS[name], batch_bytes)
 
 
-def stream_parquet(spark: SparkSession, path: str, schema: str, batch_bytes: int | None = BATCH_BYTES) -> DataFrame:
+def stream_parquet(spark: SparkSession, path: str, schema: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     return stream_files(spark, spark.readStream.format("parquet").schema(schema), path, batch_bytes)
 
 
-def stream_files(spark: SparkSession, reader: DataStreamReader, path: str, batch_bytes: int | None) -> DataFrame:
-    """Stream a growing folder or a single file. Without ``batch_bytes``, a micro-batch takes all there is."""
-    if batch_bytes:
-        reader = reader.option("maxBytesPerTrigger", batch_bytes)
+def stream_files(spark: SparkSession, reader: DataStreamReader, path: str, batch_bytes: int) -> DataFrame:
+    """Stream a growing folder or a single file, in micro-batches of about ``batch_bytes``."""
+    reader = reader.option("maxBytesPerTrigger", batch_bytes)
     # The file source refuses the path of one file, but accepts a pattern that matches only that file.
     return reader.load(f"{path[:-1]}[{path[-1]}]" if filesystem.is_file(spark, path) else path)

@@ -21,7 +21,7 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     return number_lines(_located(spark.read.text(path, lineSep=_LINE_FEED)))
 
 
-def stream_text(spark: SparkSession, path: str, batch_bytes: int | None = BATCH_BYTES) -> DataFrame:
+def stream_text(spark: SparkSession, path: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Lines as a stream whose micro-batches hold whole files, ready for ``number_lines``."""
     reader = spark.readStream.format("text").option("lineSep", _LINE_FEED)
     return _located(stream_files(spark, reader, path, batch_bytes))

@@ -51,7 +51,7 @@ class FolderTopic:
 
     path: str
     name: str = READINGS_TOPIC
-    batch_bytes: int | None = BATCH_BYTES
+    batch_bytes: int = BATCH_BYTES
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
         return stream_parquet(spark, self.path, _MESSAGES, self.batch_bytes).where(F.col("topic") == self.name)

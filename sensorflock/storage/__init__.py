@@ -1 +1 @@
-"""Parquet tables that jobs write: scratch space, quarantines, versions and upserts."""
+"""Parquet tables that jobs write: scratch space, quarantines, versions, upserts and exports."""

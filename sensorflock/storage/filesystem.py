@@ -28,3 +28,18 @@ def qualified(spark: SparkSession, path: str) -> str:
     """The path with its scheme and authority, so that it means the same on every machine."""
     filesystem, hadoop_path = _resolve(spark, path)
     return filesystem.makeQualified(hadoop_path).toString()
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of all files under a path."""
+    filesystem, hadoop_path = _resolve(spark, path)
+    return filesystem.getContentSummary(hadoop_path).getLength()
+
+
+def move_into(spark: SparkSession, path: str, folder: str) -> None:
+    """Move a file or folder into a folder that holds nothing of its name."""
+    filesystem, source = _resolve(spark, path)
+    _, target = _resolve(spark, f"{folder}/{source.getName()}")
+    filesystem.mkdirs(target.getParent())
+    if filesystem.exists(target) or not filesystem.rename(source, target):
+        raise OSError(f"cannot move {path} into {folder}")

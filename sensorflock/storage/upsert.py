@@ -1,17 +1,20 @@
 """A Parquet table with one row per key, kept current by merging loads into it."""
 
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sensorflock.frames import Schema, as_struct, collect_at_most
+from sensorflock.frames import Schema, as_struct
 from sensorflock.storage import filesystem
 from sensorflock.storage.versioned import VersionedTable
 
-MAX_SHARDS = 4096
-_SHARD = "shard"
+_SINCE = "since"
+
+# Once this many runs of like size have piled up, the next merge absorbs them.
+_RUNS_TO_ABSORB = 4
 
 
 def keep_greatest(rows: DataFrame, key: str, precedence: Sequence[str]) -> DataFrame:
@@ -24,67 +27,83 @@ def keep_greatest(rows: DataFrame, key: str, precedence: Sequence[str]) -> DataF
     return winners.select(key, "winner.*").select(*rows.columns)
 
 
+class _Run(NamedTuple):
+    """A folder with one row for each key that the merges from ``since`` to its own have touched."""
+
+    since: int
+    folder: str
+
+
 class UpsertTable:
     """Of all rows ever merged for a key, the table holds the greatest by ``precedence``.
 
     Merging is therefore idempotent, and the order of loads does not matter. Each merge commits a new
     version, so a stopped merge leaves the earlier table readable and can be run again.
 
-    ``shard`` is a non-negative integer function of the key and must stay the same for the table's life.
-    With it, a merge rewrites only the shards that its load touches; without it, the whole table.
+    A merge writes its own keys only, as a *run*, and reading resolves the runs. To keep them few, a merge now
+    and then absorbs the newest runs, but none much larger than those after it. So a row is rewritten a
+    logarithmic number of times, and small loads never rewrite a large table.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: Schema,
-        *,
-        key: str,
-        precedence: Sequence[str],
-        shard: Column | None = None,
-    ):
-        self._key = key
-        self._precedence = precedence
-        self._shard = shard
+    def __init__(self, spark: SparkSession, path: str, schema: Schema, *, key: str, precedence: Sequence[str]):
+        self._spark, self._key, self._precedence = spark, key, precedence
         self._columns = as_struct(schema).names
-        stored_schema = StructType(list(as_struct(schema).fields)).add(_SHARD, "integer")
-        self._versions = VersionedTable(spark, path, stored_schema, [_SHARD])
-        self._latest = -1
-        self._folders: dict[int, str] = {}
-        stored = list(self._versions.folders().items())
-        self._take_in(stored[-1:] if shard is None else stored)
+        stored_schema = StructType(list(as_struct(schema).fields)).add(_SINCE, "long")
+        self._versions = VersionedTable(spark, path, stored_schema, [_SINCE])
 
     def has(self, version: int) -> bool:
         """Whether the merge with this number is complete. Merges are numbered from 0."""
-        self._catch_up()
-        return version <= self._latest
-
-    def read(self, shards: Collection[int] | None = None) -> DataFrame:
-        """The current rows, of all shards or only of the given ones."""
-        self._catch_up()
-        folders = [path for shard, path in self._folders.items() if shards is None or shard in shards]
-        return self._versions.read_folders(folders).select(*self._columns)
-
-    def merge(self, load: DataFrame) -> None:
-        """Merge a load as the next version."""
-        candidates = self.read(self._touched_shards(load)).unionByName(load.select(*self._columns))
-        merged = keep_greatest(candidates, self._key, self._precedence)
-        shard = F.lit(0) if self._shard is None else self._shard
-        self._versions.commit(self._latest + 1, merged.withColumn(_SHARD, shard))
-
-    def _touched_shards(self, load: DataFrame) -> set[int] | None:
-        if self._shard is None or not self.has(0):
-            return None
-        return {row[0] for row in collect_at_most(load.select(self._shard).distinct(), MAX_SHARDS, "shards")}
-
-    def _catch_up(self) -> None:
-        while following := self._versions.folders(self._latest + 1):
-            self._take_in(following.items())
-
-    def _take_in(self, versions: Iterable[tuple[int, str]]) -> None:
-        """Let the shards that each version wrote take the place of their earlier folders."""
-        for version, folder in versions:
-            written = filesystem.glob(self._versions.spark, f"{folder}/{_SHARD}=*")
-            self._folders |= {int(path.rpartition("=")[2]): path for path in written}
-            self._latest = version
+        return self._versions.has(version)
+
+    def read(self, as_of: int | None = None) -> DataFrame:
+        """The current rows, or those right after an earlier merge."""
+        runs = self._runs(self._versions.latest() if as_of is None else as_of)
+        oldest = self._rows(runs[:1])
+        if len(runs) < 2:
+            return oldest
+        # Most rows are in the oldest run, and only those whose keys came again have to be compared.
+        newer = self._rows(runs[1:])
+        revised = newer.select(F.col(self._key).alias("_revised")).distinct()
+        same_key = F.col(self._key).eqNullSafe(F.col("_revised"))
+        contested = oldest.join(revised, same_key, "left_semi").unionByName(newer)
+        return oldest.join(revised, same_key, "left_anti").unionByName(self._winners(contested))
+
+    def merge(self, load: DataFrame, onto: int | None = None) -> int:
+        """Merge a load, and return the new version. Merging ``onto`` an earlier version drops the merges since."""
+        version = self._versions.latest() + 1
+        onto = version - 1 if onto is None else onto
+        absorbed = self._piled_up(self._runs(onto))
+        merged = self._winners(self._rows(absorbed).unionByName(load.select(*self._columns)))
+        since = F.lit(absorbed[0].since if absorbed else onto + 1).cast("long")
+        self._versions.commit(version, merged.hint("rebalance").withColumn(_SINCE, since))
+        return version
+
+    def superseded(self) -> list[str]:
+        """The folders that the current rows do not need, for a retention job to expire."""
+        latest = self._versions.latest()
+        written = {folder for version in range(latest) for folder in self._versions.partitions(version).values()}
+        return sorted(written - {run.folder for run in self._runs(latest)})
+
+    def _runs(self, version: int) -> list[_Run]:
+        """The runs that make up a version, oldest first. A merge of no rows has left none."""
+        runs = []
+        while version >= 0:
+            written = [_Run(*run) for run in self._versions.partitions(version).items()]
+            runs = written + runs
+            version = (written[0].since if written else version) - 1
+        return runs
+
+    def _piled_up(self, runs: list[_Run]) -> list[_Run]:
+        count = total = 0
+        for run in reversed(runs):
+            size = filesystem.size(self._spark, run.folder)
+            if count and size > 2 * total:
+                break
+            count, total = count + 1, total + size
+        return runs[-count:] if count >= _RUNS_TO_ABSORB else []
+
+    def _rows(self, runs: Sequence[_Run]) -> DataFrame:
+        return self._versions.read_folders([run.folder for run in runs]).select(*self._columns)
+
+    def _winners(self, rows: DataFrame) -> DataFrame:
+        return keep_greatest(rows, self._key, self._precedence)

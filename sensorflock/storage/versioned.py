@@ -1,8 +1,8 @@
 """A Parquet table that grows by numbered, all-or-nothing writes."""
 
-import re
 import uuid
-from collections.abc import Sequence
+from bisect import bisect_left
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -13,13 +13,15 @@ from sensorflock.storage import filesystem
 VERSION = "version"
 
 _MARK_WHEN_COMPLETE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+_LONGEST_RANGE = 1024
 
 
 class VersionedTable:
     """Each write goes to a new folder ``version=N/attempt=...``, which counts once Spark marks it complete.
 
     A write that dies leaves no mark, so readers never see it. A complete version is never written again,
-    which makes a repeated micro-batch harmless. Nothing is deleted. There must be one writer at a time.
+    which makes a repeated micro-batch harmless. Versions are numbered from 0 without gaps, so none has to be
+    listed that is not read. Nothing is deleted. There must be one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: Schema, partition_by: Sequence[str] = ()):
@@ -27,19 +29,23 @@ class VersionedTable:
         self.path = path
         self.schema = as_struct(schema)
         self.partition_by = list(partition_by)
-
-    def folders(self, version: int | None = None) -> dict[int, str]:
-        """The folder of every complete version, oldest first, or only of the given one."""
-        pattern = f"{self.path}/{VERSION}={'*' if version is None else version}/attempt=*/_SUCCESS"
-        folders = [mark.removesuffix("/_SUCCESS") for mark in filesystem.glob(self.spark, pattern)]
-        return dict(sorted((int(re.search(r"=(\d+)/attempt=\w+$", folder)[1]), folder) for folder in folders))
+        self._known = -1
 
     def has(self, version: int) -> bool:
-        return bool(self.folders(version))
+        return bool(self._marks(version))
 
     def latest(self) -> int:
-        """The newest complete version, or -1."""
-        return max(self.folders(), default=-1)
+        """The newest complete version, or -1. It is found by doubling steps from the last one seen."""
+        step = 1
+        while self.has(self._known + step):
+            self._known, step = self._known + step, 2 * step
+        self._known += bisect_left(range(1, step), True, key=lambda more: not self.has(self._known + more))
+        return self._known
+
+    def partitions(self, version: int) -> dict[int, str]:
+        """A version's folders by their value of the first partition column, which must be an integer."""
+        folders = filesystem.glob(self.spark, f"{self._folder(version)}/{self.partition_by[0]}=*")
+        return {int(folder.rpartition("=")[2]): folder for folder in folders}
 
     def commit(self, version: int, rows: DataFrame) -> None:
         """Write a version, unless it is complete already."""
@@ -50,13 +56,19 @@ class VersionedTable:
 
     def read(self, version: int) -> DataFrame:
         """The rows of one version."""
-        if not (found := self.folders(version)):
-            raise LookupError(f"{self.path} has no version {version}")
-        return self.read_folders([found[version]]).drop(VERSION)
+        return self.read_folders([self._folder(version)]).drop(VERSION)
+
+    def read_range(self, first: int = 0, last: int | None = None) -> DataFrame:
+        """The rows of a range of versions, by default of all, each with its ``version``."""
+        last = self.latest() if last is None else last
+        return self.read_folders([self._folder(version) for version in range(first, last + 1)])
 
-    def read_all(self) -> DataFrame:
-        """The rows of all complete versions, each with its ``version``."""
-        return self.read_folders(list(self.folders().values()))
+    def read_backwards(self) -> Iterator[DataFrame]:
+        """All versions in ranges of doubling length, newest range first, for searches that mostly end early."""
+        last, length = self.latest(), 2
+        while last >= 0:
+            yield self.read_range(max(last - length + 1, 0), last)
+            last, length = last - length, min(2 * length, _LONGEST_RANGE)
 
     def read_folders(self, folders: Sequence[str]) -> DataFrame:
         """The rows in some of the table's folders, each with its ``version``."""
@@ -65,3 +77,11 @@ class VersionedTable:
             return small_table(self.spark, [], schema)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*folders).select(*schema.names)
+
+    def _marks(self, version: int) -> list[str]:
+        return filesystem.glob(self.spark, f"{self.path}/{VERSION}={version}/attempt=*/_SUCCESS")
+
+    def _folder(self, version: int) -> str:
+        if not (marks := self._marks(version)):
+            raise LookupError(f"{self.path} has no version {version}")
+        return marks[0].removesuffix("/_SUCCESS")

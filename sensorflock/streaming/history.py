@@ -10,15 +10,16 @@ import numpy as np
 from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sensorflock.frames import collect_at_most, small_table
+from sensorflock.frames import small_table
 from sensorflock.models import ClusterTotals, ForgetfulCenters
 from sensorflock.storage.versioned import VERSION, VersionedTable
+from sensorflock.streaming.intervals import INTERVAL, Progress
 
 _SCHEMA = (
     "model_version bigint, batch_start timestamp_ntz, model_no int, decay double, split_seen boolean, "
-    "cluster_id int, weight double, center array<double>, n_records bigint, cost double, sums array<double>"
+    "cluster_id int, weight double, center array<double>, n_records bigint, cost double, sums array<double>, "
+    f"{INTERVAL} bigint, landed bigint, pending bigint"
 )
-_MAX_ROWS_PER_COMMIT = 1_000_000
 
 
 class ModelVersion(NamedTuple):
@@ -28,21 +29,24 @@ class ModelVersion(NamedTuple):
     batch_start: datetime | None
     models: Sequence[ForgetfulCenters]
     batches: Sequence[ClusterTotals]
+    progress: Progress = Progress()
 
     @classmethod
     def first(cls, *models: ForgetfulCenters) -> Self:
         return cls(0, None, models, [ClusterTotals.of_nothing(model.centers) for model in models])
 
-    def after(self, batch_start: datetime | None, batches: Sequence[ClusterTotals]) -> Self:
+    def after(
+        self, batch_start: datetime | None, batches: Sequence[ClusterTotals], progress: Progress = Progress()
+    ) -> Self:
         models = [model.learned(batch).revived() for model, batch in zip(self.models, batches, strict=True)]
-        return ModelVersion(self.number + 1, batch_start, models, batches)
+        return ModelVersion(self.number + 1, batch_start, models, batches, progress)
 
 
 class ModelHistory:
     """Model versions, stored in numbered commits.
 
-    Commit 0 starts the model and each micro-batch adds one more. A batch that spans micro-batches appears
-    in several commits, of which the last counts.
+    Commit 0 starts the model, and each later one holds a few consecutive versions. After a late message, a commit
+    starts at an earlier version again; it then replaces that version and all that had followed it.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -54,19 +58,26 @@ class ModelHistory:
     def commit(self, commit: int, versions: Sequence[ModelVersion]) -> None:
         rows = [
             (number, start, no, model.decay, model.split_seen, j, model.weights[j], model.centers[j])
-            + (int(batch.sizes[j]), batch.costs[j], batch.sums[j])
-            for number, start, models, batches in versions
+            + (int(batch.sizes[j]), batch.costs[j], batch.sums[j], *progress)
+            for number, start, models, batches, progress in versions
             for no, (model, batch) in enumerate(zip(models, batches))
             for j in range(model.k)
         ]
         self._commits.commit(commit, small_table(self._commits.spark, rows, self._commits.schema))
 
-    def committed(self, commit: int) -> list[ModelVersion]:
-        """The versions in one commit, oldest first."""
-        return _versions(self._commits.read(commit))
+    def append(self, versions: Sequence[ModelVersion]) -> None:
+        self.commit(self._commits.latest() + 1, versions)
 
     def latest(self) -> ModelVersion:
-        return self.committed(self._commits.latest())[-1]
+        return _versions(self._commits.read(self._commits.latest()))[-1]
+
+    def latest_before(self, interval: int) -> ModelVersion:
+        """The newest current version that has learned nothing of an interval or of any later one."""
+        for commits in self._commits.read_backwards():
+            earlier = commits.where(F.col(INTERVAL) < interval)
+            if (commit := earlier.agg(F.max(VERSION)).first()[0]) is not None:
+                return _versions(earlier.where(F.col(VERSION) == commit))[-1]
+        raise LookupError(f"{self._commits.path} has no model to start from")
 
     def version(self, number: int) -> ModelVersion:
         found = _versions(self._rows(number))
@@ -76,25 +87,34 @@ class ModelHistory:
 
     def table(self, features: Sequence[str], number: int | None = None) -> DataFrame:
         """One row per cluster of every version, or of one, with the centre under the features' names."""
-        total_weight = F.sum("weight").over(Window.partitionBy("model_version", "model_no"))
-        centers = {name: F.col("center")[i] for i, name in enumerate(features)}
-        return self._rows(number).withColumns({**centers, "total_weight": total_weight}).drop("center", "sums")
+        return _with_named_centers(self._rows(number), features)
+
+    def revisions(self, features: Sequence[str]) -> DataFrame:
+        """As ``table``, but with the replaced versions too. ``landed`` is the newest micro-batch that each knew of."""
+        return _with_named_centers(self._commits.read_range(), features)
 
     def _rows(self, number: int | None) -> DataFrame:
-        rows = self._commits.read_all()
+        rows = self._commits.read_range().where(F.col("model_version") <= self.latest().number)
         if number is not None:
             rows = rows.where(F.col("model_version") == number)
         last = F.max(VERSION).over(Window.partitionBy("model_version"))
-        return rows.withColumn("_last", last).where(F.col(VERSION) == F.col("_last")).drop(VERSION, "_last")
+        return rows.withColumn("_last", last).where(F.col(VERSION) == F.col("_last")).drop("_last")
+
+
+def _with_named_centers(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    total_weight = F.sum("weight").over(Window.partitionBy("model_version", VERSION, "model_no"))
+    centers = {name: F.col("center")[i] for i, name in enumerate(features)}
+    return rows.withColumns({**centers, "total_weight": total_weight}).drop("center", "sums", VERSION, "pending")
 
 
-def _versions(table: DataFrame) -> list[ModelVersion]:
-    rows = collect_at_most(table, _MAX_ROWS_PER_COMMIT, "rows of model state")
-    rows.sort(key=attrgetter("model_version", "model_no", "cluster_id"))
+def _versions(of_one_commit: DataFrame) -> list[ModelVersion]:
+    rows = sorted(of_one_commit.collect(), key=attrgetter("model_version", "model_no", "cluster_id"))
+    identity = attrgetter("model_version", "batch_start", INTERVAL, "landed", "pending")
     versions = []
-    for (number, start), of_version in groupby(rows, attrgetter("model_version", "batch_start")):
+    for (number, start, *progress), of_version in groupby(rows, identity):
         per_model = [list(clusters) for _, clusters in groupby(of_version, attrgetter("model_no"))]
-        versions.append(ModelVersion(number, start, list(map(_model, per_model)), list(map(_batch, per_model))))
+        models, batches = list(map(_model, per_model)), list(map(_batch, per_model))
+        versions.append(ModelVersion(number, start, models, batches, Progress(*progress)))
     return versions
 
 

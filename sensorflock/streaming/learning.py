@@ -1,51 +1,51 @@
 """Streaming k-means over a topic.
 
-The model is one for all rows, so keyed streaming state would send every row to a single task. Instead
-each micro-batch reads the model from its history, sums rows by cluster on the executors, and commits the
-next versions. A micro-batch whose commit exists is skipped, so none is learned from twice.
+The model is one for all rows, so keyed streaming state would send every row to a single task. Instead each
+micro-batch is landed by arrival interval. The intervals are then summed by cluster on the executors, one after
+another, and the versions of the model are committed to its history.
 """
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import timedelta
+from itertools import batched, pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorflock.frames import cached, collect_at_most, double_fields, small_table
+from sensorflock.frames import double_fields, small_table
 from sensorflock.functions import algebra
-from sensorflock.functions.columns import local_time
-from sensorflock.models import ClusterTotals
-from sensorflock.operators.points import sized_for_passes
+from sensorflock.functions.columns import EPOCH, local_time
 from sensorflock.operators.totals import cluster_totals
 from sensorflock.sensors import ROOM_FEATURES
 from sensorflock.storage.quarantine import REASON
 from sensorflock.storage.versioned import VERSION, VersionedTable
 from sensorflock.streaming.feeds import MESSAGE_ORIGIN, parse_messages
 from sensorflock.streaming.history import ModelHistory, ModelVersion
-from sensorflock.streaming.runner import UNTIL_DRAINED, Schedule, run_stream
+from sensorflock.streaming.intervals import INTERVAL, IntervalLog, Step, earliest_since
+from sensorflock.streaming.runner import BATCH_SECONDS, UNTIL_DRAINED, Schedule, run_stream
 
-# A micro-batch may span this many batches, nearly six days of them. It bounds the model versions that
-# are held in memory and broadcast.
-MAX_BATCHES_PER_TRIGGER = 100_000
+# A stop undoes the learning of at most this many intervals. It also bounds the versions in memory and in a broadcast.
+INTERVALS_PER_COMMIT = 16
 
-_PREDICTIONS = (
-    f"{MESSAGE_ORIGIN}, record_key double, prediction int, squared_distance double, batch_start timestamp_ntz"
-)
+_IDENTITY = f"{MESSAGE_ORIGIN}, record_key double"
+_RECORDS = f"{_IDENTITY}, batch_start timestamp_ntz, valid boolean, {double_fields(ROOM_FEATURES)}"
+_PREDICTIONS = f"{_IDENTITY}, prediction int, squared_distance double, batch_start timestamp_ntz, {INTERVAL} bigint"
 
 
 class TopicLearner:
     """Learns from each clock-aligned arrival interval of a topic in turn.
 
-    Where Spark cuts its micro-batches does not matter. One may hold many intervals, and an interval may
-    span several: the newest stays open, and more of its messages add to its totals. A message that comes
-    after its own interval was closed counts in the open one.
+    A message always counts in its own interval. If it comes late, that interval and all later ones are learned
+    again, and their versions and predictions replace the earlier ones. So the result depends neither on where
+    Spark cuts its micro-batches, nor on the order of delivery, nor on restarts.
     """
 
     def __init__(self, spark: SparkSession, folder: str, *, keep_predictions: bool = False):
         self.folder = folder
         self.history = ModelHistory(spark, f"{folder}/model")
+        self._log = IntervalLog(spark, f"{folder}/records", _RECORDS)
         self._keep_predictions = keep_predictions
-        self._predictions = VersionedTable(spark, f"{folder}/predictions", _PREDICTIONS)
+        self._predictions = VersionedTable(spark, f"{folder}/predictions", _PREDICTIONS, [INTERVAL])
 
     @property
     def started(self) -> bool:
@@ -55,42 +55,50 @@ class TopicLearner:
         """Store the versions to learn on from. A learner that was started before keeps its own."""
         self.history.commit(0, versions)
 
-    def run(self, messages: DataFrame, schedule: Schedule = UNTIL_DRAINED) -> None:
-        run_stream(messages.writeStream.foreachBatch(self.learn), self.folder, schedule)
-
-    def predictions(self) -> DataFrame:
-        """Each valid message's cluster under the first model, as it was before the message's batch."""
-        return self._predictions.read_all().drop(VERSION)
+    def run(self, messages: DataFrame, schedule: Schedule = UNTIL_DRAINED, max_intervals: int | None = None) -> None:
+        """Follow a stream. A backlog that is drained is landed first, so that its order causes no relearning."""
+        on_batch = self.learn if schedule.every_seconds else self.land
+        run_stream(messages.writeStream.foreachBatch(on_batch), self.folder, schedule)
+        self.catch_up(max_intervals)
 
     def learn(self, messages: DataFrame, micro_batch: int) -> None:
-        if self.history.has(micro_batch + 1):
-            return
-        versions = self.history.committed(micro_batch)[-2:]
-        with cached(self._records(messages, open_start=versions[-1].batch_start)) as records:
-            sizes = collect_at_most(records.groupBy("batch_start").count(), MAX_BATCHES_PER_TRIGGER, "batches")
-            for start, size in sorted(sizes):
-                batch = records.where(F.col("valid") & (F.col("batch_start") == local_time(start)))
-                _learn_batch(versions, start, sized_for_passes(batch, size))
-            if self._keep_predictions:
-                self._predictions.commit(micro_batch, _scored_before_learning(records.where("valid"), versions))
-        self.history.commit(micro_batch + 1, versions)
-
-    def _records(self, messages: DataFrame, open_start: datetime | None) -> DataFrame:
-        records = parse_messages(messages).withColumn("valid", F.col(REASON).isNull())
-        if open_start:
-            records = records.withColumn("batch_start", F.greatest("batch_start", local_time(open_start)))
-        identity = ["partition_id", "msg_offset", "record_key"] if self._keep_predictions else []
-        # Sorted, each cached block holds one or two intervals, and a batch's pass skips all other blocks.
-        return records.select("batch_start", "valid", *identity, *ROOM_FEATURES).sortWithinPartitions("batch_start")
-
-
-def _learn_batch(versions: list[ModelVersion], start: datetime, records: DataFrame) -> None:
-    """Append the version after a batch, in place of the last one if that covered the batch's beginning."""
-    begun = versions.pop() if versions[-1].batch_start == start else None
-    batches = cluster_totals(records, ROOM_FEATURES, versions[-1].models)
-    if begun:
-        batches = [ClusterTotals(old.table + new.table) for old, new in zip(begun.batches, batches)]
-    versions.append(versions[-1].after(start, batches))
+        self.land(messages, micro_batch)
+        self.catch_up()
+
+    def land(self, messages: DataFrame, micro_batch: int) -> None:
+        """Store a micro-batch once. Invalid messages are kept too: their interval is a batch all the same."""
+        seconds = F.timestamp_diff("SECOND", local_time(EPOCH), F.col("batch_start"))
+        columns = {"valid": F.col(REASON).isNull(), INTERVAL: F.floor(seconds / BATCH_SECONDS)}
+        self._log.land(micro_batch, parse_messages(messages).withColumns(columns))
+
+    def catch_up(self, max_intervals: int | None = None) -> None:
+        """Learn all that has landed, or stop after ``max_intervals`` and leave the rest to the next call."""
+        current = self.history.latest()
+        touched = earliest_since(self._log.parts(current.progress.landed + 1), current.progress)
+        if touched <= current.progress.interval:
+            current = self.history.latest_before(touched)
+        for steps in batched(self._log.steps_after(current.progress)[:max_intervals], INTERVALS_PER_COMMIT):
+            current = self._learn_and_commit(current, steps)
+
+    def predictions(self) -> DataFrame:
+        """Each learned valid message's cluster under the first model, as it was before the message's batch."""
+        newest, learned = {}, self.history.latest().progress.interval
+        for version in range(self._predictions.latest() + 1):
+            newest |= self._predictions.partitions(version)
+        folders = [folder for interval, folder in newest.items() if interval <= learned]
+        return self._predictions.read_folders(folders).drop(VERSION, INTERVAL)
+
+    def _learn_and_commit(self, current: ModelVersion, steps: Sequence[Step]) -> ModelVersion:
+        versions = [current]
+        for step in steps:
+            totals = cluster_totals(self._log.read([step]).where("valid"), ROOM_FEATURES, versions[-1].models)
+            start = EPOCH + timedelta(seconds=step.progress.interval * BATCH_SECONDS)
+            versions.append(versions[-1].after(start, totals, step.progress))
+        if self._keep_predictions:
+            scored = _scored_before_learning(self._log.read(steps).where("valid"), versions)
+            self._predictions.commit(self._predictions.latest() + 1, scored)
+        self.history.append(versions[1:])
+        return versions[-1]
 
 
 def _scored_before_learning(records: DataFrame, versions: Sequence[ModelVersion]) -> DataFrame:
@@ -98,7 +106,7 @@ def _scored_before_learning(records: DataFrame, versions: Sequence[ModelVersion]
     names = algebra.parameter_names("_center", model.centers.shape)
     centers = small_table(
         records.sparkSession,
-        [(after.batch_start, *before.models[0].centers.flat) for before, after in zip(versions, versions[1:])],
+        [(after.batch_start, *before.models[0].centers.flat) for before, after in pairwise(versions)],
         f"batch_start timestamp_ntz, {double_fields(names.flat)}",
     )
     paired = records.join(F.broadcast(centers), "batch_start")

@@ -84,7 +84,7 @@ def monitor_first_predictions(
 
     writer = scored.writeStream.foreachBatch(lambda rows, number: candidates.commit(number, first(rows)))
     run_stream(writer, folder, schedule)
-    return first(candidates.read_all().drop(VERSION))
+    return first(candidates.read_range().drop(VERSION))
 
 
 def _first_sightings(stream: DataFrame) -> DataFrame:

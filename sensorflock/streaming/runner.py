@@ -27,17 +27,18 @@ class Schedule:
     """When micro-batches are cut and when the stream stops.
 
     Without ``every_seconds``, the input that is there at the start is processed and the stream ends.
-    With it, a micro-batch is cut by the wall clock, until ``stop_when_idle`` finds one without input.
-    ``stop_after_seconds`` ends either kind early; the next run goes on from there.
+    With it, a micro-batch is cut by the wall clock, and a pause in the input is waited out. Only a source that the
+    caller declares ``finite``, such as a closed archive, ends the run once it is drained.
+    ``stop_after_seconds`` ends either kind; the next run goes on from there.
     """
 
     every_seconds: float | None = None
     stop_after_seconds: float | None = None
-    stop_when_idle: bool = False
+    finite: bool = False
 
 
 UNTIL_DRAINED = Schedule()
-TIMED_RUN = Schedule(BATCH_SECONDS, RUN_SECONDS, stop_when_idle=True)
+TIMED_RUN = Schedule(BATCH_SECONDS, RUN_SECONDS)
 
 
 def run_stream(writer: DataStreamWriter, folder: str, schedule: Schedule = UNTIL_DRAINED) -> None:
@@ -51,7 +52,7 @@ def run_stream(writer: DataStreamWriter, folder: str, schedule: Schedule = UNTIL
     query = writer.option("checkpointLocation", f"{folder}/checkpoint").start()
     try:
         while not query.awaitTermination(_POLL_SECONDS):
-            if time.monotonic() >= deadline or (schedule.stop_when_idle and _is_idle(query)):
+            if time.monotonic() >= deadline or (schedule.finite and _is_idle(query)):
                 _let_batch_finish(query)
                 break
     finally:

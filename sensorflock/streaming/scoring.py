@@ -29,6 +29,7 @@ class FeedScorer:
 
     ``records`` holds predictions and, apart from them, invalid lines. ``reports`` holds counts per cluster
     with the centres. Both have a folder for each batch's time. ``previews`` holds the first few predictions.
+    Each reader takes the micro-batch to read from, and lists none before it.
     """
 
     def __init__(self, feed: Feed, model: Centers, folder: str, watcher: Watcher | None = None):
@@ -47,7 +48,9 @@ class FeedScorer:
     def score(self, lines: DataFrame, micro_batch: int) -> None:
         """Write one micro-batch. Whatever an earlier delivery of it completed is left as it is."""
         scored = self.model.transform(self.feed.parse(lines), ROOM_FEATURES)
-        self._records.commit(micro_batch, flagged(scored, self._text))
+        records = flagged(scored, self._text).select(*self._records.schema.names)
+        # Gathered by folder, the rows make as many files as their size needs, however many tasks read them.
+        self._records.commit(micro_batch, records.hint("rebalance", *self._records.partition_by))
         stored = self._records.read(micro_batch)
         preview = Screened.of(stored).accepted.orderBy(self._origin).limit(PREVIEW_ROWS)
         run_together(
@@ -59,24 +62,24 @@ class FeedScorer:
             self._watcher("report", self._reports.read(micro_batch))
             self._watcher("preview", self._previews.read(micro_batch))
 
-    def predictions(self) -> DataFrame:
-        records = Screened.of(self._records.read_all())
+    def predictions(self, since: int = 0) -> DataFrame:
+        records = Screened.of(self._records.read_range(since))
         return records.accepted.select(*self._origin, "record_key", "prediction")
 
-    def rejected(self) -> DataFrame:
-        records = Screened.of(self._records.read_all())
+    def rejected(self, since: int = 0) -> DataFrame:
+        records = Screened.of(self._records.read_range(since))
         return records.rejected.select(*self._origin, REASON, "field_no", *self._text)
 
-    def previews(self) -> DataFrame:
-        return self._previews.read_all().withColumnRenamed(VERSION, "micro_batch")
+    def previews(self, since: int = 0) -> DataFrame:
+        return self._previews.read_range(since).withColumnRenamed(VERSION, "micro_batch")
 
-    def reports_by_batch(self) -> DataFrame:
+    def reports_by_batch(self, since: int = 0) -> DataFrame:
         """One row per ``batch_start`` and cluster, however many micro-batches the batch spanned."""
-        return _summed(self._reports.read_all(), "batch_start")
+        return _summed(self._reports.read_range(since), "batch_start")
 
-    def reports_by_trigger(self) -> DataFrame:
+    def reports_by_trigger(self, since: int = 0) -> DataFrame:
         """One row per ``micro_batch`` and cluster."""
-        return _summed(self._reports.read_all().withColumnRenamed(VERSION, "micro_batch"), "micro_batch")
+        return _summed(self._reports.read_range(since).withColumnRenamed(VERSION, "micro_batch"), "micro_batch")
 
     def _report(self, stored: DataFrame) -> DataFrame:
         invalid = F.col(QUARANTINED)

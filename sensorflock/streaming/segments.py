@@ -4,21 +4,27 @@ The state lives in a table rather than in keyed streaming state, which would han
 rows to one task.
 """
 
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorflock.frames import double_fields, small_table
 from sensorflock.functions.columns import array_literal
 from sensorflock.models import ClusterTotals, ForgetfulCenters, Mixture
 from sensorflock.models.mixture import MLLIB_DENSITY_FLOOR
 from sensorflock.operators.blocks import PointBlock
 from sensorflock.operators.features import usable_rows
-from sensorflock.operators.group_batches import States
+from sensorflock.operators.group_batches import STAGE, States
 from sensorflock.operators.per_group import MAX_TASK_ROWS, fit_groups
 from sensorflock.sensors import ROAD_FEATURES
+from sensorflock.sources.tables import BATCH_BYTES
+from sensorflock.storage import filesystem
 from sensorflock.storage.upsert import UpsertTable, keep_greatest
+from sensorflock.storage.versioned import VERSION, VersionedTable
+from sensorflock.streaming.intervals import INTERVAL, IntervalLog, Progress, Step, earliest_since
 from sensorflock.streaming.runner import UNTIL_DRAINED, Schedule, run_stream
 
 _SEGMENT = "segment_id"
@@ -26,10 +32,12 @@ _RECENCY = ("measured_at", "received_at", "report_id", *ROAD_FEATURES)
 
 # A segment's newest day stays open: its totals are kept beside the model that they were measured under.
 _MODELS = (
-    f"{_SEGMENT} bigint, micro_batch bigint, n_records array<double>, weights array<double>, "
+    f"{_SEGMENT} bigint, commit_no bigint, n_records array<double>, weights array<double>, "
     "centers array<array<double>>, open_day double, open_totals array<array<double>>, "
     "prior_weights array<double>, prior_centers array<array<double>>"
 )
+_READINGS = f"{_SEGMENT} bigint, {double_fields(ROAD_FEATURES)}"
+_COMMITS = f"table_version bigint, {INTERVAL} bigint, landed bigint, pending bigint"
 
 
 def track_segment_states(
@@ -53,31 +61,50 @@ def track_segment_states(
 class SegmentLearner:
     """A forgetful k-means model for every segment, whose readings of one arrival day form one batch.
 
-    Clusters are never split. As with a topic, a day may span micro-batches, and a reading that is
-    delivered after a later day of its segment counts in that day.
+    Clusters are never split. Readings are landed under their own day. More of the newest day add to its totals;
+    one of an earlier day takes the models back to a commit that had not passed that day, and the readings since
+    are learned again. So neither micro-batch cuts, delivery order nor restarts change the result.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, start: ForgetfulCenters, max_task_rows: int = MAX_TASK_ROWS
+        self,
+        spark: SparkSession,
+        folder: str,
+        start: ForgetfulCenters,
+        max_task_rows: int = MAX_TASK_ROWS,
+        bytes_per_commit: int = BATCH_BYTES,
     ):
-        self.folder, self._start, self._max_task_rows = folder, start, max_task_rows
-        self._table = UpsertTable(spark, f"{folder}/table", _MODELS, key=_SEGMENT, precedence=["micro_batch"])
+        self.folder, self._spark, self._start = folder, spark, start
+        self._max_task_rows, self._bytes_per_commit = max_task_rows, bytes_per_commit
+        self._log = IntervalLog(spark, f"{folder}/readings", _READINGS)
+        self._table = UpsertTable(spark, f"{folder}/table", _MODELS, key=_SEGMENT, precedence=["commit_no"])
+        self._commits = VersionedTable(spark, f"{folder}/commits", _COMMITS)
 
     def run(self, readings: DataFrame, schedule: Schedule = UNTIL_DRAINED) -> None:
-        run_stream(readings.writeStream.foreachBatch(self.learn), self.folder, schedule)
+        """Follow a stream. A backlog that is drained is landed first, so that its order causes no relearning."""
+        on_batch = self.learn if schedule.every_seconds else self.land
+        run_stream(readings.writeStream.foreachBatch(on_batch), self.folder, schedule)
+        self.catch_up()
 
     def learn(self, readings: DataFrame, micro_batch: int) -> None:
-        if self._table.has(micro_batch):
-            return
-        rows = usable_rows(readings, ROAD_FEATURES).withColumn("day", F.unix_date(F.col("received_at").cast("date")))
-        days = F.sort_array(F.collect_set("day")).cast("array<double>")
-        daily = rows.groupBy(_SEGMENT, "day").count().groupBy(_SEGMENT)
-        arrivals = daily.agg(F.sum("count").alias("n_rows"), days.alias("days"), F.lit(0).alias("step"))
-        stored_or_new = [F.coalesce(name, array_literal(new)).alias(name) for name, new in self._new_model().items()]
-        starts = arrivals.join(self._table.read(), _SEGMENT, "left").select(*arrivals.columns, *stored_or_new)
-        routine = _DailyRoutine(self._start.k * (len(ROAD_FEATURES) + 2), self._start.decay)
-        learned = fit_groups(rows, starts, _SEGMENT, [*ROAD_FEATURES, "day"], routine, self._max_task_rows)
-        self._table.merge(learned.withColumn("micro_batch", F.lit(micro_batch)))
+        self.land(readings, micro_batch)
+        self.catch_up()
+
+    def land(self, readings: DataFrame, micro_batch: int) -> None:
+        columns = {name: F.col(name).cast("double") for name in ROAD_FEATURES}
+        day = F.unix_date(F.col("received_at").cast("date"))
+        rows = usable_rows(readings, ROAD_FEATURES).where(day.isNotNull())
+        self._log.land(micro_batch, rows.withColumns(columns | {INTERVAL: day}))
+
+    def catch_up(self) -> None:
+        """Learn all that has landed, committing after every ``bytes_per_commit`` of whole days."""
+        version, progress = self._last_valid_commit()
+        for steps in self._in_portions(self._log.steps_after(progress)):
+            commit = self._commits.latest() + 1
+            rows = self._log.read(steps).withColumnRenamed(INTERVAL, STAGE)
+            learned = self._learned(rows, self._table.read(as_of=version))
+            version = self._table.merge(learned.withColumn("commit_no", F.lit(commit)), onto=version)
+            self._commits.commit(commit, small_table(self._spark, [(version, *steps[-1].progress)], _COMMITS))
 
     def models(self) -> DataFrame:
         """One row per segment and cluster: the rows it has learned from, its weight and its centre."""
@@ -91,6 +118,37 @@ class SegmentLearner:
             *[F.col("center")[i].alias(name) for i, name in enumerate(ROAD_FEATURES)],
         )
 
+    def _last_valid_commit(self) -> tuple[int, Progress]:
+        """The table version and progress of the newest commit that had passed no day of a later micro-batch."""
+        for commits in self._commits.read_backwards():
+            rows = sorted(commits.collect(), key=lambda row: -row[VERSION])
+            parts = self._log.parts(rows[-1].landed + 1)
+            for row in rows:
+                progress = Progress(row[INTERVAL], row.landed, row.pending)
+                if progress.interval <= earliest_since(parts, progress):
+                    return row.table_version, progress
+        return -1, Progress()
+
+    def _in_portions(self, steps: Sequence[Step]) -> Iterator[list[Step]]:
+        portion, size = [], 0
+        for step in steps:
+            portion.append(step)
+            size += sum(filesystem.size(self._spark, part.folder) for part in step.parts)
+            if size >= self._bytes_per_commit or step is steps[-1]:
+                yield portion
+                portion, size = [], 0
+
+    def _learned(self, rows: DataFrame, stored: DataFrame) -> DataFrame:
+        """The next models of the segments that have rows, none of which is before its segment's open day."""
+        days = F.sort_array(F.collect_set(STAGE)).cast("array<double>")
+        daily = rows.groupBy(_SEGMENT, STAGE).count().groupBy(_SEGMENT)
+        arrivals = daily.agg(F.sum("count").alias("n_rows"), days.alias("days"), F.lit(0).alias("step"))
+        stored_or_new = [F.coalesce(name, array_literal(new)).alias(name) for name, new in self._new_model().items()]
+        first_day = F.col("days")[0].alias(STAGE)
+        starts = arrivals.join(stored, _SEGMENT, "left").select(*arrivals.columns, first_day, *stored_or_new)
+        routine = _DailyRoutine(self._start.k * (len(ROAD_FEATURES) + 2), self._start.decay)
+        return fit_groups(rows, starts, _SEGMENT, [*ROAD_FEATURES, STAGE], routine, self._max_task_rows)
+
     def _new_model(self) -> States:
         return {
             "n_records": np.zeros(self._start.k),
@@ -111,31 +169,31 @@ class _DailyRoutine:
     decay: float
 
     def totals(self, states: States, tiles: PointBlock) -> np.ndarray:
-        day, prior = self._next_batch(states)
-        of_day = PointBlock(tiles.values[..., :-1], tiles.weights * (tiles.values[..., -1] == day[:, None]))
-        return of_day.cluster_totals([prior])[0].table.reshape(-1, self.totals_size)
+        of_day = PointBlock(tiles.values[..., :-1], tiles.weights)
+        return of_day.cluster_totals([self._prior(states)])[0].table.reshape(-1, self.totals_size)
 
     def advance(self, states: States, totals: np.ndarray) -> States:
-        day, prior = self._next_batch(states)
+        day, prior = states[STAGE], self._prior(states)
         arrived = ClusterTotals(totals.reshape(states["open_totals"].shape))
-        whole_day = arrived.table + states["open_totals"] * (day <= states["open_day"])[:, None, None]
+        whole_day = arrived.table + states["open_totals"] * (day == states["open_day"])[:, None, None]
         learned, step = prior.learned(ClusterTotals(whole_day)), states["step"] + 1
+        next_day = np.pad(states["days"], [(0, 0), (0, 1)], constant_values=np.nan)[np.arange(len(step)), step]
         return {
             "n_records": states["n_records"] + arrived.sizes,
             "weights": learned.weights,
             "centers": learned.centers,
-            "open_day": np.maximum(day, states["open_day"]),
+            "open_day": day,
             "open_totals": whole_day,
             "prior_weights": prior.weights,
             "prior_centers": prior.centers,
             "step": step,
-            "done": step == np.isfinite(states["days"]).sum(axis=1),
+            STAGE: next_day,
+            "done": np.isnan(next_day),
         }
 
-    def _next_batch(self, states: States) -> tuple[np.ndarray, ForgetfulCenters]:
-        """Each segment's next day, and its model before the batch that this day counts in."""
-        day = states["days"][np.arange(len(states["step"])), states["step"]]
-        is_new = day > states["open_day"]
+    def _prior(self, states: States) -> ForgetfulCenters:
+        """Each segment's model before its current day."""
+        is_new = states[STAGE] > states["open_day"]
         centers = np.where(is_new[:, None, None], states["centers"], states["prior_centers"])
         weights = np.where(is_new[:, None], states["weights"], states["prior_weights"])
-        return day, ForgetfulCenters(centers, self.decay, weights)
+        return ForgetfulCenters(centers, self.decay, weights)

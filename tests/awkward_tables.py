@@ -98,6 +98,7 @@ def _added_rows() -> dict[str, list[dict]]:
         "history_lines": _lines(9001, ROOM_LINES),
         "replay_lines": _lines(9001, ROOM_LINES),
         "topic_messages": _messages(),
+        "topic_deliveries": [message | {"delivery_no": 2 + no % 2 * 97} for no, message in enumerate(_messages())],
         "embeddings": _vectors(),
     }
 

@@ -19,6 +19,15 @@ def test_messages_are_scored_before_they_are_learned_across_a_stop(run, tables):
     assert_same_rows(run(streams.stream_learn_and_score), scored[columns])
 
 
+def test_each_delivery_relearns_from_the_earliest_batch_that_it_touches(run, tables):
+    messages, expected = tables.messages_in("topic_deliveries"), []
+    for number, delivery in messages.groupby("delivery_no"):
+        versions, _ = brute.learn_messages(messages[messages.delivery_no <= number], START, 0.1)
+        expected.append(versions[versions.batch_start >= delivery.batch_start.min()].assign(delivery_no=number))
+    columns = ["delivery_no", "batch_start", "cluster_id", "n_records", "weight", *ROOM]
+    assert_same_rows(run(streams.stream_late_messages), pd.concat(expected)[columns])
+
+
 def test_decays_are_compared_on_unseen_batches(run, tables):
     scored = {decay: brute.learn_messages(tables.messages, START, decay)[1] for decay in (0.1, 0.3, 1.0)}
     expected = [(decay, len(rows), rows.squared_distance.mean()) for decay, rows in scored.items()]

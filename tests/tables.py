@@ -71,8 +71,11 @@ class Tables:
 
     @cached_property
     def messages(self) -> pd.DataFrame:
+        return self.messages_in("topic_messages")
+
+    def messages_in(self, name: str) -> pd.DataFrame:
         """All messages of the readings topic, with ``valid`` and their batch."""
-        rows = self.arrow("topic_messages").to_pandas().query("topic == 'test'")
+        rows = self.arrow(name).to_pandas().query("topic == 'test'")
         rows = with_fields(rows, [(payload or b"").decode(errors="replace") for payload in rows.payload])
         return rows.assign(batch_start=rows.arrived_at.dt.floor("5s"))
 

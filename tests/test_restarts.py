@@ -1,25 +1,29 @@
 """Every stream gives the same result when it is stopped, resumed, and handed a micro-batch twice."""
 
 import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 from numpy.testing import assert_allclose
 
 from sensorflock.models import ForgetfulCenters
+from sensorflock.operators.group_batches import run_to_end
 from sensorflock.plans.live import learn_topic, score_feed
 from sensorflock.queries import loading_sql, streams_sql
 from sensorflock.queries.house_models import LIVE_ROOM_STATES, ROAD_MIXTURE, ROAD_STATES
 from sensorflock.sources.tables import SCHEMAS, read_table, stream_parquet
-from sensorflock.streaming import landing, monitors
+from sensorflock.streaming import landing, learning, monitors, segments
 from sensorflock.streaming.feeds import message_feed
 from sensorflock.streaming.history import ModelVersion
 from sensorflock.streaming.learning import TopicLearner
 from sensorflock.streaming.runner import UNTIL_DRAINED, Schedule, run_stream
 from sensorflock.streaming.segments import SegmentLearner, track_segment_states
 from tests import brute_force as brute
+from tests.awkward_tables import FILES_PER_TABLE
 from tests.tables import ROOM, assert_same_rows
 
 ARRIVAL = {"topic_messages": "arrived_at", "traffic_readings": "received_at"}
@@ -29,8 +33,11 @@ ARRIVAL = {"topic_messages": "arrived_at", "traffic_readings": "received_at"}
 def interrupted(spark, tables, tmp_path):
     """Run a consumer of ``(stream, folder)`` on the first part of a table, crash, and run it on the rest."""
 
-    def run(consume, name="topic_messages", in_order=False):
+    def run(consume, name="topic_messages", in_order=False, lagging=False):
         rows = tables.arrow(name).sort_by(ARRIVAL[name]) if in_order else tables.arrow(name)
+        if lagging:
+            frame = rows.to_pandas()
+            rows = rows.take(np.argsort(frame.arrived_at + pd.to_timedelta(frame.partition_id % 2 * 7, "s")).to_numpy())
         source, folder = tmp_path / "source", tmp_path / "job"
         source.mkdir()
         stream = stream_parquet(spark, str(source), SCHEMAS[name])
@@ -98,8 +105,9 @@ def learn_from_start(messages, folder):
     return learner
 
 
-def test_a_batch_cut_in_two_and_delivered_twice_is_learned_once(interrupted, tables):
-    learner = interrupted(learn_from_start, in_order=True)
+@pytest.mark.parametrize("delivery", [{"in_order": True}, {"lagging": True}, {}], ids=["sorted", "lagging", "unsorted"])
+def test_every_message_is_learned_once_in_its_own_batch(interrupted, tables, delivery):
+    learner = interrupted(learn_from_start, **delivery)
     versions, scored = brute.learn_messages(tables.messages, LIVE_ROOM_STATES.centers, 0.3)
     assert_same_rows(learner.history.table(ROOM).where("model_version > 0").select(*versions.columns), versions)
     assert_same_rows(learner.predictions(), scored[learner.predictions().columns])
@@ -109,29 +117,111 @@ def test_a_batch_cut_in_two_and_delivered_twice_is_learned_once(interrupted, tab
         learner.history.version(99)
 
 
-def test_late_messages_count_in_the_open_batch(interrupted, tables):
-    learner = interrupted(learn_from_start, in_order=False)
-    learned = learner.history.table(ROOM).toPandas().n_records.sum()
-    assert learned == learner.predictions().count() == tables.messages.valid.sum()
+def test_a_backlog_is_learned_by_interval_and_a_failure_keeps_its_progress(spark, tables, tmp_path, monkeypatch):
+    passes, cluster_totals = [], learning.cluster_totals
+
+    def failing_once(rows, *arguments):
+        passes.append([Path(file).parent.name for file in rows.inputFiles()])
+        if len(passes) == 6:
+            raise RuntimeError("stopped")
+        return cluster_totals(rows, *arguments)
+
+    monkeypatch.setattr(learning, "cluster_totals", failing_once)
+    monkeypatch.setattr(learning, "INTERVALS_PER_COMMIT", 4)
+    archive = f"{tables.folder}/topic_messages.parquet"
+    file_by_file = stream_parquet(spark, archive, SCHEMAS["topic_messages"], batch_bytes=1).where("topic = 'test'")
+    with pytest.raises(RuntimeError, match="stopped"):
+        learn_from_start(file_by_file, str(tmp_path))
+    assert TopicLearner(spark, str(tmp_path)).history.latest().number == 4
+
+    learner = learn_from_start(file_by_file, str(tmp_path))
+    _, scored = brute.learn_messages(tables.messages, LIVE_ROOM_STATES.centers, 0.3)
+    assert_same_rows(learner.predictions(), scored[learner.predictions().columns])
+    assert len(passes) == tables.messages.batch_start.nunique() + 2
+    assert all(len(set(folders)) == 1 and len(folders) <= FILES_PER_TABLE for folders in passes)
 
 
 def test_warm_started_learning_does_not_fit_history_again(spark, interrupted, tables):
     history = read_table(spark, str(tables.folder), "history_lines")
     histories = iter([history, None])
-    results = interrupted(lambda *job: learn_topic(next(histories), *job, schedule=UNTIL_DRAINED), in_order=True)
+    results = interrupted(lambda *job: learn_topic(next(histories), *job, schedule=UNTIL_DRAINED))
     centers, weights, _ = brute.learn_batch(brute.best_centers(tables.history), [1, 1], tables.history, 0.1)
     versions, _ = brute.learn_messages(tables.messages, centers, 0.1, weights)
     assert_same_rows(results["centers"], versions.tail(2)[results["centers"].columns], tolerance=1e-3)
 
 
-@pytest.mark.parametrize("max_task_rows", [10**6, 150], ids=["in tasks", "hot segment across tasks"])
-def test_segment_models_resume_in_the_middle_of_a_day(spark, interrupted, tables, max_task_rows):
+@pytest.mark.parametrize(
+    ("max_task_rows", "in_order"),
+    [(10**6, True), (10**6, False), (150, True)],
+    ids=["in tasks", "unsorted", "hot segment across tasks"],
+)
+def test_segment_models_resume_in_the_middle_of_a_day(spark, interrupted, tables, max_task_rows, in_order):
     def learn(readings, folder):
         learner = SegmentLearner(spark, folder, ForgetfulCenters(ROAD_STATES.centers, 0.3), max_task_rows)
         learner.run(readings)
         return learner.models()
 
-    assert_same_rows(interrupted(learn, "traffic_readings", in_order=True), brute.learn_segments(tables.roads))
+    assert_same_rows(interrupted(learn, "traffic_readings", in_order), brute.learn_segments(tables.roads))
+
+
+def test_a_late_reading_is_relearned_from_its_own_day_only(spark, tmp_path, monkeypatch):
+    times = [pd.Timestamp(2025, 1, day, 12) for day in (1, 2, 3, 3, 2, 3)]
+    readings = pd.DataFrame({"segment_id": [1, 1, 1, 2, 1, 2], "avg_measured_time": [60, 90, 80, 220, 150, 70]})
+    readings = readings.assign(received_at=times, avg_speed=50, vehicle_count=9)
+    rows_learned, fit_groups = [], segments.fit_groups
+
+    def counting(rows, *arguments):
+        rows_learned.append(rows.count())
+        return fit_groups(rows, *arguments)
+
+    monkeypatch.setattr(segments, "fit_groups", counting)
+    learner = SegmentLearner(spark, str(tmp_path), ForgetfulCenters(ROAD_STATES.centers, 0.3), bytes_per_commit=1)
+    for number, delivered in enumerate([readings[:4], readings[4:5], readings[5:]]):
+        learner.learn(spark.createDataFrame(delivered), number)
+    assert_same_rows(learner.models(), brute.learn_segments(readings))
+    assert rows_learned == [1, 1, 2, 1, 2, 1]
+
+
+def test_a_staged_routine_is_shown_each_row_once():
+    shown = []
+
+    class DayByDay:
+        totals_size = 1
+
+        def totals(self, states, tiles):
+            assert (tiles.values[..., -1] == states["stage"][:, None])[tiles.weights > 0].all()
+            shown.extend(tiles.values[tiles.weights > 0, 0])
+            return tiles.weights.sum(axis=1, keepdims=True)
+
+        def advance(self, states, totals):
+            return {"stage": states["stage"] + 1, "done": states["stage"] == 4}
+
+    groups, days = np.random.default_rng(0).integers(5, size=(2, 1000))
+    states = {"stage": np.zeros(5), "done": np.zeros(5, bool)}
+    run_to_end(DayByDay(), states, groups, np.array([np.arange(1000), days, np.ones(1000)]))
+    assert sorted(shown) == list(range(1000))
+
+
+def test_a_timed_run_waits_out_a_pause_and_stops_at_its_deadline(spark, tables, tmp_path):
+    messages, source = tables.arrow("topic_messages"), tmp_path / "source"
+    source.mkdir()
+    pq.write_table(messages.slice(0, 100), source / "first.parquet")
+    stream = stream_parquet(spark, str(source), SCHEMAS["topic_messages"]).where("topic = 'test'")
+    landing.land_predictions(stream, LIVE_ROOM_STATES, str(tmp_path))
+
+    def send_after_empty_triggers():
+        while not any(query.lastProgress for query in spark.streams.active) and time.monotonic() < deadline:
+            time.sleep(0.05)
+        time.sleep(1)
+        pq.write_table(messages.slice(100), tmp_path / "second.parquet")
+        (tmp_path / "second.parquet").rename(source / "second.parquet")
+
+    deadline = time.monotonic() + 8
+    with ThreadPoolExecutor() as pool:
+        pool.submit(send_after_empty_triggers)
+        scored = landing.land_predictions(stream, LIVE_ROOM_STATES, str(tmp_path), Schedule(0.2, 8))
+    assert time.monotonic() >= deadline and not spark.streams.active
+    assert scored.count() == tables.messages.valid.sum()
 
 
 def test_a_timed_run_cuts_by_the_clock_and_finishes_its_last_batch(spark, tmp_path):
@@ -143,7 +233,7 @@ def test_a_timed_run_cuts_by_the_clock_and_finishes_its_last_batch(spark, tmp_pa
         finished.append(number)
 
     endless = spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1)
-    run_stream(endless.writeStream.foreachBatch(consume), str(tmp_path), Schedule(1, 4, stop_when_idle=True))
+    run_stream(endless.writeStream.foreachBatch(consume), str(tmp_path), Schedule(1, 4))
     assert not spark.streams.active
     assert 2 <= len(finished) == len(started) <= 6
     assert np.ptp(started) < 5
