@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sensorflock.errors import NoTrainingData
 from sensorflock.frames import run_together
-from sensorflock.models import Centers
+from sensorflock.models import Centers, ForgetfulCenters
 from sensorflock.operators.clustering import ALGORITHMS, SOLVERS, Clustering
 from sensorflock.operators.headed_csv import infer_column_types
 from sensorflock.operators.kmeans import MAX_ITERATIONS
 from sensorflock.operators.profiles import cluster_sizes
-from sensorflock.plans import ingest, live, publishing, roads, rooms, saved_models
-from sensorflock.queries.house_models import ROAD_STATES
+from sensorflock.plans import ingest, live, publishing, roads, room_days, rooms, saved_models
+from sensorflock.queries.house_models import LIVE_ROOM_STATES, ROAD_STATES, ROOM_STATES
 from sensorflock.queries.inputs import Query
 from sensorflock.sensors import DATASETS, READINGS_TOPIC
 from sensorflock.sources.csv_files import read_road_csv, read_room_csv, read_room_lines
@@ -36,6 +36,8 @@ _PRINTED = (
     "centers",
     "cluster_sizes",
     "mismatch_rates",
+    "errors",
+    "criteria",
     "preview",
     "receipts",
     "delivery",
@@ -69,10 +71,30 @@ def cluster_roads(spark: SparkSession, args: argparse.Namespace) -> Tables:
     if args.table:
         readings = spark.read.parquet(args.table)
     else:
-        readings = read_road_csv(spark, args.csv, infer_types=args.infer_types)
+        readings = _parsed_once(read_road_csv(spark, args.csv, infer_types=args.infer_types))
     return roads.cluster_roads(readings, Output(args.output), _clustering(args), args.scale)
 
 
+def sweep_roads(spark: SparkSession, args: argparse.Namespace) -> Tables:
+    """Fit traffic mixtures of several sizes, store them all, and choose one."""
+    return roads.sweep_components(spark.read.parquet(args.table), Output(args.output), args.components)
+
+
+def refit_rooms(spark: SparkSession, args: argparse.Namespace) -> Tables:
+    """Score each day of room readings with a model retrained on the days before."""
+    return room_days.refit_daily(_room_readings(spark, args), Output(args.output), ROOM_STATES, args.training_days)
+
+
+def cluster_room_days(spark: SparkSession, args: argparse.Namespace) -> Tables:
+    """Cluster whole room-days by their sensor profile, and report the typical profiles."""
+    return room_days.cluster_room_days(_room_readings(spark, args), Output(args.output), args.k)
+
+
+def inspect_rooms(spark: SparkSession, args: argparse.Namespace) -> Tables:
+    """Show each held-out room reading's z-scores beside its label and two models' predictions."""
+    return rooms.score_with_features(_room_readings(spark, args), Output(args.output))
+
+
 def train_models(spark: SparkSession, args: argparse.Namespace) -> Tables:
     """Store the scaler and all three models of a room training set."""
     return {"models": saved_models.train_room_models(_room_readings(spark, args), Output(args.output), args.k)}
@@ -108,6 +130,13 @@ def learn_topic(spark: SparkSession, args: argparse.Namespace) -> Tables:
     return live.learn_topic(_lines(spark, args.history, args), messages, args.output, **options)
 
 
+def learn_deliveries(spark: SparkSession, args: argparse.Namespace) -> Tables:
+    """Learn from a consumer's log delivery by delivery, correcting the model versions that late messages change."""
+    log = spark.read.parquet(args.table)
+    start = ForgetfulCenters(args.centers.centers, args.decay)
+    return live.learn_deliveries(log.where(log.topic == args.topic_name), start, args.output)
+
+
 def land_topic(spark: SparkSession, args: argparse.Namespace) -> Tables:
     """Land a topic's valid messages in a typed table and all others in a dead-letter table."""
     messages, schedule = open_topic(args.topic, args.topic_name).subscribe(spark), _schedule(args)
@@ -132,6 +161,11 @@ def export_roads(spark: SparkSession, args: argparse.Namespace) -> Tables:
     return {"cluster_sizes": cluster_sizes(members, args.centers.k)}
 
 
+def log_jams(spark: SparkSession, args: argparse.Namespace) -> Tables:
+    """Store each road segment's episodes in cluster 1, with their start, end and speed."""
+    return {"episodes": roads.log_congestion(spark.read.parquet(args.table), args.centers, Output(args.output))}
+
+
 def publish(spark: SparkSession, args: argparse.Namespace) -> Tables:
     """Publish logged lines, or a table of room readings, to a topic."""
     if args.lines:
@@ -187,6 +221,13 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--table", help="a Parquet table of road readings")
     source.add_argument("--csv", help="headed CSV files of road readings")
 
+    sub = add(sweep_roads)
+    sub.add_argument("--table", required=True, help="a Parquet table of road readings")
+    sub.add_argument("--components", type=int, nargs="+", default=roads.SWEPT_COMPONENT_COUNTS, help="default: 1 to 4")
+
+    add(refit_rooms, _room_input_options).add_argument("--training-days", type=int, default=room_days.TRAINING_DAYS)
+    add(cluster_room_days, _room_input_options, _k_option)
+    add(inspect_rooms, _room_input_options)
     add(train_models, _room_input_options, _k_option)
     sub = add(score_saved, _room_input_options)
     sub.add_argument("--models", required=True, help="the output folder of train-models")
@@ -197,8 +238,14 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--replay", required=True, help="headerless text files to score")
     sub.set_defaults(decay=live.REPLAY_DECAY)
 
+    sub = add(learn_deliveries)
+    sub.add_argument("--table", required=True, help="a Parquet log of messages with their delivery_no")
+    sub.add_argument("--topic-name", default=READINGS_TOPIC)
+    sub.add_argument("--centers", type=_centers, default=LIVE_ROOM_STATES, help="the starting centres, as JSON")
+    sub.add_argument("--decay", type=float, default=live.TOPIC_DECAY, help="the share of weight kept per batch")
+
     add(land_topic, _topic_options, _schedule_options)
-    for command in (upsert_roads, export_roads):
+    for command in (upsert_roads, export_roads, log_jams):
         sub = add(command)
         sub.add_argument("--table", required=True, help="a Parquet table of road readings")
         sub.add_argument("--centers", type=_centers, default=ROAD_STATES, help="JSON, as in [[70,68,4],[200,25,19]]")
@@ -280,7 +327,7 @@ def _topic_options(parser: argparse.ArgumentParser) -> None:
 def _schedule_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--every", type=float, default=BATCH_SECONDS, help="seconds between triggers; 0 drains at once")
     parser.add_argument("--stop-after", type=float, default=RUN_SECONDS, help="seconds to run; inf for no limit")
-    parser.add_argument("--follow", action="store_true", help="keep waiting when the topic falls idle")
+    parser.add_argument("--finite", action="store_true", help="the topic gets no new messages: stop once drained")
 
 
 def _clustering(args: argparse.Namespace) -> Clustering:
@@ -288,7 +335,7 @@ def _clustering(args: argparse.Namespace) -> Clustering:
 
 
 def _schedule(args: argparse.Namespace) -> Schedule:
-    return Schedule(args.every, args.stop_after, stop_when_idle=not args.follow)
+    return Schedule(args.every, args.stop_after, args.finite)
 
 
 def _room_files(args: argparse.Namespace) -> dict[str, str]:
@@ -301,7 +348,12 @@ def _room_files(args: argparse.Namespace) -> dict[str, str]:
 def _room_readings(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     if args.table:
         return spark.read.parquet(args.table)
-    return read_room_csv(spark, _room_files(args), infer_types=args.infer_types)
+    return _parsed_once(read_room_csv(spark, _room_files(args), infer_types=args.infer_types))
+
+
+def _parsed_once(readings: DataFrame) -> DataFrame:
+    """A job reads its input several times, so CSV files are landed as Parquet first."""
+    return Output.scratch(readings.sparkSession, "csv").write("readings", readings)
 
 
 def _lines(spark: SparkSession, path: str, args: argparse.Namespace) -> DataFrame:

@@ -1,27 +1,34 @@
 """Road traffic: find traffic states in unlabelled readings, and keep scored readings in tables."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
-from sensorflock.frames import run_together
+from sensorflock.frames import run_together, small_table
 from sensorflock.functions.columns import name_of
 from sensorflock.models import Centers, Scaler, z_names
-from sensorflock.operators.clustering import Clustering
+from sensorflock.operators.clustering import DEFAULT_SEEDS, Clustering
+from sensorflock.operators.episodes import congestion_episodes
 from sensorflock.operators.features import unusable_rows, usable_rows
-from sensorflock.operators.model_tables import centers_by_feature
+from sensorflock.operators.mixtures import fit_mixtures
+from sensorflock.operators.model_tables import centers_by_feature, mixtures_table
 from sensorflock.operators.points import ColumnPoints, training_points
 from sensorflock.operators.profiles import cluster_sizes
 from sensorflock.operators.sampling import random_rows
+from sensorflock.operators.selection import bayesian_information, free_parameters
 from sensorflock.sensors import CONGESTED, ROAD_CLASSES, ROAD_COLORS, ROAD_FEATURES
+from sensorflock.storage.exports import replace_export
 from sensorflock.storage.outputs import Output
 from sensorflock.storage.upsert import UpsertTable
-from sensorflock.storage.versioned import VersionedTable
 
 ROAD_Z = z_names(ROAD_FEATURES)
 
+SWEPT_COMPONENT_COUNTS = range(1, 5)
+CRITERIA = "k int, n_rows bigint, n_parameters int, log_likelihood double, bic double, chosen boolean"
+
 PLOT_POINTS = 100
 _PLOT_SEED = 1
 _PREVIEW_ROWS = {"kmeans": 2, "bisecting": 2, "gmm": 10}
@@ -32,16 +39,17 @@ _SCORED_REPORTS = (
 )
 _REVISION_ORDER = ("received_at", *ROAD_FEATURES, "measured_at", "segment_id")
 
-# Runs of 2**24 consecutive report ids share a shard. Ids grow with time, so a load touches few shards.
-_SHARD_BITS, _SHARDS = 24, 256
-
 
 @contextmanager
 def road_points(
     readings: DataFrame, *, scale: bool = True, merge_copies: bool = True
 ) -> Iterator[tuple[ColumnPoints, Scaler]]:
-    """The usable readings as cached training points, and their scaler. The table is read once for both."""
-    with training_points(readings, ROAD_FEATURES, merge_copies=merge_copies) as points:
+    """The usable readings as cached training points, and their scaler. The table is read once for both.
+
+    Only whole-number readings repeat often enough to repay the shuffle that merges their copies.
+    """
+    whole = all(isinstance(readings.schema[name].dataType, IntegralType) for name in ROAD_FEATURES)
+    with training_points(readings, ROAD_FEATURES, merge_copies=merge_copies and whole) as points:
         scaler = points.scaler() if scale else Scaler.identity(len(ROAD_FEATURES))
         yield points.scaled(scaler), scaler
 
@@ -64,23 +72,44 @@ def cluster_roads(
     return tables | {"unusable": set_aside}
 
 
+def sweep_components(
+    readings: DataFrame, output: Output, counts: Sequence[int] = SWEPT_COMPONENT_COUNTS
+) -> dict[str, DataFrame]:
+    """Fit a mixture of each size to the z-scores, and choose one by the Bayesian information criterion.
+
+    The tables are ``mixtures``, with the weights, means and covariances of all fits, and their ``criteria``.
+    """
+    spark = readings.sparkSession
+    with road_points(readings) as (points, _):
+        fits = fit_mixtures(points, counts, DEFAULT_SEEDS["gmm"])
+    scores = [bayesian_information(fit, points.n_rows) for fit in fits]
+    chosen = fits[scores.index(min(scores))]
+    rows = [
+        (fit.model.k, points.n_rows, free_parameters(fit), fit.log_likelihood, score, fit is chosen)
+        for fit, score in zip(fits, scores)
+    ]
+    mixtures, criteria = mixtures_table(spark, fits, ROAD_FEATURES), small_table(spark, rows, CRITERIA)
+    return output.write_all(spark, {"mixtures": lambda: mixtures, "criteria": lambda: criteria})
+
+
+def log_congestion(readings: DataFrame, model: Centers, output: Output) -> DataFrame:
+    """Store each segment's traffic jams, with their start, end and speed, as ``episodes``."""
+    scored = model.transform(usable_rows(readings, ROAD_FEATURES), ROAD_FEATURES)
+    return output.write("episodes", congestion_episodes(scored))
+
+
 def export_by_cluster(readings: DataFrame, model: Centers, path: str) -> DataFrame:
     """Store the usable readings, scored, in one folder per cluster, and return them as stored.
 
-    A second run replaces the export as a whole by committing its next version. The earlier one stays
-    current until then, so a run that fails leaves readers with a complete export.
+    A second run replaces the export, and one that fails while writing leaves it as it was.
     """
     scored = model.transform(usable_rows(readings, ROAD_FEATURES), ROAD_FEATURES).drop("squared_distance")
-    named = scored.withColumn("class_name", name_of(ROAD_CLASSES))
-    export = VersionedTable(readings.sparkSession, path, named.schema, partition_by=["prediction"])
-    export.commit(export.latest() + 1, named)
-    return export.read(export.latest())
+    return replace_export(scored.withColumn("class_name", name_of(ROAD_CLASSES)), path, "prediction")
 
 
 def scored_reports(spark: SparkSession, path: str) -> UpsertTable:
     """The table of each report's latest revision and its cluster."""
-    shard = F.pmod(F.shiftright("report_id", _SHARD_BITS), F.lit(_SHARDS)).cast("int")
-    return UpsertTable(spark, path, _SCORED_REPORTS, key="report_id", precedence=_REVISION_ORDER, shard=shard)
+    return UpsertTable(spark, path, _SCORED_REPORTS, key="report_id", precedence=_REVISION_ORDER)
 
 
 def upsert_scored(load: DataFrame, model: Centers, table: UpsertTable) -> None:

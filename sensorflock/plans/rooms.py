@@ -1,6 +1,7 @@
 """Room occupancy: learn room states from a training set and test them on held-out sets."""
 
 from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -21,6 +22,7 @@ from sensorflock.operators.projection import plane_of_points
 from sensorflock.operators.ranking import lowest_per_group
 from sensorflock.operators.sampling import some_of_each
 from sensorflock.operators.scaling import fit_scalers, standardize_named
+from sensorflock.operators.scoring import stack_predictions, with_prediction
 from sensorflock.sensors import DATASETS, ROOM_CLASSES, ROOM_COLORS, ROOM_FEATURES, ROOM_LABEL, TEST_SETS, TRAIN
 from sensorflock.storage.outputs import Output
 
@@ -97,21 +99,41 @@ def cluster_rooms(
     return tables | {"unusable": set_aside}
 
 
+def score_with_features(
+    readings: DataFrame, output: Output, algorithms: Sequence[str] = ("kmeans", "gmm")
+) -> dict[str, DataFrame]:
+    """Store each held-out reading's z-scores beside its label and each algorithm's prediction.
+
+    The tables are ``scored``, and a ``preview`` of a few rows for each test set and algorithm.
+    """
+    rooms = scale_rooms(readings)
+    with training_points(rooms.train, ROOM_Z) as points:
+        models = run_together(points.spark, *[partial(Clustering(name).fit, points) for name in algorithms])
+    columns = {f"{name}_prediction": name for name in algorithms}
+    rows = rooms.held_out.select("dataset", "reading_id", *ROOM_Z, ROOM_LABEL)
+    for column, model in zip(columns, models):
+        rows = with_prediction(rows, column, model, ROOM_Z)
+    scored = output.write("scored", rows)
+    shown = some_of_each(scored, "dataset", TEST_SETS, PREVIEW_ROWS).withColumnsRenamed(columns)
+    return {"scored": scored, "preview": output.write("preview", stack_predictions(shown, algorithms, "algorithm"))}
+
+
 def _fit_and_report(rooms: ScaledRooms, output: Output, clustering: Clustering) -> dict[str, DataFrame]:
     spark, plotted = rooms.usable.sparkSession, _PLOTTED[clustering.algorithm]
     with training_points(rooms.train, ROOM_Z) as points:
         model, plane = run_together(
             spark, lambda: clustering.fit(points), lambda: plane_of_points(points) if plotted else None
         )
-    scored = model.transform(plane.transform(rooms.rows, ROOM_Z) if plotted else rooms.rows, ROOM_Z)
+    in_full = model.transform(plane.transform(rooms.rows, ROOM_Z) if plotted else rooms.rows, ROOM_Z)
     details = ["x", "y"] if plotted else probability_names(model.k)
-    scored = output.write("scored", scored.select("dataset", "reading_id", ROOM_LABEL, "prediction", *details))
+    scored = output.write("scored", in_full.select("dataset", "reading_id", ROOM_LABEL, "prediction", *details))
+    shown = in_full.select("dataset", "reading_id", *ROOM_FEATURES, *ROOM_Z, ROOM_LABEL, "prediction", *details)
 
     reports = {
         "centers": lambda: centers_by_feature(spark, model, ROOM_FEATURES, rooms.scalers[TRAIN]),
         "cluster_sizes": lambda: cluster_sizes(scored.where(F.col("dataset") == TRAIN), model.k),
         "mismatch_rates": lambda: pooled_mismatch_rates(scored, TEST_SETS),
-        "preview": lambda: some_of_each(scored, "dataset", TEST_SETS, PREVIEW_ROWS),
+        "preview": lambda: some_of_each(shown, "dataset", TEST_SETS, PREVIEW_ROWS),
     }
     if plotted:
         reports["plot_points"] = lambda: plot_points(scored, plotted)

@@ -3,7 +3,6 @@
 from functools import partial
 from itertools import product
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,12 +13,10 @@ from sensorflock.operators import selection
 from sensorflock.operators.clustering import ALGORITHMS, DEFAULT_SEEDS, SOLVERS, Clustering, fit_every_algorithm
 from sensorflock.operators.evaluation import count_mismatches, mismatch_rates
 from sensorflock.operators.kmeans import refine_centers
-from sensorflock.operators.mixtures import fit_mixtures
-from sensorflock.operators.model_tables import mixtures_table
 from sensorflock.operators.points import training_points
 from sensorflock.operators.projection import plane_of_z_scores
 from sensorflock.operators.scoring import score_with_each, stack_predictions, with_prediction
-from sensorflock.plans.roads import road_points
+from sensorflock.plans.roads import CRITERIA, road_points, sweep_components
 from sensorflock.plans.rooms import ROOM_Z, SCALINGS, scale_rooms
 from sensorflock.queries.house_models import ROOM_STATES, ROOM_STATES_ON_PLANE
 from sensorflock.queries.inputs import ROAD_Z_FIELDS, empty_without_training, road_readings, room_readings, usable_roads
@@ -27,14 +24,12 @@ from sensorflock.sensors import OCCUPIED, ROAD_FEATURES, ROOM_FEATURES, ROOM_LAB
 from sensorflock.storage.outputs import Output
 
 SWEPT_CLUSTER_COUNTS = range(2, 9)
-SWEPT_COMPONENT_COUNTS = range(1, 5)
 STABILITY_SEEDS = range(1, 6)
 STABILITY_CLUSTERS = 4
 
 _RATES = "dataset string, n_rows bigint, mismatches bigint, mismatch_rate double"
 _SOLVER_COSTS = "solver string, model_cost double, rand_index double, train_rows bigint"
 _CLUSTER_SWEEP = f"k int, cluster_id int, {ROAD_Z_FIELDS}, n_rows bigint, model_cost double, total_rows bigint"
-_COMPONENT_SWEEP = "k int, n_rows bigint, n_parameters int, log_likelihood double, bic double, chosen boolean"
 _SEED_SWEEP = (
     f"seed int, cluster_id int, {ROAD_Z_FIELDS}, model_cost double, is_best boolean, rand_index double, "
     "total_rows bigint"
@@ -117,22 +112,13 @@ def kmeans_k_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_table(spark, rows, _CLUSTER_SWEEP)
 
 
-@empty_without_training(_COMPONENT_SWEEP)
+@empty_without_training(CRITERIA)
 def gmm_component_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Traffic mixtures of 1 to 4 components, judged by the Bayesian information criterion.
 
-    The parameters of all four are stored as the table ``mixtures``.
+    ``sweep_components`` delivers the fits themselves to a folder of the caller's choice.
     """
-    with road_points(road_readings(spark, data_dir)) as (points, _):
-        fits = fit_mixtures(points, SWEPT_COMPONENT_COUNTS, DEFAULT_SEEDS["gmm"])
-    Output.scratch(spark, "component_sweep").write("mixtures", mixtures_table(spark, fits, ROAD_FEATURES))
-    scores = [selection.bayesian_information(fit, points.n_rows) for fit in fits]
-    chosen = fits[np.argmin(scores)]
-    rows = [
-        (fit.model.k, points.n_rows, selection.free_parameters(fit), fit.log_likelihood, score, fit is chosen)
-        for fit, score in zip(fits, scores)
-    ]
-    return small_table(spark, rows, _COMPONENT_SWEEP)
+    return sweep_components(road_readings(spark, data_dir), Output.scratch(spark, "component_sweep"))["criteria"]
 
 
 @empty_without_training(_SEED_SWEEP)

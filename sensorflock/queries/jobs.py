@@ -1,5 +1,7 @@
 """The whole jobs, run on a data folder. Each stores all its reports and returns its main table."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,8 +13,10 @@ from sensorflock.operators.room_lines import LINE_COLUMNS, parse_room_records
 from sensorflock.plans.ingest import load_room_csv
 from sensorflock.plans.live import REPLAY_DECAY, score_feed
 from sensorflock.plans.publishing import line_payloads, publish, reading_payloads
-from sensorflock.plans.roads import cluster_roads
+from sensorflock.plans.roads import cluster_roads, log_congestion
+from sensorflock.plans.room_days import cluster_room_days, refit_daily
 from sensorflock.plans.rooms import ROOM_Z, cluster_rooms, scale_rooms
+from sensorflock.queries.house_models import ROAD_STATES, ROOM_STATES
 from sensorflock.queries.inputs import (
     ROAD_FIELDS,
     ROOM_FIELDS,
@@ -91,6 +95,25 @@ def occupancy_csv_error_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@empty_without_training("scored_on date, cluster_id int, train_rows bigint, n_rows bigint, mismatches bigint")
+def occupancy_daily_refit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's errors by cluster, under a room model retrained on the week before."""
+    return refit_daily(room_readings(spark, data_dir), Output.scratch(spark, "daily_refit"), ROOM_STATES)["errors"]
+
+
+@empty_without_training(
+    "room_id bigint, measured_on date, n_rows bigint, profile_norm double, occupied_share double, prediction int"
+)
+def room_day_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each room-day was idle or used, by k-means on its sensor profile, beside its observed occupancy."""
+    return cluster_room_days(room_readings(spark, data_dir), Output.scratch(spark, "room_days"))["days"]
+
+
+def traffic_congestion_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every traffic jam of every road segment, with its start, end and speed."""
+    return log_congestion(road_readings(spark, data_dir), ROAD_STATES, Output.scratch(spark, "congestion"))
+
+
 @empty_without_training("partition_id bigint, msg_offset bigint, record_key double, prediction int")
 def stream_score_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid message's cluster, under a streaming model warm-started from history."""
@@ -108,9 +131,13 @@ def stream_score_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @empty_without_training(f"micro_batch bigint, cluster_id int, n_records bigint, n_invalid bigint, {ROOM_FIELDS}")
 def stream_timed_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The report of each five-second wall-clock trigger, in a run of 240 seconds or until the topic falls idle."""
+    """The report of each five-second wall-clock trigger, in a run of at most 240 seconds.
+
+    The archived topic gets no new messages, so it is declared finite and the run ends once it is drained.
+    """
     feed, folder = message_feed(message_stream(spark, data_dir)), scratch_path(spark, "timed_run")
-    return score_feed(history_lines(spark, data_dir), feed, folder, schedule=TIMED_RUN)["triggers"]
+    schedule = replace(TIMED_RUN, finite=True)
+    return score_feed(history_lines(spark, data_dir), feed, folder, schedule=schedule)["triggers"]
 
 
 def publish_lines(spark: SparkSession, data_dir: str) -> DataFrame:

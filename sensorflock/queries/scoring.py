@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from sensorflock.models.mixture import MLLIB_DENSITY_FLOOR
 from sensorflock.operators.backfill import split_by_time
+from sensorflock.operators.imputation import fill_missing
 from sensorflock.plans.roads import export_by_cluster, scored_reports, upsert_scored
+from sensorflock.plans.rooms import score_with_features
 from sensorflock.plans.saved_models import score_with_saved, train_room_models
 from sensorflock.queries.house_models import FINE_ROAD_STATES, ROAD_MIXTURE, ROAD_STATES, ROAD_TREE
-from sensorflock.queries.inputs import empty_without_training, road_readings, room_readings, usable_roads
+from sensorflock.queries.inputs import ROOM_Z_FIELDS, empty_without_training, road_readings, room_readings, usable_roads
 from sensorflock.sensors import CONGESTED, ROAD_FEATURES, TEST_SETS
 from sensorflock.storage.outputs import Output
 from sensorflock.storage.scratch import scratch_path
@@ -34,6 +36,20 @@ def gmm_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("report_id", *ROAD_FEATURES, "probability_0", "probability_1", "prediction")
 
 
+def gmm_fill_missing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every road reading with its missing features estimated, and its state, under a given mixture."""
+    filled = fill_missing(road_readings(spark, data_dir), ROAD_FEATURES, ROAD_MIXTURE)
+    return filled.select("report_id", "segment_id", "n_missing", *ROAD_FEATURES, "probability_1", "prediction")
+
+
+@empty_without_training(
+    f"dataset string, reading_id bigint, {ROOM_Z_FIELDS}, occupancy int, kmeans_prediction int, gmm_prediction int"
+)
+def occupancy_scored_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every held-out room reading's z-scores beside its label and its k-means and mixture predictions."""
+    return score_with_features(room_readings(spark, data_dir), Output.scratch(spark, "scored_features"))["scored"]
+
+
 def cluster_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """The congested road readings, read from an export with one folder per cluster."""
     exported = export_by_cluster(road_readings(spark, data_dir), ROAD_STATES, scratch_path(spark, "clusters"))

@@ -1,4 +1,5 @@
 import numpy as np
+import pandas as pd
 from numpy.testing import assert_allclose
 
 from sensorflock.queries import evaluation, scoring
@@ -39,3 +40,20 @@ def test_the_least_likely_percent_is_flagged(run, tables):
     assert (result.flagged == (result.log_density <= threshold)).all()
     assert result.flagged.sum() >= 0.009 * len(result) - 1
     assert (result.log_density < threshold).sum() <= 0.011 * len(result) + 1
+
+
+def test_missing_features_become_their_conditional_means(run, tables):
+    readings, mixture, expected = tables.arrow("traffic_readings").to_pandas(), ROAD_MIXTURE, []
+    for values in readings[ROAD].to_numpy():
+        known = ~np.isnan(values)
+        marginals = mixture.covariances[:, known][:, :, known]
+        logs = brute.log_scores([values[known]], mixture.weights, mixture.centers[:, known], marginals)
+        scores = np.exp(logs[0]) + 2.0**-52
+        means = [
+            center + covariance[:, known] @ np.linalg.solve(marginal, (values - center)[known])
+            for center, covariance, marginal in zip(mixture.centers, mixture.covariances, marginals)
+        ]
+        filled = np.where(known, values, scores @ means / scores.sum())
+        expected.append(((~known).sum(), *filled, scores[1] / scores.sum(), scores.argmax()))
+    added = pd.DataFrame(expected, columns=["n_missing", *ROAD, "probability_1", "prediction"])
+    assert_same_rows(run(scoring.gmm_fill_missing), readings[["report_id", "segment_id"]].join(added))

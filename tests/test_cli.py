@@ -5,7 +5,7 @@ import pytest
 
 from sensorflock.cli import main
 from tests import brute_force as brute
-from tests.tables import ROOM_Z, with_fields
+from tests.tables import ROAD_Z, ROOM, ROOM_Z, with_fields
 
 
 @pytest.fixture(scope="module")
@@ -51,6 +51,7 @@ def test_room_job_reports_agree_with_its_scored_rows(command, tables, capsys):
     assert pooled.mismatch_rate == pytest.approx((labels.notna() & (labels != best)).mean(), abs=0.005)
     assert stored("cluster_sizes").set_index("cluster_id").n_rows.to_dict() == train.prediction.value_counts().to_dict()
     assert stored("preview").dataset.value_counts().to_dict() == {"test1": 5, "test2": 5}
+    assert stored("preview")[[*ROOM, *ROOM_Z, "prediction"]].notna().all(axis=None)
     plotted = test.groupby("dataset").reading_id.nunique().clip(upper=1000)
     assert stored("plot_points").dataset.value_counts().to_dict() == plotted.to_dict()
     readings = tables.arrow("occupancy_readings").to_pandas()
@@ -83,6 +84,36 @@ def test_road_mixture_job_previews_whole_rows_for_any_k(command, tables):
     assert set(preview) >= {*tables.arrow("traffic_readings").column_names, "probability_2"}
 
 
+def test_the_component_sweep_delivers_every_fit(command, sample_tables):
+    stored = command(f"sweep-roads --table {sample_tables.folder}/traffic_readings.parquet --components 1 3")
+    assert sorted(stored("criteria").k) == [1, 3]
+    for k, fit in stored("mixtures").groupby("k"):
+        weights, means, covariances = fit[["weight", "mean_i", "covariance"]].to_numpy().T.reshape(3, k, 3, 3)
+        density = brute.log_density(sample_tables.roads[ROAD_Z], weights[:, 0, 0], means[..., 0], covariances)
+        assert stored("criteria").set_index("k").log_likelihood[k] == pytest.approx(density.mean())
+
+
+def test_daily_jobs_store_their_models_and_reports(command, sample_tables, tmp_path):
+    rooms = f"--table {sample_tables.folder}/occupancy_readings.parquet"
+    errors = command(f"refit-rooms {rooms} --training-days 2")("errors")
+    folders = {f"scored_on={day}" for day in errors.scored_on}
+    assert all({path.name for path in tmp_path.glob(f"out/{name}/s*")} == folders for name in ("models", "scored"))
+    days = command(f"cluster-room-days {rooms}", "days")
+    assert len(days("centers")) == 80 and days("cluster_sizes").n_rows.sum() == len(days("days"))
+    preview = command(f"inspect-rooms {rooms}", "inspected")("preview")
+    assert preview.groupby(["dataset", "algorithm"]).z_light.count().tolist() == [5] * 4
+    assert len(command(f"log-jams --table {sample_tables.folder}/traffic_readings.parquet")("episodes"))
+
+
+def test_a_delivery_log_is_learned_once_as_it_grows(command, sample_tables, tmp_path):
+    log = sample_tables.arrow("topic_deliveries").to_pandas()
+    numbers = sorted(log.delivery_no.unique())
+    for known in (numbers[:1], numbers[:2], numbers[:2]):
+        log[log.delivery_no.isin(known)].to_parquet(tmp_path / "log.parquet")
+        versions = command(f"learn-deliveries --table {tmp_path}/log.parquet")("model")
+    assert versions.groupby("version").landed.max().tolist() == [-1, 0, 1]
+
+
 def test_saved_models_score_without_the_training_files(command, files, tmp_path):
     command(f"train-models --train {files}/train", "models")
     scored = command(f"score-saved --test2 {files}/test2 --models {tmp_path}/models")("scored")
@@ -94,7 +125,7 @@ def test_saved_models_score_without_the_training_files(command, files, tmp_path)
 def test_published_files_are_scored_and_learned_from(command, files, sample_tables, tmp_path):
     delivery = command(f"publish --lines {files}/replay_lines --topic {tmp_path}/topic", "sent")("delivery")
     assert delivery.n_landed[0] == sample_tables.arrow("replay_lines").num_rows
-    options = f"--history {files}/history_lines --topic {tmp_path}/topic --every 0.2"
+    options = f"--history {files}/history_lines --topic {tmp_path}/topic --every 0.2 --finite"
     expected = sorted(valid_replay_lines(sample_tables).record_key)
     assert sorted(command(f"score-topic {options}", "scored")("records/*/*/quarantined=false").record_key) == expected
     assert sorted(command(f"learn-topic {options}", "learned")("predictions").record_key) == expected

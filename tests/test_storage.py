@@ -1,5 +1,6 @@
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
@@ -8,13 +9,15 @@ from sensorflock.errors import ResultTooLarge
 from sensorflock.frames import collect_at_most, small_table
 from sensorflock.plans import ingest
 from sensorflock.plans.roads import export_by_cluster, scored_reports, upsert_scored
-from sensorflock.queries.house_models import ROAD_STATES
+from sensorflock.queries.house_models import LIVE_ROOM_STATES, ROAD_STATES
 from sensorflock.queries.scoring_sql import SCORED_TRAFFIC_UPSERT
 from sensorflock.sources.tables import read_table
 from sensorflock.storage.outputs import Output
 from sensorflock.storage.scratch import scratch_path, shared_folder
 from sensorflock.storage.upsert import UpsertTable
 from sensorflock.storage.versioned import VersionedTable
+from sensorflock.streaming.feeds import message_feed
+from sensorflock.streaming.scoring import FeedScorer
 from tests.tables import assert_same_rows
 
 LOADERS = [
@@ -59,9 +62,14 @@ def test_an_output_is_never_overwritten(spark, tmp_path):
 
 def test_a_second_export_replaces_every_cluster(spark, tables, tmp_path):
     readings = read_table(spark, str(tables.folder), "traffic_readings")
-    assert export_by_cluster(readings, ROAD_STATES, str(tmp_path)).count() == len(tables.roads)
+    for _ in range(2):
+        export_by_cluster(readings, ROAD_STATES, str(tmp_path))
+    failing = readings.withColumn("remark", F.expr("string(raise_error('stopped'))"))
+    with pytest.raises(Exception, match="stopped"):
+        export_by_cluster(failing, ROAD_STATES, str(tmp_path))
+    assert spark.read.parquet(str(tmp_path)).count() == pq.read_table(tmp_path).num_rows == len(tables.roads)
     assert export_by_cluster(readings.where("report_id = -1"), ROAD_STATES, str(tmp_path)).count() == 1
-    assert [folder.name for folder in tmp_path.glob("version=1/*/prediction=*")] == ["prediction=0"]
+    assert [folder.name for folder in tmp_path.glob("prediction=*")] == ["prediction=0"]
 
 
 def test_only_complete_versions_are_read_and_none_is_written_twice(spark, tmp_path):
@@ -70,11 +78,11 @@ def test_only_complete_versions_are_read_and_none_is_written_twice(spark, tmp_pa
     table.commit(0, spark.range(5))
     unmarked = spark.range(9).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
     unmarked.parquet(f"{tmp_path}/version=1/attempt=died")
-    assert (table.latest(), table.read_all().count()) == (0, 2)
+    assert (table.latest(), table.read_range().count()) == (0, 2)
     with pytest.raises(LookupError):
         table.read(1)
     table.commit(1, spark.range(1))
-    assert table.read_all().count() == 3
+    assert table.read_range().count() == 3
 
 
 def test_loads_may_come_in_any_order_and_twice(spark, tables, tmp_path):
@@ -84,16 +92,28 @@ def test_loads_may_come_in_any_order_and_twice(spark, tables, tmp_path):
     assert_same_rows(table.read(), tables.sql(SCORED_TRAFFIC_UPSERT))
 
 
-def test_a_failed_merge_changes_nothing_and_a_merge_rewrites_only_its_shards(spark, tmp_path):
-    schema, shard = "id bigint, value int", F.expr("int(id DIV 10)")
-    table = UpsertTable(spark, str(tmp_path), schema, key="id", precedence=["value"], shard=shard)
-    table.merge(small_table(spark, [(1, 5), (11, 5), (12, None)], schema))
+def test_a_failed_merge_changes_nothing_and_small_loads_leave_the_large_files_alone(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), "id bigint, value bigint", key="id", precedence=["value"])
+    table.merge(spark.range(20_000).selectExpr("id", "IF(id = 12, NULL, 5L) AS value"))
     with pytest.raises(Exception, match="stopped"):
-        table.merge(spark.range(20).selectExpr("id", "IF(id < 19, 9, raise_error('stopped')) AS value"))
-    assert dict(table.read().collect()) == {1: 5, 11: 5, 12: None}
-    table.merge(small_table(spark, [(11, 4), (12, 1)], schema))
-    assert dict(table.read().collect()) == {1: 5, 11: 5, 12: 1}
-    assert [folder.name for folder in tmp_path.glob("version=1/*/shard=*")] == ["shard=1"]
+        table.merge(spark.range(20).selectExpr("id", "IF(id < 19, 9L, raise_error('stopped')) AS value"))
+    for load in [[(11, 4), (12, 1)], [], [(1, 6)], [(1, 7), (-1, 0)], [(2, 8)], [(3, 9)]]:
+        table.merge(small_table(spark, load, "id bigint, value bigint").repartition(4))
+
+    changed = {-1: 0, 1: 7, 2: 8, 3: 9, 12: 1}
+    assert dict(table.read().collect()) == dict.fromkeys(range(20_000), 5) | changed
+    assert dict(table.read(as_of=3).where("value <> 5").collect()) == {1: 6, 12: 1}
+    files = sorted(tmp_path.glob("version=[1-9]/*/since=*/*.parquet"))
+    assert [pq.read_metadata(file).num_rows for file in files] == [2, 1, 2, 1, 6]
+    assert table.superseded() == [f"file:{file.parent}" for file in files[:-1]]
+
+
+def test_a_micro_batch_makes_one_file_per_folder_however_many_tasks_read_it(spark, tables, tmp_path):
+    messages = read_table(spark, str(tables.folder), "topic_messages").where("topic = 'test'").repartition(8)
+    scorer = FeedScorer(message_feed(messages), LIVE_ROOM_STATES, str(tmp_path))
+    scorer.score(messages, 0)
+    assert len(list(tmp_path.glob("records/**/*.parquet"))) == tables.messages.groupby(["valid", "batch_start"]).ngroups
+    assert scorer.predictions(since=1).isEmpty()
 
 
 def test_scratch_space_is_in_the_shared_folder(spark):
