@@ -17,6 +17,7 @@ _FORMS = {
     "double": r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?",
     "timestamp_ntz": r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}",
 }
+STRICT_TYPES = tuple(_FORMS)
 _PADDING = r"[ \t\r\n]*+"
 
 

@@ -1,14 +1,14 @@
 """Headed CSV files of room and road readings, with their types given or inferred."""
 
-from collections import Counter
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sensorflock.functions import csv
 from sensorflock.functions.algebra import quoted
+from sensorflock.functions.text import STRICT_TYPES, is_blank, typed
 from sensorflock.operators.headed_csv import CsvColumn, load_by_header
 from sensorflock.operators.room_lines import LINE_COLUMNS
 from sensorflock.sensors import ROAD_FEATURES, ROOM_FEATURES
@@ -39,7 +39,6 @@ ROAD_COLUMNS = (
 # Holds a line that does not fit its file's layout. Its other columns are null, so no job will use it.
 MALFORMED = "malformed_line"
 
-_LINES_TO_PEEK = 20
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": True, "ignoreTrailingWhiteSpace": True}
 
 
@@ -49,12 +48,13 @@ def read_csv(
     """Read files that share one layout, whatever their extension.
 
     ``types`` gives the columns by position. Without it, names come from the header and types from a pass
-    over all values. A header that is one name short is taken to omit a leading ``id``; read as it stands,
-    it would shift every column. With ``check_headers``, a file that names other columns fails the read.
+    over all values. A header that is one name short of most lines is taken to omit a leading ``id``; read as
+    it stands, it would shift every column. A value that is not spelled like its type gives null. With
+    ``check_headers``, a file that names other columns fails the read.
     """
     types = types or _inferred_types(spark, path)
     text = _read_strings(spark, path, list(types), check_headers)
-    return text.withColumns({name: F.col(quoted(name)).try_cast(kind) for name, kind in types.items()})
+    return text.withColumns({name: _parsed(F.col(quoted(name)), kind) for name, kind in types.items()})
 
 
 def read_room_csv(spark: SparkSession, paths: Mapping[str, str], *, infer_types: bool = False) -> DataFrame:
@@ -97,19 +97,31 @@ def _read_strings(spark: SparkSession, path: str, names: list[str], check_header
     return text.withColumns({name: F.when(F.col(MALFORMED).isNull(), F.col(quoted(name))) for name in names})
 
 
+def _parsed(field: Column, data_type: str) -> Column:
+    return typed(field, data_type) if data_type in STRICT_TYPES else field.try_cast(data_type)
+
+
 def _inferred_types(spark: SparkSession, path: str) -> dict[str, str]:
-    """Spark's own inference, unless the header is one name short, which it cannot cope with."""
+    """Each column's narrowest type over all lines that fit the layout."""
+    columns = {name: F.col(quoted(name)) for name in _column_names(spark, path)}
+    text = _read_strings(spark, path, list(columns))
+    fitting = text.select(*[csv.fitting_types(column).alias(name) for name, column in columns.items()])
+    inferred = fitting.distinct().agg(*map(csv.narrowest_type, columns.values())).first()
+    return {name: "timestamp_ntz" if kind == "timestamp" else kind for name, kind in zip(columns, inferred)}
+
+
+def _column_names(spark: SparkSession, path: str) -> list[str]:
+    """The names of a header, led by ``id`` if more data lines of all files fit them that way."""
     names = spark.read.options(**_DIALECT).csv(path).columns
-    widths = spark.read.text(path).select(F.size(csv.split_fields(F.col("value")))).take(_LINES_TO_PEEK + 1)
-    seen = Counter(width for (width,) in widths[1:])
-    if seen[len(names) + 1] > seen[len(names)]:
-        columns = {name: F.col(quoted(name)) for name in ["id", *names]}
-        text = _read_strings(spark, path, list(columns))
-        fitting = text.select(*[csv.fitting_types(column).alias(name) for name, column in columns.items()])
-        inferred = zip(columns, fitting.distinct().agg(*map(csv.narrowest_type, columns.values())).first())
-    else:
-        inferred = spark.read.options(**_DIALECT).csv(path, inferSchema=True).dtypes
-    return {name: "timestamp_ntz" if kind == "timestamp" else kind for name, kind in inferred}
+    line = F.col("value")
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place")
+    width = F.size(csv.split_fields(csv.without_line_marks(line))).alias("width")
+    lines = spark.read.text(path).where(~is_blank(line)).select("_metadata.file_path", place, width)
+    widths = lines.groupBy("file_path", "width").agg(F.count("*").alias("lines"), F.min("place").alias("first"))
+    has_header = F.col("first") == F.min("first").over(Window.partitionBy("file_path"))
+    data = widths.select("width", (F.col("lines") - has_header.cast("int")).alias("lines"))
+    counts = dict(data.where(F.col("width").isin(len(names), len(names) + 1)).groupBy("width").sum("lines").collect())
+    return ["id", *names] if counts.get(len(names) + 1, 0) > counts.get(len(names), 0) else names
 
 
 def _conformed(table: DataFrame, columns: tuple[CsvColumn, ...]) -> DataFrame:
@@ -121,5 +133,7 @@ def _conformed(table: DataFrame, columns: tuple[CsvColumn, ...]) -> DataFrame:
         source = by_header or by_name
         if source is None and column.name in ROOM_FEATURES + ROAD_FEATURES:
             raise ValueError(f"the files have no column {column.header}, only {table.columns}")
-        known.append((F.col(quoted(source)) if source else F.lit(None)).try_cast(column.data_type).alias(column.name))
+        value = F.col(quoted(source)) if source else F.lit(None)
+        convert = _parsed if (source, "string") in table.dtypes else Column.try_cast
+        known.append(convert(value, column.data_type).alias(column.name))
     return table.select(*known, *map(quoted, others.values()))

@@ -32,6 +32,25 @@ def test_room_columns_stay_aligned(spark, tmp_path, header, infer_types):
     assert [row.humidity for row in rows.select("humidity").collect()] == [26, 26, 26, None]
 
 
+@pytest.mark.parametrize("junk_first", [False, True])
+@pytest.mark.parametrize("lines", [(5000, 40), (40, 5000)], ids=["mostly short header", "mostly full header"])
+def test_mixed_headers_and_junk_load_alike_in_any_order(spark, tmp_path, junk_first, lines):
+    for name, header, count in zip("ab", [SHORT_HEADER, "id," + SHORT_HEADER], lines):
+        data = [ROOM_LINE * count, "# a comment\n" * 30]
+        (tmp_path / name).write_text(header + "".join(reversed(data) if junk_first else data))
+    rows = read_room_csv(spark, {"train": str(tmp_path)}, infer_types=True)
+    counts = rows.groupBy("reading_id", "temperature", "occupancy").count().collect()
+    assert set(counts) == {(7, 21.5, 1, 5040), (None, None, None, 60)}
+
+
+@pytest.mark.parametrize("infer_types", [False, True])
+def test_values_that_only_a_lenient_cast_would_read_are_null(spark, tmp_path, infer_types):
+    # The second line is corrupted for the test.
+    (tmp_path / "train.txt").write_text(SHORT_HEADER + ROOM_LINE + "8,2025,21.5,26,410f,0x1p3,0.0045,1\n")
+    rows = read_room_csv(spark, {"train": str(tmp_path)}, infer_types=infer_types)
+    assert rows.collect()[1][:6] == (8, None, 21.5, 26, None, None)
+
+
 def test_inferred_types_fit_all_values(spark, tmp_path):
     (tmp_path / "a.csv").write_text('a,b,c,d,e\n1,1,1,2025-01-01 00:00:00,"x, ""y"""\n 2 ,3000000000,0.5,,\n')
     table = read_csv(spark, str(tmp_path))
