@@ -52,11 +52,6 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def sized_for_sketches(rows: DataFrame) -> DataFrame:
-    """The rows in at most two partitions per core. Each yields a sketch, and a single task merges them all."""
-    return rows.coalesce(2 * rows.sparkSession.sparkContext.defaultParallelism)
-
-
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at once, in the caller's job group, and return their results."""
     with ThreadPoolExecutor(max_workers=len(actions)) as pool:

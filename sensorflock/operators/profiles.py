@@ -6,11 +6,12 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorflock.frames import double_fields, sized_for_sketches, small_table
+from sensorflock.frames import double_fields, small_table
 from sensorflock.functions import algebra
 from sensorflock.models import Centers
 from sensorflock.operators.evaluation import with_every_cluster
 from sensorflock.operators.scaling import by_feature
+from sensorflock.operators.sketches import lane, merged_sketch
 from sensorflock.operators.totals import cluster_totals
 
 # The size of a KLL quantile sketch. A percentile's rank is then off by under 0.15% of the rows, 99 times in 100.
@@ -48,8 +49,10 @@ def feature_quantiles(scored: DataFrame, features: Sequence[str]) -> DataFrame:
         for name, value in zip(features, algebra.coordinates(features))
         for measure, template in measures.items()
     ]
-    clusters = sized_for_sketches(scored).groupBy(F.col("prediction").alias("cluster_id"))
-    wide = clusters.agg(F.count("*").alias("n_rows"), *columns)
+    lanes = scored.withColumn("_lane", lane()).groupBy("prediction", "_lane").agg(F.count("*").alias("n"), *columns)
+    merges = dict(zip(measures, [F.min, F.max, merged_sketch]))
+    merged = [merge(f"{kind}_{name}").alias(f"{kind}_{name}") for name in features for kind, merge in merges.items()]
+    wide = lanes.groupBy(F.col("prediction").alias("cluster_id")).agg(F.sum("n").alias("n_rows"), *merged)
     percentiles = [F.kll_sketch_get_quantile_double("sketch", F.lit(p / 100)).alias(f"p{p:02}") for p in (5, 50, 95)]
     return by_feature(wide, features, list(measures)).select(
         "cluster_id", "feature", "n_rows", "min_value", "max_value", *percentiles

@@ -8,8 +8,9 @@ from operator import or_
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sensorflock.frames import collect_at_most, sized_for_sketches, small_table
+from sensorflock.frames import collect_at_most, small_table
 from sensorflock.operators.joins import BROADCAST_ROWS, join_lookup
+from sensorflock.operators.sketches import lane, merged_sketch
 from sensorflock.storage.scratch import materialize
 
 # The most clusters or datasets that are ranked or sampled side by side.
@@ -17,8 +18,8 @@ MAX_GROUPS = 256
 
 _BUCKETS_PER_RANK = 8
 
-# The threshold's rank is off by at most the row count divided by this.
-_TAIL_ACCURACY = 4000
+# With a KLL sketch of this size, the threshold's rank is off by under 0.02% of the rows, 99 times in 100.
+_TAIL_SKETCH_SIZE = 16_000
 
 
 def lowest_per_group(
@@ -75,5 +76,7 @@ def rank_descending(rows: DataFrame, value: str, rank: str) -> DataFrame:
 
 def flag_lowest(rows: DataFrame, value: str, share: float, flag: str = "flagged") -> DataFrame:
     """Flag the rows at or below one threshold, sketched to cut off about the lowest ``share`` of values."""
-    ((threshold,),) = sized_for_sketches(rows).agg(F.percentile_approx(value, share, _TAIL_ACCURACY)).collect()
+    sketch = F.kll_sketch_agg_double(value, _TAIL_SKETCH_SIZE).alias("sketch")
+    merged = rows.withColumn("_lane", lane()).groupBy("_lane").agg(sketch).agg(merged_sketch("sketch").alias("sketch"))
+    ((threshold,),) = merged.select(F.kll_sketch_get_quantile_double("sketch", F.lit(share))).collect()
     return rows.withColumn(flag, F.col(value) <= F.lit(threshold))

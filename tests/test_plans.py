@@ -31,6 +31,7 @@ def plan(capsys, setting):
         scoring.kmeans_assign,
         scoring.bisecting_assign,
         scoring.gmm_probabilities,
+        scoring.gmm_fill_missing,
         scaling.standardize_by_training,
         plots.pca_project,
         evaluation.mismatch_rows,
@@ -60,6 +61,10 @@ def test_filtering_parsed_lines_does_not_parse_them_again(spark, tables, plan):
     assert plan(valid).count("split(") == 1
 
 
+def test_sketches_are_built_by_all_tasks_of_the_scan(spark, tables, plan):
+    assert "Coalesce" not in plan(evaluation.cluster_feature_quantiles(spark, str(tables.folder)))
+
+
 def test_no_ranking_runs_in_a_single_partition(spark, tables, plan):
     for query in (evaluation.segment_congestion_ranking, evaluation.distance_outliers, plots.traffic_plot_sample):
         assert not re.search("SinglePartition|NestedLoop|Cartesian", plan(query(spark, str(tables.folder))))
