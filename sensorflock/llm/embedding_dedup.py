@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from sensorflock.llm.binary_codes import Codebook, learn_codebook
 from sensorflock.llm.columns import digest
 from sensorflock.llm.components import Forest, with_leaders
+from sensorflock.llm.crowds import NO_CROWD, Crowds
 from sensorflock.llm.joins import join_salted, member_pairs, self_join_in_blocks, sharing_a_key
 from sensorflock.llm.tables import literal_table, save
 
@@ -63,8 +64,8 @@ def near_duplicate_vectors(
     )
     nodes = save(distinct.withColumn("node", F.monotonically_increasing_id()), "distinct-vectors")
 
-    codebook = _fit(nodes, min_cosine, recall, sample_rows, seed)
-    found = _links(nodes, codebook, min_cosine) if codebook else literal_table(rows.sparkSession, [], _LINKS)
+    fitted = _fit(nodes, min_cosine, recall, sample_rows, seed)
+    found = _links(nodes, *fitted, min_cosine) if fitted else literal_table(rows.sparkSession, [], _LINKS)
     links = save(found, "vector-links")
     degrees = links.groupBy("node").agg(F.sum("links").alias("links"))
     led = with_leaders(nodes.select("node", "first", "copy", "rows"), links).join(degrees, "node", "left")
@@ -80,7 +81,9 @@ def _has_direction(vector: Column) -> Column:
     return F.forall(vector, lambda value: F.abs(value) < float("inf")) & F.exists(vector, lambda value: value != 0)
 
 
-def _fit(nodes: DataFrame, min_cosine: float, recall: float, sample_rows: int, seed: int) -> Codebook | None:
+def _fit(
+    nodes: DataFrame, min_cosine: float, recall: float, sample_rows: int, seed: int
+) -> tuple[Codebook, Crowds] | None:
     scopes = nodes.groupBy("scope").agg(F.count("*").alias("nodes"), F.max(F.size("vector")).alias("length"))
     total, largest, length = scopes.agg(F.sum("nodes"), F.max("nodes"), F.max("length")).first()
     if not total:
@@ -89,25 +92,45 @@ def _fit(nodes: DataFrame, min_cosine: float, recall: float, sample_rows: int, s
     drawn = nodes.where(draw < 2.0**63 * 2 * sample_rows / total).orderBy(draw).limit(sample_rows)
     sample = _unit_rows(drawn.select("vector").toArrow()["vector"].combine_chunks(), length)
     width = largest.bit_length() + _SPARE_BITS
-    return learn_codebook(sample, width=width, min_cosine=min_cosine, recall=recall, seed=seed)
+    codebook = learn_codebook(sample, width=width, min_cosine=min_cosine, recall=recall, seed=seed)
+    return codebook, Crowds.find(sample, min_cosine)
 
 
-def _links(nodes: DataFrame, codebook: Codebook, min_cosine: float) -> DataFrame:
-    """The tables hold node numbers only. A vector is fetched just for the buckets in which it is not alone."""
-
-    @F.arrow_udf("array<long>")
+def _links(nodes: DataFrame, codebook: Codebook, crowds: Crowds, min_cosine: float) -> DataFrame:
+    @F.arrow_udf("code array<long>, crowd long")
     def encode(vectors: pa.Array) -> pa.Array:
-        substrings = codebook.substrings(_unit_rows(vectors, len(codebook.mean)))
-        return pa.ListArray.from_arrays(np.arange(len(vectors) + 1) * codebook.tables, substrings.ravel())
+        units = _unit_rows(vectors, len(codebook.mean))
+        starts = np.arange(len(units) + 1) * codebook.tables
+        codes = pa.ListArray.from_arrays(starts, codebook.substrings(units).ravel())
+        return pa.StructArray.from_arrays([codes, crowds.of(units)], ["code", "crowd"])
 
-    coded = save(nodes.select("node", "rows", "scope", "vector", encode("vector").alias("code")), "vector-codes")
-    entries = coded.select("node", "scope", F.posexplode("code").alias("table", "substring")).select(
-        "node", F.struct("table", F.xxhash64("scope", "substring").alias("key")).alias("bucket")
-    )
-    members = coded.select("node", F.struct("node", "rows", "scope", "vector", "code").alias("member"))
-    crowded = save(sharing_a_key(entries, "bucket", "node"), "shared-buckets").join(members, "node")
+    encoded = nodes.withColumn("encoded", encode("vector")).select("node", "rows", "scope", "vector", "encoded.*")
+    coded = save(encoded, "vector-codes")
     rerank = partial(_reranked, radius=codebook.radius, length=len(codebook.mean), min_cosine=min_cosine)
-    return self_join_in_blocks(crowded, F.col("member")).mapInArrow(rerank, _LINKS)
+    return _candidates(coded).mapInArrow(rerank, _LINKS).unionByName(_links_within_crowds(coded))
+
+
+def _candidates(coded: DataFrame) -> DataFrame:
+    """The tables hold node numbers only. A vector is fetched just for the buckets in which it is not alone."""
+    entries = coded.select("node", "crowd", "scope", F.posexplode("code").alias("table", "substring")).select(
+        "node", "crowd", F.struct("table", F.xxhash64("scope", "substring").alias("key")).alias("bucket")
+    )
+    shared = save(sharing_a_key(entries, "bucket", "node"), "shared-buckets")
+    by_crowd = shared.where(F.col("crowd") != NO_CROWD).groupBy("bucket", "rows", "crowd").count()
+    cores = save(by_crowd.groupBy("bucket", "rows").agg(F.max(F.struct("count", "crowd")).alias("core")), "cores")
+    joined = join_salted(shared.withColumnRenamed("rows", "size"), cores, "bucket", "node", "left")
+    marked = joined.withColumn("rows", F.col("size"))
+    members = coded.select("node", F.struct("*").alias("member"))
+    core = F.col("crowd").eqNullSafe(F.col("core.crowd")), F.coalesce("core.count", F.lit(0))
+    return self_join_in_blocks(marked.join(members, "node"), F.col("member"), core=core)
+
+
+def _links_within_crowds(coded: DataFrame) -> DataFrame:
+    crowded = coded.where(F.col("crowd") != NO_CROWD)
+    members = crowded.select("node", F.col("rows").alias("copies"), F.struct("scope", "crowd").alias("crowd"))
+    totals = members.groupBy("crowd").agg(F.sum("copies").alias("rows"), F.min("node").alias("other"))
+    linked = join_salted(members, save(totals, "crowds"), "crowd", "node")
+    return linked.select("node", "other", (F.col("rows") - F.col("copies")).alias("links"))
 
 
 def _reranked(
@@ -116,7 +139,7 @@ def _reranked(
     """For each linked member, its number of ``links`` in this batch and one ``other`` that spans them."""
     for batch in batches:
         members = batch["members"].flatten()
-        nodes, copies = members.field("node").to_numpy(), members.field("rows").to_numpy()
+        nodes, copies, crowds = (members.field(name).to_numpy() for name in ("node", "rows", "crowd"))
         codes = members.field("code").flatten().to_numpy().reshape(len(nodes), -1)
         scopes = np.column_stack([half.to_numpy() for half in members.field("scope").flatten()])
         tables = np.repeat(batch["bucket"].field("table").to_numpy(), batch["members"].value_lengths().to_numpy())
@@ -124,6 +147,8 @@ def _reranked(
         squares = np.einsum("ij,ij->i", vectors, vectors)
         forest, links = Forest(len(nodes)), np.zeros(len(nodes), np.int64)
         for left, right in member_pairs(batch, _NUMBERS_AT_ONCE // max(length, codes.shape[1]) + 1):
+            uncounted = (crowds[left] != crowds[right]) | (crowds[left] == NO_CROWD)
+            left, right = left[uncounted], right[uncounted]
             differing = codes[left] ^ codes[right]
             # A pair may meet in many tables. It counts in the first of them only.
             first_meeting = (differing == 0).argmax(axis=1) == tables[left]

@@ -48,18 +48,25 @@ def sharing_a_key(rows: DataFrame, key: str, spread: Column | str) -> DataFrame:
     return join_salted(rows, save(shared, "shared-keys"), key, spread)
 
 
-def self_join_in_blocks(entries: DataFrame, member: Column, block_members: int = BLOCK_MEMBERS) -> DataFrame:
+def self_join_in_blocks(
+    entries: DataFrame, member: Column, block_members: int = BLOCK_MEMBERS, core: tuple[Column, Column] | None = None
+) -> DataFrame:
     """Join (``bucket``, ``rows``, ``node``) entries to themselves on ``bucket``, a block of members at a time.
 
     A bucket is hashed into blocks of about ``block_members``. Each result row holds the ``members`` of one block,
     or of two blocks that meet at position ``seam``. So every pair of a bucket occurs in exactly one row, a large
     bucket spreads over many tasks, and no pair becomes a row. ``member_pairs`` reads the result.
+
+    ``core`` says whether an entry is one of those in its bucket that need not meet each other, and how many they are.
     """
-    count = F.ceil(F.col("rows") / block_members)
-    blocks = entries.groupBy("bucket", count.alias("blocks"), F.pmod(F.xxhash64("node"), count).alias("block")).agg(
-        F.collect_list(member).alias("members")
-    )
-    met = blocks.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    in_core, core_rows = core or (F.lit(False), F.lit(0))
+    outer, inner = (F.ceil(rows / block_members) for rows in (F.col("rows") - core_rows, core_rows))
+    lot = F.xxhash64("node")
+    number = F.when(in_core, outer + F.pmod(lot, inner)).otherwise(F.pmod(lot, outer))
+    partners = F.when(in_core, outer).otherwise(outer + inner)
+    grouped = entries.where(outer > 0).groupBy("bucket", number.alias("block"), partners.alias("partners"))
+    blocks = grouped.agg(F.collect_list(member).alias("members"))
+    met = blocks.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("partners") - 1)))
     block, other = F.col("block"), F.col("other")
     lower = met.where(block < other).select("bucket", block.alias("low"), other.alias("high"), "members")
     upper = met.where(block > other).select(
@@ -68,7 +75,8 @@ def self_join_in_blocks(entries: DataFrame, member: Column, block_members: int =
     across = lower.join(upper, ["bucket", "low", "high"]).select(
         "bucket", F.concat("members", "others").alias("members"), F.size("members").alias("seam")
     )
-    return blocks.select("bucket", "members", F.lit(0).alias("seam")).unionByName(across)
+    within = blocks.where(block < F.col("partners")).select("bucket", "members", F.lit(0).alias("seam"))
+    return within.unionByName(across)
 
 
 def member_pairs(batch: pa.RecordBatch, at_once: int = 2**18) -> Iterator[tuple[np.ndarray, np.ndarray]]:

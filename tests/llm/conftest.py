@@ -9,6 +9,9 @@ from tests.llm.corpus import ODD_TEXTS
 
 _TABLES = ("documents", "labels", "pages", "embeddings")
 
+# Made up for the tests.
+_SECRETS = f'é AKIA{"X" * 16} token = "{"ab" * 20}" secret: short ftp://user:made-up@host'
+
 
 def _sample(name: str) -> pa.Table:
     return pq.read_table(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001" / f"{name}.parquet")
@@ -18,7 +21,7 @@ def _sample(name: str) -> pa.Table:
 def corpus_dir(tmp_path_factory) -> Path:
     """The sample tables in three files each, with odd texts added and a third of the rows copies of one text."""
     folder = tmp_path_factory.mktemp("corpus")
-    texts = [*ODD_TEXTS, *["the very same line\nand the very same second line"] * 100]
+    texts = [*ODD_TEXTS, _SECRETS, *["the very same line\nand the very same second line"] * 100]
     added = {
         "documents": [
             {"doc_id": 10_000 + 3 * at, "text": text, "source": None if at % 2 else "src0"}

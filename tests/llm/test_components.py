@@ -2,6 +2,7 @@ import random
 from collections import Counter
 from itertools import combinations, pairwise
 
+import pytest
 from pyspark.sql import functions as F
 
 from sensorflock.llm.columns import rank_among, running_totals
@@ -28,16 +29,20 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_the_tasks(spark, setting)
     assert max(loads) < 1.3 * 60_000 / 8
 
 
-def test_blocks_hold_every_pair_of_a_bucket_exactly_once(spark):
+@pytest.mark.parametrize("core_size", [0, 50, 70])
+def test_blocks_hold_every_pair_of_a_bucket_exactly_once_except_within_its_core(spark, core_size):
     buckets = {0: range(70), 1: range(70, 73), 2: range(73, 74), 3: range(74, 83)}
     entries = table(spark, [(key, node) for key, nodes in buckets.items() for node in nodes], "bucket int, node long")
     met = Counter()
-    for batch in self_join_in_blocks(sharing_a_key(entries, "bucket", "node"), F.col("node"), 8).toArrow().to_batches():
+    core = F.col("node") < core_size, F.when(F.col("bucket") == 0, core_size).otherwise(0)
+    blocks = self_join_in_blocks(sharing_a_key(entries, "bucket", "node"), F.col("node"), 8, core)
+    for batch in blocks.toArrow().to_batches():
         members = batch["members"].flatten().to_numpy()
         assert max(batch["members"].value_lengths().to_pylist()) < 35
         for left, right in member_pairs(batch, at_once=50):
             met.update(map(frozenset, zip(members[left].tolist(), members[right].tolist())))
-    assert met == Counter(frozenset(pair) for nodes in buckets.values() for pair in combinations(nodes, 2))
+    pairs = [pair for nodes in buckets.values() for pair in combinations(nodes, 2)]
+    assert met == Counter(frozenset(pair) for pair in pairs if max(pair) >= core_size)
 
 
 def test_ranks_and_running_totals(spark):

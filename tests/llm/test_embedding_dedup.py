@@ -57,6 +57,18 @@ def test_large_groups_of_copies_and_odd_vectors(spark):
     assert sorted(map(tuple, result), key=str) == sorted(expected, key=str)
 
 
+def test_a_crowd_is_counted_without_comparing_its_members_and_still_meets_its_fringe(spark):
+    rng = np.random.default_rng(5)
+    noise = np.concatenate([np.full(30_000, 0.02), np.linspace(0.15, 0.5, 40)])
+    vectors = rng.standard_normal(32) + noise[:, None] * rng.standard_normal((len(noise), 32))
+    rows = table(spark, [(at, vector, 0) for at, vector in enumerate(vectors.tolist())], VECTORS)
+    found = near_duplicate_vectors(rows).toArrow().sort_by("vec_id")["n_links"].to_numpy()
+    with_fringe = unit(vectors) @ unit(vectors[30_000:]).T >= 0.93
+    true = np.concatenate([29_999 + with_fringe[:30_000].sum(axis=1), with_fringe.sum(axis=0) - 1])
+    assert (found <= true).all() and found[:30_000].min() >= 29_999
+    assert found[30_000:].sum() >= 0.97 * true[30_000:].sum()
+
+
 def test_the_learned_rotation_loses_less_than_a_random_one():
     data = np.random.default_rng(3).standard_normal((2000, 8)) * np.geomspace(4, 0.5, 8)
     start, learned = (learn_rotation(data, np.random.default_rng(4), rounds) for rounds in (0, 20))
