@@ -7,20 +7,22 @@ length. Neither texts nor tokens are shuffled, and only the last sequence needs
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sensorflock.llm.columns import or_empty
 from sensorflock.llm.tables import literal_table, save
-from sensorflock.llm.tokenizing import ID_TYPE, Encoder
+from sensorflock.llm.tokenizing import ID_TYPE, Encoder, as_bytes
 from sensorflock.llm.workers import PerWorker
 
 SEQUENCE_LENGTH = 2048
-_DOCUMENTS_AT_ONCE = 500
+_TEXT_BYTES_AT_ONCE = 4 * 2**20
 
 
 def pack(
@@ -44,7 +46,7 @@ def pack(
     """
     if sequence_length < 1:
         raise ValueError("sequence_length must be positive")
-    texts = documents.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
+    texts = documents.select(F.col(id_col).alias("id"), or_empty(text_col).cast("binary").alias("text"))
     tokenize = partial(_tokenized, encoder=PerWorker(documents.sparkSession, encoder), end_id=end_id)
     columns = f"id {texts.dtypes[0][1]}, part int, local_offset long, doc_tokens long, tokens binary"
     tokenized = save(texts.mapInArrow(tokenize, columns), "tokens")
@@ -65,7 +67,7 @@ def assemble_sequences(
         F.sum("length").alias("n_tokens"), F.sort_array(F.collect_list(piece)).alias("pieces")
     )
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda joined, more: F.concat(joined, more))
-    padded = F.rpad(ids, sequence_length * ID_TYPE.itemsize, F.lit(np.array(pad_id, ID_TYPE).tobytes()))
+    padded = F.rpad(ids, sequence_length * ID_TYPE.itemsize, F.lit(as_bytes([pad_id])))
     return gathered.select(
         "sequence_id",
         "n_tokens",
@@ -76,20 +78,20 @@ def assemble_sequences(
 
 def _tokenized(batches: Iterator[pa.RecordBatch], encoder: PerWorker, end_id: int) -> Iterator[pa.RecordBatch]:
     """A task's offsets are stored together with its tokens, so a retry in another row order stays consistent."""
-    end = np.array(end_id, ID_TYPE).tobytes()
     part, total = TaskContext.get().partitionId(), 0
     for batch in batches:
-        for first in range(0, len(batch), _DOCUMENTS_AT_ONCE):
-            rows = batch.slice(first, _DOCUMENTS_AT_ONCE)
-            tokens = [encoder.get().encode(text.as_py() or b"") + end for text in rows["text"]]
-            counts = np.array([len(ids) // ID_TYPE.itemsize for ids in tokens], np.int64)
+        portion = np.cumsum(pc.binary_length(batch["text"]).to_numpy()) // _TEXT_BYTES_AT_ONCE
+        for first, end in pairwise([0, *np.flatnonzero(np.diff(portion)) + 1, len(batch)]):
+            rows = batch[first:end]
+            tokens = pc.binary_join_element_wise(encoder.get().encode(rows["text"]), as_bytes([end_id]), b"")
+            counts = pc.binary_length(tokens).to_numpy().astype(np.int64) // ID_TYPE.itemsize
             yield pa.record_batch(
                 {
                     "id": rows["id"],
                     "part": np.full(len(rows), part, np.int32),
                     "local_offset": total + np.cumsum(counts) - counts,
                     "doc_tokens": counts,
-                    "tokens": pa.array(tokens, pa.binary()),
+                    "tokens": tokens,
                 }
             )
             total += counts.sum()

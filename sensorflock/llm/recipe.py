@@ -7,7 +7,7 @@ from sensorflock.llm.mixing import repeating_weights
 from sensorflock.llm.packing import pack
 from sensorflock.llm.subword_model import SubwordModel
 from sensorflock.llm.tables import read_corpus_table
-from sensorflock.llm.tokenizing import Encoder, tokenizer_file
+from sensorflock.llm.tokenizing import WordEncoder, tokenizer_file
 from sensorflock.llm.toxicity import fit_toxicity
 
 SOURCE_WEIGHTS = repeating_weights((5, 2, 1))
@@ -30,7 +30,7 @@ def toxicity_model(documents: DataFrame, data_dir: str) -> SubwordModel:
 
 def packed(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The pieces of the packed documents, each with the CRC-32 of its ids."""
-    encoder = Encoder(tokenizer_file(VOCABULARY, tokenizer_dir), by_word=True)
+    encoder = WordEncoder(tokenizer_file(VOCABULARY, tokenizer_dir))
     return pack(documents, encoder, end_id=END_OF_DOCUMENT).select(
         "doc_id",
         "start",

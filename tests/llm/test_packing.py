@@ -1,8 +1,10 @@
 import random
 import zlib
 from collections import defaultdict
+from itertools import batched
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -10,7 +12,7 @@ from sensorflock.llm import tokenizing
 from sensorflock.llm.packing import assemble_sequences, pack
 from sensorflock.llm.queries import packed_pieces
 from sensorflock.llm.recipe import VOCABULARY
-from sensorflock.llm.tokenizing import Encoder, tokenizer_file
+from sensorflock.llm.tokenizing import Encoder, WordEncoder, tokenizer_file
 from tests.llm.corpus import ODD_TEXTS, prose, table, with_clashing_columns
 
 
@@ -35,10 +37,13 @@ def test_encoding_by_word_equals_encoding_whole_texts_even_while_words_are_forgo
     monkeypatch.setattr(tokenizing, "_REMEMBERED_BYTES", 20_000)
     rng = random.Random(1)
     spaces, marks = " \t\n\x1c\x85\xa0 ", "́̈̈́가שּׁ"
-    parts = [*"aeEİΣß1.'-日🙂", *spaces, *marks, "'s", "'LL", "<|endoftext|>"]
+    parts = [*"aeEİΣß1.'-日🙂", *spaces, *marks, "'s", "'LL", " Ab", "z, ", "<|endoftext|>", "<|ENDOFTEXT|>"]
     texts = ["".join(rng.choices(parts, k=rng.randrange(40))) for _ in range(3000)] + [prose(rng, 5000), "x" * 20_000]
-    encoder = Encoder(tokenizer_file(VOCABULARY), by_word=True)
-    assert [np.frombuffer(encoder.encode(text.encode()), "<u4").tolist() for text in texts] == plain_ids(texts)
+    encoder = WordEncoder(tokenizer_file(VOCABULARY))
+    encoded = [ids for group in batched(texts, 50) for ids in encoder.encode(pa.array(group).cast(pa.binary()))]
+    assert [np.frombuffer(ids.as_py(), "<u4").tolist() for ids in encoded] == plain_ids(texts)
+    with pytest.raises(ValueError, match="word by word"):
+        WordEncoder(tokenizer_file("byte_bpe_50k.json"))
 
 
 def test_sequences_give_back_odd_and_repeated_rows(spark):
