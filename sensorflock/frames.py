@@ -1,8 +1,9 @@
 """Moving model-sized data in and out of Spark, and running independent actions side by side."""
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import cache
 from typing import Any
 
 import pyarrow as pa
@@ -17,6 +18,22 @@ from sensorflock.functions.algebra import quoted
 Schema = str | StructType
 
 
+class LazyTables(Mapping[str, DataFrame]):
+    """A job's tables by name. Opening a table lists its files, so none is opened before it is asked for."""
+
+    def __init__(self, **openers: Callable[[], DataFrame]):
+        self._openers = {name: cache(opener) for name, opener in openers.items()}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        return self._openers[name]()
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._openers)
+
+    def __len__(self) -> int:
+        return len(self._openers)
+
+
 def as_struct(schema: Schema) -> StructType:
     """The schema as a ``StructType``, parsing it if it is DDL text."""
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema

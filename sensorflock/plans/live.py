@@ -6,7 +6,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorflock.frames import collect_at_most, small_table
+from sensorflock.frames import LazyTables, collect_at_most, small_table
 from sensorflock.models import Centers, ForgetfulCenters
 from sensorflock.operators.kmeans import Stopping, fit_kmeans
 from sensorflock.operators.points import training_points
@@ -66,7 +66,7 @@ def score_feed(
     start: Centers | int = 2,
     schedule: Schedule = TIMED_RUN,
     watcher: Watcher | None = None,
-) -> dict[str, DataFrame]:
+) -> LazyTables:
     """Label a feed with a model that has learned from history alone.
 
     A second run with the same ``folder`` takes the stored model and goes on where the first stopped.
@@ -75,17 +75,16 @@ def score_feed(
     history = ModelHistory(history_lines.sparkSession, f"{folder}/model")
     if not history.has(0):
         history.commit(0, warm_start(history_lines, folder, decay, start))
-    current = history.latest()
-    scorer = FeedScorer(feed, current.models[0], folder, watcher)
+    scorer = FeedScorer(feed, history.latest().models[0], folder, watcher)
     scorer.run(schedule)
-    return {
-        "predictions": scorer.predictions(),
-        "rejected": scorer.rejected(),
-        "previews": scorer.previews(),
-        "batches": scorer.reports_by_batch(),
-        "triggers": scorer.reports_by_trigger(),
-        "centers": _centers(history, current),
-    }
+    return LazyTables(
+        predictions=scorer.predictions,
+        rejected=scorer.rejected,
+        previews=scorer.previews,
+        batches=scorer.reports_by_batch,
+        triggers=scorer.reports_by_trigger,
+        centers=lambda: _centers(history),
+    )
 
 
 def learn_topic(
@@ -97,7 +96,7 @@ def learn_topic(
     start: Centers | int = 2,
     schedule: Schedule = TIMED_RUN,
     keep_predictions: bool = False,
-) -> dict[str, DataFrame]:
+) -> LazyTables:
     """Let a warm-started model keep learning from a topic. A second run resumes without reading history.
 
     The tables are ``versions``, the latest ``centers`` and, if they are kept, ``predictions``.
@@ -106,14 +105,14 @@ def learn_topic(
     if not learner.started:
         learner.start(*warm_start(history_lines, folder, decay, start))
     learner.run(messages, schedule)
-    return {
-        "predictions": learner.predictions(),
-        "versions": learner.history.table(ROOM_FEATURES),
-        "centers": _centers(learner.history, learner.history.latest()),
-    }
+    return LazyTables(
+        predictions=learner.predictions,
+        versions=lambda: learner.history.table(ROOM_FEATURES),
+        centers=lambda: _centers(learner.history),
+    )
 
 
-def learn_deliveries(deliveries: DataFrame, start: ForgetfulCenters, folder: str) -> dict[str, DataFrame]:
+def learn_deliveries(deliveries: DataFrame, start: ForgetfulCenters, folder: str) -> LazyTables:
     """Learn from a consumer's log of messages, one ``delivery_no`` after another, as the consumer got them.
 
     Each delivery is learned and stored before the next is read. A second run with the same ``folder`` skips
@@ -128,11 +127,14 @@ def learn_deliveries(deliveries: DataFrame, start: ForgetfulCenters, folder: str
     numbers = list(enumerate(sorted(number for (number,) in found)))
     for micro_batch, number in numbers[learner.history.latest().progress.landed + 1 :]:
         learner.learn(deliveries.where(F.col("delivery_no") == number), micro_batch)
-    numbered = small_table(spark, numbers, "landed bigint, delivery_no bigint")
-    revisions = learner.history.revisions(ROOM_FEATURES).join(numbered, "landed")
-    columns = ["delivery_no", "batch_start", "cluster_id", "n_records", "weight", *ROOM_FEATURES]
-    return {"revisions": revisions.select(*columns), "centers": _centers(learner.history, learner.history.latest())}
 
+    def revisions() -> DataFrame:
+        numbered = small_table(spark, numbers, "landed bigint, delivery_no bigint")
+        versions = learner.history.revisions(ROOM_FEATURES).join(numbered, "landed")
+        return versions.select("delivery_no", "batch_start", "cluster_id", "n_records", "weight", *ROOM_FEATURES)
 
-def _centers(history: ModelHistory, version: ModelVersion) -> DataFrame:
-    return history.table(ROOM_FEATURES, version.number).select("cluster_id", "weight", *ROOM_FEATURES, "total_weight")
+    return LazyTables(revisions=revisions, centers=lambda: _centers(learner.history))
+
+
+def _centers(history: ModelHistory) -> DataFrame:
+    return history.latest_table(ROOM_FEATURES).select("cluster_id", "weight", *ROOM_FEATURES, "total_weight")

@@ -89,6 +89,11 @@ class ModelHistory:
         """One row per cluster of every version, or of one, with the centre under the features' names."""
         return _with_named_centers(self._rows(number), features)
 
+    def latest_table(self, features: Sequence[str]) -> DataFrame:
+        """As ``table`` for the latest version, which needs the last commit only."""
+        rows = self._commits.read_range(self._commits.latest())
+        return _with_named_centers(rows.where(F.col("model_version") == self.latest().number), features)
+
     def revisions(self, features: Sequence[str]) -> DataFrame:
         """As ``table``, but with the replaced versions too. ``landed`` is the newest micro-batch that each knew of."""
         return _with_named_centers(self._commits.read_range(), features)
