@@ -6,7 +6,7 @@ bit. With that bit masked the segments are equal, so an equality join on all 64
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import islice, pairwise, repeat
+from itertools import islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +16,7 @@ from xxhash import xxh64_intdigest
 
 from sensorflock.llm.columns import identity, spare_name
 from sensorflock.llm.components import Forest, with_leaders
-from sensorflock.llm.joins import join_salted, member_pairs, self_join_in_blocks, sharing_a_key
+from sensorflock.llm.joins import join_salted, member_pairs, self_join_in_blocks
 from sensorflock.llm.tables import save
 
 SHINGLE_WORDS = 3
@@ -85,9 +85,8 @@ def drop_near_copies(
 
 def fingerprint_links(nodes: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """Edges (``node``, ``other``) that connect distinct fingerprints just as all pairs within the distance do."""
-    masked = nodes.select("node", F.posexplode(F.lit(_wildcard_masks(max_distance))).alias("wildcard", "mask"))
-    variants = masked.select("node", F.xxhash64("wildcard", F.col("node").bitwiseAND(F.col("mask"))).alias("bucket"))
-    candidates = self_join_in_blocks(sharing_a_key(variants, "bucket", "node"), F.col("node"))
+    entries = save(_shared_variants(nodes, max_distance), "shared-variants")
+    candidates = self_join_in_blocks(entries, F.col("node"))
     return candidates.mapInArrow(partial(_verified, max_distance=max_distance), "node long, other long")
 
 
@@ -114,14 +113,28 @@ def _fingerprint(text: bytes, shingle_words: int) -> int:
     return np.packbits(2 * votes > len(hashes)).view(np.int64).item()
 
 
-def _wildcard_masks(max_distance: int) -> list[int]:
-    """For each bit, the signed mask of the other bits of its segment."""
+def _shared_variants(nodes: DataFrame, max_distance: int) -> DataFrame:
+    """Each ``node`` with those of its one-wildcard variants, as ``bucket``, that ``rows`` nodes have, at least two.
+
+    All variants are shuffled once, to be counted. A shared one stands for just two values of its segment, so it
+    finds its nodes again by a join on the few segments instead of the many variants.
+    """
     if not 0 <= max_distance < _BITS:
         raise ValueError(f"max_distance must be between 0 and {_BITS - 1}")
-    segments = max_distance // 2 + 1
-    cuts = [_BITS * index // segments for index in range(segments + 1)]
-    masks = [2**end - 2**start - 2**bit for start, end in pairwise(cuts) for bit in range(start, end)]
-    return np.array(masks, np.uint64).view(np.int64).tolist()
+    flags = np.array_split(np.int64(1) << np.arange(_BITS), max_distance // 2 + 1)
+    masks = F.lit([int(np.bitwise_or.reduce(own)) for own in flags])
+    cut = nodes.select("node", F.posexplode(masks).alias("part", "mask"))
+    segments = cut.select("node", "part", F.col("node").bitwiseAND(F.col("mask")).alias("value"))
+
+    wildcard, filled = F.col("wildcard"), F.col("filled")
+    variants = segments.withColumn("wildcard", F.explode(F.lit([own.tolist() for own in flags])[F.col("part")]))
+    counts = variants.groupBy("part", wildcard, F.col("value").bitwiseOR(wildcard).alias("filled")).count()
+    values = counts.where("count > 1").withColumn("value", F.explode(F.array(filled, filled.bitwiseXOR(wildcard))))
+    segment = F.struct("part", "value").alias("segment")
+    bucket = F.struct(F.struct(wildcard, filled).alias("bucket"), F.col("count").alias("rows"))
+    index = values.groupBy(segment).agg(F.collect_list(bucket).alias("buckets"), F.max("count").alias("rows"))
+    found = join_salted(segments.select("node", segment), save(index, "variant-index"), "segment", "node")
+    return found.select("node", F.inline("buckets"))
 
 
 def _verified(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
