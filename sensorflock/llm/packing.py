@@ -22,7 +22,7 @@ from sensorflock.llm.tokenizing import ID_TYPE, Encoder, as_bytes
 from sensorflock.llm.workers import PerWorker
 
 SEQUENCE_LENGTH = 2048
-_TEXT_BYTES_AT_ONCE = 4 * 2**20
+_TEXT_BYTES_AT_ONCE = 2 * 2**20
 
 
 def pack(

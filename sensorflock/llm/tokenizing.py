@@ -14,7 +14,7 @@ ID_TYPE = np.dtype("<u4")
 
 _CLOSING_MARKS = b".,;:!?"
 _WORDS_PER_CALL = 256
-_REMEMBERED_BYTES = 200 * 2**20
+_REMEMBERED_BYTES = 96 * 2**20
 _BYTES_PER_ENTRY = 110
 _PROBE = "Probing CamelCase,  it's 2024:\nthe café (naïve) isn't; here! Why? End."
 
