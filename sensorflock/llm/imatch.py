@@ -9,7 +9,7 @@ it down to a sliver. The more two documents share, the more of their signatures
 import math
 import re
 from dataclasses import dataclass
-from itertools import repeat
+from itertools import accumulate, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +28,9 @@ SIGNATURES = 32
 # A term is 8 bytes, so this many are 32 MB.
 BROADCAST_TERMS = 4_000_000
 
-_TERM = re.compile(r"\w+")
+# ASCII is lower-cased and cut into terms by a byte table, which is several times faster than a regular expression.
+_ASCII_TERMS = re.sub(rb"[^\w\x80-\xff]", b" ", bytes(range(256)).lower())
+_OTHER_SEPARATOR = re.compile(r"[^\x00-\x7f\w]")
 _HASH_SEED = 42
 _SMALLEST_SHARE = 1 / 256
 
@@ -122,8 +124,11 @@ class _Signer:
 
     def sign(self, terms: np.ndarray, known: np.ndarray) -> np.ndarray:
         kept = (known if len(known) >= self._min_terms else terms).view(np.uint64)
-        subsets = [kept[chosen] for chosen in kept * self._multipliers < self._limits]
-        hashes = [xxh64_intdigest(subset, number) if len(subset) else 0 for number, subset in enumerate(subsets, 1)]
+        chosen = kept * self._multipliers < self._limits
+        members = np.broadcast_to(kept, chosen.shape)[chosen].tobytes()
+        cuts = accumulate((chosen.sum(axis=1) * kept.itemsize).tolist(), initial=0)
+        subsets = [members[start:end] for start, end in pairwise(cuts)]
+        hashes = [xxh64_intdigest(subset, number) if subset else 0 for number, subset in enumerate(subsets, 1)]
         return np.array([xxh64_intdigest(kept), *hashes], np.uint64).view(np.int64)
 
 
@@ -137,8 +142,11 @@ def _terms(text: Column) -> Column:
 
 def _term_hashes(text: pa.BinaryScalar) -> np.ndarray:
     """A text's distinct terms, sorted by their hashes."""
-    terms = set(_TERM.findall((text.as_py() or b"").decode(errors="replace").lower()))
-    hashes = np.fromiter(map(xxh64_intdigest, map(str.encode, terms), repeat(_HASH_SEED)), np.uint64, len(terms))
+    content = text.as_py() or b""
+    if not content.isascii():
+        content = _OTHER_SEPARATOR.sub(" ", content.decode(errors="replace").lower()).encode()
+    terms = set(content.translate(_ASCII_TERMS).split())
+    hashes = np.fromiter(map(xxh64_intdigest, terms, repeat(_HASH_SEED)), np.uint64, len(terms))
     return np.sort(hashes.view(np.int64))
 
 
