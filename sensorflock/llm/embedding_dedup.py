@@ -89,7 +89,7 @@ def _fit(
     if not total:
         return None
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "copy"), 1)
-    drawn = nodes.where(draw < 2.0**63 * 2 * sample_rows / total).orderBy(draw).limit(sample_rows)
+    drawn = nodes.where(draw < 2.0**63 * (2 * sample_rows + 100) / total).orderBy(draw).limit(sample_rows)
     sample = _unit_rows(drawn.select("vector").toArrow()["vector"].combine_chunks(), length)
     width = largest.bit_length() + _SPARE_BITS
     codebook = learn_codebook(sample, width=width, min_cosine=min_cosine, recall=recall, seed=seed)

@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorflock.llm.columns import or_empty
+from sensorflock.llm.columns import bind, or_empty
 from sensorflock.llm.tables import literal_table, save
 from sensorflock.llm.tokenizing import ID_TYPE, Encoder, as_bytes
 from sensorflock.llm.workers import PerWorker
@@ -108,11 +108,11 @@ def _pieces(sequence_length: int) -> Column:
     begin = F.col("doc_offset")
     end = begin + F.col("doc_tokens")
 
-    def piece(sequence: Column) -> Column:
+    def piece(tokens: Column, sequence: Column) -> Column:
         window = sequence * sequence_length
         first = F.greatest(begin, window)
         start, length = first - begin, F.least(end, window + sequence_length) - first
-        ids = F.substring("tokens", (start * ID_TYPE.itemsize + 1).cast("int"), (length * ID_TYPE.itemsize).cast("int"))
+        ids = F.substring(tokens, (start * ID_TYPE.itemsize + 1).cast("int"), (length * ID_TYPE.itemsize).cast("int"))
         return F.struct(
             start.alias("start"),
             length.alias("length"),
@@ -121,5 +121,5 @@ def _pieces(sequence_length: int) -> Column:
             ids.alias("ids"),
         )
 
-    first_and_last = [F.call_function("div", token, F.lit(sequence_length)) for token in (begin, end - 1)]
-    return F.transform(F.sequence(*first_and_last), piece)
+    sequences = F.sequence(*[F.call_function("div", token, F.lit(sequence_length)) for token in (begin, end - 1)])
+    return bind(F.col("tokens"), lambda tokens: F.transform(sequences, lambda sequence: piece(tokens, sequence)))

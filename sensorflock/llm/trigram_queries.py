@@ -13,8 +13,8 @@ from re import _parser as parser
 
 _MAX_SPELLINGS = 16
 
-# Java syntax that Python's parser would accept with another meaning: class algebra, \v, octal escapes, comments mode.
-_READ_DIFFERENTLY = re.compile(r"&&|\[(?:[^\]\\]|\\.)*\[|\\[v0]|\(\?[a-z]*x")
+# Java syntax that Python's parser would accept with another meaning: class algebra, \v, octals and the flags x and u.
+_READ_DIFFERENTLY = re.compile(r"&&|\[(?:[^\]\\]|\\.)*\[|\\[v0]|\(\?[a-z]*[xu]")
 
 
 @dataclass(frozen=True)

@@ -7,10 +7,12 @@ files through ``pyarrow.fs``, so archives can lie on a shared mount, HDFS, S3 or
 
 import base64
 import hashlib
+import re
 from collections.abc import Iterator
 from datetime import UTC, datetime
 from functools import partial
 from itertools import chain
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -115,10 +117,8 @@ def _record_id(id_col: str) -> Column:
 
 
 def _open(uri: str) -> tuple[fs.FileSystem, str]:
-    """Hadoop spells local paths without percent-encoding, so they cannot be parsed as URIs."""
-    if uri.startswith("file:"):
-        return fs.LocalFileSystem(), "/" + uri.removeprefix("file:").lstrip("/")
-    return fs.FileSystem.from_uri(uri)
+    """Hadoop spells paths without percent-encoding, and has a scheme of its own for S3."""
+    return fs.FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", uri), safe="/:@"))
 
 
 def _write_file(batches: Iterator[pa.RecordBatch], folder: str, date: str, level: int) -> Iterator[pa.RecordBatch]:

@@ -1,8 +1,9 @@
+import random
 from collections import Counter
 
 import corpus_pipeline
 from sensorflock.llm.tables import read_corpus_table, save
-from tests.llm.corpus import with_clashing_columns
+from tests.llm.corpus import prose, table, with_clashing_columns
 from tests.llm.test_line_dedup import plain_dedup
 from tests.llm.test_simhash import plain_simhash
 
@@ -32,5 +33,17 @@ def test_each_stage_acts_on_all_that_the_one_before_kept(spark, corpus_dir, docu
     assert Counter(piece.doc_id for piece in pieces if piece.start == 0) == copies
 
 
+def test_null_and_repeated_ids_and_a_very_long_text_pass_all_stages(spark, tmp_path):
+    rng = random.Random(1)
+    long, short = prose(rng, 60_000), prose(rng, 30)
+    rows = [(1, long), (1, long), (2, long), (None, short), (None, None), (3, ""), (4, None)]
+    schema = "doc_id long, text string, lang string, source string, n_chars long"
+    table(spark, rows, schema).write.parquet(f"{tmp_path}/documents.parquet")
+    table(spark, [(None, 1), (1, None)], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    pieces = corpus_pipeline.run(spark, str(tmp_path)).where("start = 0").collect()
+    tokens = {piece.doc_id: piece.doc_tokens for piece in pieces}
+    assert len(pieces) == 3 and tokens[1] > 60_000 > tokens[None] > tokens[3] == 1
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, empty_corpus_dir):
     assert corpus_pipeline.run(spark, str(empty_corpus_dir)).collect() == []
