@@ -22,27 +22,42 @@ from sensorflock.llm.toxicity import drop_toxic
 
 
 def remove_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Train the classifier on the labelled documents of the data folder, and keep the documents that it passes."""
+    """Train the classifier on the labelled documents of the data folder, and keep the documents that it passes.
+
+    Each row is judged by its whole text alone, a null text as an empty one. Without labels, every row stays.
+    """
     return drop_toxic(docs, recipe.toxicity_model(read_corpus_table(spark, sf_dir, "documents"), sf_dir))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the earliest of lines within one edit of each other. A document that thereby loses all its words goes."""
+    """Keep the earliest of lines within one edit of each other. A document that thereby loses all its words goes.
+
+    Null and blank texts stay as they are, a null id comes last, and repeated rows are treated alike.
+    """
     return drop_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group whose SimHashes over 3-word shingles link at 3 or fewer bits."""
+    """Keep one document of each group whose SimHashes over 3-word shingles link at 3 or fewer bits.
+
+    It is the row of least id, null last, once even if it is repeated. Null and blank texts form one group.
+    """
     return drop_near_copies(docs)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents until the sources weigh as the recipe says. Repeats keep their ``doc_id``."""
+    """Repeat or leave out documents until the sources weigh as the recipe says. Repeats keep their ``doc_id``.
+
+    Null is a source like any other, and a null text has no words.
+    """
     return mix_sources(docs, recipe.SOURCE_WEIGHTS, size=word_count("text"), max_repeats=recipe.MAX_REPEATS)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of every row, with their token ids and their places in sequences of 2048 tokens."""
+    """The pieces of every row, with their token ids and their places in sequences of 2048 tokens.
+
+    A null or empty text is the closing token alone. ``doc_offset`` tells the repeats of a document apart.
+    """
     return recipe.packed(docs)
 
 
@@ -58,8 +73,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents, and return the packed pieces.
 
-    Null, empty, long and repeated rows get the results that each operator states, and extra columns pass through
-    to the last stage. An empty table gives no pieces.
+    Every stage takes texts of any length whole, and gives no rows for an empty table. Extra columns, whatever their
+    names, pass through to the last stage.
     """
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
