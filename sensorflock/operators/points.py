@@ -26,6 +26,7 @@ POINTS_PER_TASK = 50_000
 _COPIES = "_copies"
 
 BlockTask = Callable[[Iterator[PointBlock]], Iterator[pa.RecordBatch]]
+Measure = Callable[[PointBlock], np.ndarray]
 
 
 class Points(ABC):
@@ -51,15 +52,19 @@ class Points(ABC):
     def members(self, model: Centers, cluster: int, measured: ClusterTotals) -> Self:
         """The points of one cluster of a model whose totals the caller has."""
 
-    def summed(self, measure: Callable[[PointBlock], np.ndarray]) -> np.ndarray:
-        """The flattened sum of a fixed-size measure over all blocks."""
+    def summed(self, measure: Measure) -> np.ndarray:
+        return sum_over_blocks(self.map_blocks, measure)
 
-        def per_task(blocks: Iterator[PointBlock]) -> Iterator[pa.RecordBatch]:
-            values = np.ravel(sum(map(measure, blocks), 0.0))
-            yield pa.record_batch({"slot": np.arange(len(values)), "value": values})
 
-        slots = self.map_blocks(per_task, "slot long, value double").groupBy("slot").sum("value")
-        return np.array([value for _, value in sorted(slots.collect())])
+def sum_over_blocks(map_blocks: Callable[[BlockTask, str], DataFrame], measure: Measure) -> np.ndarray:
+    """The flattened sum of a fixed-size measure over all blocks."""
+
+    def per_task(blocks: Iterator[PointBlock]) -> Iterator[pa.RecordBatch]:
+        values = np.ravel(sum(map(measure, blocks), 0.0))
+        yield pa.record_batch({"slot": np.arange(len(values)), "value": values})
+
+    slots = map_blocks(per_task, "slot long, value double").groupBy("slot").sum("value")
+    return np.array([value for _, value in sorted(slots.collect())])
 
 
 def central_moments(moments: np.ndarray, origin: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -8,6 +8,7 @@ import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
+from functools import partial
 from typing import Self
 
 import numpy as np
@@ -20,7 +21,7 @@ from sensorflock.frames import cached
 from sensorflock.functions.vectors import map_vectors
 from sensorflock.models import Centers, ClusterTotals, PrincipalPlane
 from sensorflock.operators.blocks import PointBlock
-from sensorflock.operators.points import BlockTask, Points, central_moments
+from sensorflock.operators.points import BlockTask, Points, central_moments, sum_over_blocks
 
 VECTORS_PER_TASK = 10_000
 
@@ -52,8 +53,7 @@ class VectorPoints(Points):
         return [ClusterTotals(table) for table in np.split(stacked, ends[:-1])]
 
     def map_blocks(self, task: BlockTask, schema: str) -> DataFrame:
-        width = self.width
-        return self.blocks.mapInArrow(lambda batches: task(map(PointBlock.of, _unpacked(batches, width))), schema)
+        return _map_blocks(self.blocks, self.width, task, schema)
 
     def members(self, model: Centers, cluster: int, measured: ClusterTotals) -> Self:
         width = self.width
@@ -86,8 +86,8 @@ def plane_of_vectors(rows: DataFrame, vector: str, width: int) -> PrincipalPlane
     if len(first_two) < 2:
         raise NoTrainingData("principal axes need at least two vectors")
     origin = np.array(first_two[0][0])
-    points = VectorPoints(_blocks(rows, vector, width), width, n_rows=len(first_two))
-    moments = points.summed(lambda block: block.moments_about(origin))
+    map_blocks = partial(_map_blocks, _blocks(rows, vector, width), width)
+    moments = sum_over_blocks(map_blocks, lambda block: block.moments_about(origin))
     return PrincipalPlane.of(central_moments(moments.reshape(width + 1, -1), origin)[1])
 
 
@@ -114,6 +114,10 @@ def _blocks(rows: DataFrame, vector: str, width: int) -> DataFrame:
     return rows.select(vector).mapInArrow(pack, _BLOCKS)
 
 
+def _map_blocks(blocks: DataFrame, width: int, task: BlockTask, schema: str) -> DataFrame:
+    return blocks.mapInArrow(lambda batches: task(map(PointBlock.of, _unpacked(batches, width))), schema)
+
+
 def _packed(vectors: np.ndarray) -> Iterator[pa.RecordBatch]:
     for start in range(0, len(vectors), _BLOCK_VECTORS):
         block = vectors[start : start + _BLOCK_VECTORS]
