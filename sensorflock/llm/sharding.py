@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorflock.llm.columns import rank_among, spare_name
-from sensorflock.llm.joins import attach
 from sensorflock.llm.tables import literal_table, save
 
 _CELLS_PER_PASS = 2**14
@@ -68,15 +67,15 @@ def assign_shards(
     lane_bits = max(_LEAST_LANE_BITS, (sized.count() // (shards * _ROWS_PER_LANE)).bit_length())
 
     def lane_of(group: Column, turn: Column) -> Column:
-        return F.struct(plan.shard(group).alias("shard"), F.shiftright(turn, 64 - lane_bits).alias("lane"))
+        return F.shiftleft(plan.shard(group).cast("long"), lane_bits) + F.shiftrightunsigned(turn, 64 - lane_bits)
 
-    counts = sized.select(lane_of(F.col("group"), F.col("turn")).alias("key")).groupBy("key").count()
-    before = F.sum("count").over(Window.partitionBy("key.shard").orderBy("key.lane")) - F.col("count")
     lane, start = spare_name(rows, "lane"), spare_name(rows, "lane_start")
-    laned = rows.withColumn(lane, lane_of(group, turn))
-    placed = attach(laned, F.col(lane), counts.select("key", before.alias("value")), start)
+    shard = F.shiftright(lane, lane_bits).cast("int")
+    counts = sized.select(lane_of(F.col("group"), F.col("turn")).alias(lane)).groupBy(lane).count()
+    before = F.sum("count").over(Window.partitionBy(shard).orderBy(lane)) - F.col("count")
+    placed = rows.withColumn(lane, lane_of(group, turn)).join(counts.select(lane, before.alias(start)), lane)
     slot = F.col(start) + F.row_number().over(Window.partitionBy(lane).orderBy(turn)) - 1
-    return placed.withColumns({"shard": F.col(lane)["shard"], "slot": slot}).drop(lane, start)
+    return placed.withColumns({"shard": shard, "slot": slot}).drop(lane, start)
 
 
 def write_shards(assigned: DataFrame, path: str) -> None:
