@@ -77,7 +77,9 @@ def drop_near_copies(
     groups = _led_fingerprints(_fingerprinted(documents, id_col, text_col, shingle_words), max_distance)
     key, rank = spare_name(documents, "document"), spare_name(documents, "rank")
     leaders = save(groups.where(F.col("first") == F.col("leader")).select(F.col("leader").alias(key)), "survivors")
-    kept = documents.withColumn(key, identity(id_col, text_col)).join(leaders, key, "left_semi")
+    # With keys of exactly one type, the join's shuffle also serves the window.
+    keyed = documents.withColumn(key, identity(id_col, text_col).cast(leaders.schema[key].dataType))
+    kept = keyed.join(leaders, key, "left_semi")
     ties = Window.partitionBy(key).orderBy(rank)
     hashed = kept.withColumn(rank, F.xxhash64(F.struct("*").dropFields(text_col).cast("string")))
     return hashed.withColumn(rank, F.row_number().over(ties)).where(F.col(rank) == 1).drop(key, rank)

@@ -7,7 +7,14 @@ from xxhash import xxh64_intdigest
 
 from sensorflock.llm.queries import simhash_groups
 from sensorflock.llm.simhash import drop_near_copies, fingerprint_links, near_copy_groups
-from tests.llm.corpus import assert_clashing_columns_kept, components, prose, table, with_clashing_columns
+from tests.llm.corpus import (
+    assert_clashing_columns_kept,
+    components,
+    physical_plan,
+    prose,
+    table,
+    with_clashing_columns,
+)
 
 
 def plain_simhash(text: str | None) -> int:
@@ -38,7 +45,7 @@ def test_no_link_is_missed_wherever_the_bits_differ(spark, distance):
     assert components(nodes, edges) == components(nodes, near)
 
 
-def test_null_and_repeated_ids_and_a_very_long_text(spark):
+def test_null_and_repeated_ids_and_a_very_long_text(spark, setting):
     rng = random.Random(2)
     long, other = prose(rng, 70_000), prose(rng, 50)
     rows = [(5, long), (5, long), (None, long), (9, long + " more"), (5, other), (None, "alone"), (7, None), (8, " ")]
@@ -48,6 +55,9 @@ def test_null_and_repeated_ids_and_a_very_long_text(spark):
     assert sorted(((row.doc_id, row.component_id) for row in groups), key=str) == sorted(expected, key=str)
     assert plain_simhash(long) in {row.fingerprint % 2**64 for row in groups}
 
-    kept = drop_near_copies(texts).collect()
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    survivors = drop_near_copies(texts)
+    assert physical_plan(survivors).count("hashpartitioning") == 2
+    kept = survivors.collect()
     assert len(kept) == 4 and {row[:2] for row in kept} == {(5, long), (5, other), (None, "alone"), (7, None)}
     assert_clashing_columns_kept(kept)
