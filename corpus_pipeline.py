@@ -58,7 +58,8 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     A null or empty text is the closing token alone. ``doc_offset`` tells the repeats of a document apart.
     """
-    return recipe.packed(docs)
+    # The repeats of a document are neighbours. Dealing the rows out keeps them from sharing a sequence.
+    return recipe.packed(docs.repartition(int(spark.conf.get("spark.sql.shuffle.partitions"))))
 
 
 STAGES = [
