@@ -21,6 +21,7 @@ MIN_GAIN = 1e-4
 # Iterations on the table's summary cost next to nothing, so it is fitted more tightly.
 _SEED_GAIN = 1e-5
 _SCATTERED_GUESSES = 3
+_LONG_STEP = 4
 
 
 class FittedMixture(NamedTuple):
@@ -56,20 +57,42 @@ def refine_mixtures(
 def fit_mixtures(
     points: ColumnPoints, sizes: Sequence[int], seed: int, max_iterations: int = MAX_ITERATIONS
 ) -> list[FittedMixture]:
-    """For each number of components, a mixture with its components in lexicographic order of means."""
+    """For each number of components, a mixture with its components in lexicographic order of means.
+
+    Every pass measures a few rivals on all rows and goes on from the best. At first they are the proposed starts.
+    Later they are the plain update and a longer step in its direction, which cuts slow climbs short (Salakhutdinov
+    and Roweis, 2003). A fit always ends on a plain update.
+    """
     summary = summarize_with_spread(points, max(sizes), seed)
-    proposals = [mixture for k in sizes for mixture in _proposals(summary, k, seed, max_iterations)]
-    measured = dict(zip(proposals, points.mixture_totals(proposals)))
-
-    # A component that has shrunk onto repeated readings has a high likelihood and no meaning, so a mixture
-    # with fewer flat directions is always preferred.
-    def rank(mixture: Mixture) -> tuple[int, float]:
-        return _flat_directions(mixture), -measured[mixture].log_likelihood
-
-    starts = [min((mixture for mixture in proposals if mixture.k == k), key=rank) for k in sizes]
-    # The pass that compared the proposals on all rows also serves as the first iteration.
-    improved = [start.updated(measured[start].moments, RIDGE) for start in starts]
-    return [fit._replace(model=fit.model.ordered()) for fit in refine_mixtures(points, improved, max_iterations - 1)]
+    rivals = {k: _proposals(summary, k, seed, max_iterations) for k in sizes}
+    fits, reached = {}, dict.fromkeys(sizes, -np.inf)
+    for _ in range(max_iterations + 1):
+        entered = [mixture for mixtures in rivals.values() for mixture in mixtures]
+        measured = dict(zip(entered, points.mixture_totals(entered)))
+        for k, (plain, *others) in list(rivals.items()):
+            fits[k] = FittedMixture(plain.ordered(), measured[plain].mean_log_likelihood)
+            # A component that has shrunk onto repeated readings has a high likelihood and no meaning, so a
+            # mixture with fewer flat directions is always preferred.
+            best = min([plain, *others], key=lambda rival: (_flat_directions(rival), -measured[rival].log_likelihood))
+            updated = best.updated(measured[best].moments, RIDGE)
+            rivals[k] = [updated, *_longer_step(best, updated)]
+            if fits[k].log_likelihood - reached[k] < MIN_GAIN:
+                del rivals[k]
+            reached[k] = measured[best].mean_log_likelihood
+        if not rivals:
+            break
+    return [fits[k] for k in sizes]
+
+
+def _longer_step(before: Mixture, after: Mixture) -> list[Mixture]:
+    """The mixture ``_LONG_STEP`` times as far from ``before`` as ``after`` is, if that is a proper one."""
+
+    def further(start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        return start + _LONG_STEP * (end - start)
+
+    factors = further(np.linalg.cholesky(before.covariances), np.linalg.cholesky(after.covariances))
+    far = Mixture(further(before.weights, after.weights), further(before.centers, after.centers), factors @ factors.mT)
+    return [far] if (far.weights > 0).all() and not _flat_directions(far) else []
 
 
 def _proposals(summary: PointBlock, k: int, seed: int, max_iterations: int) -> list[Mixture]:

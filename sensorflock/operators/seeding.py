@@ -2,7 +2,7 @@
 
 A few distributed rounds draw candidate centres, each round in proportion to the squared distance from those drawn
 before, so a group is found however small and far it is. Every row is then added to its nearest candidate. The result
-is a summary of the whole table in about a hundred cells, from which starts are proposed.
+is a summary of the whole table in a model-sized set of cells, from which starts are proposed.
 """
 
 from collections.abc import Iterator
@@ -18,6 +18,8 @@ from sensorflock.operators.points import Points
 _ROUNDS = 3
 _DRAWS_PER_CLUSTER = 6
 _LEAST_DRAWS = 32
+# Soft memberships change within a cell, so mixtures get finer cells.
+_LEAST_DRAWS_WITH_SPREAD = 96
 
 # The multipliers of the SplitMix64 hash.
 _MIXERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
@@ -25,7 +27,7 @@ _MIXERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
 def summarize(points: Points, k: int, seed: int) -> PointBlock:
     """The mean and size of each cell. There are at least ``k`` cells, or one per distinct point."""
-    cells = _candidates(points, k, seed)
+    cells = _candidates(points, k, seed, _LEAST_DRAWS)
     totals = points.summed(lambda block: block.moments_by_cluster(cells, second=False)).reshape(cells.k, -1)
     filled = totals[:, 0] > 0
     return PointBlock(cells.centers[filled] + totals[filled, 1:] / totals[filled, :1], totals[filled, 0])
@@ -33,7 +35,7 @@ def summarize(points: Points, k: int, seed: int) -> PointBlock:
 
 def summarize_with_spread(points: Points, k: int, seed: int) -> PointBlock:
     """Each cell as two points on each of its principal axes, which keep its size, mean and covariance."""
-    cells = _candidates(points, k, seed)
+    cells = _candidates(points, k, seed, _LEAST_DRAWS_WITH_SPREAD)
     width = cells.centers.shape[1]
     totals = points.summed(lambda block: block.moments_by_cluster(cells)).reshape(cells.k, width + 1, width + 1)
     filled = totals[:, 0, 0] > 0
@@ -62,8 +64,8 @@ def dealt_evenly(summary: PointBlock, k: int, random: np.random.Generator) -> Ce
     return Centers([np.average(summary.values[part], axis=0, weights=summary.weights[part]) for part in parts])
 
 
-def _candidates(points: Points, k: int, seed: int) -> Centers:
-    random, draws = np.random.default_rng(seed), max(_LEAST_DRAWS, _DRAWS_PER_CLUSTER * k)
+def _candidates(points: Points, k: int, seed: int, least_draws: int) -> Centers:
+    random, draws = np.random.default_rng(seed), max(least_draws, _DRAWS_PER_CLUSTER * k)
     found, rounds = Centers(np.unique(_draw(points, None, draws, random), axis=0)), 1
     while rounds < _ROUNDS or found.k < k:
         more = Centers(np.unique([*found.centers, *_draw(points, found, draws, random)], axis=0))
