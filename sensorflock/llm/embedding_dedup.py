@@ -12,7 +12,7 @@ from sensorflock.llm.binary_codes import Codebook, learn_codebook
 from sensorflock.llm.columns import digest
 from sensorflock.llm.components import Forest, with_leaders
 from sensorflock.llm.crowds import NO_CROWD, Crowds
-from sensorflock.llm.joins import join_salted, member_pairs, self_join_in_blocks, sharing_a_key
+from sensorflock.llm.joins import join_salted, member_pairs, self_join_in_blocks, sharing_a_key, spread_with_repeats
 from sensorflock.llm.tables import literal_table, save
 
 MIN_COSINE = 0.93
@@ -71,7 +71,7 @@ def near_duplicate_vectors(
     led = with_leaders(nodes.select("node", "first", "copy", "rows"), links).join(degrees, "node", "left")
 
     n_links = F.col("rows") - 1 + F.coalesce("links", F.lit(0))
-    linked = join_salted(usable.select("id", "copy"), save(led, "vector-groups"), "copy", "id")
+    linked = join_salted(usable.select("id", "copy"), save(led, "vector-groups"), "copy", spread_with_repeats("id"))
     results = linked.select("id", n_links, "leader").union(rows.where(~linkable).select("id", F.lit(0), "id"))
     named = results.toDF(id_col, "n_links", "component_id")
     return named.withColumn("kept", F.col(id_col).eqNullSafe(F.col("component_id")))

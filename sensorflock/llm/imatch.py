@@ -18,8 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from sensorflock.llm.columns import digest, spare_name
-from sensorflock.llm.joins import attach, join_salted
+from sensorflock.llm.columns import identity, spare_name
+from sensorflock.llm.joins import join_salted
+from sensorflock.llm.repeats import Repeats
 from sensorflock.llm.tables import save
 
 # Terms in at most a fifth of the documents, and in at least one of 10,000.
@@ -99,11 +100,11 @@ def add_fingerprints(
         known = (np.array(terms.as_py() or [], np.int64) for terms in kept)
         return _lists(list(map(signer.sign, map(_term_hashes, texts), known)))
 
-    key, name = digest(id_col, text_col), spare_name(documents, f"{output_col}_terms")
-    terms = documents.select(key.alias("key"), F.explode(_terms(text)).alias("term"))
+    repeats, name = Repeats(documents, id_col, text_col), spare_name(documents, f"{output_col}_terms")
+    terms = repeats.thinned().select(identity(id_col, text_col).alias("key"), F.explode(_terms(text)).alias("term"))
     known = join_salted(terms, lexicon.table, "term", "key")
     kept = known.groupBy("key").agg(F.sort_array(F.collect_set("term")).alias("value"))
-    return attach(documents, key, kept, name).withColumn(output_col, sign_joined(text.cast("binary"), name)).drop(name)
+    return repeats.attach(kept, name).withColumn(output_col, sign_joined(text.cast("binary"), name)).drop(name)
 
 
 def likeness(first: Column | str, second: Column | str) -> Column:

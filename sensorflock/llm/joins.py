@@ -7,7 +7,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorflock.llm.columns import spare_name
 from sensorflock.llm.tables import save
 
 # Only the heaviest keys are salted. This bounds their broadcast, and no other key can hold over 1/10,000 of the rows.
@@ -18,30 +17,41 @@ MAX_SALTS = 8192
 BLOCK_MEMBERS = 512
 
 
-def attach(rows: DataFrame, key: Column, lookup: DataFrame, name: str) -> DataFrame:
-    """Add the ``value`` of a table of unique ``key`` as column ``name``, null where there is none.
-
-    The narrow lookup is hashed partition by partition, which spares sorting the caller's wide rows.
-    """
-    joint = spare_name(rows, f"{name}_key")
-    values = lookup.select(F.col("key").alias(joint), F.col("value").alias(name)).hint("shuffle_hash")
-    return rows.withColumn(joint, key).join(values, joint, "left").drop(joint)
-
-
 def join_salted(rows: DataFrame, lookup: DataFrame, key: str, spread: Column | str, how: str = "inner") -> DataFrame:
     """Join rows to a saved table of one row per key, whose column ``rows`` says how many have that key.
 
     The rows of a heavy key are dealt over many tasks by ``spread``, and its lookup row is sent to each.
     """
-    salts = F.least(F.ceil(F.col("rows") / ROWS_PER_SALT), F.lit(MAX_SALTS)).cast("int")
-    heaviest = lookup.where(F.col("rows") > ROWS_PER_SALT).orderBy(F.desc("rows"), key).limit(SALTED_KEYS)
-    heavy = F.broadcast(heaviest.select(key, salts.alias("salt")))
-    count = F.coalesce("salt", F.lit(1))
-    dealt = rows.join(heavy, key, "left").withColumn("salt", F.pmod(F.hash(spread), count))
-    repeated = lookup.join(heavy, key, "left").withColumn("salt", F.explode(F.sequence(F.lit(0), count - 1)))
+    dealt, repeated = salt_both_sides(rows, lookup, F.broadcast(_heaviest(lookup, key)), spread)
     return dealt.join(repeated, [key, "salt"], how).drop("salt")
 
 
+def spread_with_repeats(column: str) -> Column:
+    """A ``spread`` that also deals out rows that are equal in the column, by the partition they come from."""
+    return F.hash(column, F.spark_partition_id())
+
+
+def frequent_keys(rows: DataFrame, key: str) -> DataFrame:
+    """The keys that are worth salting, at most ``SALTED_KEYS``, with the number of values their ``salt`` takes."""
+    return _heaviest(rows.groupBy(key).agg(F.count("*").alias("rows")), key)
+
+
+def salt_both_sides(
+    rows: DataFrame, lookup: DataFrame, heavy: DataFrame, spread: Column | str
+) -> tuple[DataFrame, DataFrame]:
+    """The rows with one salt each, and the lookup with every salt. ``heavy`` holds keys and their numbers of salts."""
+    key, salt = heavy.columns
+    count = F.coalesce(salt, F.lit(1))
+    dealt = rows.join(heavy, key, "left").withColumn(salt, F.pmod(F.hash(spread), count))
+    return dealt, lookup.join(heavy, key, "left").withColumn(salt, F.explode(F.sequence(F.lit(0), count - 1)))
+
+
+def _heaviest(counts: DataFrame, key: str) -> DataFrame:
+    salts = F.least(F.ceil(F.col("rows") / ROWS_PER_SALT), F.lit(MAX_SALTS)).cast("int")
+    heaviest = counts.where(F.col("rows") > ROWS_PER_SALT).orderBy(F.desc("rows"), key).limit(SALTED_KEYS)
+    return heaviest.select(key, salts.alias("salt"))
+
+
 def sharing_a_key(rows: DataFrame, key: str, spread: Column | str) -> DataFrame:
     """The rows whose key another row has too, with the number of ``rows`` that have it."""
     shared = rows.groupBy(key).agg(F.count("*").alias("rows")).where(F.col("rows") > 1)

@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorflock.llm.columns import bind, digest, identity, spare_name
-from sensorflock.llm.joins import attach, join_salted, sharing_a_key
+from sensorflock.llm.joins import join_salted, sharing_a_key
+from sensorflock.llm.repeats import Repeats
 from sensorflock.llm.tables import save
 
 MAX_EDITS = 1
@@ -76,7 +77,8 @@ def _with_rebuilt_text(
 ) -> DataFrame:
     if max_edits < 0:
         raise ValueError("max_edits cannot be negative")
-    texts = documents.select(identity(id_col, text_col).alias("document"), F.col(text_col).alias("text"))
+    repeats = Repeats(documents, id_col, text_col)
+    texts = repeats.thinned().select(identity(id_col, text_col).alias("document"), F.col(text_col).alias("text"))
     firsts = save(_first_occurrences(texts), "first-lines")
     kept = firsts.select("place")
     if max_edits:
@@ -85,7 +87,7 @@ def _with_rebuilt_text(
         kept = kept.join(save(_near_repeats(windows, max_edits), "near-repeats"), "place", "left_anti")
     numbers = kept.groupBy(F.col("place.document").alias("key")).agg(F.collect_list("place.line_no").alias("value"))
     text = F.col(text_col)
-    joined = attach(documents, identity(id_col, text_col), numbers, name)
+    joined = repeats.attach(numbers, name)
     if drop_emptied:
         joined = joined.where(F.col(name).isNotNull() | text.isNull() | _is_blank(text))
     return joined.withColumn(name, _rebuilt(text, F.col(name)))

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorflock.llm.columns import bind, identity, or_empty, running_totals, spare_name
-from sensorflock.llm.joins import attach
+from sensorflock.llm.repeats import Repeats
 from sensorflock.llm.tables import save
 from sensorflock.llm.trigram_queries import ANYTHING, AllOf, Query, required_trigrams, trigrams_in
 
@@ -101,7 +101,7 @@ def find_secrets(
         if index is None:
             index = trigram_index(documents, trigrams, id_col=id_col, text_col=text_col)
         candidates = save(_candidates(index.where(F.col("trigram").isin(trigrams)), queries), "secret-candidates")
-        documents = attach(documents, identity(id_col, text_col), candidates, name)
+        documents = Repeats(documents, id_col, text_col).attach(candidates, name)
     found = []
     for number, rule in enumerate(rules):
         searched = F.array_contains(name, number) if number in queries else F.lit(True)

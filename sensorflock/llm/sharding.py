@@ -15,12 +15,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorflock.llm.columns import rank_among, spare_name
+from sensorflock.llm.joins import frequent_keys
 from sensorflock.llm.tables import literal_table, save
 
 _CELLS_PER_PASS = 2**14
 _LEAST_SPLIT_BITS = 4
 _ROWS_PER_LANE = 20_000
 _LEAST_LANE_BITS = 8
+_LANE = "struct<shard: int, repeated: boolean, number: long, part: int>"
 
 
 class _Cell(NamedTuple):
@@ -54,8 +56,8 @@ def assign_shards(
     may then exceed the optimum by that size.
 
     A null group counts as 0, and a null or lower size as 1. Rows with null or repeated ids each get a slot of their
-    own, in no set order among equals. Other columns pass through, except that the two results replace any of their
-    names. An empty table gives no rows.
+    own, in no set order among equals; a row that is repeated very often comes last in its shard. Other columns pass
+    through, except that the two results replace any of their names. An empty table gives no rows.
     """
     group = F.coalesce(group.cast("long"), F.lit(0))
     turn = F.xxhash64(group, id_col)
@@ -66,16 +68,26 @@ def assign_shards(
     # A shard is numbered in many lanes at once. Lanes are ranges of the hash, so their number changes no slot.
     lane_bits = max(_LEAST_LANE_BITS, (sized.count() // (shards * _ROWS_PER_LANE)).bit_length())
 
-    def lane_of(group: Column, turn: Column) -> Column:
-        return F.shiftleft(plan.shard(group).cast("long"), lane_bits) + F.shiftrightunsigned(turn, 64 - lane_bits)
-
-    lane, start = spare_name(rows, "lane"), spare_name(rows, "lane_start")
-    shard = F.shiftright(lane, lane_bits).cast("int")
-    counts = sized.select(lane_of(F.col("group"), F.col("turn")).alias(lane)).groupBy(lane).count()
+    def lane_of(group: Column, turn: Column, repeated: bool = False) -> Column:
+        number = turn if repeated else F.shiftrightunsigned(turn, 64 - lane_bits)
+        part = F.spark_partition_id() if repeated else F.lit(0)
+        fields = {"shard": plan.shard(group), "repeated": F.lit(repeated), "number": number, "part": part}
+        return F.struct(*[value.alias(name) for name, value in fields.items()]).cast(_LANE)
+
+    key, lane, start = (spare_name(rows, stem) for stem in ("turn", "lane", "lane_start"))
+    heavy = F.broadcast(save(frequent_keys(sized, "turn").select("turn"), "repeated-turns"))
+    usual, repeated = (rows.withColumn(key, turn).join(heavy.toDF(key), key, how) for how in ("left_anti", "left_semi"))
+    # Equal rows get one lane for each partition they come from. Once saved, they are counted and numbered alike.
+    dealt = save(repeated.withColumn(lane, lane_of(group, turn, repeated=True)), "repeated-rows")
+    lanes = sized.join(heavy, "turn", "left_anti").select(lane_of(F.col("group"), F.col("turn")).alias(lane))
+    counts = lanes.union(dealt.select(lane)).groupBy(lane).count()
+
+    shard = F.col(lane)["shard"]
     before = F.sum("count").over(Window.partitionBy(shard).orderBy(lane)) - F.col("count")
-    placed = rows.withColumn(lane, lane_of(group, turn)).join(counts.select(lane, before.alias(start)), lane)
-    slot = F.col(start) + F.row_number().over(Window.partitionBy(lane).orderBy(turn)) - 1
-    return placed.withColumns({"shard": shard, "slot": slot}).drop(lane, start)
+    starts = counts.select(lane, before.alias(start))
+    placed = usual.withColumn(lane, lane_of(group, turn)).union(dealt).join(starts, lane)
+    slot = F.col(start) + F.row_number().over(Window.partitionBy(lane).orderBy(key)) - 1
+    return placed.withColumns({"shard": shard, "slot": slot}).drop(key, lane, start)
 
 
 def write_shards(assigned: DataFrame, path: str) -> None:

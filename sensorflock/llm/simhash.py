@@ -10,13 +10,14 @@ from itertools import islice, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from sensorflock.llm.columns import identity, spare_name
 from sensorflock.llm.components import Forest, with_leaders
-from sensorflock.llm.joins import join_salted, member_pairs, self_join_in_blocks
+from sensorflock.llm.joins import join_salted, member_pairs, self_join_in_blocks, spread_with_repeats
+from sensorflock.llm.repeats import Repeats, one_row_each
 from sensorflock.llm.tables import save
 
 SHINGLE_WORDS = 3
@@ -57,7 +58,7 @@ def near_copy_groups(
     """
     marked = _fingerprinted(documents, id_col, text_col, shingle_words)
     groups = save(_led_fingerprints(marked, max_distance).select("node", "rows", "leader.id"), "simhash-groups")
-    return join_salted(marked, groups, "node", "document").select(
+    return join_salted(marked, groups, "node", spread_with_repeats("document")).select(
         F.col("document.id").alias(id_col), F.col("node").alias("fingerprint"), F.col("id").alias("component_id")
     )
 
@@ -75,14 +76,12 @@ def drop_near_copies(
     It is the row of least id, null last. Ties go by a hash of the text, then by a hash of the whole row.
     """
     groups = _led_fingerprints(_fingerprinted(documents, id_col, text_col, shingle_words), max_distance)
-    key, rank = spare_name(documents, "document"), spare_name(documents, "rank")
+    key = spare_name(documents, "document")
     leaders = save(groups.where(F.col("first") == F.col("leader")).select(F.col("leader").alias(key)), "survivors")
-    # With keys of exactly one type, the join's shuffle also serves the window.
-    keyed = documents.withColumn(key, identity(id_col, text_col).cast(leaders.schema[key].dataType))
-    kept = keyed.join(leaders, key, "left_semi")
-    ties = Window.partitionBy(key).orderBy(rank)
-    hashed = kept.withColumn(rank, F.xxhash64(F.struct("*").dropFields(text_col).cast("string")))
-    return hashed.withColumn(rank, F.row_number().over(ties)).where(F.col(rank) == 1).drop(key, rank)
+    thinned = Repeats(documents, id_col, text_col).thinned()
+    # With keys of exactly one type, the join's shuffle also serves the choice among equal rows.
+    keyed = thinned.withColumn(key, identity(id_col, text_col).cast(leaders.schema[key].dataType))
+    return one_row_each(keyed.join(leaders, key, "left_semi"), key, text_col).drop(key)
 
 
 def fingerprint_links(nodes: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:

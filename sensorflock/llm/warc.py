@@ -23,7 +23,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from sensorflock.frames import as_struct
 from sensorflock.llm.columns import or_empty
-from sensorflock.llm.joins import join_salted
+from sensorflock.llm.joins import join_salted, spread_with_repeats
 from sensorflock.llm.tables import save
 from sensorflock.llm.warc_format import ArchiveFile, Member, encode_member, split_message
 from sensorflock.storage import filesystem
@@ -75,7 +75,8 @@ def write_warc(
     repeated = save(groups.where(F.col("rows") > 1), "repeated-payloads")
     revisits = F.col("original").isNotNull() & ~F.col("id").eqNullSafe(F.col("original"))
     ids = [_record_id("id").alias("record_id"), F.when(revisits, _record_id("original")).alias("refers_to")]
-    records = join_salted(rows, repeated, "sha1", "id", "left").select(*ids, "url", "payload", "sha1")
+    joined = join_salted(rows, repeated, "sha1", spread_with_repeats("id"), "left")
+    records = joined.select(*ids, "url", "payload", "sha1")
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     write = partial(_write_file, folder=filesystem.qualified(spark, folder), date=date, level=level)
     manifest = records.mapInArrow(write, "path string, records long, bytes long")
