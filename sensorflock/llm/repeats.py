@@ -23,6 +23,7 @@ class Repeats:
         self._key, self._text_col = spare_name(documents, "document"), text_col
         self._heavy = F.broadcast(heavy.toDF(self._key, spare_name(documents, "salt")))
         self._keyed = documents.withColumn(self._key, document)
+        self._found = not heavy.isEmpty()
 
     def attach(self, lookup: DataFrame, name: str) -> DataFrame:
         """All rows, with the ``value`` that the lookup has for their identity, its unique ``key``, or else null.
@@ -35,6 +36,8 @@ class Repeats:
 
     def thinned(self) -> DataFrame:
         """The rows, with each much repeated document just once. The others are not shuffled."""
+        if not self._found:
+            return self._keyed.drop(self._key)
         usual, repeated = (self._keyed.join(self._heavy, self._key, how) for how in ("left_anti", "left_semi"))
         return usual.union(one_row_each(repeated, self._key, self._text_col)).drop(self._key)
 

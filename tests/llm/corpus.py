@@ -25,7 +25,7 @@ ODD_TEXTS = [
 # Names that the operators use for working columns of their own.
 CLASHING = [
     *"document rank node rows key value salt line place rebuilt plan row draw size lane lane_start group".split(),
-    *"candidate_for score term id part tokens sha1 payload vector copy odd.name".split(),
+    *"candidate_for score term turn id part tokens sha1 payload vector copy odd.name".split(),
 ]
 
 
