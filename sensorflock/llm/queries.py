@@ -1,5 +1,7 @@
 """Each corpus operator applied to its whole table, as a function of a session and a folder of tables."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from sensorflock.llm.columns import hex_digits, or_empty, word_count
 from sensorflock.llm.embedding_dedup import near_duplicate_vectors
 from sensorflock.llm.line_dedup import dedup_lines
 from sensorflock.llm.mixing import plan_mix
-from sensorflock.llm.secret_scan import BASE_RULES, find_secrets
+from sensorflock.llm.secret_scan import BASE_RULES, DEFAULT_RULES, find_secrets
 from sensorflock.llm.sharding import assign_shards
 from sensorflock.llm.simhash import near_copy_groups
 from sensorflock.llm.tables import read_corpus_table, save
@@ -46,7 +48,10 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The secrets of every document: counts and a digest of the three base kinds, and the spans of all kinds."""
+    """The secrets of every document: counts and a digest of the three base kinds, and the spans of all kinds.
+
+    A span of a base kind is its whole match, so that of an assignment starts at the keyword.
+    """
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
@@ -55,7 +60,8 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(F.transform(spans, lambda at: F.concat_ws(":", at["kind"], at["start"], at["end"])), ",")
 
     kinds = [rule.kind for rule in BASE_RULES]
-    return find_secrets(read_corpus_table(spark, data_dir, "documents")).select(
+    rules = [replace(rule, whole_match=rule.kind in kinds) for rule in DEFAULT_RULES]
+    return find_secrets(read_corpus_table(spark, data_dir, "documents"), rules).select(
         "doc_id",
         *[F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in kinds],
         F.sha2(listed(of_kinds(*kinds)), 256).alias("base_sha256"),

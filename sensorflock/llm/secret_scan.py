@@ -9,7 +9,7 @@ import operator
 import re
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
@@ -26,13 +26,15 @@ class Rule:
     """A kind of secret: the leftmost non-overlapping matches of a Java regular expression.
 
     The secret is capture ``group``, which must end where the match ends; write what follows as a look-ahead. A match
-    cannot be empty. It is dropped if its secret has fewer than ``min_chars`` characters.
+    cannot be empty. It is dropped if its secret has fewer than ``min_chars`` characters. Its span covers the secret
+    alone or, with ``whole_match``, also what leads up to it.
     """
 
     kind: str
     pattern: str
     group: int = 0
     min_chars: int = 1
+    whole_match: bool = False
 
     @property
     def query(self) -> Query:
@@ -71,7 +73,9 @@ def trigram_index(
     scan reads.
     """
     wanted = "(?s:...)" if trigrams is None else _alternatives(trigrams)
-    found = F.array_distinct(F.regexp_extract_all(F.lower(text_col), F.lit(f"(?=({wanted}))"), 1))
+    # Lower-casing follows the JVM's locale, and a Turkish one would turn I into a dotless i.
+    lowered = F.lower(F.replace(text_col, F.lit("I"), F.lit("i")))
+    found = F.array_distinct(F.regexp_extract_all(lowered, F.lit(f"(?=({wanted}))"), 1))
     keyed = documents.select(identity(id_col, text_col).alias("document"), found.alias("found"))
     # A plain explode would add a filter that computes the array a second time.
     return keyed.select(F.explode_outer("found").alias("trigram"), "document").where(F.col("trigram").isNotNull())
@@ -144,16 +148,19 @@ def _spans(text: Column, rule: Rule, number: int) -> Column:
     """A rule's spans. A match ends where the lengths of all matches so far, and of the gaps before them, add up to."""
     pattern = F.lit(rule.pattern)
 
-    def span(end: Column, secret: Column) -> Column:
-        fields = {"start": end - F.length(secret), "rule": F.lit(number), "end": end, "kind": F.lit(rule.kind)}
+    def span(end: Column, covered: Column) -> Column:
+        fields = {"start": end - F.length(covered), "rule": F.lit(number), "end": end, "kind": F.lit(rule.kind)}
         return F.struct(*[value.alias(name) for name, value in fields.items()])
 
+    def kept(ends: Column, matches: Column, secrets: Column) -> Column:
+        spans = F.zip_with(ends, matches if rule.whole_match else secrets, span)
+        return F.filter(spans, lambda _, at: F.length(secrets[at]) >= rule.min_chars)
+
     def located(matches: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(matches))
         steps = F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match))
         ends = F.slice(running_totals(steps), 2, F.size(matches))
         secrets = F.regexp_extract_all(text, pattern, rule.group) if rule.group else matches
-        spans = F.filter(F.zip_with(ends, secrets, span), lambda found: found["end"] - found["start"] >= rule.min_chars)
-        return F.when(F.size(matches) > 0, spans).otherwise(F.array())
+        return F.when(F.size(matches) > 0, bind(secrets, partial(kept, ends, matches))).otherwise(F.array())
 
     return bind(F.regexp_extract_all(text, pattern, 0), located)
