@@ -1,6 +1,8 @@
 """The stock ``pyspark.ml`` estimators behind this library's scoring interface and cluster numbering."""
 
+import math
 from collections.abc import Sequence
+from contextlib import AbstractContextManager, nullcontext
 
 import numpy as np
 from pyspark.ml import Model
@@ -9,7 +11,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorflock.functions.algebra import coordinates
+from sensorflock.frames import cached
+from sensorflock.functions.algebra import coordinates, quoted
 from sensorflock.models.centers import lexicographic_order
 from sensorflock.models.mixture import probability_names
 
@@ -19,6 +22,9 @@ _ESTIMATORS = {"kmeans": KMeans, "bisecting": BisectingKMeans, "gmm": GaussianMi
 # data whose mean is the origin. Moving all points by the same amount changes no distance.
 _BISECTING_SHIFT = 1.0
 
+# The estimators cache each task's rows again as JVM objects, many times their size in a file.
+ROWS_PER_TASK = 250_000
+
 _VECTOR, _CLUSTER, _POSTERIORS = "_vector", "_cluster", "_posteriors"
 
 
@@ -52,7 +58,21 @@ def fit_with_mllib(
     estimator = _ESTIMATORS[algorithm](
         k=k, seed=seed, maxIter=max_iterations, featuresCol=_VECTOR, predictionCol=_CLUSTER
     )
-    return MllibModel(estimator.fit(rows.select(_vector(features, shift).alias(_VECTOR))), shift)
+    with _in_bounded_tasks(rows.select(*map(quoted, dict.fromkeys(features)))) as points:
+        return MllibModel(estimator.fit(points.select(_vector(features, shift).alias(_VECTOR))), shift)
+
+
+def _in_bounded_tasks(points: DataFrame) -> AbstractContextManager[DataFrame]:
+    """All points, dealt evenly over as many tasks as their number needs. Those that fit one task are not shuffled.
+
+    An estimator evaluates its input several times, so the dealt points are cached for the block.
+    """
+    tasks = math.ceil(points.count() / ROWS_PER_TASK)
+    if tasks <= 1:
+        return nullcontext(points)
+    dealt = points.repartition(max(tasks, points.rdd.getNumPartitions()))
+    # Shuffled rows arrive in any order, but the estimators' seeded draws go by position.
+    return cached(dealt.sortWithinPartitions(*map(quoted, points.columns)))
 
 
 def _vector(features: Sequence[str], shift: float) -> Column:

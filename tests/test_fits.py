@@ -3,6 +3,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from numpy.testing import assert_allclose
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import functions as F
 
 from sensorflock.errors import NoTrainingData
 from sensorflock.frames import small_table
@@ -121,6 +124,25 @@ def test_a_fit_survives_the_loss_of_its_cached_points(spark, blobs):
     assert_allclose(final.model.centers, brute.lloyd(blobs, start.centers)[0], atol=1e-12)
 
 
+def test_the_stock_solver_gets_a_large_partition_in_bounded_and_ordered_tasks(spark, monkeypatch):
+    fit, given = KMeans.fit, []
+
+    def recording_fit(estimator, vectors):
+        x = vector_to_array(F.col(estimator.getFeaturesCol()))[0]
+        given.append(vectors.select(F.spark_partition_id().alias("task"), x.alias("x")).toArrow().to_pandas())
+        return fit(estimator, vectors)
+
+    monkeypatch.setattr(KMeans, "fit", recording_fit)
+    rows = spark.range(600_000, numPartitions=1).selectExpr("double(IF(id % 2 = 0, 0, 100 + id % 3)) AS x", "1D AS y")
+    with training_points(rows, XY) as points:
+        model = Clustering(solver="mllib").fit(points)
+    tasks = given[0].groupby("task").x
+    assert tasks.size().max() <= 250_000
+    assert tasks.is_monotonic_increasing.all()
+    assert given[0].x.value_counts().to_dict() == {0: 300_000, 100: 100_000, 101: 100_000, 102: 100_000}
+    assert_allclose(model.centers, [(0, 1), (101, 1)])
+
+
 def test_variance_survives_a_large_offset(spark):
     values = np.random.default_rng(0).normal(1e9, 1, (500, 2))
     with training_points(table(spark, values), XY) as points:
